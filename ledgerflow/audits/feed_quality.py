@@ -14,7 +14,7 @@ from ledgerflow.functions.dates import age_in_days, day_of
 from ledgerflow.functions.text import is_true, trimmed
 from ledgerflow.operators.feed import CONTENT, DOCUMENT, document_rows, is_billable, with_content, with_customer
 from ledgerflow.operators.items import normalize_feed_items
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.operators.ordering import running_totals
 from ledgerflow.sources.scratch import materialize
 
@@ -41,7 +41,7 @@ def resent_lines(feed: DataFrame) -> DataFrame:
     originals = rows.groupBy(*CONTENT).agg(
         F.count("*").alias("copies"), F.min(F.struct("loaded_at", "sequence_no", "process_flag")).alias("original")
     )
-    repeats = join_per_key(rows, originals.where("copies > 1"), CONTENT, "inner", nulls_match=True)
+    repeats = join_skewed(rows, originals.where("copies > 1"), CONTENT, "inner", nulls_match=True)
     at_risk = (F.col("process_flag") == PENDING) & F.col("original.process_flag").isin(DONE, PENDING)
     return repeats.where("sequence_no <> original.sequence_no").select(
         "sequence_no",
@@ -63,7 +63,7 @@ def late_lines(feed: DataFrame) -> DataFrame:
             "previous_day": F.lag("day").over(days),
         }
     )
-    return join_per_key(rows, arrivals.where("arrival_number > 1"), [*DOCUMENT, "day"], "inner").selectExpr(
+    return join_skewed(rows, arrivals.where("arrival_number > 1"), [*DOCUMENT, "day"], "inner").selectExpr(
         "sequence_no",
         "datediff(day, first_day) AS days_late",
         "arrival_number",
@@ -124,7 +124,7 @@ def outlying_quantities(feed: DataFrame, settings: Settings, min_rows: int = 10,
     centred = materialize(centred.withColumn("distance", F.expr("CAST(abs(units - median_units) AS DECIMAL(18,4))")))
     scaled = join_per_key(centred, _lower_median(centred, "distance", "deviation"), ["item_key"])
     extreme = scaled.where(F.expr("units - median_units") > F.expr("greatest(deviation, 1)") * deviations)
-    flagged = join_per_key(rows, extreme, ["item_key", "units"], "inner")
+    flagged = join_skewed(rows, extreme, ["item_key", "units"], "inner")
     return flagged.select("sequence_no", "item_key", "units", "median_units", "deviation")
 
 

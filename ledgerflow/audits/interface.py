@@ -10,11 +10,10 @@ from ledgerflow.functions.accounts import SEGMENTS, routed_type
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.text import all_present, reasons
 from ledgerflow.operators.corrections import repeated_line_keys
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.operators.ordering import running_totals
-from ledgerflow.session import run_together
 from ledgerflow.sources.schemas import BILLED_CUSTOMER, DOCUMENT_NUMBER, GROUP_KEY, LINE_KEY
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.sources.scratch import materialize, materialize_all
 
 
 def with_broken_rules(lines: DataFrame, trx_types: DataFrame, catalog: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -26,18 +25,17 @@ def with_broken_rules(lines: DataFrame, trx_types: DataFrame, catalog: DataFrame
 
     def unknown(name: str, master_ids: DataFrame) -> DataFrame:
         missing = lines.select(name).distinct().join(master_ids.toDF(name).distinct(), name, "anti")
-        return materialize(missing.withColumn(f"unknown_{name}", F.lit(True)))
+        return missing.withColumn(f"unknown_{name}", F.lit(True))
 
     is_credit = F.bool_or(F.col("type_class").eqNullSafe(CREDIT_CLASS)).alias("is_credit")
-    repeated, types, items, customers = run_together(
-        lines.sparkSession,
-        lambda: materialize(repeated_line_keys(lines).withColumn("is_repeated", F.lit(True))),
-        lambda: materialize(trx_types.groupBy("cust_trx_type_id").agg(is_credit)),
-        lambda: unknown("inventory_item_id", catalog.select("inventory_item_id")),
-        lambda: unknown(BILLED_CUSTOMER, accounts.select("cust_account_id")),
+    repeated, types, items, customers = materialize_all(
+        repeated_line_keys(lines).withColumn("is_repeated", F.lit(True)),
+        trx_types.groupBy("cust_trx_type_id").agg(is_credit),
+        unknown("inventory_item_id", catalog.select("inventory_item_id")),
+        unknown(BILLED_CUSTOMER, accounts.select("cust_account_id")),
     )
     checked = (
-        lines.transform(join_per_key, repeated, LINE_KEY)
+        lines.transform(join_skewed, repeated, LINE_KEY)
         .transform(join_per_key, types, ["cust_trx_type_id"])
         .transform(join_per_key, items, ["inventory_item_id"])
         .transform(join_per_key, customers, [BILLED_CUSTOMER])
@@ -64,7 +62,7 @@ def number_gaps(lines: DataFrame) -> DataFrame:
     seen = lines.selectExpr(f"stack(2, trx_number, true, {first_number}, false) AS (number, used)")
     numbers = materialize(seen.where("number IS NOT NULL").groupBy("number").agg(F.bool_or("used").alias("used")))
     placed = running_totals(
-        numbers, order=["number"], latest={"used_before": F.expr("CASE WHEN used THEN number END")}, include_current=False
+        numbers, order=["number"], latest={"used_before": "CASE WHEN used THEN number END"}, include_current=False
     )
     spans = placed.groupBy("used_before").agg(
         F.expr("max(CASE WHEN used THEN number END) AS used_after"), F.expr("count_if(NOT used) AS retired_count")
@@ -88,7 +86,7 @@ def double_billed(lines: DataFrame) -> DataFrame:
         F.min("creation_date").alias("first_run"),
         F.expr("min(creation_date) < max(creation_date) AND min(trx_number) < max(trx_number) AS billed_again"),
     )
-    repeats = join_per_key(rows, sales.where("billed_again"), sale, "inner", nulls_match=True)
+    repeats = join_skewed(rows, sales.where("billed_again"), sale, "inner", nulls_match=True)
     return repeats.groupBy(*sale).agg(
         F.count_distinct("trx_number").alias("invoice_count"),
         F.expr("min(CASE WHEN creation_date = first_run THEN trx_number END) AS first_trx_number"),
@@ -105,7 +103,7 @@ def misrouted_revenue(lines: DataFrame, cost_accounts: DataFrame, settings: Sett
     routed = lines.withColumnRenamed("cust_trx_type_id", "posted_type_id").where(
         is_invoice | posted_type.isin([route.credit_type for route in routes])
     )
-    compared = join_per_key(routed, cost_accounts, ["inventory_item_id"], "inner").withColumn(
+    compared = join_skewed(routed, cost_accounts, ["inventory_item_id"], "inner").withColumn(
         "expected_type_id", routed_type(is_invoice, settings)
     )
     return (
@@ -123,7 +121,7 @@ def unknown_accounts(revenue: DataFrame, ledger_accounts: DataFrame) -> DataFram
     """Segment combinations that distributions use but the chart of accounts does not list."""
     chart = ledger_accounts.select(*SEGMENTS).distinct()
     return (
-        join_per_key(revenue, chart, SEGMENTS, "anti", nulls_match=True)
+        join_skewed(revenue, chart, SEGMENTS, "anti", nulls_match=True)
         .groupBy(*SEGMENTS)
         .agg(
             F.count("*").alias("distribution_count"),

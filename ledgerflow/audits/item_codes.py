@@ -85,11 +85,15 @@ def _of_similar_length(codes: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _signatures(codes: DataFrame, whole_place: int, shortened_place: int) -> DataFrame:
-    """Each code whole, less each character in turn, and once as every distinct shortened form."""
-    cut = "transform(sequence(1, length(loose)), at -> concat(left(loose, at - 1), substr(loose, at + 1)))"
-    signatures = f"""concat(
-        array(struct(loose AS text, {whole_place} AS place)),
-        transform(shortened, (text, index) -> struct(text, index + 1 AS place)),
-        transform(array_distinct(shortened), text -> struct(text, {shortened_place} AS place))
-    )"""
-    return codes.withColumn("shortened", F.expr(cut)).selectExpr("* EXCEPT (shortened)", f"inline({signatures})")
+    """Each code whole, less each character in turn, and once as every distinct shortened form.
+
+    Removing any character of a run of equal ones gives the same form, so only the run's first counts.
+    """
+    places = f"""CASE
+        WHEN cut = 0 THEN array({whole_place})
+        WHEN cut > 1 AND substr(loose, cut, 1) = substr(loose, cut - 1, 1) THEN array(cut)
+        ELSE array(cut, {shortened_place})
+    END"""
+    cuts = codes.withColumn("cut", F.expr("explode(sequence(0, length(loose)))"))
+    texts = cuts.withColumn("text", F.expr("concat(left(loose, cut - 1), substr(loose, cut + 1))"))
+    return texts.withColumn("place", F.explode(F.expr(places)))

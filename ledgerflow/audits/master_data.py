@@ -67,7 +67,7 @@ def ranked_fixes(judged_lines: DataFrame, messages: Messages) -> DataFrame:
             F.min("loaded_at").alias("waiting_since"),
         )
     )
-    order = [-F.col("blocked_lines"), "error_msg", *nulls_last("item_key")]
+    order = ["-blocked_lines", "error_msg", *nulls_last("item_key")]
     ranked = running_totals(problems, order=order, rank_as="fix_rank", sums={"cleared": "blocked_lines"})
     all_blocked = problems.agg(F.sum("blocked_lines")).scalar()
     return ranked.withColumn("cumulative_share", F.col("cleared") / all_blocked).drop("cleared")

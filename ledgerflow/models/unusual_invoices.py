@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import repeatable_sum, total
 from ledgerflow.functions.text import all_present
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.operators.ordering import nulls_last, running_totals
 from ledgerflow.sources.schemas import BILLED_CUSTOMER, CONTEXT, LINE_KEY
 from ledgerflow.sources.scratch import materialize
@@ -51,7 +51,7 @@ def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
         F.try_divide(repeatable_sum("log_price"), F.count("log_price")).alias("usual_log_price"),
     )
     booked = revenue.groupBy(*LINE_KEY).agg(F.sum("amount").alias("booked"))
-    compared = join_per_key(rows, habits, ["inventory_item_id", "cust_account_id"], nulls_match=True)
+    compared = join_skewed(rows, habits, ["inventory_item_id", "cust_account_id"], nulls_match=True)
     return (
         join_per_key(compared, booked, LINE_KEY)
         .groupBy(*INVOICE)
@@ -90,7 +90,7 @@ def rank_invoices(invoices: DataFrame) -> DataFrame:
         F.expr("round(sqrt(aggregate(deviations, 0D, (sum, z) -> sum + z * z)), 6) AS score"),
         F.element_at(F.lit(list(MEASURES)), F.expr("int(array_position(deviations, array_max(deviations)))")).alias("main_reason"),
     )
-    order = [-F.col("score"), "cust_account_id", "trx_number", *nulls_last(CONTEXT)]
+    order = ["-score", "cust_account_id", "trx_number", *nulls_last(CONTEXT)]
     return running_totals(materialize(scored), order=order, rank_as="review_rank")
 
 

@@ -9,7 +9,7 @@ from ledgerflow.config import InterfaceDefaults
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.functions.text import all_present
 from ledgerflow.operators.accounting import compose_revenue_account, item_cost_segments, revalidate_trx_type
-from ledgerflow.operators.lookup import join_per_key, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import join_per_key, join_skewed, lookup_exactly_one, sole_rows
 from ledgerflow.sources.schemas import CONTEXT, LINE_KEY
 
 _PRICE_IS_STALE = "new_price IS NOT NULL AND unit_selling_price IS DISTINCT FROM new_price"
@@ -54,7 +54,7 @@ def current_prices(catalog: DataFrame, prices: DataFrame) -> DataFrame:
 
 def price_changes(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per line whose price is not the current one, with the values before and after."""
-    stale = join_per_key(lines, prices, ["inventory_item_id"], "inner").where(_PRICE_IS_STALE)
+    stale = join_skewed(lines, prices, ["inventory_item_id"], "inner").where(_PRICE_IS_STALE)
     return stale.selectExpr(
         *LINE_KEY,
         "trx_number",
@@ -70,7 +70,7 @@ def reprice(lines: DataFrame, prices: DataFrame, context: str) -> DataFrame:
     stale = (F.col(CONTEXT) == context) & F.expr(_PRICE_IS_STALE)
     updates = {"unit_standard_price": "new_price", "unit_selling_price": "new_price", "amount": "quantity * new_price"}
     changed = {name: F.when(stale, F.expr(value)).otherwise(F.col(name)) for name, value in updates.items()}
-    return join_per_key(lines, prices, ["inventory_item_id"]).withColumns(changed).drop("new_price")
+    return join_skewed(lines, prices, ["inventory_item_id"]).withColumns(changed).drop("new_price")
 
 
 def reprice_distributions(
@@ -78,7 +78,7 @@ def reprice_distributions(
 ) -> DataFrame:
     """All distributions, with new amounts on revenue entries that name one changed line and no other."""
     unambiguous = join_per_key(changes.select(*LINE_KEY, "new_amount"), repeated_line_keys(lines), LINE_KEY, "anti")
-    found = join_per_key(distributions, unambiguous.withColumn("_changed", F.lit(True)), LINE_KEY)
+    found = join_skewed(distributions, unambiguous.withColumn("_changed", F.lit(True)), LINE_KEY)
     changed = F.col("_changed") & (F.col("account_class") == fixed.account_class)
     amount = F.when(changed, F.col("new_amount")).otherwise(F.col("amount"))
     return found.withColumn("amount", amount).drop("new_amount", "_changed")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import DONE, PENDING, Settings
 from ledgerflow.functions.dates import month_of, wall_clock
 from ledgerflow.functions.text import all_present, trimmed
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_skewed
 
 # Feed rows that agree in these form one invoice or credit memo.
 DOCUMENT = ("customer", "invoice_cm_number", "invoice_cm_type_description")
@@ -23,10 +23,16 @@ class FeedIdentityError(ValueError):
 
 
 def check_sequence_numbers(feed: DataFrame) -> None:
-    """Fail unless every row has a ``sequence_no`` of its own."""
-    faults = feed.groupBy("sequence_no").count().where("sequence_no IS NULL OR `count` > 1")
-    fault = faults.first()
-    if fault:
+    """Fail unless every row has a ``sequence_no`` of its own.
+
+    Each block of 64 numbers is folded into one bit mask before the shuffle. A block with more rows
+    than bits holds a repeat, and only then are the rows themselves counted, to name the culprit.
+    """
+    blocks = feed.groupBy(F.shiftright("sequence_no", 6)).agg(
+        F.expr("count(*) - coalesce(bit_count(bit_or(shiftleft(1L, int(sequence_no & 63)))), 0) AS surplus")
+    )
+    if blocks.agg(F.sum("surplus")).first()[0]:
+        fault = feed.groupBy("sequence_no").count().where("sequence_no IS NULL OR `count` > 1").first()
         raise FeedIdentityError(f"{fault['count']} feed row(s) have sequence_no {fault['sequence_no']}.")
 
 
@@ -83,7 +89,7 @@ def open_rows(pending: DataFrame) -> DataFrame:
 
 def select_documents(rows: DataFrame, selection: DataFrame) -> DataFrame:
     """Keep the rows whose document number is in the first column of ``selection``."""
-    return join_per_key(rows, selected_numbers(selection), ["invoice_cm_number"], "semi")
+    return join_skewed(rows, selected_numbers(selection), ["invoice_cm_number"], "semi")
 
 
 def selected_numbers(selection: DataFrame) -> DataFrame:
@@ -113,4 +119,4 @@ def settled_documents(feed: DataFrame, cutoff: datetime) -> DataFrame:
 
 def with_archive_month(feed: DataFrame, settled: DataFrame) -> DataFrame:
     """Add the ``archive_month`` of rows whose document is among ``settled_documents``."""
-    return join_per_key(with_customer(feed), settled, DOCUMENT).drop("customer")
+    return join_skewed(with_customer(feed), settled, DOCUMENT).drop("customer")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.items import bare_code, item_key
-from ledgerflow.operators.lookup import join_per_key, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import HotKeys, join_per_key, lookup_exactly_one, sole_rows
 
 
 def normalize_feed_items(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -30,9 +30,9 @@ def items_by_key(catalog: DataFrame) -> DataFrame:
     return sole_rows(keyed, ["item_key"], count_as="match_count")
 
 
-def match_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+def match_items(rows: DataFrame, items: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the row of ``items_by_key`` for each ``item_key``. An unknown key has ``match_count`` 0."""
-    matched = join_per_key(rows, items, ["item_key"])
+    matched = join_per_key(rows, items, ["item_key"], hot=hot)
     return matched.withColumn("match_count", F.zeroifnull("match_count"))
 
 

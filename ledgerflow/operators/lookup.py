@@ -1,33 +1,89 @@
-"""Lookups that never drop or multiply a row, and that cope with one key holding most of the rows."""
+"""Lookups that never drop or multiply a row, and that cope with one key holding most of the rows.
+
+No broadcast is ever forced. A lookup under the session's size threshold is broadcast by Spark, and
+then skew does not matter. A larger one is joined by shuffle, with two defences against hot keys:
+the heaviest are salted, and the join is shaped so that adaptive execution can split the rest.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import all_present
 
+# A key is hot if a sample of this share of the rows holds it this often, so from about 50,000 rows.
+SAMPLE_SHARE = 0.001
+HOT_SAMPLE_ROWS = 50
+# Bounds what is collected. Keys beyond these hold under 1/256 of the rows each.
+MAX_HOT_KEYS = 256
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The heaviest values of some columns, by hash. They only steer rows to tasks, never change results."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+    salts: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, columns: Sequence[str], *lookups: DataFrame) -> HotKeys | None:
+        """Sample the rows for hot keys, unless all of the ``lookups`` will be broadcast anyway."""
+        if all(map(_will_be_broadcast, lookups)):
+            return None
+        sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*columns).alias("key")).count()
+        heaviest = sampled.where(F.col("count") >= HOT_SAMPLE_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+        salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
+        return cls(columns, [row.key for row in heaviest], salts) if heaviest else None
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Add a ``_salt`` by input partition, which is the same when a lost task is run again."""
+        return rows.withColumn("_salt", F.expr(f"if({self._is_hot}, spark_partition_id() % {self.salts}, 0)"))
+
+    def replicate(self, lookup: DataFrame) -> DataFrame:
+        """Repeat the rows of hot keys once per ``_salt``."""
+        return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({self._is_hot}, {self.salts - 1}, 0)))"))
+
+    @property
+    def _is_hot(self) -> str:
+        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a frame that has at most one row per key.
+    """Join ``rows`` to a frame that has at most one row per key, salting the ``hot`` keys.
 
-    No broadcast is forced: Spark broadcasts ``per_key`` when its size is under the session's
-    threshold and shuffles otherwise, and adaptive execution then splits a hot key over many tasks.
-    It can only do so when both sides come straight from a shuffle and no later step relies on the
-    join's partitioning, and a plain equi-join next to an aggregate on the same keys meets neither
-    condition. Null-safe equality is planned on derived keys, which gives the join its own shuffles.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle and
+    no later step relies on the join's partitioning. A plain equi-join next to an aggregate on the
+    same keys fails both. Null-safe equality is planned on derived keys and so gets its own shuffles.
     """
     if not nulls_match:
         per_key = per_key.where(all_present(*keys))
         if how in ("inner", "semi"):
             rows = rows.where(all_present(*keys))
+    if hot:
+        rows, per_key, keys = hot.spread(rows), hot.replicate(per_key), [*keys, "_salt"]
     renamed = {key: f"_looked_up_{key}" for key in keys}
     same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
-    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop("_salt", *renamed.values())
+
+
+def join_skewed(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left", *, nulls_match: bool = False
+) -> DataFrame:
+    """``join_per_key`` for unaggregated rows that are cheap to scan, which it samples for hot keys."""
+    return join_per_key(rows, per_key, keys, how, nulls_match=nulls_match, hot=HotKeys.find(rows, keys, per_key))
 
 
 def sole_rows(master: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -51,3 +107,9 @@ def lookup_exactly_one(
     """Add the columns of the single master row with the same key; null if there are none or several."""
     found = join_per_key(rows, sole_rows(master, keys, count_as), keys)
     return found.withColumn(count_as, F.expr(f"coalesce(`{count_as}`, 0)")) if count_as else found
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within its broadcast threshold."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

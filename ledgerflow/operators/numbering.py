@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from ledgerflow.operators.ordering import KeyRanges, struct_array
+from ledgerflow.operators.ordering import KeyRanges, with_opening
 
 _OPENING = StructType().add("number", LongType()).add("lines", LongType())
 
@@ -28,7 +28,7 @@ def first_free_number(lines: DataFrame) -> int:
 
 def line_ranges(rows: DataFrame, document: Sequence[str]) -> KeyRanges:
     """Ranges of equal size in the order of numbering: by document, then as staged."""
-    return KeyRanges.sample(rows, F.struct(*document, "sequence_no"))
+    return KeyRanges.sample(rows, f"struct({', '.join(document)}, sequence_no)")
 
 
 def number_documents(
@@ -39,26 +39,21 @@ def number_documents(
     One shuffle by ``line_ranges`` gives both, and spreads a standing document with a large share of
     the feed over many tasks. ``ranges`` may come from any frame with about the same rows.
     """
-    ranges = ranges or line_ranges(rows, document)
-    ranged = rows.withColumn("_range", ranges.index_of(F.struct(*document, "sequence_no")))
-    pieces = ranged.groupBy("_range", *document).agg(F.count("*").alias("lines"))
+    key = ", ".join(document)
+    ranged = (ranges or line_ranges(rows, document)).assign(rows)
+    pieces = ranged.groupBy("_range", *document).agg(F.expr("count(*) AS lines"))
     summaries = pieces.groupBy("_range").agg(
-        F.count("*").alias("documents"),
-        F.min(F.struct(*document)).alias("first"),
-        F.max(F.struct(F.struct(*document).alias("document"), "lines")).alias("last"),
+        F.expr("count(*) AS documents"),
+        F.expr(f"min(struct({key})) AS first"),
+        F.expr(f"max(struct(struct({key}) AS document, lines)) AS last"),
     )
     openings, next_number = _openings(summaries.collect(), start)
 
-    opening = F.get(struct_array(openings, _OPENING), F.col("_range"))
-    by_document = Window.partitionBy("_range").orderBy(*document)
-    in_document = Window.partitionBy("_range", *document).orderBy("sequence_no")
-    local = (
-        ranged.repartition("_range")
-        .withColumn("_line", F.row_number().over(in_document))
-        .withColumn("_earlier", F.dense_rank().over(by_document) - 1)
-        .withColumn("_opening", opening)
+    within_range = ranged.repartition("_range").selectExpr(
+        "*", f"row_number() OVER (PARTITION BY _range, {key} ORDER BY sequence_no) AS _line"
     )
-    numbered = local.selectExpr(
+    ranked = within_range.selectExpr("*", f"dense_rank() OVER (PARTITION BY _range ORDER BY {key}) - 1 AS _earlier")
+    numbered = with_opening(ranked, openings, _OPENING).selectExpr(
         "* EXCEPT (_range, _line, _earlier, _opening)",
         "_opening.number + _earlier AS first_number",
         "CASE WHEN _earlier = 0 THEN _opening.lines ELSE 0 END + _line AS line_number",
@@ -66,7 +61,7 @@ def number_documents(
     return Numbered(numbered, next_number)
 
 
-def _openings(summaries: list[Row], start: int) -> tuple[list[dict[str, int] | None], int]:
+def _openings(summaries: list[Row], start: int) -> tuple[dict[int, dict[str, int]], int]:
     """For each range, its first document's number and how many of its lines lie in earlier ranges."""
     openings = {}
     next_number, open_document, open_lines = start, None, 0
@@ -79,4 +74,4 @@ def _openings(summaries: list[Row], start: int) -> tuple[list[dict[str, int] | N
         next_number += summary.documents
         open_document = summary.last.document
         open_lines = summary.last.lines + (open_lines if summary.documents == 1 else 0)
-    return [openings.get(index) for index in range(max(openings, default=-1) + 1)], next_number
+    return openings, next_number

@@ -11,16 +11,16 @@ The input is read several times. Pass a scan or a materialized frame, not a cost
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal, localcontext
+from decimal import localcontext
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
-ROWS_PER_RANGE = 500_000
+ROWS_PER_RANGE = 100_000
 # Bounds the sample and the per-range totals, which are all that is ever collected.
 MAX_RANGES = 65_536
 SAMPLES_PER_RANGE = 16
@@ -28,39 +28,38 @@ SAMPLES_PER_RANGE = 16
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Cuts through the values of a struct key, in ascending order."""
+    """Cuts through the values of ``key``, an SQL expression of a struct, in ascending order."""
 
-    bounds: Sequence[Row]
+    key: str
     key_type: StructType
+    bounds: Sequence[Row]
 
     @classmethod
-    def sample(cls, frame: DataFrame, key: Column) -> KeyRanges:
-        keys = frame.select(key.alias("key"))
+    def sample(cls, frame: DataFrame, key: str) -> KeyRanges:
+        keys = frame.selectExpr(f"{key} AS key")
         rows = keys.count()
         tasks = frame.sparkSession.sparkContext.defaultParallelism
-        ranges = min(MAX_RANGES, max(4 * tasks, rows // ROWS_PER_RANGE))
-        sampled = keys.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
-        every_nth = f"filter(sort_array(collect_list(key)), (key, i) -> (i + 1) % {SAMPLES_PER_RANGE} = 0)"
-        return cls(sampled.selectExpr(every_nth).first()[0], keys.schema["key"].dataType)
-
-    def index_of(self, key: Column) -> Column:
-        """The number of bounds at or below the key, found by binary search."""
-        bounds = struct_array(self.bounds, self.key_type)
-        powers = range(len(self.bounds).bit_length() - 1, -1, -1)
-        steps = F.expr(f"CAST(array({', '.join(str(2**power) for power in powers)}) AS ARRAY<INT>)")
-
-        def search(value: Column) -> Column:
-            def advance(at: Column, step: Column) -> Column:
-                ahead = at + step
-                return F.when(F.try_element_at(bounds, ahead) <= value, ahead).otherwise(at)
-
-            return F.aggregate(steps, F.lit(0), advance)
-
-        # Binding the key to a lambda variable computes it once instead of once per step.
-        return F.get(F.transform(F.array(key), search), 0)
-
-
-def struct_array(rows: Sequence[Row | Mapping[str, Any] | None], element: StructType) -> Column:
+        ranges = min(MAX_RANGES, max(12 * tasks, rows // ROWS_PER_RANGE))
+        sampled = frame.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
+        every_nth = f"filter(sort_array(collect_list({key})), (_, i) -> (i + 1) % {SAMPLES_PER_RANGE} = 0)"
+        return cls(key, keys.schema["key"].dataType, sampled.selectExpr(every_nth).first()[0])
+
+    def assign(self, frame: DataFrame, only: str = "true") -> DataFrame:
+        """Add ``_range``, the number of bounds at or below the row's key; 0 where ``only`` does not hold.
+
+        This is a binary search with one projection per level, so it stays in generated code.
+        """
+        steps = [2**power for power in reversed(range(max(len(self.bounds).bit_length(), 1)))]
+        pivots = {f"_pivots{step}": struct_array(self.bounds[step - 1 :: 2 * step], self.key_type) for step in steps}
+        search, node = [f"CASE WHEN {only} THEN {self.key} END AS _key"], "0"
+        for step in steps:
+            search.append(f"2 * {node} + if(get(_pivots{step}, {node}) <= _key, 1, 0) AS _node{step}")
+            node = f"_node{step}"
+        helpers = ", ".join(["_key", *pivots, *(f"_node{step}" for step in steps)])
+        return frame.withColumns(pivots).selectExpr("*", *search).selectExpr(f"* EXCEPT ({helpers})", f"{node} AS _range")
+
+
+def struct_array(rows: Iterable[Row | Mapping[str, Any] | None], element: StructType) -> Column:
     """A literal array of structs, built in one call however long it is."""
 
     def plain(value: Any) -> Any:
@@ -68,95 +67,85 @@ def struct_array(rows: Sequence[Row | Mapping[str, Any] | None], element: Struct
         return {name: plain(item) for name, item in fields.items()} if isinstance(fields, Mapping) else value
 
     text = json.dumps([plain(row) for row in rows], default=str)
-    return F.from_json(F.lit(text), ArrayType(element), {"mode": "FAILFAST"})
+    return F.from_json(F.lit(text), f"array<{element.simpleString()}>", {"mode": "FAILFAST"})
+
 
+def with_opening(ranged: DataFrame, openings: Mapping[int, Mapping[str, Any]], kind: StructType) -> DataFrame:
+    """Add ``_opening``, the struct given for the row's ``_range``, or null."""
+    by_range = [openings.get(index) for index in range(max(openings, default=-1) + 1)]
+    return ranged.withColumn("_opening", F.get(struct_array(by_range, kind), "_range"))
 
-def nulls_last(name: str) -> tuple[Column, str]:
+
+def nulls_last(name: str) -> tuple[str, str]:
     """Sort keys that order the column ascending with nulls at the end."""
-    return F.isnull(name), name
+    return f"{name} IS NULL", name
 
 
 def running_totals(
     frame: DataFrame,
     *,
-    order: Sequence[Column | str],
+    order: Sequence[str],
     group: Sequence[str] = (),
     rank_as: str | None = None,
-    sums: Mapping[str, Column | str] | None = None,
-    latest: Mapping[str, Column | str] | None = None,
+    sums: Mapping[str, str] | None = None,
+    latest: Mapping[str, str] | None = None,
     include_current: bool = True,
 ) -> DataFrame:
     """Add running values per ``group``, in ascending ``order`` with nulls first.
 
-    ``rank_as`` names a row count. Each of ``sums`` adds a running sum, zero before any value, and
-    each of ``latest`` the last non-null value so far. Rows that tie in ``order`` come in any order.
+    ``rank_as`` names a row count. Each of ``sums`` adds the running sum of an SQL expression, zero
+    before any value, and each of ``latest`` its last non-null value. Ties come in any order.
     """
-    sums = {**({rank_as: F.lit(1)} if rank_as else {}), **(sums or {})}
-    latest = latest or {}
-    group_key = F.struct(*group) if group else F.lit(0)
-    position = F.struct(*(_column(part).alias(f"part{n}") for n, part in enumerate([*group, *order])))
-    key = F.struct(position.alias("position"), F.xxhash64(group_key).alias("owner"))
-    ranges = KeyRanges.sample(frame, key)
+    sums, latest = {**({rank_as: "1"} if rank_as else {}), **(sums or {})}, latest or {}
+    group_key = f"struct({', '.join(group)})" if group else "0"
+    parts = "".join(f", {part} AS part{n}" for n, part in enumerate([*group, *order]))
+    ranges = KeyRanges.sample(frame, f"struct(xxhash64({group_key}) AS owner{parts})")
 
     # A group that no cut passes through is smaller than a range and needs no carried totals.
     owners = ", ".join(sorted({f"{bound.owner}L" for bound in ranges.bounds})) or "NULL"
-    ranged = (
-        frame.withColumns({"_group": group_key, "_position": position})
-        .withColumn("_is_cut", F.expr(f"xxhash64(_group) IN ({owners})" if group else "true"))
-        .withColumn("_range", F.when(F.col("_is_cut"), ranges.index_of(key)))
-    )
-    pieces = ranged.where("_is_cut").groupBy("_range", "_group").agg(
-        *(F.sum(value).alias(name) for name, value in sums.items()),
-        *(
-            F.max_by(value, F.when(F.isnotnull(value), F.col("_position"))).alias(name)
-            for name, value in latest.items()
-        ),
+    is_cut = f"xxhash64({group_key}) IN ({owners})" if group else "true"
+    ranged = ranges.assign(frame, only=is_cut)
+    totals = [f"sum({value}) AS {name}" for name, value in sums.items()]
+    lasts = [f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}" for name, value in latest.items()]
+    pieces = ranged.where(is_cut).groupBy("_range", F.expr(f"{group_key} AS _group")).agg(*map(F.expr, totals + lasts))
+
+    so_far = f"""OVER (
+        PARTITION BY {", ".join(["_range", *group])} ORDER BY {", ".join(order)}
+        ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if include_current else "1 PRECEDING"})"""
+    within_range = ranged.selectExpr(
+        "*",
+        *(f"sum({value}) {so_far} AS {name}" for name, value in sums.items()),
+        *(f"last({value}, true) {so_far} AS {name}" for name, value in latest.items()),
     )
-    opening = F.get(struct_array(_openings(pieces.collect(), sums, latest), pieces.schema), F.col("_range"))
-    carried = F.when(opening["_group"] == F.col("_group"), opening)
 
-    so_far = (
-        Window.partitionBy("_range", *group)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    def carried(name: str) -> str:
+        return f"CASE WHEN _opening._group = {group_key} THEN _opening.{name} END"
+
+    return with_opening(within_range, _openings(pieces.collect(), sums, latest), pieces.schema).selectExpr(
+        *(f"`{name}`" for name in frame.columns),
+        *(f"{_exact_sum(name, carried(name), pieces.schema[name].dataType)} AS {name}" for name in sums),
+        *(f"coalesce({name}, {carried(name)}) AS {name}" for name in latest),
     )
-    totals = {
-        name: _add_exactly(F.sum(value).over(so_far), carried[name], pieces.schema[name].dataType)
-        for name, value in sums.items()
-    }
-    lasts = {
-        name: F.coalesce(F.last(value, ignorenulls=True).over(so_far), carried[name])
-        for name, value in latest.items()
-    }
-    return ranged.withColumns({**totals, **lasts}).drop("_group", "_position", "_is_cut", "_range")
-
-
-def _openings(pieces: list[Row], sums: Sequence[str], latest: Sequence[str]) -> list[dict[str, Any] | None]:
-    """For each range, the one group that continues from earlier ranges, with its totals up to there."""
-    openings: dict[int, dict[str, Any]] = {}
-    reached: dict[Any, dict[str, Any]] = {}
-    for piece in sorted(pieces, key=lambda piece: piece["_range"]):
-        group = piece["_group"]
-        before = reached.get(group, {})
-        if before:
-            openings[piece["_range"]] = {"_group": group, **before}
-        reached[group] = {
-            **{name: _plus(before.get(name), piece[name]) for name in sums},
-            **{name: before.get(name) if piece[name] is None else piece[name] for name in latest},
-        }
-    return [openings.get(index) for index in range(max(openings, default=-1) + 1)]
-
-
-def _plus(left: int | Decimal | None, right: int | Decimal | None) -> int | Decimal:
-    with localcontext(prec=38):
-        return (left or 0) + (right or 0)
 
 
-def _add_exactly(left: Column, right: Column, kind: DataType) -> Column:
-    """Add two sums, null counting as zero. At 38 digits Spark would give up a decimal place."""
+def _openings(pieces: list[Row], sums: Iterable[str], latest: Iterable[str]) -> dict[int, dict[str, Any]]:
+    """For each range, the one group that continues from earlier ranges, with its totals up to there."""
+    openings, reached = {}, {}
+    with localcontext(prec=38):
+        for piece in sorted(pieces, key=lambda piece: piece["_range"]):
+            group = piece["_group"]
+            before = reached.get(group, {})
+            if before:
+                openings[piece["_range"]] = {"_group": group, **before}
+            reached[group] = {
+                **{name: before.get(name, 0) + (piece[name] or 0) for name in sums},
+                **{name: before.get(name) if piece[name] is None else piece[name] for name in latest},
+            }
+    return openings
+
+
+def _exact_sum(left: str, right: str, kind: DataType) -> str:
+    """Add two sums, null counting as zero. With operands of 38 digits Spark would drop a decimal place."""
     operand = DecimalType(min(kind.precision, 37), kind.scale) if isinstance(kind, DecimalType) else kind
-    return (F.zeroifnull(left).cast(operand) + F.zeroifnull(right).cast(operand)).cast(kind)
-
-
-def _column(part: Column | str) -> Column:
-    return F.col(part) if isinstance(part, str) else part
+    terms = (f"CAST(coalesce({term}, 0) AS {operand.simpleString()})" for term in (left, right))
+    return f"CAST({' + '.join(terms)} AS {kind.simpleString()})"

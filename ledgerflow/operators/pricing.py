@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import join_per_key, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import HotKeys, join_per_key, join_skewed, lookup_exactly_one, sole_rows
 from ledgerflow.sources.schemas import PRICE
 
 PricingRule = Callable[[DataFrame], DataFrame]
@@ -27,9 +27,9 @@ def list_prices(price_list: DataFrame, by_order_type: bool = False) -> DataFrame
     return sole_rows(listed.select(*keys, "price"), keys).where("price IS NOT NULL")
 
 
-def price_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
+def price_lines(lines: DataFrame, prices: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the ``price`` that ``list_prices`` has for the line, if any. Zero is a price."""
-    return join_per_key(lines, prices, [name for name in prices.columns if name != "price"])
+    return join_per_key(lines, prices, [name for name in prices.columns if name != "price"], hot=hot)
 
 
 def price_by_rule(lines: DataFrame, rule: PricingRule) -> DataFrame:
@@ -58,7 +58,7 @@ def last_billed_price(history: DataFrame, discounts: Mapping[int, Decimal]) -> P
         share_charged = F.when(F.abs("quantity") >= units, 1 - discount).otherwise(share_charged)
 
     def rule(lines: DataFrame) -> DataFrame:
-        known = join_per_key(lines, last_prices, ["cust_account_id", "inventory_item_id"], "inner")
+        known = join_skewed(lines, last_prices, ["cust_account_id", "inventory_item_id"], "inner")
         return known.withColumn("price", F.col("last_price") * share_charged)
 
     return rule

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.operators.numbering import Numbered
 from ledgerflow.operators.ordering import running_totals
 from ledgerflow.sources.schemas import CONTEXT, GROUP_KEY
@@ -28,8 +28,9 @@ def allocate_split_numbers(groups: DataFrame, start: int) -> Numbered:
     Numbers run from ``start`` in order of the key's lowest ``mixed_number``, then of the key.
     """
     mixed = join_per_key(groups, find_mixed_invoices(groups), ["trx_number"], "semi")
-    keys = mixed.where("group_key IS NOT NULL").groupBy("group_key").agg(F.min("trx_number").alias("mixed_number"))
-    keys = materialize(keys)
+    lowest = mixed.groupBy("group_key").agg(F.min("trx_number").alias("mixed_number"))
+    # Filtering only after the write lets both uses of ``groups`` share one shuffle.
+    keys = materialize(lowest).where("group_key IS NOT NULL")
     ranked = running_totals(keys, order=["mixed_number", "group_key"], rank_as="split_number")
     return Numbered(ranked.withColumn("split_number", F.col("split_number") + (start - 1)), start + keys.count())
 
@@ -45,5 +46,5 @@ def apply_split_numbers(lines: DataFrame, splits: DataFrame, context: str) -> Da
     Numbers only rise, so a split made before a line's invoice existed leaves that line alone.
     """
     numbers = splits.select(F.lit(context).alias(CONTEXT), F.col("group_key").alias(GROUP_KEY), "split_number")
-    found = join_per_key(lines, numbers, [GROUP_KEY, CONTEXT])
+    found = join_skewed(lines, numbers, [GROUP_KEY, CONTEXT])
     return found.withColumn("trx_number", F.greatest("trx_number", "split_number")).drop("split_number")

@@ -120,16 +120,23 @@ class PostingJob:
         """The outcome of each open row. Rows that agree in the ``document`` columns share a number."""
         if self.selection is not None:
             rows = feed.select_documents(rows, self.selection)
-        document_rules, line_rules, ranges, start, _ = run_together(
+
+        def check_and_number() -> tuple[DataFrame, Numbered]:
+            document_rules, ranges, start = run_together(
+                books.spark,
+                lambda: DocumentRules.load(books, self.settings),
+                lambda: numbering.line_ranges(rows, document),
+                lambda: next_number(books),
+            )
+            checked = document_rules.check(rows)
+            return checked, numbering.number_documents(headers.attach_lines(checked), document, start, ranges)
+
+        (checked, numbered), line_rules, _ = run_together(
             books.spark,
-            lambda: DocumentRules.load(books, self.settings),
-            lambda: LineRules.load(books, self.settings, self.pricing),
-            lambda: numbering.line_ranges(rows, document),
-            lambda: next_number(books),
+            check_and_number,
+            lambda: LineRules.load(books, self.settings, rows, self.pricing),
             lambda: feed.check_sequence_numbers(whole_feed),
         )
-        checked = document_rules.check(rows)
-        numbered = numbering.number_documents(headers.attach_lines(checked), document, start, ranges)
         lines = line_rules.judge(numbered.rows)
         outcomes = lines.unionByName(headers.reject_documents(checked), allowMissingColumns=True)
         return Numbered(outcomes.drop("customer_number", "item_number", "loaded_at"), numbered.next_number)

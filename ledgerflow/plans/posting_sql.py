@@ -151,7 +151,8 @@ published AS (
     SELECT s.*, a.* EXCLUDE (sequence_no, process_flag, error_msg)
     FROM (
         FROM statuses UNION ALL
-        SELECT sequence_no, process_flag, error_msg FROM feed ANTI JOIN statuses USING (sequence_no)
+        SELECT sequence_no, if(sequence_no IN (SELECT sequence_no FROM taken), 'I', process_flag), error_msg
+        FROM feed ANTI JOIN statuses USING (sequence_no)
     ) s LEFT JOIN accepted a ON a.sequence_no = s.sequence_no
 )"""
 

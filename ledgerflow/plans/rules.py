@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame
 
 from ledgerflow.config import Settings
 from ledgerflow.operators import accounting, customers, headers, items, pricing, validation
+from ledgerflow.operators.lookup import HotKeys
 from ledgerflow.operators.pricing import PricingRule
-from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.scans import scan_catalog
-from ledgerflow.sources.scratch import materialize
+from ledgerflow.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -30,12 +30,7 @@ class DocumentRules:
 
     @classmethod
     def load(cls, books: Books, settings: Settings) -> DocumentRules:
-        lookups = run_together(
-            books.spark,
-            lambda: materialize(document_types(books)),
-            lambda: materialize(_billing(books, settings)),
-        )
-        return cls(settings, *lookups)
+        return cls(settings, *materialize_all(document_types(books), _billing(books, settings)))
 
     def check(self, rows: DataFrame) -> DataFrame:
         """Add the document's details and ``header_error`` to headers or to open feed rows."""
@@ -49,26 +44,30 @@ class LineRules:
     settings: Settings
     items: DataFrame
     revenue_accounts: DataFrame
-    prices: DataFrame | PricingRule
+    # None where the price depends on the item alone and so comes with ``items``.
+    prices: DataFrame | PricingRule | None
     partner_bill_to: DataFrame | None
+    hot_items: HotKeys | None
 
     @classmethod
-    def load(cls, books: Books, settings: Settings, rule: PricingRule | None = None) -> LineRules:
-        """A pricing ``rule`` takes the place of the price list, which is then not read."""
+    def load(cls, books: Books, settings: Settings, rows: DataFrame, rule: PricingRule | None = None) -> LineRules:
+        """Prepare for the feed ``rows``. A pricing ``rule`` takes the place of the price list."""
         share = settings.revenue_share
-        lookups = run_together(
-            books.spark,
-            lambda: materialize(_items(books, settings)),
-            lambda: materialize(accounting.revenue_accounts(type_accounts(books))),
-            lambda: rule or _prices(books, settings),
-            lambda: share and materialize(_bill_to(books, settings, account_number=share.account_number)),
+        item_sets_price = not (rule or share or settings.all_customers or settings.price_by_order_type)
+        known_items, revenue_accounts, price_table, partner_bill_to = materialize_all(
+            _items(books, settings, with_price=item_sets_price),
+            accounting.revenue_accounts(type_accounts(books)),
+            None if rule or item_sets_price else items.normalize_catalog_items(_prices(books, settings)),
+            _bill_to(books, settings, account_number=share.account_number) if share else None,
         )
-        return cls(settings, *lookups)
+        by_item = [lookup for lookup in (known_items, price_table) if lookup is not None]
+        hot_items = HotKeys.find(items.normalize_feed_items(rows, settings), ["item_key"], *by_item)
+        return cls(settings, known_items, revenue_accounts, rule or price_table, partner_bill_to, hot_items)
 
     def route(self, lines: DataFrame) -> DataFrame:
         """Add the item, the routed type, the ten segments and the first ``error_msg`` among those steps."""
         settings = self.settings
-        lines = items.match_items(items.normalize_feed_items(lines, settings), self.items)
+        lines = items.match_items(items.normalize_feed_items(lines, settings), self.items, self.hot_items)
         lines = accounting.route_trx_type(lines.fillna({"has_cost_account": False}), settings)
         if settings.revenue_share:
             lines = accounting.rights_override(lines, self.partner_bill_to, settings.revenue_share)
@@ -81,13 +80,13 @@ class LineRules:
 
     def judge(self, lines: DataFrame) -> DataFrame:
         """Route and price the lines, and give each its final flag, message and amount."""
-        routed = self.route(lines)
+        lines = self.route(lines)
         if isinstance(self.prices, DataFrame):
-            priced = pricing.price_lines(routed, self.prices)
-        else:
-            priced = pricing.price_by_rule(materialize(routed), self.prices)
+            lines = pricing.price_lines(lines, self.prices, self.hot_items)
+        elif self.prices is not None:
+            lines = pricing.price_by_rule(materialize(lines), self.prices)
         return (
-            priced.transform(validation.require_price, self.settings)
+            lines.transform(validation.require_price, self.settings)
             .transform(validation.quarantine_unwritable, self.settings)
             .transform(validation.settle_lines)
             .transform(pricing.extend_amount)
@@ -117,14 +116,14 @@ def _billing(books: Books, settings: Settings) -> DataFrame:
     return customers.customer_billing(books.read("cust_accounts"), _bill_to(books, settings, **only), settings)
 
 
-def _items(books: Books, settings: Settings) -> DataFrame:
+def _items(books: Books, settings: Settings, with_price: bool) -> DataFrame:
     catalog = scan_catalog(books, settings)
     if settings.active_items_only:
         catalog = items.active_items_only(catalog, settings)
     known = accounting.item_cost_segments(items.items_by_key(catalog), cost_accounts(books, settings))
     if settings.revenue_share:
         known = items.item_rights_default(known, books.read("item_rights"), settings).drop("defaulted")
-    return known
+    return pricing.price_lines(known, _prices(books, settings).drop("account_number")) if with_price else known
 
 
 def _prices(books: Books, settings: Settings) -> DataFrame:

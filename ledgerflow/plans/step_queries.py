@@ -12,6 +12,7 @@ from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.accounts import ITEM_SEGMENTS, SEGMENTS
 from ledgerflow.operators import accounting, customers, feed, headers, items, outputs, splitting
 from ledgerflow.operators.headers import DOCUMENT_TYPE
+from ledgerflow.operators.lookup import HotKeys
 from ledgerflow.plans import rules
 from ledgerflow.plans.control import outcome_totals
 from ledgerflow.plans.posting import REPORT, keyed_lines, next_number
@@ -77,7 +78,9 @@ def normalize_catalog_items(spark: SparkSession, source: str, settings: Settings
 def match_items(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every feed row with its normalised item code and the one catalogue item that has it, if any."""
     item = ("item_key", "match_count", "inventory_item_id", "item_code", "description")
-    return _matched_feed(read_books(spark, source), settings).select("sequence_no", *item)
+    books = read_books(spark, source)
+    matched = _match_feed(books, items.items_by_key(scans.scan_catalog(books, settings)), settings)
+    return matched.select("sequence_no", *item)
 
 
 def item_cost_segments(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -90,7 +93,7 @@ def item_rights_default(spark: SparkSession, source: str, settings: Settings = D
     books = read_books(spark, source)
     known = items.items_by_key(scans.scan_catalog(books, settings)).where("match_count = 1")
     with_rights = items.item_rights_default(known, books.read("item_rights"), settings)
-    rows = items.match_items(items.normalize_feed_items(books.read(FEED), settings), with_rights)
+    rows = _match_feed(books, with_rights, settings)
     return rows.where(F.isnotnull("inventory_item_id")).select("sequence_no", "inventory_item_id", "rights", "defaulted")
 
 
@@ -166,6 +169,6 @@ def _preview(spark: SparkSession, source: str, settings: Settings) -> Preview:
     return Preview(read_books(spark, source), settings)
 
 
-def _matched_feed(books: Books, settings: Settings) -> DataFrame:
+def _match_feed(books: Books, known_items: DataFrame, settings: Settings) -> DataFrame:
     rows = items.normalize_feed_items(books.read(FEED), settings)
-    return items.match_items(rows, items.items_by_key(scans.scan_catalog(books, settings)))
+    return items.match_items(rows, known_items, HotKeys.find(rows, ["item_key"], known_items))

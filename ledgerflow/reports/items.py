@@ -27,7 +27,7 @@ def monthly_best_sellers(lines: DataFrame, top: int) -> DataFrame:
         .agg(total("quantity").alias("quantity"), total("amount").alias("amount"))
     )
     ranked = running_totals(
-        materialize(sales), group=["period"], order=[-F.col("amount"), "inventory_item_id"], rank_as="item_rank"
+        materialize(sales), group=["period"], order=["-amount", "inventory_item_id"], rank_as="item_rank"
     )
     months = Window.partitionBy("inventory_item_id").orderBy("period")
     sold_last_month = F.lag("period").over(months) == F.add_months("period", -1)
@@ -44,7 +44,7 @@ def abc_classes(lines: DataFrame) -> DataFrame:
     revenue = items.agg(positive_total("amount")).first()[0]
     ranked = running_totals(
         items,
-        order=[-F.col("amount"), "inventory_item_id"],
+        order=["-amount", "inventory_item_id"],
         rank_as="items_above",
         sums={"amount_above": "amount"},
         include_current=False,

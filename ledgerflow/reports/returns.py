@@ -48,12 +48,11 @@ def credited_sales(feed: DataFrame, settings: Settings) -> DataFrame:
     # Every row appears once for any purchase order, as null, and once more for its own if it has one.
     scopes = "explode(array_distinct(array(NULL, cust_po_number))) AS scope"
     events = rows.where(traceable).selectExpr(*_PAIR, scopes, "invoice_cm_date", "sequence_no", "quantity")
-    sale = F.expr("CASE WHEN quantity > 0 THEN struct(sequence_no, invoice_cm_date, quantity) END")
     traced = running_totals(
         events,
         group=[*_PAIR, "scope"],
-        order=["invoice_cm_date", F.expr("quantity < 0"), "sequence_no"],
-        latest={"sale": sale},
+        order=["invoice_cm_date", "quantity < 0", "sequence_no"],
+        latest={"sale": "CASE WHEN quantity > 0 THEN struct(sequence_no, invoice_cm_date, quantity) END"},
     )
     candidates = traced.where("quantity < 0").selectExpr(
         "sequence_no",
@@ -82,7 +81,7 @@ def fifo_allocation(feed: DataFrame, settings: Settings) -> DataFrame:
         rows,
         group=[*_PAIR, "is_return"],
         order=[*nulls_last("invoice_cm_date"), "sequence_no"],
-        sums={"stop": F.abs("quantity")},
+        sums={"stop": "abs(quantity)"},
     )
     stretches = placed.selectExpr(*_PAIR, "is_return", "sequence_no", "stop - abs(quantity) AS start", "stop")
     excess = (
@@ -96,8 +95,8 @@ def fifo_allocation(feed: DataFrame, settings: Settings) -> DataFrame:
         group=_PAIR,
         order=["start", "is_return"],
         latest={
-            "sale": F.expr("CASE WHEN NOT is_return THEN struct(sequence_no, stop) END"),
-            "credit": F.expr("CASE WHEN is_return THEN struct(sequence_no, stop) END"),
+            "sale": "CASE WHEN NOT is_return THEN struct(sequence_no, stop) END",
+            "credit": "CASE WHEN is_return THEN struct(sequence_no, stop) END",
         },
     )
     return overlaps.where("sale.stop > start AND credit.stop > start").selectExpr(

@@ -11,14 +11,14 @@ from ledgerflow.functions.amounts import negative_total, positive_total, total
 from ledgerflow.functions.dates import day_of, month_of
 from ledgerflow.operators.accounting import is_revenue_share, item_cost_segments
 from ledgerflow.operators.items import item_rights_default
-from ledgerflow.operators.lookup import join_per_key, lookup_exactly_one
+from ledgerflow.operators.lookup import join_skewed, lookup_exactly_one
 from ledgerflow.sources.schemas import CONTEXT, LINE_KEY
 
 
 def journal(revenue: DataFrame, lines: DataFrame) -> DataFrame:
     """Debits, credits and the running balance per account and month of the line's ledger date."""
     periods = lines.groupBy(*LINE_KEY).agg(F.min(month_of("gl_date")).alias("period"))
-    entries = join_per_key(revenue.select(*LINE_KEY, account_code().alias("account"), "amount"), periods, LINE_KEY)
+    entries = join_skewed(revenue.select(*LINE_KEY, account_code().alias("account"), "amount"), periods, LINE_KEY)
     monthly = entries.groupBy("account", "period").agg(
         F.count("*").alias("entry_count"),
         negative_total("amount").alias("debit"),

@@ -11,9 +11,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.session import run_together
 from ledgerflow.sources.filesystem import Folder
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -49,6 +51,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_all(*frames: DataFrame | None) -> list[DataFrame | None]:
+    """``materialize`` several frames at the same time. A None among them stays None."""
+    spark = next(frame.sparkSession for frame in frames if frame is not None)
+    stored = iter(run_together(spark, *(partial(materialize, frame) for frame in frames if frame is not None)))
+    return [None if frame is None else next(stored) for frame in frames]
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove that folder when the block ends."""
