@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.amounts import total
-from ledgerflow.functions.dates import day_of, month_of
+from ledgerflow.functions.dates import month_of
 from ledgerflow.functions.text import trimmed
 from ledgerflow.operators.items import normalize_feed_items
 
@@ -23,6 +23,8 @@ PROFILED_COLUMNS = (
 # 2**15 registers take at most 32 KB per sketch and give a standard error of 0.6%.
 SKETCH_BITS = 15
 SKETCHED = ("document_numbers", "item_numbers", "purchase_orders")
+# The sketches of all input partitions are merged in this many shares per month, and the shares then.
+MERGE_SHARES = 256
 
 
 def column_profile(feed: DataFrame) -> DataFrame:
@@ -47,17 +49,13 @@ def monthly_sketches(feed: DataFrame) -> DataFrame:
     """Per load month, the row count and HyperLogLog sketches of documents, item codes and orders."""
     values = (F.col("invoice_cm_number"), trimmed("item_number"), F.col("cust_po_number"))
     sketches = [F.hll_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in zip(SKETCHED, values)]
-    monthly = feed.groupBy(month_of("loaded_at").alias("period")).agg(F.count("*").alias("row_count"), *sketches)
-    return monthly.withColumn("period", F.date_format(day_of("period"), "yyyy-MM"))
+    shares = _by_month_and_share(feed).agg(F.count("*").alias("row_count"), *sketches)
+    return shares.groupBy(F.date_format("load_month", "yyyy-MM").alias("period")).agg(*_merged_sketches())
 
 
 def estimate_cardinality(sketches: DataFrame) -> DataFrame:
     """Distinct counts per month of ``monthly_sketches``, and over all months by merging the sketches."""
-    overall = sketches.agg(
-        F.lit("all").alias("period"),
-        total("row_count").alias("row_count"),
-        *(F.hll_union_agg(name).alias(name) for name in SKETCHED),
-    )
+    overall = sketches.agg(F.lit("all").alias("period"), *_merged_sketches())
     return sketches.unionByName(overall).withColumns({name: F.hll_sketch_estimate(name) for name in SKETCHED})
 
 
@@ -69,9 +67,22 @@ def frequent_items(feed: DataFrame, settings: Settings, min_share: float = 0.002
     """
     tracked, reported = round(16 / min_share), round(2 / min_share)
     rows = normalize_feed_items(feed, settings).where("item_key IS NOT NULL")
-    months = rows.groupBy(month_of("loaded_at").alias("load_month")).agg(
-        F.count("*").alias("month_rows"), F.expr(f"approx_top_k(item_key, {reported}, {tracked}) AS top")
+    shares = _by_month_and_share(rows).agg(
+        F.count("*").alias("row_count"), F.expr(f"approx_top_k_accumulate(item_key, {tracked}) AS sketch")
+    )
+    months = shares.groupBy("load_month").agg(
+        F.sum("row_count").alias("month_rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {reported}) AS top"),
     )
     counted = months.selectExpr("load_month", "month_rows", "inline(top) AS (item_key, estimated_rows)")
     frequent = counted.where(F.col("estimated_rows") >= F.col("month_rows") * (0.75 * min_share))
     return frequent.select("load_month", "item_key", "month_rows", "estimated_rows")
+
+
+def _by_month_and_share(feed: DataFrame) -> GroupedData:
+    keys = {"load_month": month_of("loaded_at"), "share": F.spark_partition_id() % MERGE_SHARES}
+    return feed.withColumns(keys).groupBy(*keys)
+
+
+def _merged_sketches() -> list[Column]:
+    return [total("row_count").alias("row_count"), *(F.hll_union_agg(name).alias(name) for name in SKETCHED)]

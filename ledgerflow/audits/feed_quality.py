@@ -115,7 +115,9 @@ def outlying_quantities(feed: DataFrame, settings: Settings, min_rows: int = 10,
         .selectExpr("sequence_no", "item_key", "abs(quantity) AS units")
     )
     counts = rows.groupBy("item_key", "units").agg(F.count("*").alias("weight"))
-    items = counts.groupBy("item_key").agg(F.expr("sum(weight) AS item_rows"), F.expr("max(units) - min(units) AS span"))
+    items = counts.groupBy("item_key").agg(
+        F.sum("weight").alias("item_rows"), F.expr("max(units) - min(units) AS span")
+    )
     # An item whose quantities all lie close together cannot have an outlier, whatever its median.
     suspects = items.where((F.col("item_rows") >= min_rows) & (F.col("span") > deviations)).drop("span")
     histogram = materialize(join_per_key(counts, suspects, ["item_key"], "inner"))

@@ -23,29 +23,29 @@ def with_broken_rules(lines: DataFrame, trx_types: DataFrame, catalog: DataFrame
     lines are then checked without a shuffle.
     """
 
-    def unknown(name: str, master_ids: DataFrame) -> DataFrame:
+    def unknown(name: str, master_ids: DataFrame, mark: str) -> DataFrame:
         missing = lines.select(name).distinct().join(master_ids.toDF(name).distinct(), name, "anti")
-        return missing.withColumn(f"unknown_{name}", F.lit(True))
+        return missing.withColumn(mark, F.lit(True))
 
     is_credit = F.bool_or(F.col("type_class").eqNullSafe(CREDIT_CLASS)).alias("is_credit")
-    repeated, types, items, customers = materialize_all(
-        repeated_line_keys(lines).withColumn("is_repeated", F.lit(True)),
-        trx_types.groupBy("cust_trx_type_id").agg(is_credit),
-        unknown("inventory_item_id", catalog.select("inventory_item_id")),
-        unknown(BILLED_CUSTOMER, accounts.select("cust_account_id")),
+    found = materialize_all(
+        keys=repeated_line_keys(lines).withColumn("repeated_key", F.lit(True)),
+        types=trx_types.groupBy("cust_trx_type_id").agg(is_credit),
+        items=unknown("inventory_item_id", catalog.select("inventory_item_id"), "unknown_item"),
+        customers=unknown(BILLED_CUSTOMER, accounts.select("cust_account_id"), "unknown_customer"),
     )
     checked = (
-        lines.transform(join_skewed, repeated, LINE_KEY)
-        .transform(join_per_key, types, ["cust_trx_type_id"])
-        .transform(join_per_key, items, ["inventory_item_id"])
-        .transform(join_per_key, customers, [BILLED_CUSTOMER])
+        lines.transform(join_skewed, found["keys"], LINE_KEY)
+        .transform(join_per_key, found["types"], ["cust_trx_type_id"])
+        .transform(join_per_key, found["items"], ["inventory_item_id"], nulls_match=True)
+        .transform(join_per_key, found["customers"], [BILLED_CUSTOMER], nulls_match=True)
     )
     broken = reasons(
         (~all_present("trx_number", "trx_date", *LINE_KEY), "missing_value"),
-        (F.col("is_repeated"), "repeated_key"),
+        (F.col("repeated_key"), "repeated_key"),
         (F.isnull("is_credit"), "unknown_type"),
-        (F.expr("inventory_item_id IS NULL OR unknown_inventory_item_id"), "unknown_item"),
-        (F.expr(f"{BILLED_CUSTOMER} IS NULL OR unknown_{BILLED_CUSTOMER}"), "unknown_customer"),
+        (F.col("unknown_item"), "unknown_item"),
+        (F.col("unknown_customer"), "unknown_customer"),
         (F.expr("amount IS DISTINCT FROM quantity * unit_selling_price"), "wrong_amount"),
         (F.expr("term_id IS NOT NULL AND is_credit"), "term_on_credit"),
         separator=",",

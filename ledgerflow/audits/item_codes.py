@@ -71,7 +71,8 @@ def unlisted_suffixes(feed: DataFrame, catalog: DataFrame, settings: Settings, s
             F.expr("min(CASE WHEN match_count = 1 THEN first_seen END) AS first_seen"),
         )
     )
-    return suffixes.where("recoverable_rows > 0").withColumn("recovery_rate", ratio("recoverable_rows", "unmatched_rows"))
+    useful = suffixes.where("recoverable_rows > 0")
+    return useful.withColumn("recovery_rate", ratio("recoverable_rows", "unmatched_rows"))
 
 
 def _not_in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:

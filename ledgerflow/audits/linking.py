@@ -12,7 +12,8 @@ from ledgerflow.functions.items import bare_code
 from ledgerflow.functions.text import all_present, trimmed
 from ledgerflow.operators.components import connected_components, shared_value_edges
 from ledgerflow.operators.feed import with_customer
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_skewed
+from ledgerflow.sources.scratch import materialize
 
 
 def families(feed: DataFrame) -> DataFrame:
@@ -23,13 +24,13 @@ def families(feed: DataFrame) -> DataFrame:
     labels = connected_components(shared_value_edges(rows.withColumn("node", node), ["cust_po_number", "customer"]))
 
     documents = rows.groupBy("customer", "invoice_cm_number").agg(F.sum("quantity").alias("quantity"))
-    members = join_per_key(documents.withColumn("node", node), labels, ["node"])
+    members = materialize(documents.withColumn("node", node).join(labels, "node", "left").drop("node"))
     linked = members.where("component IS NOT NULL").groupBy("component").agg(
         F.min("invoice_cm_number").alias("family_number"),
         F.count("*").alias("family_size"),
         total("quantity").alias("family_quantity"),
     )
-    return join_per_key(members, linked, ["component"]).selectExpr(
+    return join_skewed(members, linked, ["component"]).selectExpr(
         "customer",
         "invoice_cm_number",
         "coalesce(family_number, invoice_cm_number) AS family_number",
@@ -47,6 +48,6 @@ def item_clusters(catalog: DataFrame) -> DataFrame:
     )
     labels = connected_components(shared_value_edges(traits, ["value", "kind"]))
     clusters = labels.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return join_per_key(labels, clusters, ["component"]).selectExpr(
+    return join_skewed(labels, clusters, ["component"]).selectExpr(
         "node AS inventory_item_id", "cluster_id", "cluster_size"
     )

@@ -136,7 +136,8 @@ def duplicate_item_clusters(spark: SparkSession, source: str, settings: Settings
 def reconcile_lines_distributions(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether every posted line has exactly one revenue distribution of equal amount."""
     books = read_books(spark, source)
-    return reconciliation.lines_against_distributions(scan_posted(books, settings), scan_posted_revenue(books, settings))
+    lines, revenue = scan_posted(books, settings), scan_posted_revenue(books, settings)
+    return reconciliation.lines_against_distributions(lines, revenue)
 
 
 def reconcile_feed_to_invoices(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -61,7 +61,8 @@ GROUP BY ALL HAVING done_rows > 0 AND rejected_rows + pending_rows > 0"""
 
 REJECTION_BACKLOG_AGING = f"""{WITH_TABLES}
 SELECT customer, error_msg, count(*) FILTER (age <= 90) AS rows_to_90,
-       count(*) FILTER (age > 90 AND age <= 180) AS rows_to_180, count(*) FILTER (age > 180 AND age <= 270) AS rows_to_270,
+       count(*) FILTER (age > 90 AND age <= 180) AS rows_to_180,
+       count(*) FILTER (age > 180 AND age <= 270) AS rows_to_270,
        count(*) FILTER (age > 270) AS rows_older, max(age)::INT AS oldest_days,
        count(DISTINCT (invoice_cm_number, invoice_cm_type_description))
            FILTER (invoice_cm_number || invoice_cm_type_description IS NOT NULL) AS document_count
@@ -181,10 +182,14 @@ f AS (
     SELECT coalesce(invoice_cm_number, '') AS number, count(*) AS n, sum(quantity) AS units FROM feed
     WHERE process_flag = 'Y' AND {OUR_CUSTOMER} AND quantity IS DISTINCT FROM 0 GROUP BY 1
 ),
-l AS (SELECT coalesce(interface_line_attribute2, '') AS number, count(*) AS n, sum(quantity) AS units FROM posted GROUP BY 1)
+l AS (
+    SELECT coalesce(interface_line_attribute2, '') AS number, count(*) AS n, sum(quantity) AS units
+    FROM posted GROUP BY 1
+)
 SELECT nullif(number, '') AS document_number, coalesce(f.n, 0) AS feed_rows, coalesce(l.n, 0) AS line_rows,
        coalesce(f.units, 0)::DECIMAL(28,4) AS feed_quantity, coalesce(l.units, 0)::DECIMAL(28,4) AS line_quantity,
-       CASE WHEN l.n IS NULL THEN 'not_invoiced' WHEN f.n IS NULL THEN 'not_in_feed' WHEN f.n <> l.n THEN 'count_differs'
+       CASE WHEN l.n IS NULL THEN 'not_invoiced' WHEN f.n IS NULL THEN 'not_in_feed'
+            WHEN f.n <> l.n THEN 'count_differs'
             WHEN feed_quantity <> line_quantity THEN 'quantity_differs' ELSE 'ok' END AS status
 FROM f FULL JOIN l USING (number)"""
 
@@ -202,7 +207,8 @@ FROM (
         CASE WHEN NOT EXISTS (FROM accounts WHERE cust_account_id = orig_system_bill_customer_id)
              THEN 'unknown_customer' END,
         CASE WHEN amount IS DISTINCT FROM quantity::DECIMAL(28,4) * unit_selling_price THEN 'wrong_amount' END,
-        CASE WHEN term_id IS NOT NULL AND cust_trx_type_id IN (SELECT cust_trx_type_id FROM types WHERE type_class = 'CM')
+        CASE WHEN term_id IS NOT NULL
+              AND cust_trx_type_id IN (SELECT cust_trx_type_id FROM types WHERE type_class = 'CM')
              THEN 'term_on_credit' END) AS reasons
     FROM counted l
 ) WHERE reasons <> ''"""

@@ -1,7 +1,9 @@
-"""Exact decimal aggregates. Sums skip nulls and are zero when there is nothing to sum."""
+"""Exact aggregates and other arithmetic. Sums skip nulls and are zero when there is nothing to sum."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,3 +34,8 @@ def ratio(numerator: str, denominator: str) -> Column:
 def repeatable_sum(value: str) -> Column:
     """Sum of a floating-point SQL expression, added up in fixed point so that row order cannot matter."""
     return F.expr(f"double(coalesce(sum(CAST({value} AS DECIMAL(28,9))), 0))")
+
+
+def label_of_greatest(scores: str, labels: Iterable[str]) -> Column:
+    """The label at the position of the greatest value in the array column; the first in a tie."""
+    return F.element_at(F.lit(list(labels)), F.array_position(scores, F.array_max(scores)).cast("int"))

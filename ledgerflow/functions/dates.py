@@ -29,9 +29,3 @@ def age_in_days(name: str, as_of: date) -> Column:
 def wall_clock(moment: date | datetime) -> Column:
     """A literal time without a zone; a date stands for its midnight."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def add_months(day: date, months: int) -> date:
-    """First day of the month that lies ``months`` after that of ``day``."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, 1)

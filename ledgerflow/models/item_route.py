@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
 from ledgerflow.functions.accounts import BUSINESS_LINE
-from ledgerflow.functions.amounts import repeatable_sum
+from ledgerflow.functions.amounts import label_of_greatest, repeatable_sum
 from ledgerflow.operators.accounting import item_cost_segments
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_skewed
 
 OTHER_ROUTE = "other"
 
@@ -58,13 +58,13 @@ def classify(examples: DataFrame, items: DataFrame, labels: Sequence[str]) -> Da
     words = items.select("inventory_item_id", "known_route", F.explode_outer("words").alias("word"))
     log_odds = [repeatable_sum(f"lift{n}") + F.log(F.lit(prior)) for n, prior in enumerate(priors)]
     scored = (
-        join_per_key(words, evidence, ["word"])
+        join_skewed(words, evidence, ["word"])
         .groupBy("inventory_item_id", "known_route")
         .agg(F.array(*log_odds).alias("scores"))
     )
     return scored.select(
         "inventory_item_id",
         "known_route",
-        F.element_at(F.lit(list(labels)), F.expr("int(array_position(scores, array_max(scores)))")).alias("suggested_route"),
+        label_of_greatest("scores", labels).alias("suggested_route"),
         F.expr("1 / aggregate(scores, 0D, (sum, score) -> sum + exp(score - array_max(scores))) AS confidence"),
     )

@@ -21,8 +21,6 @@ from ledgerflow.sources.scans import scan_catalog, scan_revenue
 from ledgerflow.sources.schemas import FEED, LINES
 from ledgerflow.sources.scratch import materialize
 
-REJECTION_MODEL = "rejection_model"
-
 DEFAULT_SCORING_START = date(2023, 6, 1)
 DEFAULT_FORECAST_MONTH = date(2023, 12, 1)
 
@@ -38,7 +36,7 @@ def predict_line_rejection(
     books = open_books(spark, source, target)
     rows, is_recent = books.read(FEED).where(is_billable()), F.col("loaded_at") >= wall_clock(score_from)
     fitted = rejection.fit(rejection.describe_lines(rows.where(~is_recent), settings))
-    model = books.publish_table(REJECTION_MODEL, fitted, partition_by=["trait"])
+    model = rejection.load(rejection.save(fitted, books))
     return rejection.score(rejection.describe_lines(rows.where(is_recent), settings), model)
 
 

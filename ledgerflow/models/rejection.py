@@ -8,53 +8,71 @@ Type and order add whatever their rate exceeds the overall one by.
 from __future__ import annotations
 
 import string
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DONE, REJECTED, Settings
+from ledgerflow.functions.amounts import total
 from ledgerflow.operators.items import normalize_feed_items
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, join_skewed
+from ledgerflow.session import run_together
+from ledgerflow.sources.books import Books
 
-TRAITS = ("overall", "shape", "item", "document_type", "order_length")
+TRAITS = ("item_key", "shape", "document_type", "order_length")
 
-# How many rows of evidence the fallback rate is worth against a value's own rows.
-PRIOR_WEIGHT = 1.0
+# How many lines of evidence the fallback rate is worth against a value's own lines.
+PRIOR_LINES = 1
+
+# Per trait, a table of its values with how many decided lines had each and how many of them failed.
+Model = Mapping[str, DataFrame]
 
 
 def describe_lines(feed: DataFrame, settings: Settings) -> DataFrame:
-    """Each row's traits as text, and whether it was ``rejected``, null if it has not been decided."""
-    letters_and_digits = string.ascii_uppercase + string.ascii_lowercase + string.digits
-    traits = {
-        "overall": F.lit(""),
-        "shape": F.translate("item_key", letters_and_digits, "A" * 26 + "a" * 26 + "9" * 10),
-        "item": F.col("item_key"),
-        "document_type": F.col("invoice_cm_type_description"),
-        "order_length": F.expr("string(ceil(length(cust_po_number) / 10))"),
-    }
-    flag = F.col("process_flag")
+    """Each row's traits, and whether it was ``rejected``, null if it has not been decided."""
+    flag, letters_and_digits = F.col("process_flag"), string.ascii_uppercase + string.ascii_lowercase + string.digits
     return normalize_feed_items(feed, settings).select(
         "sequence_no",
         F.when(flag.isin(DONE, REJECTED), flag == REJECTED).alias("rejected"),
-        *(F.coalesce(traits[name], F.lit("")).alias(name) for name in TRAITS),
+        "item_key",
+        F.translate("item_key", letters_and_digits, "A" * 26 + "a" * 26 + "9" * 10).alias("shape"),
+        F.col("invoice_cm_type_description").alias("document_type"),
+        F.expr("ceil(length(cust_po_number) / 10) AS order_length"),
     )
 
 
-def fit(lines: DataFrame) -> DataFrame:
-    """The model: for each value of each trait, how many decided lines had it and how many failed."""
-    values = lines.where("rejected IS NOT NULL").unpivot("rejected", list(TRAITS), "trait", "value")
-    return values.groupBy("trait", "value").agg(F.count("*").alias("seen"), F.count_if("rejected").alias("failed"))
+def fit(lines: DataFrame) -> Model:
+    decided = lines.where("rejected IS NOT NULL")
+    counts = F.expr("struct(count(*) AS seen, count_if(rejected) AS failed)")
+    return {trait: decided.groupBy(trait).agg(counts.alias(f"by_{trait}")) for trait in TRAITS}
+
+
+def save(model: Model, books: Books) -> Books:
+    draft = books.draft()
+    run_together(books.spark, *(partial(draft.replace, f"rejections_by_{trait}", model[trait]) for trait in TRAITS))
+    return draft.publish()
+
 
+def load(books: Books) -> Model:
+    return {trait: books.read(f"rejections_by_{trait}") for trait in TRAITS}
 
-def score(lines: DataFrame, model: DataFrame) -> DataFrame:
+
+def score(lines: DataFrame, model: Model) -> DataFrame:
     """Each line's ``risk`` of rejection, from 0 to 1. Its own status plays no part."""
-    overall = model.where("trait = 'overall'").first()
-    base_rate = (overall.failed + 1) / (overall.seen + 2) if overall else 0.5
-    scored = lines.withColumn("overall", F.lit(base_rate))
-    fallbacks = {"shape": "overall", "document_type": "overall", "order_length": "overall", "item": "shape"}
-    for trait, fallback in fallbacks.items():
-        counts = model.where(F.col("trait") == trait).selectExpr(f"value AS {trait}", "seen", "failed")
-        rate = f"(coalesce(failed, 0) + {PRIOR_WEIGHT}D * {fallback}) / (coalesce(seen, 0) + {PRIOR_WEIGHT}D)"
-        scored = join_per_key(scored, counts, [trait]).withColumn(trait, F.expr(rate)).drop("seen", "failed")
-    passes = " * ".join(f"least(1, (1 - {trait}) / (1 - overall))" for trait in ("document_type", "order_length"))
-    return scored.selectExpr("sequence_no", "rejected", f"1 - (1 - item) * {passes} AS risk")
+    seen, failed = model["document_type"].select("by_document_type.*").agg(total("seen"), total("failed")).first()
+    overall = F.lit((failed + 1) / (seen + 2))
+    counted = join_skewed(lines, model["item_key"], ["item_key"], nulls_match=True)
+    for trait in TRAITS[1:]:
+        counted = join_per_key(counted, model[trait], [trait], nulls_match=True)
+
+    passes = 1 - _rate("item_key", fallback=_rate("shape", fallback=overall))
+    for trait in ("document_type", "order_length"):
+        passes *= F.least(F.lit(1.0), (1 - _rate(trait, fallback=overall)) / (1 - overall))
+    return counted.select("sequence_no", "rejected", (1 - passes).alias("risk"))
+
+
+def _rate(trait: str, fallback: Column) -> Column:
+    failed, seen = F.zeroifnull(f"by_{trait}.failed"), F.zeroifnull(f"by_{trait}.seen")
+    return (failed + fallback * PRIOR_LINES) / (seen + PRIOR_LINES)

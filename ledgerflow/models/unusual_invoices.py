@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import repeatable_sum, total
+from ledgerflow.functions.amounts import label_of_greatest, repeatable_sum, total
 from ledgerflow.functions.text import all_present
 from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.operators.ordering import nulls_last, running_totals
@@ -88,7 +88,7 @@ def rank_invoices(invoices: DataFrame) -> DataFrame:
         "line_count",
         "amount",
         F.expr("round(sqrt(aggregate(deviations, 0D, (sum, z) -> sum + z * z)), 6) AS score"),
-        F.element_at(F.lit(list(MEASURES)), F.expr("int(array_position(deviations, array_max(deviations)))")).alias("main_reason"),
+        label_of_greatest("deviations", MEASURES).alias("main_reason"),
     )
     order = ["-score", "cust_account_id", "trx_number", *nulls_last(CONTEXT)]
     return running_totals(materialize(scored), order=order, rank_as="review_rank")

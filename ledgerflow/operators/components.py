@@ -19,23 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import all_present
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.sources.scratch import materialize
 
-EDGES_PER_TASK = 500_000
+EDGES_PER_TASK = 250_000
 
 
 def shared_value_edges(rows: DataFrame, value: Sequence[str]) -> DataFrame:
     """Edges that connect all ``node``s sharing a value: one to the lowest of them, never all pairs."""
-    holders = rows.where(all_present(*value)).select("node", *value).distinct()
+    holders = materialize(rows.where(all_present(*value)).select("node", *value).distinct())
     hubs = holders.groupBy(*value).agg(F.min("node").alias("other"), F.count("*").alias("holders"))
-    edges = join_per_key(holders, hubs.where("holders > 1"), value, "inner")
+    edges = join_skewed(holders, hubs.where("holders > 1"), value, "inner")
     return edges.where("node <> other").select("node", "other")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the edges (``node``, ``other``) with a ``component`` label, which is one of its nodes."""
-    contractions = []
+    earlier_passes = []
     for attempt in count():
         edges = materialize(edges)
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
@@ -44,20 +44,20 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         stars = materialize(stars)
         parents = materialize(stars.groupBy("node").agg(F.expr("min(struct(priority, root)).root AS parent")))
-        contractions.append(parents)
-        edges = _contract(stars, parents)
+        earlier_passes.append(parents)
+        edges = _remaining_edges(stars, parents)
 
     labels = materialize(stars.selectExpr("node", "root AS component"))
-    for parents in reversed(contractions):
-        found = join_per_key(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
+    for parents in reversed(earlier_passes):
+        found = join_skewed(parents, labels.withColumnRenamed("node", "parent"), ["parent"])
         labels = materialize(found.selectExpr("node", "coalesce(component, parent) AS component"))
     return labels
 
 
-def _contract(stars: DataFrame, parents: DataFrame) -> DataFrame:
+def _remaining_edges(stars: DataFrame, parents: DataFrame) -> DataFrame:
     """The edges that remain between different parents."""
-    ends = join_per_key(stars.where("node <> root"), parents, ["node"])
-    ends = join_per_key(ends, parents.selectExpr("node AS root", "parent AS root_parent"), ["root"])
+    of_roots = parents.selectExpr("node AS root", "parent AS root_parent")
+    ends = join_per_key(join_skewed(stars.where("node <> root"), of_roots, ["root"]), parents, ["node"])
     edges = ends.selectExpr("greatest(parent, root_parent) AS node", "least(parent, root_parent) AS other")
     return edges.where("node <> other").distinct()
 

@@ -22,16 +22,21 @@ class FeedIdentityError(ValueError):
     """A ``sequence_no`` is null or repeated, so statuses cannot be written back safely."""
 
 
-def check_sequence_numbers(feed: DataFrame) -> None:
-    """Fail unless every row has a ``sequence_no`` of its own.
+def has_unique_sequence_numbers(feed: DataFrame) -> bool:
+    """Whether every row has a ``sequence_no`` of its own.
 
     Each block of 64 numbers is folded into one bit mask before the shuffle. A block with more rows
-    than bits holds a repeat, and only then are the rows themselves counted, to name the culprit.
+    than bits holds a repeat or a null.
     """
     blocks = feed.groupBy(F.shiftright("sequence_no", 6)).agg(
         F.expr("count(*) - coalesce(bit_count(bit_or(shiftleft(1L, int(sequence_no & 63)))), 0) AS surplus")
     )
-    if blocks.agg(F.sum("surplus")).first()[0]:
+    return not blocks.agg(F.sum("surplus")).first()[0]
+
+
+def check_sequence_numbers(feed: DataFrame) -> None:
+    """Fail on a null or repeated ``sequence_no``, naming one."""
+    if not has_unique_sequence_numbers(feed):
         fault = feed.groupBy("sequence_no").count().where("sequence_no IS NULL OR `count` > 1").first()
         raise FeedIdentityError(f"{fault['count']} feed row(s) have sequence_no {fault['sequence_no']}.")
 
@@ -93,7 +98,7 @@ def select_documents(rows: DataFrame, selection: DataFrame) -> DataFrame:
 
 
 def selected_numbers(selection: DataFrame) -> DataFrame:
-    return selection.select(selection[0].alias("invoice_cm_number")).distinct()
+    return selection.select(selection[0].cast("string").alias("invoice_cm_number")).distinct()
 
 
 def merge_statuses(feed: DataFrame, outcomes: DataFrame) -> DataFrame:

@@ -24,10 +24,9 @@ MAX_HOT_KEYS = 256
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heaviest values of some columns, by hash. They only steer rows to tasks, never change results."""
+    """An SQL test for the heaviest keys, and how many ways to spread each. It never affects results."""
 
-    columns: Sequence[str]
-    hashes: Sequence[int]
+    is_hot: str
     salts: int
 
     @classmethod
@@ -37,20 +36,20 @@ class HotKeys:
             return None
         sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*columns).alias("key")).count()
         heaviest = sampled.where(F.col("count") >= HOT_SAMPLE_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-        return cls(columns, [row.key for row in heaviest], salts) if heaviest else None
+        if not heaviest:
+            return None
+        # Equal values hash alike only if they have the same type on both sides of the join.
+        key = ", ".join(f"CAST(`{name}` AS {kind})" for name, kind in rows.select(*columns).dtypes)
+        hashes = ", ".join(f"{row.key}L" for row in heaviest)
+        return cls(f"xxhash64({key}) IN ({hashes})", salts=4 * rows.sparkSession.sparkContext.defaultParallelism)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add a ``_salt`` by input partition, which is the same when a lost task is run again."""
-        return rows.withColumn("_salt", F.expr(f"if({self._is_hot}, spark_partition_id() % {self.salts}, 0)"))
+        return rows.withColumn("_salt", F.expr(f"if({self.is_hot}, spark_partition_id() % {self.salts}, 0)"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per ``_salt``."""
-        return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({self._is_hot}, {self.salts - 1}, 0)))"))
-
-    @property
-    def _is_hot(self) -> str:
-        return f"xxhash64({', '.join(self.columns)}) IN ({', '.join(f'{value}L' for value in self.hashes)})"
+        return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({self.is_hot}, {self.salts - 1}, 0)))"))
 
 
 def join_per_key(

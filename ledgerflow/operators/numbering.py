@@ -40,7 +40,8 @@ def number_documents(
     the feed over many tasks. ``ranges`` may come from any frame with about the same rows.
     """
     key = ", ".join(document)
-    ranged = (ranges or line_ranges(rows, document)).assign(rows)
+    ranges = ranges or line_ranges(rows, document)
+    ranged = ranges.assign(rows)
     pieces = ranged.groupBy("_range", *document).agg(F.expr("count(*) AS lines"))
     summaries = pieces.groupBy("_range").agg(
         F.expr("count(*) AS documents"),
@@ -49,7 +50,7 @@ def number_documents(
     )
     openings, next_number = _openings(summaries.collect(), start)
 
-    within_range = ranged.repartition("_range").selectExpr(
+    within_range = ranges.shuffle(ranged).selectExpr(
         "*", f"row_number() OVER (PARTITION BY _range, {key} ORDER BY sequence_no) AS _line"
     )
     ranked = within_range.selectExpr("*", f"dense_rank() OVER (PARTITION BY _range ORDER BY {key}) - 1 AS _earlier")

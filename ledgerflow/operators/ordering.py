@@ -20,10 +20,14 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-ROWS_PER_RANGE = 100_000
+# Small inputs use fewer tasks than there are cores, and large ones as many more as they need.
+MIN_ROWS_PER_TASK = 20_000
+MAX_ROWS_PER_TASK = 2_000_000
+# Each task takes several ranges, which evens out the error of the sample.
+RANGES_PER_TASK = 4
+SAMPLES_PER_RANGE = 16
 # Bounds the sample and the per-range totals, which are all that is ever collected.
 MAX_RANGES = 65_536
-SAMPLES_PER_RANGE = 16
 
 
 @dataclass(frozen=True)
@@ -33,30 +37,34 @@ class KeyRanges:
     key: str
     key_type: StructType
     bounds: Sequence[Row]
+    tasks: int
 
     @classmethod
     def sample(cls, frame: DataFrame, key: str) -> KeyRanges:
-        keys = frame.selectExpr(f"{key} AS key")
-        rows = keys.count()
-        tasks = frame.sparkSession.sparkContext.defaultParallelism
-        ranges = min(MAX_RANGES, max(12 * tasks, rows // ROWS_PER_RANGE))
-        sampled = frame.sample(min(1.0, ranges * SAMPLES_PER_RANGE / max(rows, 1)), seed=0)
+        rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
+        tasks = min(MAX_RANGES, max(2, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK))
+        sample_size = min(MAX_RANGES, tasks * RANGES_PER_TASK) * SAMPLES_PER_RANGE
         every_nth = f"filter(sort_array(collect_list({key})), (_, i) -> (i + 1) % {SAMPLES_PER_RANGE} = 0)"
-        return cls(key, keys.schema["key"].dataType, sampled.selectExpr(every_nth).first()[0])
+        bounds = frame.sample(min(1.0, sample_size / max(rows, 1)), seed=0).selectExpr(every_nth)
+        return cls(key, bounds.schema[0].dataType.elementType, bounds.first()[0], tasks)
 
-    def assign(self, frame: DataFrame, only: str = "true") -> DataFrame:
-        """Add ``_range``, the number of bounds at or below the row's key; 0 where ``only`` does not hold.
+    def assign(self, frame: DataFrame, unless: str = "NULL") -> DataFrame:
+        """Add ``_range``, the number of bounds at or below the row's key, ``unless`` that SQL gives one.
 
         This is a binary search with one projection per level, so it stays in generated code.
         """
-        steps = [2**power for power in reversed(range(max(len(self.bounds).bit_length(), 1)))]
-        pivots = {f"_pivots{step}": struct_array(self.bounds[step - 1 :: 2 * step], self.key_type) for step in steps}
-        search, node = [f"CASE WHEN {only} THEN {self.key} END AS _key"], "0"
-        for step in steps:
-            search.append(f"2 * {node} + if(get(_pivots{step}, {node}) <= _key, 1, 0) AS _node{step}")
-            node = f"_node{step}"
-        helpers = ", ".join(["_key", *pivots, *(f"_node{step}" for step in steps)])
-        return frame.withColumns(pivots).selectExpr("*", *search).selectExpr(f"* EXCEPT ({helpers})", f"{node} AS _range")
+        pivots, node = {}, "0"
+        search = {"_given": unless, "_key": f"CASE WHEN _given IS NULL THEN {self.key} END"}
+        for level in reversed(range(max(len(self.bounds).bit_length(), 1))):
+            pivots[f"_pivots{level}"] = struct_array(self.bounds[2**level - 1 :: 2 ** (level + 1)], self.key_type)
+            search[f"_node{level}"] = f"2 * {node} + if(get(_pivots{level}, {node}) <= _key, 1, 0)"
+            node = f"_node{level}"
+        searched = frame.withColumns(pivots).selectExpr("*", *(f"{step} AS {name}" for name, step in search.items()))
+        return searched.selectExpr(f"* EXCEPT ({', '.join([*pivots, *search])})", f"coalesce(_given, {node}) AS _range")
+
+    def shuffle(self, ranged: DataFrame) -> DataFrame:
+        """Deal the ranges out to the tasks in turn. Hashing would give some tasks many more than others."""
+        return ranged.repartitionById(self.tasks, "_range")
 
 
 def struct_array(rows: Iterable[Row | Mapping[str, Any] | None], element: StructType) -> Column:
@@ -101,18 +109,20 @@ def running_totals(
     parts = "".join(f", {part} AS part{n}" for n, part in enumerate([*group, *order]))
     ranges = KeyRanges.sample(frame, f"struct(xxhash64({group_key}) AS owner{parts})")
 
-    # A group that no cut passes through is smaller than a range and needs no carried totals.
-    owners = ", ".join(sorted({f"{bound.owner}L" for bound in ranges.bounds})) or "NULL"
-    is_cut = f"xxhash64({group_key}) IN ({owners})" if group else "true"
-    ranged = ranges.assign(frame, only=is_cut)
-    totals = [f"sum({value}) AS {name}" for name, value in sums.items()]
-    lasts = [f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}" for name, value in latest.items()]
-    pieces = ranged.where(is_cut).groupBy("_range", F.expr(f"{group_key} AS _group")).agg(*map(F.expr, totals + lasts))
+    # A group that no cut passes through is smaller than a range. It can go to any task, and needs no totals.
+    owners = ", ".join(sorted({f"{bound.owner}L" for bound in ranges.bounds}))
+    is_cut = f"xxhash64({group_key}) IN ({owners})" if owners else "false"
+    ranged = ranges.assign(frame, unless=f"if({is_cut}, NULL, hash({group_key}))")
+    summaries = [f"sum({value}) AS {name}" for name, value in sums.items()] + [
+        f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}"
+        for name, value in latest.items()
+    ]
+    pieces = ranged.where(is_cut).groupBy("_range", F.expr(f"{group_key} AS _group")).agg(*map(F.expr, summaries))
 
     so_far = f"""OVER (
         PARTITION BY {", ".join(["_range", *group])} ORDER BY {", ".join(order)}
         ROWS BETWEEN UNBOUNDED PRECEDING AND {"CURRENT ROW" if include_current else "1 PRECEDING"})"""
-    within_range = ranged.selectExpr(
+    within_range = ranges.shuffle(ranged).selectExpr(
         "*",
         *(f"sum({value}) {so_far} AS {name}" for name, value in sums.items()),
         *(f"last({value}, true) {so_far} AS {name}" for name, value in latest.items()),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.operators.numbering import Numbered
 from ledgerflow.operators.ordering import running_totals
+from ledgerflow.session import run_together
 from ledgerflow.sources.schemas import CONTEXT, GROUP_KEY
 from ledgerflow.sources.scratch import materialize
 
@@ -31,8 +32,10 @@ def allocate_split_numbers(groups: DataFrame, start: int) -> Numbered:
     lowest = mixed.groupBy("group_key").agg(F.min("trx_number").alias("mixed_number"))
     # Filtering only after the write lets both uses of ``groups`` share one shuffle.
     keys = materialize(lowest).where("group_key IS NOT NULL")
-    ranked = running_totals(keys, order=["mixed_number", "group_key"], rank_as="split_number")
-    return Numbered(ranked.withColumn("split_number", F.col("split_number") + (start - 1)), start + keys.count())
+    ranked, used = run_together(
+        keys.sparkSession, lambda: running_totals(keys, order=["mixed_number", "group_key"], rank_as="rank"), keys.count
+    )
+    return Numbered(ranked.selectExpr(*keys.columns, f"rank + {start - 1} AS split_number"), start + used)
 
 
 def latest_splits(splits: DataFrame) -> DataFrame:

@@ -1,20 +1,28 @@
 """Working off a backlog as if it had been posted once a month, oldest month first.
 
-What becomes of a line does not depend on its month; only its numbers do. So many months are judged
-in one pass, and each month's numbers are then moved up by what earlier months spent on splits.
-The result equals that of separate runs, but the feed is read and rewritten once per step.
+Separate runs would use the counter like this::
+
+    January's documents, January's splits, February's documents, February's splits, ...
+
+What becomes of a line does not depend on its month; only its numbers do. So all months are judged
+and numbered back to back in one pass, and each month's numbers are then moved up to their place in
+that sequence. The result equals that of separate runs, but the feed is read and rewritten once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.config import Settings
+from ledgerflow.functions.amounts import total
 from ledgerflow.functions.dates import month_of
-from ledgerflow.functions.text import is_true
 from ledgerflow.operators import feed, splitting
 from ledgerflow.operators.numbering import Numbered
 from ledgerflow.plans.posting import OUTCOMES, PostingJob, StagedRun, Workload, groups_to_check, keyed_lines
@@ -26,6 +34,22 @@ from ledgerflow.sources.scratch import materialize, scratch_scope
 BACKFILLED_THROUGH = "backfilled_through"
 
 
+class _Demand(NamedTuple):
+    """How many numbers a month needs for its documents, and for splitting those that are mixed."""
+
+    month: date
+    documents: int
+    splits: int
+
+
+class _Layout(NamedTuple):
+    """What to add to back-to-back numbers: for documents by month, for splits by the month's first number."""
+
+    document_shifts: Mapping[date, int]
+    split_shifts: Mapping[int, int]
+    next_number: int
+
+
 def backfill(books: Books, job: PostingJob, months_per_step: int | None = None) -> Books:
     """Post every load month that no earlier backfill has finished.
 
@@ -34,63 +58,67 @@ def backfill(books: Books, job: PostingJob, months_per_step: int | None = None)
     finished = books.state.get(BACKFILLED_THROUGH, "")
     loaded = books.read(FEED).agg(F.collect_set(month_of("loaded_at"))).first()[0]
     months = sorted(month for month in loaded if month.isoformat() > finished)
-    size = months_per_step or max(len(months), 1)
-    for first in range(0, len(months), size):
+    for step in batched(months, months_per_step or len(months) or 1):
         with scratch_scope(books.spark):
-            books = _stage_months(books, job, months[first : first + size]).publish()
+            books = _stage_months(books, job, step).publish()
     return books
 
 
 def _stage_months(books: Books, job: PostingJob, months: Sequence[date]) -> StagedRun:
     settings, draft = job.settings, books.draft()
-    workload = Workload.of_pending(books, settings, is_true(month_of("loaded_at") <= months[-1]))
+    workload = Workload.of_pending(books, settings, month_of("loaded_at") <= months[-1])
     run_month = F.greatest(month_of("loaded_at"), F.lit(months[0]))
     rows = feed.open_rows(workload.pending).withColumn("run_month", run_month)
-    judged = job.judge(books, workload.feed, rows, ("run_month", *feed.DOCUMENT))
-    unshifted = materialize(judged.rows)
-    documents, split_counts = _numbers_used(unshifted, months)
-
-    # The first month also splits what earlier runs left mixed, so its count is only known afterwards.
-    in_first_month = F.col("run_month") == months[0]
-    counter = judged.next_number - sum(documents[month] for month in months[1:])
-    first_groups = groups_to_check(books, keyed_lines(unshifted.where(in_first_month), settings), settings)
-    first_splits = splitting.allocate_split_numbers(first_groups, counter)
-    shifts, spent, counter = {months[0]: 0}, first_splits.next_number - counter, first_splits.next_number
-
-    # Later splits are ranked together from zero. ``gaps`` makes room for the invoices between them.
-    gaps, ranked = {}, 0
-    for month in months[1:]:
-        shifts[month] = spent + ranked
-        gaps[counter] = counter + documents[month] - ranked
-        counter += documents[month] + split_counts[month]
-        ranked += split_counts[month]
-
-    shifted = F.col("first_number") + _step_function("run_month", shifts)
-    outcomes = draft.append(OUTCOMES, unshifted.withColumn("first_number", shifted))
-    splits = first_splits.rows
-    if ranked:
-        groups = splitting.distinct_invoice_groups(keyed_lines(outcomes.where(~in_first_month), settings))
-        placed = F.col("split_number") + _step_function("mixed_number", gaps)
-        later_splits = splitting.allocate_split_numbers(groups, 0).rows.withColumn("split_number", placed)
-        splits = splitting.latest_splits(splits.unionByName(later_splits))
-    staged = job.stage_outputs(draft, workload, outcomes, Numbered(splits, counter))
-    return StagedRun(draft, staged.writes, {**staged.state, BACKFILLED_THROUGH: months[-1].isoformat()})
-
-
-def _numbers_used(outcomes: DataFrame, months: Sequence[date]) -> tuple[dict[date, int], dict[date, int]]:
-    """Per month, how many documents took a number, and how many numbers their splits will take."""
+    judged = job.decide(books, workload.feed, rows, ("run_month", *feed.DOCUMENT))
+    back_to_back, is_later = materialize(judged.rows), F.col("run_month") > months[0]
+    later_months = _demands(back_to_back.where(is_later))
+
+    # The first month's numbers are final already. It also splits what earlier runs left mixed.
+    first_groups = groups_to_check(books, keyed_lines(back_to_back.where(~is_later), settings), settings)
+    first_split = judged.next_number - sum(demand.documents for demand in later_months)
+    splits = splitting.allocate_split_numbers(first_groups, first_split)
+
+    layout = _lay_out(later_months, first_split, splits.next_number)
+    placed = F.col("first_number") + _shift("run_month", layout.document_shifts)
+    outcomes = draft.append(OUTCOMES, back_to_back.withColumn("first_number", placed))
+    numbers = splits.rows
+    if any(demand.splits for demand in later_months):
+        later_splits = _later_splits(outcomes.where(is_later), layout, settings)
+        numbers = splitting.latest_splits(numbers.unionByName(later_splits))
+    staged = job.stage_outputs(draft, workload, outcomes, Numbered(numbers, layout.next_number))
+    return replace(staged, state={**staged.state, BACKFILLED_THROUGH: months[-1].isoformat()})
+
+
+def _demands(outcomes: DataFrame) -> list[_Demand]:
     invoices = (
         outcomes.where("first_number IS NOT NULL")
         .groupBy("run_month", "first_number")
         .agg(F.expr("count(DISTINCT CASE WHEN error_msg IS NULL THEN cust_trx_type_id END) AS types"))
     )
-    totals = invoices.groupBy("run_month").agg(F.count("*"), F.expr("sum(CASE WHEN types > 1 THEN types ELSE 0 END)"))
-    documents, splits = dict.fromkeys(months, 0), dict.fromkeys(months, 0)
-    for month, document_count, split_count in totals.collect():
-        documents[month], splits[month] = document_count, split_count
-    return documents, splits
+    months = invoices.groupBy("run_month").agg(F.count("*"), total("types", where="types > 1"))
+    return sorted(_Demand(*month) for month in months.collect())
+
+
+def _lay_out(demands: Sequence[_Demand], back_to_back_start: int, counter: int) -> _Layout:
+    """Give the months their numbers from ``counter`` on. Their splits are numbered back to back from zero."""
+    document_shifts, split_shifts = {}, {}
+    next_document, next_split = back_to_back_start, 0
+    for demand in demands:
+        document_shifts[demand.month] = counter - next_document
+        split_shifts[counter] = counter + demand.documents - next_split
+        next_document += demand.documents
+        next_split += demand.splits
+        counter += demand.documents + demand.splits
+    return _Layout(document_shifts, split_shifts, counter)
+
+
+def _later_splits(outcomes: DataFrame, layout: _Layout, settings: Settings) -> DataFrame:
+    groups = splitting.distinct_invoice_groups(keyed_lines(outcomes, settings))
+    placed = F.col("split_number") + _shift("mixed_number", layout.split_shifts)
+    return splitting.allocate_split_numbers(groups, 0).rows.withColumn("split_number", placed)
 
 
-def _step_function(name: str, steps: Mapping[date | int, int]) -> Column:
-    """The value of the last step that starts at or below the column."""
-    return F.coalesce(*(F.when(F.col(name) >= start, steps[start]) for start in sorted(steps, reverse=True)))
+def _shift(name: str, shifts: Mapping[date, int] | Mapping[int, int]) -> Column:
+    """The shift whose key is the last at or below the column, or zero before the first."""
+    steps = (F.when(F.col(name) >= start, shifts[start]) for start in sorted(shifts, reverse=True))
+    return F.coalesce(*steps, F.lit(0))

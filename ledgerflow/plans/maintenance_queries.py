@@ -39,8 +39,9 @@ def split_mixed_invoices(
     before = open_books(spark, source, target)
     books = maintenance.split_invoices(before, settings)
     renumbered = books.read(maintenance.RENUMBERED_LINES)
-    unchanged = books.read(LINES).where(F.isnull("trx_number") | (F.col("trx_number") < next_number(before)))
-    return renumbered.unionByName(unchanged.withColumn("old_trx_number", F.col("trx_number")).select(renumbered.columns))
+    lines = books.read(LINES).withColumn("old_trx_number", F.col("trx_number"))
+    unchanged = lines.where(F.isnull("trx_number") | (F.col("trx_number") < next_number(before)))
+    return renumbered.union(unchanged.select(renumbered.columns))
 
 
 def repair_missing_distributions(

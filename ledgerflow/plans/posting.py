@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RUN_TIME, DEFAULTS, PENDING, REJECTED, Settings
+from ledgerflow.functions.text import is_true
 from ledgerflow.operators import feed, headers, numbering, outputs, splitting
 from ledgerflow.operators.lookup import join_per_key
 from ledgerflow.operators.numbering import Numbered
@@ -36,6 +37,19 @@ REPORT = "item_audit_report"
 NEXT_NUMBER = "next_number"
 UNMIXED_CONTEXT = "unmixed_context"
 
+# Needed to reach a verdict but not to publish it, so they are not stored with the outcomes.
+_WORKING_COLUMNS = (
+    "customer_number",
+    "item_number",
+    "loaded_at",
+    "header_type_id",
+    "type_class",
+    "account_number",
+    "item_key",
+    "match_count",
+    "has_revenue_account",
+)
+
 
 @dataclass(frozen=True)
 class Workload:
@@ -49,8 +63,8 @@ class Workload:
 
     @classmethod
     def of_pending(cls, books: Books, settings: Settings, condition: Column | None = None) -> Workload:
-        """The pending rows, or those of them that meet a condition, which must never be null."""
-        whole, condition = books.read(FEED), F.lit(True) if condition is None else condition
+        """The pending rows, or those of them that meet a condition."""
+        whole, condition = books.read(FEED), F.lit(True) if condition is None else is_true(condition)
         others = whole.where(~(feed.has_status(PENDING, settings) & condition))
         return cls(whole, scan_pending(books, settings).where(condition), others)
 
@@ -108,15 +122,15 @@ class PostingJob:
             return self.stage(books, workload).publish()
 
     def stage(self, books: Books, workload: Workload) -> StagedRun:
-        """Judge and number the rows and allocate split numbers, without publishing anything."""
+        """Decide and number the rows and allocate split numbers, without publishing anything."""
         draft = books.draft()
-        judged = self.judge(books, workload.feed, feed.open_rows(workload.pending), feed.DOCUMENT)
+        judged = self.decide(books, workload.feed, feed.open_rows(workload.pending), feed.DOCUMENT)
         outcomes = draft.append(OUTCOMES, judged.rows)
         groups = groups_to_check(books, keyed_lines(outcomes, self.settings), self.settings)
         splits = splitting.allocate_split_numbers(groups, judged.next_number)
         return self.stage_outputs(draft, workload, outcomes, splits)
 
-    def judge(self, books: Books, whole_feed: DataFrame, rows: DataFrame, document: Sequence[str]) -> Numbered:
+    def decide(self, books: Books, whole_feed: DataFrame, rows: DataFrame, document: Sequence[str]) -> Numbered:
         """The outcome of each open row. Rows that agree in the ``document`` columns share a number."""
         if self.selection is not None:
             rows = feed.select_documents(rows, self.selection)
@@ -139,7 +153,7 @@ class PostingJob:
         )
         lines = line_rules.judge(numbered.rows)
         outcomes = lines.unionByName(headers.reject_documents(checked), allowMissingColumns=True)
-        return Numbered(outcomes.drop("customer_number", "item_number", "loaded_at"), numbered.next_number)
+        return Numbered(outcomes.drop(*_WORKING_COLUMNS), numbered.next_number)
 
     def stage_outputs(self, draft: Draft, workload: Workload, outcomes: DataFrame, splits: Numbered) -> StagedRun:
         """Plan the writes that follow from stored outcomes and from the split numbers."""

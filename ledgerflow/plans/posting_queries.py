@@ -12,12 +12,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerflow.config import RevenueShareRule
 from ledgerflow.operators import feed, outputs
 from ledgerflow.operators.lookup import join_per_key
 from ledgerflow.operators.pricing import last_billed_price
-from ledgerflow.plans.backfill import backfill
+from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
 from ledgerflow.plans.control import published_totals
 from ledgerflow.plans.posting import OUTCOMES, PostingJob, Workload, posted_lines
 from ledgerflow.plans.preview import Preview
@@ -32,6 +33,9 @@ STANDARD_JOB = PostingJob()
 VOLUME_DISCOUNTS = {25: Decimal("0.05"), 100: Decimal("0.10")}
 
 _STATUS = ("sequence_no", "process_flag", "error_msg")
+_BACKFILLED = """
+    sequence_no bigint, run_month date, trx_number bigint, line_number bigint, group_key string, amount decimal(37,10)
+"""
 
 
 def post_invoices(
@@ -73,8 +77,10 @@ def backfill_monthly_runs(
 ) -> DataFrame:
     """Post the feed as one run per load month; show the month and invoice of every accepted row."""
     books = backfill(open_books(spark, source, target), job)
-    columns = ("sequence_no", "run_month", "trx_number", "line_number", "group_key", "amount")
-    return posted_lines(books, job.settings).select(*columns)
+    if BACKFILLED_THROUGH not in books.state:
+        return spark.createDataFrame([], _BACKFILLED)
+    accepted = posted_lines(books, job.settings, all_runs=True)
+    return accepted.where("run_month IS NOT NULL").select(StructType.fromDDL(_BACKFILLED).names)
 
 
 def restart_posting_run(

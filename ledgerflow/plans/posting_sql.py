@@ -118,7 +118,8 @@ numbered_{run} AS MATERIALIZED (
 ),
 unsplit_{run} AS MATERIALIZED (
     FROM groups_{run - 1} UNION ALL
-    SELECT sequence_no, first_number, first_number || '-' || cust_trx_type_id FROM numbered_{run} WHERE error_msg IS NULL
+    SELECT sequence_no, first_number, first_number || '-' || cust_trx_type_id
+    FROM numbered_{run} WHERE error_msg IS NULL
 ),
 issued_{run} AS MATERIALIZED (SELECT coalesce(max(first_number), (FROM counter_{run - 1})) FROM numbered_{run}),
 splits_{run} AS MATERIALIZED (
@@ -241,7 +242,9 @@ FROM (SELECT sequence_no, {_INVOICED_BEFORE} AS selected FROM taken) JOIN publis
 POST_BY_ORDER_TYPE = f"""{with_run(price_order_type="l.order_type")}
 SELECT sequence_no, order_type, process_flag, error_msg, price, amount, trx_number FROM outcomes"""
 
-_OWN_ACCOUNT = "(SELECT if(count(*) = 1, min(account_number), NULL) FROM accounts WHERE orig_system_reference = customer)"
+_OWN_ACCOUNT = """(
+    SELECT if(count(*) = 1, min(account_number), NULL) FROM accounts WHERE orig_system_reference = customer
+)"""
 POST_ALL_CUSTOMERS = f"""{with_run(taken="process_flag = 'I' AND customer IS NOT NULL", account=_OWN_ACCOUNT)}
 SELECT sequence_no, t.customer, p.process_flag, p.error_msg, cust_account_id, cust_acct_site_id, trx_number,
        line_number, amount

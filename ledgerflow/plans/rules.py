@@ -30,7 +30,7 @@ class DocumentRules:
 
     @classmethod
     def load(cls, books: Books, settings: Settings) -> DocumentRules:
-        return cls(settings, *materialize_all(document_types(books), _billing(books, settings)))
+        return cls(settings, **materialize_all(document_types=document_types(books), billing=_billing(books, settings)))
 
     def check(self, rows: DataFrame) -> DataFrame:
         """Add the document's details and ``header_error`` to headers or to open feed rows."""
@@ -42,27 +42,32 @@ class LineRules:
     """Decides the item, transaction type, revenue account and price of each line of a valid document."""
 
     settings: Settings
+    pricing_rule: PricingRule | None
+    hot_items: HotKeys | None
     items: DataFrame
     revenue_accounts: DataFrame
-    # None where the price depends on the item alone and so comes with ``items``.
-    prices: DataFrame | PricingRule | None
-    partner_bill_to: DataFrame | None
-    hot_items: HotKeys | None
+    # Only where the account or order type varies by line. Otherwise ``items`` carries the list price.
+    prices: DataFrame | None = None
+    partner_bill_to: DataFrame | None = None
 
     @classmethod
     def load(cls, books: Books, settings: Settings, rows: DataFrame, rule: PricingRule | None = None) -> LineRules:
         """Prepare for the feed ``rows``. A pricing ``rule`` takes the place of the price list."""
         share = settings.revenue_share
-        item_sets_price = not (rule or share or settings.all_customers or settings.price_by_order_type)
-        known_items, revenue_accounts, price_table, partner_bill_to = materialize_all(
-            _items(books, settings, with_price=item_sets_price),
-            accounting.revenue_accounts(type_accounts(books)),
-            None if rule or item_sets_price else items.normalize_catalog_items(_prices(books, settings)),
-            _bill_to(books, settings, account_number=share.account_number) if share else None,
-        )
-        by_item = [lookup for lookup in (known_items, price_table) if lookup is not None]
-        hot_items = HotKeys.find(items.normalize_feed_items(rows, settings), ["item_key"], *by_item)
-        return cls(settings, known_items, revenue_accounts, rule or price_table, partner_bill_to, hot_items)
+        by_item = {"items": _items(books, settings)}
+        if rule is None:
+            prices = _prices(books, settings)
+            if share or settings.all_customers or settings.price_by_order_type:
+                by_item["prices"] = items.normalize_catalog_items(prices)
+            else:
+                by_item["items"] = pricing.price_lines(by_item["items"], prices.drop("account_number"))
+        others = {"revenue_accounts": accounting.revenue_accounts(type_accounts(books))}
+        if share:
+            others["partner_bill_to"] = _bill_to(books, settings, account_number=share.account_number)
+
+        stored = materialize_all(**by_item, **others)
+        hot_items = HotKeys.find(items.normalize_feed_items(rows, settings), ["item_key"], *map(stored.get, by_item))
+        return cls(settings, rule, hot_items, **stored)
 
     def route(self, lines: DataFrame) -> DataFrame:
         """Add the item, the routed type, the ten segments and the first ``error_msg`` among those steps."""
@@ -81,10 +86,10 @@ class LineRules:
     def judge(self, lines: DataFrame) -> DataFrame:
         """Route and price the lines, and give each its final flag, message and amount."""
         lines = self.route(lines)
-        if isinstance(self.prices, DataFrame):
-            lines = pricing.price_lines(lines, self.prices, self.hot_items)
+        if self.pricing_rule:
+            lines = pricing.price_by_rule(materialize(lines), self.pricing_rule)
         elif self.prices is not None:
-            lines = pricing.price_by_rule(materialize(lines), self.prices)
+            lines = pricing.price_lines(lines, self.prices, self.hot_items)
         return (
             lines.transform(validation.require_price, self.settings)
             .transform(validation.quarantine_unwritable, self.settings)
@@ -116,14 +121,14 @@ def _billing(books: Books, settings: Settings) -> DataFrame:
     return customers.customer_billing(books.read("cust_accounts"), _bill_to(books, settings, **only), settings)
 
 
-def _items(books: Books, settings: Settings, with_price: bool) -> DataFrame:
+def _items(books: Books, settings: Settings) -> DataFrame:
     catalog = scan_catalog(books, settings)
     if settings.active_items_only:
         catalog = items.active_items_only(catalog, settings)
     known = accounting.item_cost_segments(items.items_by_key(catalog), cost_accounts(books, settings))
     if settings.revenue_share:
         known = items.item_rights_default(known, books.read("item_rights"), settings).drop("defaulted")
-    return pricing.price_lines(known, _prices(books, settings).drop("account_number")) if with_price else known
+    return known
 
 
 def _prices(books: Books, settings: Settings) -> DataFrame:

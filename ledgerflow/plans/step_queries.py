@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.accounts import ITEM_SEGMENTS, SEGMENTS
-from ledgerflow.operators import accounting, customers, feed, headers, items, outputs, splitting
+from ledgerflow.operators import customers, feed, headers, items, outputs, splitting
 from ledgerflow.operators.headers import DOCUMENT_TYPE
 from ledgerflow.operators.lookup import HotKeys
 from ledgerflow.plans import rules
@@ -20,6 +20,7 @@ from ledgerflow.plans.preview import Preview
 from ledgerflow.sources import scans
 from ledgerflow.sources.books import Books, open_books, read_books
 from ledgerflow.sources.schemas import ATTRIBUTES, FEED
+from ledgerflow.sources.scratch import materialize
 
 PRICED_LINES = "priced_lines"
 
@@ -93,8 +94,8 @@ def item_rights_default(spark: SparkSession, source: str, settings: Settings = D
     books = read_books(spark, source)
     known = items.items_by_key(scans.scan_catalog(books, settings)).where("match_count = 1")
     with_rights = items.item_rights_default(known, books.read("item_rights"), settings)
-    rows = _match_feed(books, with_rights, settings)
-    return rows.where(F.isnotnull("inventory_item_id")).select("sequence_no", "inventory_item_id", "rights", "defaulted")
+    matched = _match_feed(books, with_rights, settings).where("inventory_item_id IS NOT NULL")
+    return matched.select("sequence_no", "inventory_item_id", "rights", "defaulted")
 
 
 def route_lines(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,8 +131,8 @@ def item_audit_report(
 ) -> DataFrame:
     """Write the text report that the next run would write: item code and revenue stream per line."""
     books = open_books(spark, source, target)
+    entries = materialize(outputs.item_audit_report(Preview(books, settings).routed))
     draft = books.draft()
-    entries = draft.replace(f"{REPORT}_entries", outputs.item_audit_report(Preview(books, settings).routed))
     draft.replace(REPORT, entries, file_format="text")
     draft.publish()
     return entries

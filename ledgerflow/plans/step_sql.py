@@ -23,7 +23,8 @@ WRITE_HEADER_STATUS = f"""{_WITH_RUN}
 SELECT sequence_no, if(header_error IS NULL, process_flag, 'E') AS process_flag,
        coalesce(header_error, error_msg) AS error_msg
 FROM taken
-LEFT JOIN (SELECT sequence_no, header_error FROM open_rows JOIN documents USING ({DOCUMENT_LIST})) USING (sequence_no)"""
+LEFT JOIN (SELECT sequence_no, header_error FROM open_rows JOIN documents USING ({DOCUMENT_LIST}))
+    USING (sequence_no)"""
 
 ATTACH_LINES = f"""{_WITH_RUN}
 SELECT sequence_no, type_class, cust_account_id, cust_acct_site_id, primary_salesrep_id, term_id FROM judged"""

@@ -77,7 +77,8 @@ def monetary_units(lines: DataFrame, interval: int, first_point: int) -> DataFra
     """The invoices hit by sampling points laid ``interval`` apart along the cumulative book value."""
     if not 0 < first_point <= interval:
         raise ValueError("The first sampling point must lie within the first interval.")
-    invoices = lines.where("trx_number IS NOT NULL").groupBy("trx_number").agg(absolute_total("amount").alias("book_value"))
+    numbered = lines.where("trx_number IS NOT NULL")
+    invoices = numbered.groupBy("trx_number").agg(absolute_total("amount").alias("book_value"))
     running = running_totals(materialize(invoices), order=["trx_number"], sums={"cumulative_value": "book_value"})
 
     def points_up_to(value: str) -> str:

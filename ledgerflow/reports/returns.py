@@ -37,22 +37,21 @@ def monthly_units(feed: DataFrame, catalog: DataFrame, settings: Settings) -> Da
 def return_rates(units: DataFrame) -> DataFrame:
     """Add to ``monthly_units`` the sums over three calendar months and their ratio."""
     quarter = Window.partitionBy("inventory_item_id").orderBy(month_index("period")).rangeBetween(-2, 0)
-    trailing = units.withColumns({f"{name}_3m": F.sum(name).over(quarter).cast(_UNITS) for name in ("sold", "returned")})
-    return trailing.withColumn("return_rate", ratio("returned_3m", "sold_3m"))
+    trailing = {f"{name}_3m": F.sum(name).over(quarter).cast(_UNITS) for name in ("sold", "returned")}
+    return units.withColumns(trailing).withColumn("return_rate", ratio("returned_3m", "sold_3m"))
 
 
 def credited_sales(feed: DataFrame, settings: Settings) -> DataFrame:
     """For each credit row, the customer's latest sale of the item, preferring the same purchase order."""
-    rows = _movements(feed, settings)
-    traceable = all_present(*_PAIR, "invoice_cm_date")
     # Every row appears once for any purchase order, as null, and once more for its own if it has one.
-    scopes = "explode(array_distinct(array(NULL, cust_po_number))) AS scope"
-    events = rows.where(traceable).selectExpr(*_PAIR, scopes, "invoice_cm_date", "sequence_no", "quantity")
+    scopes = F.expr("explode(array_distinct(array(NULL, cust_po_number)))")
+    # Sales without an item, customer or date do not count, which leaves such credits nothing to find.
+    is_sale = "quantity > 0 AND item_key IS NOT NULL AND customer IS NOT NULL AND invoice_cm_date IS NOT NULL"
     traced = running_totals(
-        events,
+        _movements(feed, settings).withColumn("scope", scopes),
         group=[*_PAIR, "scope"],
         order=["invoice_cm_date", "quantity < 0", "sequence_no"],
-        latest={"sale": "CASE WHEN quantity > 0 THEN struct(sequence_no, invoice_cm_date, quantity) END"},
+        latest={"sale": f"CASE WHEN {is_sale} THEN struct(sequence_no, invoice_cm_date, quantity) END"},
     )
     candidates = traced.where("quantity < 0").selectExpr(
         "sequence_no",
@@ -61,12 +60,10 @@ def credited_sales(feed: DataFrame, settings: Settings) -> DataFrame:
         "datediff(CAST(invoice_cm_date AS DATE), CAST(sale.invoice_cm_date AS DATE)) AS days_between",
         "-quantity > sale.quantity AS exceeds_sale",
     )
-    best = candidates.groupBy("sequence_no").agg(
+    return candidates.groupBy("sequence_no").agg(
         F.expr("array('none', 'latest_sale', 'same_order')[max(strength)] AS match_kind"),
         *(F.max_by(name, "strength").alias(name) for name in ("sale_sequence_no", "days_between", "exceeds_sale")),
     )
-    untraceable = rows.where(~traceable).where("quantity < 0").selectExpr("sequence_no", "'none' AS match_kind")
-    return best.unionByName(untraceable, allowMissingColumns=True)
 
 
 def fifo_allocation(feed: DataFrame, settings: Settings) -> DataFrame:

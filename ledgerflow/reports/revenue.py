@@ -41,13 +41,16 @@ def rollup(lines: DataFrame, trx_types: DataFrame) -> DataFrame:
     )
     classed = lookup_exactly_one(invoices, trx_types.select("cust_trx_type_id", "type_class"), ["cust_trx_type_id"])
     levels = ("period", "type_class", "cust_trx_type_id")
-    totals = classed.rollup(*levels).agg(
+    # A row of nulls adds nothing to any sum, but gives a grand total even when there are no lines.
+    padded = classed.unionByName(lines.sparkSession.range(1, numPartitions=1), allowMissingColumns=True)
+    totals = padded.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
         total("line_count").alias("line_count"),
         F.expr(f"count(DISTINCT coalesce({CONTEXT}, ''), trx_number) AS invoice_count"),
         *(total(name).alias(name) for name in ("billed", "credited", "net")),
     )
-    return totals.select("depth", *levels, "line_count", "invoice_count", "billed", "credited", "net")
+    reported = totals.where("line_count > 0 OR depth = 0")
+    return reported.select("depth", *levels, "line_count", "invoice_count", "billed", "credited", "net")
 
 
 def by_rights(lines: DataFrame, item_rights: DataFrame, cost_accounts: DataFrame, settings: Settings) -> DataFrame:
@@ -73,4 +76,6 @@ def amount_quantiles(lines: DataFrame, accuracy: int = 2_000) -> DataFrame:
         F.max("size").alias("max_amount"),
         F.percentile_approx(F.col("size").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("quantiles"),
     )
-    return groups.selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
+    return groups.selectExpr(
+        "* EXCEPT (quantiles)", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99"
+    )

@@ -38,7 +38,8 @@ WINDOW statement AS (
 MONETARY_UNIT_SAMPLE = f"""{WITH_TABLES},
 invoices AS (
     SELECT *, sum(book_value) OVER (ORDER BY trx_number) AS cumulative_value
-    FROM (SELECT trx_number, coalesce(sum(abs(amount)), 0) AS book_value FROM posted WHERE trx_number IS NOT NULL GROUP BY 1)
+    FROM (SELECT trx_number, coalesce(sum(abs(amount)), 0) AS book_value FROM posted GROUP BY 1)
+    WHERE trx_number IS NOT NULL
 ),
 points AS (SELECT unnest(range(5000, ceil(max(cumulative_value))::BIGINT + 1, 10000)) AS point FROM invoices)
 SELECT trx_number, book_value, cumulative_value, count(*) AS hits
@@ -48,7 +49,8 @@ LEDGER_JOURNAL = f"""{WITH_TABLES}
 SELECT *, sum(credit - debit) OVER (PARTITION BY account ORDER BY period NULLS LAST) AS balance
 FROM (
     SELECT {ACCOUNT_CODE} AS account, date_trunc('month', gl_date)::DATE AS period, count(*) AS entry_count,
-           coalesce(sum(-amount) FILTER (amount < 0), 0) AS debit, coalesce(sum(amount) FILTER (amount > 0), 0) AS credit
+           coalesce(sum(-amount) FILTER (amount < 0), 0) AS debit,
+           coalesce(sum(amount) FILTER (amount > 0), 0) AS credit
     FROM revenue
     LEFT JOIN (SELECT {LINE_KEY_LIST}, min(gl_date) AS gl_date FROM lines GROUP BY ALL) USING ({LINE_KEY_LIST})
     GROUP BY 1, 2
@@ -58,7 +60,8 @@ REVENUE_ROLLUP = f"""{WITH_TABLES}
 SELECT (3 - grouping(period) - grouping(type_class) - grouping(cust_trx_type_id))::INT AS depth,
        period, type_class, cust_trx_type_id, count(*) AS line_count,
        count(DISTINCT (interface_line_context, trx_number)) FILTER (trx_number IS NOT NULL) AS invoice_count,
-       coalesce(sum(amount) FILTER (amount > 0), 0) AS billed, coalesce(sum(-amount) FILTER (amount < 0), 0) AS credited,
+       coalesce(sum(amount) FILTER (amount > 0), 0) AS billed,
+       coalesce(sum(-amount) FILTER (amount < 0), 0) AS credited,
        billed - credited AS net
 FROM (
     SELECT *, date_trunc('month', gl_date)::DATE AS period
@@ -82,7 +85,8 @@ GROUP BY 1, 2, 3"""
 TOP_ITEMS_BY_MONTH = f"""{WITH_TABLES},
 ranked AS (
     SELECT period, inventory_item_id,
-           row_number() OVER (PARTITION BY period ORDER BY amount DESC, inventory_item_id) AS item_rank, quantity, amount
+           row_number() OVER (PARTITION BY period ORDER BY amount DESC, inventory_item_id) AS item_rank,
+           quantity, amount
     FROM (
         SELECT date_trunc('month', gl_date)::DATE AS period, inventory_item_id,
                coalesce(sum(quantity), 0)::DECIMAL(28,4) AS quantity, coalesce(sum(amount), 0) AS amount
@@ -142,7 +146,9 @@ last_on_order AS (
     FROM sales
     QUALIFY sequence_no = max(sequence_no) OVER (PARTITION BY customer, item_key, cust_po_number, invoice_cm_date)
 ),
-last_of_all AS (FROM sales QUALIFY sequence_no = max(sequence_no) OVER (PARTITION BY customer, item_key, invoice_cm_date))
+last_of_all AS (
+    FROM sales QUALIFY sequence_no = max(sequence_no) OVER (PARTITION BY customer, item_key, invoice_cm_date)
+)
 SELECT c.sequence_no,
        CASE WHEN o.sequence_no IS NOT NULL THEN 'same_order' WHEN a.sequence_no IS NOT NULL THEN 'latest_sale'
             ELSE 'none' END AS match_kind,

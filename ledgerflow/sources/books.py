@@ -49,6 +49,12 @@ class StoredTable:
             return reduce(DataFrame.unionByName, map(reader.load, paths))
         return reader.load(paths)
 
+    def followed_by(self, added: StoredTable) -> StoredTable:
+        """This table with another's rows appended. A column that only one of them has is null in the other."""
+        fields = {column["name"]: column for table in (self, added) for column in table.schema["fields"]}
+        schema = {**self.schema, "fields": list(fields.values())}
+        return replace(self, folders=[*self.folders, *added.folders], schema=schema)
+
 
 @dataclass(frozen=True)
 class Books:
@@ -62,9 +68,9 @@ class Books:
     state: Mapping[str, Any] = field(default_factory=dict)
 
     def read(self, name: str, **equal_to: Any) -> DataFrame:
-        """A table with empty text as null, optionally only rows with the given column values.
+        """A table, optionally only the rows where columns have a given value or one of a list of values.
 
-        The values are compared before blanks are converted, so that the filter reaches the scan.
+        Empty text in the declared tables reads as null. The filter comes first, so it reaches the scan.
         """
         if name in self.tables:
             frame = self.tables[name].load(self.spark, self.location)
@@ -74,7 +80,7 @@ class Books:
             raise KeyError(f"No table {name} has been published at {self.location}.")
         for column, value in equal_to.items():
             frame = frame.where(F.col(column).isin(value))
-        return blanks_to_null(frame)
+        return blanks_to_null(frame) if name in SCHEMAS else frame
 
     def read_last_added(self, name: str) -> DataFrame:
         """The rows that the most recent write gave a published table."""
@@ -161,8 +167,7 @@ class Draft:
         base = self.base
         tables = {**base.tables, **self._replaced}
         for name, added in self._added.items():
-            earlier = tables[name].folders if name in tables else ()
-            tables[name] = replace(added, folders=[*earlier, *added.folders])
+            tables[name] = tables[name].followed_by(added) if name in tables else added
         books = replace(base, version=base.version + 1, tables=tables, state={**base.state, **state})
         content = {
             "source": base.source and Folder(base.spark, base.source).uri,

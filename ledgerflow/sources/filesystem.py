@@ -11,15 +11,15 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_class(path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = path
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._handle = self._path_class(path)
+        self._fs = self._handle.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def uri(self) -> str:
         """The full address of the folder, valid from any working directory."""
-        return self._fs.makeQualified(self._path).toString()
+        return self._fs.makeQualified(self._handle).toString()
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
@@ -42,11 +42,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(unfinished, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
 
+    def _child(self, name: str):
+        return self._path_class(self._handle, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder under ``parent`` with a new random name, the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/ledgerflow-scratch-{uuid.uuid4().hex}")
+
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._handle, True)
 
     def remove_at_exit(self) -> None:
-        self._fs.deleteOnExit(self._path)
-
-    def _child(self, name: str):
-        return self._path_class(self._path, name)
+        self._fs.deleteOnExit(self._handle)

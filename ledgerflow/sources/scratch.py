@@ -16,9 +16,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import run_together
-from ledgerflow.sources.filesystem import Folder
+from ledgerflow.sources.filesystem import TemporaryFolder
 
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -44,27 +44,27 @@ def materialize(frame: DataFrame) -> DataFrame:
     The rows last until the enclosing ``scratch_scope`` ends or, outside one, the application does.
     """
     spark, scope = frame.sparkSession, _scope.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    folder = scope or TemporaryFolder(spark, shared_root(spark))
+    path = f"{folder.path}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     if not scope:
-        Folder(spark, path).remove_at_exit()
+        folder.remove_at_exit()
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_all(*frames: DataFrame | None) -> list[DataFrame | None]:
-    """``materialize`` several frames at the same time. A None among them stays None."""
-    spark = next(frame.sparkSession for frame in frames if frame is not None)
-    stored = iter(run_together(spark, *(partial(materialize, frame) for frame in frames if frame is not None)))
-    return [None if frame is None else next(stored) for frame in frames]
+def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
+    """``materialize`` several frames at the same time."""
+    spark = next(iter(frames.values())).sparkSession
+    return dict(zip(frames, run_together(spark, *(partial(materialize, frame) for frame in frames.values()))))
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give the block a new scratch folder and remove that folder when the block ends."""
-    folder = new_folder(spark, "scratch")
+    folder = TemporaryFolder(spark, shared_root(spark))
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        Folder(spark, folder).remove()
+        folder.remove()

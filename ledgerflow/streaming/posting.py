@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.feed import within_sequence_span
+from ledgerflow.operators.feed import has_unique_sequence_numbers, within_sequence_span
 from ledgerflow.plans.posting import PostingJob, Workload
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import FEED
@@ -32,11 +32,15 @@ def post_incrementally(
     """
 
     def post_batch(batch: DataFrame, batch_id: int, current: Books) -> None:
-        if FEED in current.tables:
+        has_posted = FEED in current.tables
+        if has_posted:
             batch = batch.join(within_sequence_span(current.read(FEED), batch), "sequence_no", "anti")
         rows = materialize(batch)
-        if not rows.isEmpty():
-            timed = replace(job, run_time=clock()) if clock else job
-            timed.run(current, Workload.of_arrivals(rows, job.settings))
+        if has_posted and rows.isEmpty():
+            return
+        if not has_unique_sequence_numbers(rows):
+            rows = materialize(rows.distinct())
+        timed = replace(job, run_time=clock()) if clock else job
+        timed.run(current, Workload.of_arrivals(rows, job.settings))
 
     return start_batches(arrivals, books, "posting", post_batch, interval)

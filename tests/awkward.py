@@ -22,6 +22,8 @@ DOCUMENTS = ["10", "9", "9 ", "a", "B", "～", "\U0001f4bf", *map(str, range(100
 CODES = [f"DV-{n}" for n in range(10, 40)] + ["D-V10", "MD-7", "AB-1LIT", "--", "DV-1-1", "AAB", "dv-12"]
 JUNK = ["LIT", " ", "DV-10", "dv13", "DV1", "DV100", "AB", "DV14XYZ", "DV15XYZ", "QQXYZ", "DV16\t", "\u00a0DV17", "--"]
 ORDERS = ["P1", "P2", "P1 ", 'say "x", y', "two\nlines", "\U0001f4bf" * 100, "p" * 101, *(f"Q{n}" for n in range(20))]
+KINDS = ["INVOICE"] * 12 + ["CREDIT"] * 4 + ["DEBIT", "TWICE", "NAMELESS", "CLASSLESS", "TWIN", "Invoice"]
+CUSTOMERS = [shop.OURS] * 12 + [f" {shop.OURS} ", f"{shop.OURS}\t", "222995", "C3.", "C4.", "C5."]
 QUANTITIES = ["0", "1", "1", "1", "2", "2", "3", "-1", "-2", "-7", "0.3333", "-0.0001", "500", "12"]
 
 
@@ -75,13 +77,14 @@ def _add_faulty_setup(tables):
 
 def _masters(chance):
     pick = chance.choice
-    statuses = ["Active"] * 5 + ["Inactive", "ACTIVE"]
+    statuses, uses = ["Active"] * 5 + ["Inactive", "ACTIVE"], ["BILL_TO", "BILL_TO", "bill_to"]
     return {
         "cust_accounts": [
-            shop.customer(n, str(pick(range(3, 9))), f"C{n}.", pick([[9, None], [77], [], [60, 30]])) for n in range(3, 12)
+            shop.customer(n, str(pick(range(3, 9))), f"C{n}.", pick([[9, None], [77], [], [60, 30]]))
+            for n in range(3, 12)
         ],
         "cust_site_uses": [
-            shop.site(pick(range(30, 34)), pick(range(3, 12)), pick(["BILL_TO", "BILL_TO", "bill_to"]), pick([1, 2, None]))
+            shop.site(pick(range(30, 34)), pick(range(3, 12)), pick(uses), pick([1, 2, None]))
             for _ in range(30)
         ],
         "catalog_items": [
@@ -125,8 +128,8 @@ def _feed(chance):
             document=pick(["STANDING"] * 16 + DOCUMENTS),
             item_number=pick([code] * 5 + [f" {code} ", f"{code}LIT", f"{code}KM5 ", f"M{code}", pick(JUNK)]),
             quantity=Decimal(pick(QUANTITIES)),
-            kind=pick(["INVOICE"] * 12 + ["CREDIT"] * 4 + ["DEBIT", "TWICE", "NAMELESS", "CLASSLESS", "TWIN", "Invoice"]),
-            customer_number=pick([shop.OURS] * 12 + [f" {shop.OURS} ", f"{shop.OURS}\t", "222995", "C3.", "C4.", "C5."]),
+            kind=pick(KINDS),
+            customer_number=pick(CUSTOMERS),
             process_flag=pick(["I"] * 10 + ["Y", "Y", "Y", "E", "E", "E", "N", "i", "I "]),
             error_msg=pick([None, "old fault", "older fault"]),
             cust_po_number=pick(ORDERS),

@@ -39,18 +39,23 @@ def price(code, value, account_number="97130", order_type=None):
     return {"account_number": account_number, "item_code": code, "order_type": order_type, "price": value}
 
 
-def customer(account_id, number, reference, terms=(30,), party_id=1):
+def customer(account_id, number, feed_code, terms=(30,), party_id=1):
     return {
         "cust_account_id": account_id,
         "account_number": number,
         "party_id": party_id,
         "profile_terms": terms,
-        "orig_system_reference": reference,
+        "orig_system_reference": feed_code,
     }
 
 
 def site(site_id, account_id, use="BILL_TO", rep=7):
-    return {"cust_acct_site_id": site_id, "cust_account_id": account_id, "site_use_code": use, "primary_salesrep_id": rep}
+    return {
+        "cust_acct_site_id": site_id,
+        "cust_account_id": account_id,
+        "site_use_code": use,
+        "primary_salesrep_id": rep,
+    }
 
 
 def mapping(feed_type, type_name, order_type):
@@ -134,4 +139,5 @@ def line(trx_number, group_key, line_number=1, context=CONTEXT, **changes):
 
 
 def distribution(group_key, line_number=1, amount=61, **changes):
-    return {**line_key(group_key, line_number), "account_class": "REV", "amount": amount, "dist_percent": 100, **changes}
+    entry = {"account_class": "REV", "amount": amount, "dist_percent": 100}
+    return {**line_key(group_key, line_number), **entry, **changes}

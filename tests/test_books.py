@@ -69,7 +69,7 @@ def test_rewrite_touches_only_the_folders_that_hold_a_match(spark, tmp_path):
     draft.rewrite("numbers", lambda rows: rows.where("id = 4"), lambda rows: rows.where("id <> 4"))
     after = draft.publish()
     assert tuples(after.read("numbers")) == [(0,), (1,), (2,), (3,), (5,)]
-    assert set(after.tables["numbers"].folders) & set(books.tables["numbers"].folders) == {books.tables["numbers"].folders[0]}
+    assert [folder in after.tables["numbers"].folders for folder in books.tables["numbers"].folders] == [True, False]
 
 
 def test_compaction_merges_folders_and_keeps_rows_and_partitions(spark, tmp_path):

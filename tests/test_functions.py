@@ -67,7 +67,8 @@ def test_repeatable_sum_does_not_depend_on_partitioning(spark):
 
 def test_dates_ignore_the_session_time_zone(spark):
     times = spark.sql("SELECT TIMESTAMP_NTZ '2023-03-31 23:59:59.999999' AS moment")
-    assert tuple(times.select(month_of("moment"), age_in_days("moment", date(2023, 4, 1))).first()) == (date(2023, 3, 1), 1)
+    month, age = times.select(month_of("moment"), age_in_days("moment", date(2023, 4, 1))).first()
+    assert (month, age) == (date(2023, 3, 1), 1)
 
 
 def test_settings_file_overrides_only_what_it_names(tmp_path):

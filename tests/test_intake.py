@@ -25,7 +25,8 @@ def deliver(folder, rows, extra_text="", line_end="\n"):
 
 
 def test_awkward_values_survive_the_load(spark, tmp_path):
-    texts = [" padded ", "\ttab\t", 'a "b", c', '"', "back\\slash\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "ü\U0001f4bf", "NULL"]
+    texts = [" padded ", "\ttab\t", 'a "b", c', '"', "back\\slash\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "a\rb", "#1", "ü\U0001f4bf", "NULL"]
     moment = datetime(2023, 3, 12, 2, 30, 0, 999_999)
     rows = [
         feed_row(n, item_number=text, cust_po_number=text, quantity=Decimal("-0.0001"), loaded_at=moment)
@@ -37,7 +38,8 @@ def test_awkward_values_survive_the_load(spark, tmp_path):
 
 
 def test_malformed_records_are_quarantined_once_with_their_text(spark, tmp_path):
-    rows = [feed_row(1), feed_row(2, quantity="1,5"), feed_row("x"), feed_row(4, loaded_at=None), feed_row(5), feed_row(5, "B")]
+    rows = [feed_row(1), feed_row(2, quantity="1,5"), feed_row("x"), feed_row(4, loaded_at=None)]
+    rows += [feed_row(5), feed_row(5, "B")]
     deliveries = [deliver(tmp_path / name, rows, extra_text="7,too,short\n") for name in ("first", "again")]
     books = open_books(spark, None)
     for _ in range(2):
@@ -56,7 +58,8 @@ def test_a_staged_row_keeps_its_status_and_its_sequence_number(spark, tmp_path,
     books = shop_books(sales_feed=[feed_row(1, process_flag="Y"), feed_row(2, process_flag="Y")])
     delivery = deliver(tmp_path / "in", [feed_row(1), feed_row(2, quantity=9), feed_row(3)], line_end="\r\n")
     books = load_deliveries(books, read_deliveries(spark, [delivery], lineSep="\r\n"))
-    assert tuples(books.read(FEED), "sequence_no", "process_flag", "quantity") == [(1, "Y", 1), (2, "Y", 1), (3, "I", 1)]
+    staged = tuples(books.read(FEED), "sequence_no", "process_flag", "quantity")
+    assert staged == [(1, "Y", 1), (2, "Y", 1), (3, "I", 1)]
     assert tuples(books.read(FEED_QUARANTINE), "sequence_no", "quantity", "fault") == [(2, 9, "contested_sequence_no")]
 
 

@@ -58,7 +58,9 @@ def test_document_families(spark, request, tables):
     units = defaultdict(int)
     for customer, number, _, quantity in rows:
         units[customer, number] += quantity or 0
-    families = groups_sharing_values(((customer, number), order and (customer, order)) for customer, number, order, _ in rows)
+    families = groups_sharing_values(
+        ((customer, number), order and (customer, order)) for customer, number, order, _ in rows
+    )
     expected = [
         (*document, family[0][1], len(family), sum(units[member] for member in family))
         for family in families

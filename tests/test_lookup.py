@@ -16,9 +16,8 @@ def skewed(spark):
 
 def test_only_a_single_master_row_counts_as_a_match(spark):
     rows = spark.sql("SELECT * FROM VALUES ('one'), ('one'), ('same'), ('differ'), ('absent'), (NULL) AS t(key)")
-    master = spark.sql(
-        "SELECT * FROM VALUES ('one', 1), ('same', 2), ('same', 2), ('differ', 3), ('differ', 4), (NULL, 5) AS t(key, x)"
-    )
+    listed = "('one', 1), ('same', 2), ('same', 2), ('differ', 3), ('differ', 4), (NULL, 5)"
+    master = spark.sql(f"SELECT * FROM VALUES {listed} AS t(key, x)")
     assert tuples(lookup_exactly_one(rows, master, ["key"], count_as="matches")) == [
         (None, 0, None),
         ("absent", 0, None),

@@ -12,7 +12,11 @@ from tests.support import tuples
 
 
 def test_closing_zero_quantities_changes_nothing_but_those_flags(shop_books):
-    rows = [feed_row(1, None, quantity=0, error_msg="kept"), feed_row(2, quantity=None), feed_row(3, quantity=0, process_flag="i")]
+    rows = [
+        feed_row(1, None, quantity=0, error_msg="kept"),
+        feed_row(2, quantity=None),
+        feed_row(3, quantity=0, process_flag="i"),
+    ]
     before = shop_books(sales_feed=rows)
     after = maintenance.close_zero_rows(before, DEFAULTS).read(FEED)
     assert tuples(after, "sequence_no", "process_flag") == [(1, "Y"), (2, "I"), (3, "i")]
@@ -32,18 +36,19 @@ def test_a_split_moves_every_line_of_a_group_wherever_it_was(shop_books):
 
 
 def test_repair_adds_only_what_is_missing_and_certain(shop_books):
-    books = shop_books(
-        interface_lines=[line(1, "booked"), line(2, "lost"), *[line(3, "twin")] * 2, line(4, "odd", inventory_item_id=4)],
-        interface_distributions=[distribution("booked"), distribution("lost", amount=5, account_class="FREIGHT")],
-    )
+    lines = [line(1, "booked"), line(2, "lost"), *[line(3, "twin")] * 2, line(4, "odd", inventory_item_id=4)]
+    entries = [distribution("booked"), distribution("lost", amount=5, account_class="FREIGHT")]
+    books = shop_books(interface_lines=lines, interface_distributions=entries)
+    columns = (GROUP_KEY, "account_class", "amount", "segment2", "segment3", "org_id")
     for _ in range(2):
         books = maintenance.repair_distributions(books, DEFAULTS)
-        assert tuples(books.read(DISTRIBUTIONS), GROUP_KEY, "account_class", "amount", "segment2", "segment3", "org_id") == [
+        assert tuples(books.read(DISTRIBUTIONS), *columns) == [
             ("booked", "REV", 61, None, None, None),
             ("lost", "FREIGHT", 5, None, None, None),
             ("lost", "REV", 61, "R1143.2", "C3.3", 84),
         ]
-    assert tuples(books.read(maintenance.REPAIRS), GROUP_KEY, "status") == [("odd", "no_account"), ("twin", "ambiguous")]
+    left_over = tuples(books.read(maintenance.REPAIRS), GROUP_KEY, "status")
+    assert left_over == [("odd", "no_account"), ("twin", "ambiguous")]
 
 
 def test_repricing_updates_lines_and_the_distributions_that_name_one_line(shop_books):
@@ -86,7 +91,8 @@ def test_archiving_moves_whole_documents_and_loses_no_row(shop_books):
     for cutoff in (datetime(2023, 3, 1), datetime(2023, 3, 1), datetime(2023, 9, 1)):
         books = maintenance.archive_documents(books, cutoff)
     archive = books.read(maintenance.ARCHIVE)
-    assert tuples(archive, "sequence_no", "archive_month") == [(1, date(2023, 2, 1)), (2, date(2023, 2, 1)), (5, date(2023, 3, 1))]
+    february, march = date(2023, 2, 1), date(2023, 3, 1)
+    assert tuples(archive, "sequence_no", "archive_month") == [(1, february), (2, february), (5, march)]
     assert tuples(archive.drop("archive_month").unionByName(books.read(FEED))) == tuples(before.read(FEED))
     months = sorted(path.name for path in Path(books.location).glob("runs/*/*/archive_month=*"))
     assert months == ["archive_month=2023-02-01", "archive_month=2023-03-01"]

@@ -1,11 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import ordering
 from ledgerflow.operators.numbering import line_ranges, number_documents
 from ledgerflow.operators.ordering import KeyRanges, nulls_last, running_totals
 from tests.support import final_plan, tuples
 
 
+@pytest.fixture(autouse=True)
+def small_tasks(monkeypatch):
+    """Makes a few thousand rows need as many ranges as a large table would."""
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 100)
+
+
 def scattered(spark, size):
     """Rows in no order. A third share one owner, a sixth have none, and the rest are in small groups."""
     return spark.range(size, numPartitions=3).selectExpr(

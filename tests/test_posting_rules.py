@@ -42,8 +42,8 @@ def test_header_failures_accumulate_when_the_customer_cannot_be_billed(shop_book
 
 def test_a_third_class_is_routed_like_a_credit_but_keeps_its_term(shop_books):
     kinds_and_items = [(kind, code) for kind in ("INVOICE", "CREDIT", "DEBIT") for code in ("CD1", "DV2", "DV3")]
-    books = shop_books(sales_feed=[feed_row(n, "A1", code, kind=kind) for n, (kind, code) in enumerate(kinds_and_items)])
-    assert verdicts(books, "cust_trx_type_id", "term_id") == [
+    rows = [feed_row(n, "A1", code, kind=kind) for n, (kind, code) in enumerate(kinds_and_items)]
+    assert verdicts(shop_books(sales_feed=rows), "cust_trx_type_id", "term_id") == [
         *[(1150, 30), (1145, 30), (1143, 30)],
         *[(1122, None), (1014, None), (1013, None)],
         *[(1122, 30), (1014, 30), (1013, 30)],
@@ -109,9 +109,10 @@ def test_revenue_share_without_a_billable_partner_rejects_only_those_lines(shop_
 
 def test_variants_combine(shop_books):
     books = shop_books(
-        sales_feed=[feed_row(1, item_number="CD1", customer_number="PARTNER."), feed_row(2), feed_row(3, kind="CREDIT")],
+        sales_feed=[feed_row(1, "A1", "CD1", customer_number="PARTNER."), feed_row(2), feed_row(3, kind="CREDIT")],
         price_list=[shop.price("CD-1", 8, "95463", "SALE"), shop.price("DV-3", 9, "95463", "SALE")],
         **master_with("catalog_items", shop.item(9, "C-D1", 1, inventory_item_status_code="Inactive")),
     )
     settings = replace(SHARING, all_customers=True, active_items_only=True, price_by_order_type=True)
-    assert verdicts(books, "amount", "error_msg", settings=settings) == [(8, None), (9, None), (None, MESSAGES.no_price)]
+    expected = [(8, None), (9, None), (None, MESSAGES.no_price)]
+    assert verdicts(books, "amount", "error_msg", settings=settings) == expected

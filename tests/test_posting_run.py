@@ -107,8 +107,8 @@ def test_published_files_have_the_declared_schemas_and_keep_the_feed_intact(spar
     for table in (FEED, LINES, DISTRIBUTIONS):
         for folder in posted.tables[table].folders:
             assert spark.read.parquet(f"{posted.location}/{folder}").schema == SCHEMAS[table]
-    before = open_books(spark, posted.source).read(FEED)
-    assert tuples(posted.read(FEED).drop("process_flag", "error_msg")) == tuples(before.drop("process_flag", "error_msg"))
+    before = open_books(spark, posted.source).read(FEED).drop("process_flag", "error_msg")
+    assert tuples(posted.read(FEED), *before.columns) == tuples(before)
 
 
 def test_the_report_is_plain_text_and_includes_unpriced_lines(posted):
@@ -144,8 +144,9 @@ def test_a_retry_posts_what_a_master_data_fix_allows_as_a_new_invoice(shop_books
 
 @pytest.mark.parametrize("numbers", [[5, 69, 5], [-1, -1], [63, 63], [1, None]])
 def test_a_repeated_or_missing_sequence_number_is_refused(spark, numbers):
+    rows = spark.range(1).select(F.explode(F.lit(numbers).cast("array<long>")).alias("sequence_no"))
     with pytest.raises(FeedIdentityError):
-        check_sequence_numbers(spark.range(1).select(F.explode(F.lit(numbers).cast("array<long>")).alias("sequence_no")))
+        check_sequence_numbers(rows)
 
 
 def test_distinct_sequence_numbers_pass_across_block_edges(spark):
@@ -170,7 +171,8 @@ def test_a_careless_pricing_rule_rejects_only_the_lines_it_mishandles(shop_books
         return lines.withColumns({"price": F.explode(F.expr(quotes)), "quantity": F.lit(999)})
 
     books = PostingJob(pricing=careless).post(shop_books(sales_feed=[feed_row(n, quantity=2) for n in (1, 2, 3, 4)]))
-    assert tuples(books.read(FEED), "sequence_no", "error_msg") == [(1, None), *((n, "-Price Not set") for n in (2, 3, 4))]
+    unpriced = [(n, "-Price Not set") for n in (2, 3, 4)]
+    assert tuples(books.read(FEED), "sequence_no", "error_msg") == [(1, None), *unpriced]
     assert tuples(books.read(LINES), "quantity", "amount") == [(2, 5)]
 
 

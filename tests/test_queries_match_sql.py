@@ -30,7 +30,8 @@ SPECIFIED = {
 def runs(request, spark):
     """Starts the selected queries a few at a time, since on small tables each mostly waits."""
     folder = request.getfixturevalue(request.param)
-    selected = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.parent is request.node)
+    tests = [item for item in request.session.items if item.parent is request.node]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     pool = ThreadPoolExecutor(5)
     yield folder, {name: pool.submit(lambda q: q(spark, folder).toArrow(), SPECIFIED[name][0]) for name in selected}
     pool.shutdown(cancel_futures=True)

@@ -1,6 +1,7 @@
 """The streaming jobs across deliveries, restarts and crashes, on cases worked out by hand."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -111,10 +112,10 @@ def test_the_invalid_item_alert_needs_more_than_a_tenth(replay):
 def test_balances_count_repeated_rows_but_not_repeated_batches(replay):
     sale = distribution("k", amount="10.0000000001", segment1="01")
     second = [sale, {**sale, "amount": -3}, {**sale, "amount": None, "account_class": ""}]
-    balances = replay(interface.keep_balances, {DISTRIBUTIONS: [sale]}, {DISTRIBUTIONS: second}).read(interface.BALANCES)
-    assert [tuple(map(str, row)) for row in tuples(balances, "account", "account_class", "entry_count", "balance")] == [
-        ("01---------", "None", "1", "0E-10"),
-        ("01---------", "REV", "3", "17.0000000002"),
+    books = replay(interface.keep_balances, {DISTRIBUTIONS: [sale]}, {DISTRIBUTIONS: second})
+    assert tuples(books.read(interface.BALANCES), "account", "account_class", "entry_count", "debit", "balance") == [
+        ("01---------", None, 1, 0, 0),
+        ("01---------", "REV", 3, 3, Decimal("17.0000000002")),
     ]
 
 
