@@ -20,14 +20,13 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructType
 
-# Small inputs use fewer tasks than there are cores, and large ones as many more as they need.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 2_000_000
-# Each task takes several ranges, which evens out the error of the sample.
-RANGES_PER_TASK = 4
-SAMPLES_PER_RANGE = 16
-# Bounds the sample and the per-range totals, which are all that is ever collected.
+# A range is one task's work. Small inputs get fewer than there are cores, and large ones as many as they need.
+MIN_ROWS_PER_RANGE = 20_000
+MAX_ROWS_PER_RANGE = 2_000_000
+SAMPLES_PER_RANGE = 200
+# These bound all that is ever gathered in one place: the sample, and one row of totals per range.
 MAX_RANGES = 65_536
+MAX_SAMPLE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -37,34 +36,33 @@ class KeyRanges:
     key: str
     key_type: StructType
     bounds: Sequence[Row]
-    tasks: int
 
     @classmethod
     def sample(cls, frame: DataFrame, key: str) -> KeyRanges:
         rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
-        tasks = min(MAX_RANGES, max(2, min(cores, rows // MIN_ROWS_PER_TASK), rows // MAX_ROWS_PER_TASK))
-        sample_size = min(MAX_RANGES, tasks * RANGES_PER_TASK) * SAMPLES_PER_RANGE
-        every_nth = f"filter(sort_array(collect_list({key})), (_, i) -> (i + 1) % {SAMPLES_PER_RANGE} = 0)"
-        bounds = frame.sample(min(1.0, sample_size / max(rows, 1)), seed=0).selectExpr(every_nth)
-        return cls(key, bounds.schema[0].dataType.elementType, bounds.first()[0], tasks)
+        ranges = min(MAX_RANGES, max(2, min(cores, rows // MIN_ROWS_PER_RANGE), rows // MAX_ROWS_PER_RANGE))
+        share = min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLE, rows) / max(rows, 1)
+        ordered = frame.sample(share, seed=0).selectExpr(f"sort_array(collect_list({key})) AS keys")
+        cuts = f"transform(sequence(1L, {ranges - 1}L), cut -> get(keys, int(cut * size(keys) DIV {ranges})))"
+        bounds = ordered.selectExpr(f"array_compact({cuts})")
+        return cls(key, bounds.schema[0].dataType.elementType, bounds.first()[0])
 
-    def assign(self, frame: DataFrame, unless: str = "NULL") -> DataFrame:
-        """Add ``_range``, the number of bounds at or below the row's key, ``unless`` that SQL gives one.
+    def assign(self, frame: DataFrame) -> DataFrame:
+        """Add ``_range``, the number of bounds at or below the row's key.
 
         This is a binary search with one projection per level, so it stays in generated code.
         """
-        pivots, node = {}, "0"
-        search = {"_given": unless, "_key": f"CASE WHEN _given IS NULL THEN {self.key} END"}
+        pivots, search, node = {}, {"_key": self.key}, "0"
         for level in reversed(range(max(len(self.bounds).bit_length(), 1))):
             pivots[f"_pivots{level}"] = struct_array(self.bounds[2**level - 1 :: 2 ** (level + 1)], self.key_type)
             search[f"_node{level}"] = f"2 * {node} + if(get(_pivots{level}, {node}) <= _key, 1, 0)"
             node = f"_node{level}"
         searched = frame.withColumns(pivots).selectExpr("*", *(f"{step} AS {name}" for name, step in search.items()))
-        return searched.selectExpr(f"* EXCEPT ({', '.join([*pivots, *search])})", f"coalesce(_given, {node}) AS _range")
+        return searched.selectExpr(f"* EXCEPT ({', '.join([*pivots, *search])})", f"{node} AS _range")
 
     def shuffle(self, ranged: DataFrame) -> DataFrame:
-        """Deal the ranges out to the tasks in turn. Hashing would give some tasks many more than others."""
-        return ranged.repartitionById(self.tasks, "_range")
+        """Give each range a task of its own. Hashing would give some tasks several and others none."""
+        return ranged.repartitionById(max(len(self.bounds) + 1, 2), "_range")
 
 
 def struct_array(rows: Iterable[Row | Mapping[str, Any] | None], element: StructType) -> Column:
@@ -109,10 +107,10 @@ def running_totals(
     parts = "".join(f", {part} AS part{n}" for n, part in enumerate([*group, *order]))
     ranges = KeyRanges.sample(frame, f"struct(xxhash64({group_key}) AS owner{parts})")
 
-    # A group that no cut passes through is smaller than a range. It can go to any task, and needs no totals.
+    # Only a group that a cut passes through has totals to carry.
     owners = ", ".join(sorted({f"{bound.owner}L" for bound in ranges.bounds}))
     is_cut = f"xxhash64({group_key}) IN ({owners})" if owners else "false"
-    ranged = ranges.assign(frame, unless=f"if({is_cut}, NULL, hash({group_key}))")
+    ranged = ranges.assign(frame)
     summaries = [f"sum({value}) AS {name}" for name, value in sums.items()] + [
         f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}"
         for name, value in latest.items()

@@ -152,7 +152,8 @@ class PostingJob:
             lambda: feed.check_sequence_numbers(whole_feed),
         )
         lines = line_rules.judge(numbered.rows)
-        outcomes = lines.unionByName(headers.reject_documents(checked), allowMissingColumns=True)
+        rejected = headers.reject_documents(checked).select("sequence_no", *document, "process_flag", "error_msg")
+        outcomes = lines.unionByName(rejected, allowMissingColumns=True)
         return Numbered(outcomes.drop(*_WORKING_COLUMNS), numbered.next_number)
 
     def stage_outputs(self, draft: Draft, workload: Workload, outcomes: DataFrame, splits: Numbered) -> StagedRun:

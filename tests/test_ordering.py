@@ -10,7 +10,7 @@ from tests.support import final_plan, tuples
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     """Makes a few thousand rows need as many ranges as a large table would."""
-    monkeypatch.setattr(ordering, "MAX_ROWS_PER_TASK", 100)
+    monkeypatch.setattr(ordering, "MAX_ROWS_PER_RANGE", 30)
 
 
 def scattered(spark, size):

@@ -10,15 +10,14 @@ from pyspark.sql import functions as F
 from ledgerflow.config import DEFAULTS
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.operators.feed import FeedIdentityError, check_sequence_numbers
-from ledgerflow.plans import posting_sql
 from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
 from ledgerflow.plans.posting import NEXT_NUMBER, REPORT, PostingJob, posted_lines
-from ledgerflow.plans.posting_queries import post_custom_pricing, post_invoices
+from ledgerflow.plans.posting_queries import post_custom_pricing
 from ledgerflow.sources.books import Draft, open_books
 from ledgerflow.sources.schemas import ATTRIBUTES, CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES, SCHEMAS
 from tests import shop
 from tests.shop import distribution, feed_row, line
-from tests.support import assert_same_rows, run_sql, tuples, write_tables
+from tests.support import tuples, write_tables
 
 WORKED_EXAMPLE = {
     "sales_feed": [
@@ -160,11 +159,6 @@ def test_a_run_on_a_feed_with_repeated_identities_publishes_nothing(shop_books):
     assert books.latest().version == 0
 
 
-def test_shuffled_joins_give_the_same_result_as_broadcasts(spark, configure, awkward):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(post_invoices(spark, awkward).toArrow(), run_sql(awkward, posting_sql.POST_INVOICES))
-
-
 def test_a_careless_pricing_rule_rejects_only_the_lines_it_mishandles(shop_books):
     def careless(lines):
         quotes = "CASE sequence_no WHEN 1 THEN array('2.5') WHEN 2 THEN array('1', '1') WHEN 3 THEN array('free') END"

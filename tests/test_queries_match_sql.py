@@ -1,12 +1,14 @@
 """Every query with an exact result returns what its SQL says, on realistic tables and on awkward ones."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 
 import pytest
 
 from ledgerflow.audits import queries as audit_queries
 from ledgerflow.audits import sql as audit_sql
 from ledgerflow.cli import queries_in
+from ledgerflow.operators import lookup, ordering
 from ledgerflow.plans import maintenance_queries, maintenance_sql, posting_queries, posting_sql, step_queries, step_sql
 from ledgerflow.reports import queries as report_queries
 from ledgerflow.reports import sql as report_sql
@@ -26,15 +28,29 @@ SPECIFIED = {
 }
 
 
-@pytest.fixture(scope="module", params=["small_tables", "awkward"])
+@contextmanager
+def as_if_large(spark):
+    """Make small tables take the paths that large ones do: no broadcasts, salted keys and many ranges."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lookup, "SAMPLE_SHARE", 1.0)
+        patch.setattr(lookup, "HOT_SAMPLE_ROWS", 3)
+        patch.setattr(ordering, "MAX_ROWS_PER_RANGE", 60)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        yield
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="module", params=["small_tables", "awkward", "awkward as if large"])
 def runs(request, spark):
     """Starts the selected queries a few at a time, since on small tables each mostly waits."""
-    folder = request.getfixturevalue(request.param)
-    tests = [item for item in request.session.items if item.parent is request.node]
-    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
-    pool = ThreadPoolExecutor(5)
-    yield folder, {name: pool.submit(lambda q: q(spark, folder).toArrow(), SPECIFIED[name][0]) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    tables, _, large = request.param.partition(" ")
+    folder = request.getfixturevalue(tables)
+    tests = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    names = [test["name"] for test in tests if test["runs"] == request.param]
+    with as_if_large(spark) if large else nullcontext():
+        pool = ThreadPoolExecutor(6)
+        yield folder, {name: pool.submit(lambda q: q(spark, folder).toArrow(), SPECIFIED[name][0]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
