@@ -14,7 +14,7 @@ from ledgerflow.functions.dates import age_in_days, day_of
 from ledgerflow.functions.text import is_true, trimmed
 from ledgerflow.operators.feed import CONTENT, DOCUMENT, document_rows, is_billable, with_content, with_customer
 from ledgerflow.operators.items import normalize_feed_items
-from ledgerflow.operators.lookup import join_per_key, join_skewed
+from ledgerflow.operators.lookup import join_per_key, join_skewed, possible_repeats
 from ledgerflow.operators.ordering import running_totals
 from ledgerflow.sources.scratch import materialize
 
@@ -37,9 +37,11 @@ def stuck_rows(feed: DataFrame, settings: Settings, as_of: date) -> DataFrame:
 
 def resent_lines(feed: DataFrame) -> DataFrame:
     """Rows with the content of an earlier row. Pending repeats of a live row are a ``billing_risk``."""
-    rows = with_content(feed).where("invoice_cm_number IS NOT NULL")
+    arrival = ("loaded_at", "sequence_no", "process_flag")
+    numbered = with_content(feed).where("invoice_cm_number IS NOT NULL")
+    rows = possible_repeats(numbered.select(*CONTENT, *arrival), CONTENT)
     originals = rows.groupBy(*CONTENT).agg(
-        F.count("*").alias("copies"), F.min(F.struct("loaded_at", "sequence_no", "process_flag")).alias("original")
+        F.count("*").alias("copies"), F.min(F.struct(*arrival)).alias("original")
     )
     repeats = join_skewed(rows, originals.where("copies > 1"), CONTENT, "inner", nulls_match=True)
     at_risk = (F.col("process_flag") == PENDING) & F.col("original.process_flag").isin(DONE, PENDING)
@@ -126,8 +128,8 @@ def outlying_quantities(feed: DataFrame, settings: Settings, min_rows: int = 10,
     centred = materialize(centred.withColumn("distance", F.expr("CAST(abs(units - median_units) AS DECIMAL(18,4))")))
     scaled = join_per_key(centred, _lower_median(centred, "distance", "deviation"), ["item_key"])
     extreme = scaled.where(F.expr("units - median_units") > F.expr("greatest(deviation, 1)") * deviations)
-    flagged = join_skewed(rows, extreme, ["item_key", "units"], "inner")
-    return flagged.select("sequence_no", "item_key", "units", "median_units", "deviation")
+    limits = materialize(extreme.select("item_key", "units", "median_units", "deviation"))
+    return join_skewed(rows, limits, ["item_key", "units"], "inner")
 
 
 def _lower_median(histogram: DataFrame, value: str, name: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerflow.functions.accounts import SEGMENTS, routed_type
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.text import all_present, reasons
 from ledgerflow.operators.corrections import repeated_line_keys
-from ledgerflow.operators.lookup import join_per_key, join_skewed
+from ledgerflow.operators.lookup import join_per_key, join_skewed, possible_repeats
 from ledgerflow.operators.ordering import running_totals
 from ledgerflow.sources.schemas import BILLED_CUSTOMER, DOCUMENT_NUMBER, GROUP_KEY, LINE_KEY
 from ledgerflow.sources.scratch import materialize, materialize_all
@@ -79,9 +79,10 @@ def number_gaps(lines: DataFrame) -> DataFrame:
 def double_billed(lines: DataFrame) -> DataFrame:
     """Sales that separate runs put on separate invoices, with what was billed after the first run."""
     sale = ("document_number", "inventory_item_id", "quantity", "trx_date", "purchase_order")
-    rows = lines.withColumnRenamed(DOCUMENT_NUMBER, "document_number").where(
+    complete = lines.withColumnRenamed(DOCUMENT_NUMBER, "document_number").where(
         all_present("document_number", "inventory_item_id", "trx_number", "creation_date")
     )
+    rows = possible_repeats(complete.select(*sale, "trx_number", "creation_date", "amount"), sale)
     sales = rows.groupBy(*sale).agg(
         F.min("creation_date").alias("first_run"),
         F.expr("min(creation_date) < max(creation_date) AND min(trx_number) < max(trx_number) AS billed_again"),

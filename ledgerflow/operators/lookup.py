@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import all_present
+from ledgerflow.sources.scratch import materialize
 
 # A key is hot if a sample of this share of the rows holds it this often, so from about 50,000 rows.
 SAMPLE_SHARE = 0.001
@@ -108,6 +109,16 @@ def lookup_exactly_one(
     return found.withColumn(count_as, F.expr(f"coalesce(`{count_as}`, 0)")) if count_as else found
 
 
+def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that share their ``keys`` with another row, nulls being equal, and rarely one that does not.
+
+    Only a hash of each key is counted, so exact work on wide keys can be kept to these few rows.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where("`count` > 1").select("_hash")
+    return materialize(join_skewed(hashed, materialize(repeated), ["_hash"], "semi").drop("_hash"))
+
+
 def _will_be_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within its broadcast threshold."""
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

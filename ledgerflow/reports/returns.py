@@ -16,6 +16,7 @@ from ledgerflow.functions.text import all_present
 from ledgerflow.operators.feed import with_customer
 from ledgerflow.operators.items import items_by_key, match_items, normalize_feed_items
 from ledgerflow.operators.ordering import nulls_last, running_totals
+from ledgerflow.sources.schemas import QUANTITY
 from ledgerflow.sources.scratch import materialize
 
 _PAIR = ("item_key", "customer")
@@ -70,36 +71,44 @@ def fifo_allocation(feed: DataFrame, settings: Settings) -> DataFrame:
     """The units that each return takes from each sale, oldest sale first; any excess has no sale.
 
     Laid end to end, a customer's sales of an item cover one stretch of units and the returns another.
-    A return takes from a sale exactly where the two overlap, and every overlap begins where one of
-    them does, so there are no more overlaps than rows.
+    A return takes from a sale exactly where the two overlap. Every overlap begins where one of them
+    starts, and any excess shows where a return stops, so it is enough to visit those points in order.
     """
-    rows = _movements(feed, settings).where(all_present(*_PAIR)).withColumn("is_return", F.expr("quantity < 0"))
-    placed = running_totals(
-        rows,
-        group=[*_PAIR, "is_return"],
-        order=[*nulls_last("invoice_cm_date"), "sequence_no"],
-        sums={"stop": "abs(quantity)"},
-    )
-    stretches = placed.selectExpr(*_PAIR, "is_return", "sequence_no", "stop - abs(quantity) AS start", "stop")
-    excess = (
-        rows.groupBy(*_PAIR)
-        .agg(positive_total("quantity").alias("start"), negative_total("quantity").alias("stop"))
-        .where("stop > start")
-        .withColumn("is_return", F.lit(False))
-    )
-    overlaps = running_totals(
-        materialize(stretches.unionByName(excess, allowMissingColumns=True)),
+    stretches = materialize(_stretches(_movements(feed, settings)))
+    points = stretches.withColumn("at_start", F.expr("explode(if(is_return, array(true, false), array(true)))"))
+    visited = running_totals(
+        points,
         group=_PAIR,
-        order=["start", "is_return"],
+        order=["if(at_start, start, stop)", "at_start", "is_return"],
         latest={
             "sale": "CASE WHEN NOT is_return THEN struct(sequence_no, stop) END",
             "credit": "CASE WHEN is_return THEN struct(sequence_no, stop) END",
         },
     )
-    return overlaps.where("sale.stop > start AND credit.stop > start").selectExpr(
+    overlap, excess = "least(coalesce(sale.stop, 0), credit.stop) - start", "stop - greatest(start, sale.stop)"
+    allocated = visited.where("credit IS NOT NULL").selectExpr(
         "credit.sequence_no AS return_sequence_no",
-        "sale.sequence_no AS sale_sequence_no",
-        "CAST(least(sale.stop, credit.stop) - start AS DECIMAL(18,4)) AS units",
+        "CASE WHEN at_start THEN sale.sequence_no END AS sale_sequence_no",
+        f"if(at_start, {overlap}, {excess}) AS units",
+    )
+    return allocated.where("units > 0").withColumn("units", F.col("units").cast(QUANTITY))
+
+
+def _stretches(movements: DataFrame) -> DataFrame:
+    """Where each return, and each sale that a return reaches, starts and stops in cumulative units."""
+    # Returns come first, so every sale knows how many units were returned in all.
+    running = running_totals(
+        movements,
+        group=_PAIR,
+        order=["quantity > 0", *nulls_last("invoice_cm_date"), "sequence_no"],
+        sums={"sold": "greatest(quantity, 0)", "returned": "greatest(-quantity, 0)"},
+    )
+    return running.where(all_present(*_PAIR) & F.expr("quantity < 0 OR sold - quantity < returned")).selectExpr(
+        *_PAIR,
+        "sequence_no",
+        "quantity < 0 AS is_return",
+        "if(is_return, returned, sold) AS stop",
+        "stop - abs(quantity) AS start",
     )
 
 
