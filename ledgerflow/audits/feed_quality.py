@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgerflow.config import DONE, PENDING, REJECTED, Settings
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.dates import age_in_days, day_of
+from ledgerflow.functions.status import is_billable
 from ledgerflow.functions.text import is_true, trimmed
-from ledgerflow.operators.feed import CONTENT, DOCUMENT, document_rows, is_billable, with_content, with_customer
+from ledgerflow.operators.feed import CONTENT, DOCUMENT, document_rows, with_content, with_customer
 from ledgerflow.operators.items import normalize_feed_items
 from ledgerflow.operators.lookup import join_per_key, join_skewed, possible_repeats
 from ledgerflow.operators.ordering import running_totals

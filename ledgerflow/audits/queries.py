@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from ledgerflow.audits import feed_profile, feed_quality, interface, item_codes, linking, master_data, reconciliation
 from ledgerflow.config import DEFAULT_AS_OF, DEFAULTS, DONE, REJECTED, Settings
 from ledgerflow.functions.items import bare_code
+from ledgerflow.functions.status import is_billable, is_ours
 from ledgerflow.operators.accounting import item_accounts
-from ledgerflow.operators.feed import is_billable, is_ours
 from ledgerflow.plans.preview import Preview
 from ledgerflow.plans.rules import cost_accounts, type_accounts
 from ledgerflow.session import run_together

@@ -20,7 +20,7 @@ from ledgerflow.plans.intake import load_deliveries
 from ledgerflow.plans.posting import PostingJob
 from ledgerflow.reports import queries as report_queries
 from ledgerflow.session import build_session
-from ledgerflow.sources.books import Books, open_books
+from ledgerflow.sources.books import Books, check_input_files, open_books
 from ledgerflow.sources.feed_files import read_deliveries
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, LINES
 from ledgerflow.streaming import feed as feed_streams
@@ -56,7 +56,9 @@ STREAMS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
-    args.run(build_session(f"ledgerflow {args.command}"), args)
+    spark = build_session(f"ledgerflow {args.command}")
+    check_input_files(spark, args.source)
+    args.run(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:

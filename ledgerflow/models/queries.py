@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.dates import wall_clock
+from ledgerflow.functions.status import is_billable
 from ledgerflow.models import demand, item_route, rejection, unusual_invoices
-from ledgerflow.operators.feed import is_billable
 from ledgerflow.plans.rules import cost_accounts
 from ledgerflow.reports.returns import monthly_units
 from ledgerflow.sources.books import open_books, read_books

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DONE, PENDING, Settings
 from ledgerflow.functions.dates import month_of, wall_clock
+from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.functions.text import all_present, trimmed
 from ledgerflow.operators.lookup import join_skewed
 
@@ -61,29 +62,9 @@ def document_rows(feed: DataFrame) -> DataFrame:
     return with_customer(feed).where(all_present(*DOCUMENT))
 
 
-def is_ours(settings: Settings) -> Column:
-    """Whether the row's customer is one that the job posts for."""
-    customer = trimmed("customer_number")
-    return customer.isNotNull() if settings.all_customers else customer.eqNullSafe(settings.feed_customer)
-
-
-def has_status(flag: str, settings: Settings) -> Column:
-    """Whether the row is ours and has exactly this flag. Never null."""
-    return F.col("process_flag").eqNullSafe(flag) & is_ours(settings)
-
-
-def is_billable() -> Column:
-    """Null and negative quantities are billed; only zero is not."""
-    return F.expr("quantity IS DISTINCT FROM 0")
-
-
-def closes_unbilled(settings: Settings) -> Column:
-    return has_status(PENDING, settings) & ~is_billable()
-
-
 def close_zero_quantity(feed: DataFrame, settings: Settings) -> DataFrame:
     """Mark pending rows of quantity zero as done. Their message stays."""
-    closed = F.when(closes_unbilled(settings), DONE).otherwise(F.col("process_flag"))
+    closed = F.when(has_status(PENDING, settings) & ~is_billable(), DONE).otherwise(F.col("process_flag"))
     return feed.withColumn("process_flag", closed)
 
 

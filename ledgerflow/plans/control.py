@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import PENDING, REJECTED, Settings
 from ledgerflow.functions.amounts import total
+from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.functions.text import all_present
-from ledgerflow.operators import feed
 from ledgerflow.plans.posting import next_number
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import CONTEXT, DISTRIBUTIONS, FEED, LINES
@@ -19,8 +19,8 @@ _DOCUMENT = ("invoice_cm_number", "invoice_cm_type_description")
 def outcome_totals(whole_feed: DataFrame, failed_headers: DataFrame, lines: DataFrame, settings: Settings) -> DataFrame:
     """Rows, documents, quantity and amount by outcome and reason. Every feed row counts exactly once."""
     passed_over = (
-        F.when(~feed.has_status(PENDING, settings), "untouched")
-        .when(~feed.is_billable(), "closed_zero")
+        F.when(~has_status(PENDING, settings), "untouched")
+        .when(~is_billable(), "closed_zero")
         .when(~all_present(*_DOCUMENT), "no_key")
     )
     shared = (*_DOCUMENT, "quantity")
@@ -40,7 +40,7 @@ def outcome_totals(whole_feed: DataFrame, failed_headers: DataFrame, lines: Data
 
 def published_totals(books: Books, settings: Settings) -> DataFrame:
     """One row of counts and sums over the feed and both interface tables, as a reader sees them."""
-    is_open = feed.has_status(PENDING, settings) & feed.is_billable() & all_present(*_DOCUMENT)
+    is_open = has_status(PENDING, settings) & is_billable() & all_present(*_DOCUMENT)
     invoice = F.when(F.col(CONTEXT) == settings.interface.context, F.col("trx_number"))
     rows = (
         books.read(FEED)

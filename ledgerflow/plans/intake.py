@@ -31,7 +31,7 @@ def load_deliveries(books: Books, records: DataFrame) -> Books:
         parsed = materialize(parse_records(records).distinct())
         checked = _check_identity(parsed, books.read(FEED) if books.has(FEED) else None)
         faulty = checked.where("fault IS NOT NULL")
-        if books.has(FEED_QUARANTINE):
+        if FEED_QUARANTINE in books.tables:
             faulty = faulty.subtract(books.read(FEED_QUARANTINE))
         run_together(
             books.spark,

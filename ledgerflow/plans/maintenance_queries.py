@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULTS, Settings
-from ledgerflow.operators.feed import is_billable
+from ledgerflow.functions.status import is_billable
 from ledgerflow.plans import maintenance
 from ledgerflow.plans.posting import next_number
 from ledgerflow.sources.books import open_books

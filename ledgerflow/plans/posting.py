@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RUN_TIME, DEFAULTS, PENDING, REJECTED, Settings
+from ledgerflow.functions.status import has_status, is_ours
 from ledgerflow.functions.text import is_true
 from ledgerflow.operators import feed, headers, numbering, outputs, splitting
 from ledgerflow.operators.lookup import join_per_key
@@ -25,7 +26,7 @@ from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.scans import scan_pending, scan_posted
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES
-from ledgerflow.sources.scratch import scratch_scope
+from ledgerflow.sources.scratch import materialize, scratch_scope
 
 # The audit trail, to which every run adds: each row's verdict, and each split number given.
 OUTCOMES = "posting_outcomes"
@@ -65,21 +66,21 @@ class Workload:
     def of_pending(cls, books: Books, settings: Settings, condition: Column | None = None) -> Workload:
         """The pending rows, or those of them that meet a condition."""
         whole, condition = books.read(FEED), F.lit(True) if condition is None else is_true(condition)
-        others = whole.where(~(feed.has_status(PENDING, settings) & condition))
+        others = whole.where(~(has_status(PENDING, settings) & condition))
         return cls(whole, scan_pending(books, settings).where(condition), others)
 
     @classmethod
     def of_rejected(cls, books: Books, settings: Settings) -> Workload:
         """The rejected rows, made pending again. Rows that were pending already are left alone."""
         whole = books.read(FEED)
-        rejected = books.read(FEED, process_flag=REJECTED).where(feed.is_ours(settings))
-        others = whole.where(~feed.has_status(REJECTED, settings))
+        rejected = books.read(FEED, process_flag=REJECTED).where(is_ours(settings))
+        others = whole.where(~has_status(REJECTED, settings))
         return cls(whole, rejected.withColumn("process_flag", F.lit(PENDING)), others)
 
     @classmethod
     def of_arrivals(cls, rows: DataFrame, settings: Settings) -> Workload:
         """Rows that are not in the published feed yet."""
-        is_pending = feed.has_status(PENDING, settings)
+        is_pending = has_status(PENDING, settings)
         return cls(rows, rows.where(is_pending), rows.where(~is_pending), is_new=True)
 
 
@@ -98,7 +99,7 @@ class StagedRun:
 
 @dataclass(frozen=True)
 class PostingJob:
-    """Posts a feed. Each public run method publishes one new version of the books and returns it.
+    """Posts a feed. ``post``, ``retry`` and ``run`` each publish one new version of the books and return it.
 
     ``selection`` limits posting to the document numbers in its first column; zero quantities are
     closed and mixed invoices split regardless. ``pricing`` takes the place of the price list.
@@ -110,7 +111,7 @@ class PostingJob:
     pricing: PricingRule | None = None
 
     def post(self, books: Books) -> Books:
-        """Post the pending rows. After a failure, simply run it again; after success that does nothing."""
+        """Post the pending rows. After a failure, simply run it again; after success that posts nothing."""
         return self.run(books, Workload.of_pending(books, self.settings))
 
     def retry(self, books: Books) -> Books:
@@ -118,6 +119,7 @@ class PostingJob:
         return self.run(books, Workload.of_rejected(books, self.settings))
 
     def run(self, books: Books, workload: Workload) -> Books:
+        """Post the rows that the workload takes up."""
         with scratch_scope(books.spark):
             return self.stage(books, workload).publish()
 
@@ -133,7 +135,7 @@ class PostingJob:
     def decide(self, books: Books, whole_feed: DataFrame, rows: DataFrame, document: Sequence[str]) -> Numbered:
         """The outcome of each open row. Rows that agree in the ``document`` columns share a number."""
         if self.selection is not None:
-            rows = feed.select_documents(rows, self.selection)
+            rows = materialize(feed.select_documents(rows, self.selection))
 
         def check_and_number() -> tuple[DataFrame, Numbered]:
             document_rules, ranges, start = run_together(
@@ -186,6 +188,8 @@ def next_number(books: Books) -> int:
     """The first unused invoice number. Numbers of documents whose lines all failed stay used."""
     if NEXT_NUMBER in books.state:
         return books.state[NEXT_NUMBER]
+    if books.upstream:
+        return next_number(books.upstream)
     return numbering.first_free_number(books.read(LINES))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.text import blanks_to_null
 from ledgerflow.sources.filesystem import Folder
 from ledgerflow.sources.schemas import SCHEMAS
-from ledgerflow.sources.scratch import new_folder
+from ledgerflow.sources.scratch import materialize_all, new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -58,26 +58,24 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Books:
-    """One consistent, unchanging version of all tables."""
+    """One consistent, unchanging version of all tables. See ``open_books`` and ``read_books``."""
 
     spark: SparkSession
-    source: str | None
     location: str
     version: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     state: Mapping[str, Any] = field(default_factory=dict)
+    # Where unpublished tables come from: given frames, else the source folder or the books published in it.
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
+    source: str | None = None
+    upstream: Books | None = None
 
     def read(self, name: str, **equal_to: Any) -> DataFrame:
         """A table, optionally only the rows where columns have a given value or one of a list of values.
 
         Empty text in the declared tables reads as null. The filter comes first, so it reaches the scan.
         """
-        if name in self.tables:
-            frame = self.tables[name].load(self.spark, self.location)
-        elif name in SCHEMAS and self.source:
-            frame = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.source}/{name}.parquet")
-        else:
-            raise KeyError(f"No table {name} has been published at {self.location}.")
+        frame = self._load(name)
         for column, value in equal_to.items():
             frame = frame.where(F.col(column).isin(value))
         return blanks_to_null(frame) if name in SCHEMAS else frame
@@ -89,10 +87,20 @@ class Books:
 
     def has(self, name: str) -> bool:
         """Whether the table has been published or is among the inputs."""
-        if name in self.tables:
+        if name in self.tables or name in self.given:
             return True
+        if self.upstream:
+            return self.upstream.has(name)
         return name in SCHEMAS and bool(self.source) and Folder(self.spark, self.source).has(f"{name}.parquet")
 
+    def with_inputs(self, **frames: DataFrame) -> Books:
+        """These books with input tables from anywhere, such as a database or a catalogue.
+
+        Each is converted to its declared schema and copied once, so that it cannot change during a run.
+        """
+        declared = {name: frame.select(SCHEMAS[name].names).to(SCHEMAS[name]) for name, frame in frames.items()}
+        return replace(self, given={**self.given, **materialize_all(**declared)})
+
     def latest(self) -> Books:
         """The newest version published at this location."""
         versions, newest, step = _versions(self), self.version, 1
@@ -108,10 +116,12 @@ class Books:
         """The books as an earlier job left them."""
         stored = json.loads(_versions(self).read_text(_version_file(version)))
         tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
-        source = self.source or stored["source"]
-        return replace(self, source=source, version=version, tables=tables, state=stored["state"])
+        books = replace(self, version=version, tables=tables, state=stored["state"])
+        return books if self.source else _with_source(books, stored["source"])
 
     def draft(self) -> Draft:
+        if self.location == self.source:
+            raise ValueError("Input tables are read-only. Use open_books with a target to publish.")
         return Draft(self)
 
     def publish_table(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -120,12 +130,23 @@ class Books:
         draft.replace(name, rows, partition_by=partition_by)
         return draft.publish().read(name).select(rows.columns)
 
+    def _load(self, name: str) -> DataFrame:
+        if name in self.tables:
+            return self.tables[name].load(self.spark, self.location)
+        if name in self.given:
+            return self.given[name]
+        if self.upstream:
+            return self.upstream._load(name)
+        if name in SCHEMAS and self.source:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.source}/{name}.parquet")
+        raise KeyError(f"No table {name} has been published at {self.location}.")
+
 
 class Draft:
     """The next version of the books. Nothing written to it is visible before ``publish``.
 
-    A table can be replaced or rewritten once, and appended to once. The writes are independent, so they may run
-    at the same time, and each returns a reader of just the rows it wrote.
+    A table can be replaced or rewritten once, and appended to once. The writes are independent, so
+    they may run at the same time. ``replace`` and ``append`` return a reader of just the rows written.
     """
 
     def __init__(self, base: Books):
@@ -189,17 +210,35 @@ class Draft:
 def open_books(spark: SparkSession, source: str | None, target: str | None = None) -> Books:
     """Books to publish to: the tables in ``source``, overlaid with what ``target`` holds already.
 
+    ``source`` holds either one ``<table>.parquet`` per input table or another job's published output.
     Without a target, output goes to a new folder under ``spark.checkpoint.dir``.
     """
     if target is None:
-        return Books(spark, source, new_folder(spark, "books"))
-    return Books(spark, source, target).latest()
+        return _with_source(Books(spark, new_folder(spark, "books")), source)
+    if source and Folder(spark, source).uri == Folder(spark, target).uri:
+        raise ValueError("Source and target must be different folders.")
+    return _with_source(Books(spark, target), source).latest()
 
 
 def read_books(spark: SparkSession, folder: str) -> Books:
     """Books to report on. ``folder`` holds either plain input tables or a job's published output."""
-    published = Books(spark, None, folder).latest()
-    return published if published.version else Books(spark, folder, folder)
+    published = Books(spark, folder).latest()
+    return published if published.version else replace(published, source=folder)
+
+
+def check_input_files(spark: SparkSession, source: str) -> None:
+    """Fail if a table in the folder lacks a declared column, which would otherwise silently read as null."""
+    folder = Folder(spark, source)
+    for name, schema in SCHEMAS.items():
+        if folder.has(f"{name}.parquet"):
+            stored = {column.lower() for column in spark.read.parquet(f"{source}/{name}.parquet").columns}
+            if missing := [column for column in schema.names if column not in stored]:
+                raise ValueError(f"Input table {name} has no column {', '.join(missing)}.")
+
+
+def _with_source(books: Books, source: str | None) -> Books:
+    published = Books(books.spark, source).latest() if source else None
+    return replace(books, source=source, upstream=published if published and published.version else None)
 
 
 def _versions(books: Books) -> Folder:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerflow.config import PENDING, Settings
-from ledgerflow.operators.feed import is_ours
+from ledgerflow.functions.status import is_ours
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, LINES
 

@@ -7,7 +7,7 @@ import pytest
 from ledgerflow.config import DEFAULTS
 from ledgerflow.plans.maintenance import compact_tables
 from ledgerflow.session import run_together
-from ledgerflow.sources.books import StaleBooksError, open_books, read_books
+from ledgerflow.sources.books import StaleBooksError, check_input_files, open_books, read_books
 from ledgerflow.sources.scans import scan_pending
 from ledgerflow.sources.schemas import FEED
 from ledgerflow.sources.scratch import materialize, scratch_scope, shared_root
@@ -45,6 +45,19 @@ def test_writes_are_invisible_until_published_and_old_versions_stay_readable(spa
     assert books.read(FEED).count() == 1
 
 
+def test_input_tables_can_come_from_any_dataframe(spark, shop_books):
+    prices = spark.sql("SELECT 2 AS PRICE, 'x' AS remark, '' AS order_type, 'CD-1' AS item_code, '1' AS account_number")
+    books = shop_books().with_inputs(price_list=prices).draft().publish()
+    assert books.read("price_list").dtypes == shop_books().read("price_list").dtypes
+    assert tuples(books.read("price_list")) == [("1", "CD-1", None, 2)]
+
+
+def test_an_input_file_without_a_declared_column_is_refused(spark, tmp_path):
+    frame(spark, FEED, [feed_row(1)]).drop("quantity").write.parquet(f"{tmp_path}/{FEED}.parquet")
+    with pytest.raises(ValueError, match="sales_feed has no column quantity"):
+        check_input_files(spark, str(tmp_path))
+
+
 def test_a_job_that_read_an_outdated_version_cannot_publish(shop_books):
     books = shop_books()
     first, second = books.draft(), books.draft()

@@ -11,9 +11,10 @@ from ledgerflow.config import DEFAULTS
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.operators.feed import FeedIdentityError, check_sequence_numbers
 from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
-from ledgerflow.plans.posting import NEXT_NUMBER, REPORT, PostingJob, posted_lines
+from ledgerflow.plans.posting import NEXT_NUMBER, REPORT, PostingJob, next_number, posted_lines
 from ledgerflow.plans.posting_queries import post_custom_pricing
-from ledgerflow.sources.books import Draft, open_books
+from ledgerflow.reports.queries import ledger_journal
+from ledgerflow.sources.books import Draft, open_books, read_books
 from ledgerflow.sources.schemas import ATTRIBUTES, CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES, SCHEMAS
 from tests import shop
 from tests.shop import distribution, feed_row, line
@@ -114,6 +115,15 @@ def test_the_report_is_plain_text_and_includes_unpriced_lines(posted):
     files = Path(posted.location, posted.tables[REPORT].folders[0]).glob("part-*")
     entries = sorted(entry for file in files for entry in file.read_text().splitlines())
     assert entries == ["CD-1-R1150.9", "DV-2-R1145.9", "DV-3-R1013.9", "DV-5-R1143.9"]
+    assert tuples(posted.read(REPORT)) == [(entry,) for entry in entries]
+
+
+def test_stored_reports_and_later_runs_can_start_from_published_books(spark, posted, tmp_path):
+    for _ in range(2):
+        journal = ledger_journal(spark, posted.location, str(tmp_path))
+        assert sum(credit for (credit,) in tuples(journal, "credit")) == 61 + 60 + 20
+    assert list(tmp_path.glob("runs/*/ledger_journal/period=2023-03-01"))
+    assert next_number(read_books(spark, str(tmp_path))) == 1006
 
 
 def test_a_failed_run_shows_nothing_and_restarts_and_reruns_change_nothing(shop_books, monkeypatch, posted):
