@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pkgutil import resolve_name
 from types import ModuleType
 from typing import Any
 
@@ -89,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     for posting in (post, retry, monthly):
         posting.add_argument("--run-time", type=datetime.fromisoformat, help="stamp on new lines (default: now)")
         posting.add_argument("--documents", help="text file of the only document numbers to post, one per line")
+        posting.add_argument("--pricing", type=resolve_name, metavar="MODULE:FUNCTION", help="pricing rule to use")
 
     load = job(
         "load",
@@ -136,7 +138,7 @@ def _add_options(command: argparse.ArgumentParser, meaning: str) -> None:
 
 def _posting_job(books: Books, args: argparse.Namespace) -> PostingJob:
     selection = books.spark.read.text(args.documents) if args.documents else None
-    return PostingJob(args.settings, args.run_time or datetime.now(), selection)
+    return PostingJob(args.settings, args.run_time or datetime.now(), selection, args.pricing)
 
 
 def _change_books(spark: SparkSession, args: argparse.Namespace) -> None:

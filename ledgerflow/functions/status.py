@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.config import Settings
-from ledgerflow.functions.text import trimmed
+from ledgerflow.config import PENDING, Settings
+from ledgerflow.functions.text import all_present, trimmed
 
 
 def is_ours(settings: Settings) -> Column:
@@ -23,3 +23,12 @@ def has_status(flag: str, settings: Settings) -> Column:
 def is_billable() -> Column:
     """Null and negative quantities are billed; only zero is not."""
     return F.expr("quantity IS DISTINCT FROM 0")
+
+
+def has_document() -> Column:
+    return all_present("invoice_cm_number", "invoice_cm_type_description")
+
+
+def stays_pending() -> Column:
+    """Whether the row is pending but can be neither closed nor posted."""
+    return F.col("process_flag").eqNullSafe(PENDING) & is_billable() & ~has_document()

@@ -42,12 +42,6 @@ def check_sequence_numbers(feed: DataFrame) -> None:
         raise FeedIdentityError(f"{fault['count']} feed row(s) have sequence_no {fault['sequence_no']}.")
 
 
-def within_sequence_span(feed: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The feed rows that ``arrivals`` could repeat. The bounds let the scan skip older files."""
-    lowest, highest = arrivals.selectExpr("min(sequence_no)", "max(sequence_no)").first()
-    return feed.where(F.col("sequence_no").between(lowest, highest))
-
-
 def with_customer(feed: DataFrame) -> DataFrame:
     return feed.withColumn("customer", trimmed("customer_number"))
 

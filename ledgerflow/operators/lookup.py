@@ -119,6 +119,13 @@ def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(join_skewed(hashed, materialize(repeated), ["_hash"], "semi").drop("_hash"))
 
 
+def within_span(history: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """The history rows whose ``key`` could equal one in ``arrivals``, so that the scan skips older files."""
+    lowest, highest, has_null = arrivals.agg(F.min(key), F.max(key), F.bool_or(F.isnull(key))).first()
+    in_span = F.col(key).between(F.lit(lowest), F.lit(highest))
+    return history.where(in_span | F.isnull(key) if has_null else in_span)
+
+
 def _will_be_broadcast(lookup: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within its broadcast threshold."""
     threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

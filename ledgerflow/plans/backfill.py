@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.config import Settings
+from ledgerflow.config import PENDING, Settings
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.dates import month_of
 from ledgerflow.operators import feed, splitting
@@ -66,9 +66,9 @@ def backfill(books: Books, job: PostingJob, months_per_step: int | None = None)
 
 def _stage_months(books: Books, job: PostingJob, months: Sequence[date]) -> StagedRun:
     settings, draft = job.settings, books.draft()
-    workload = Workload.of_pending(books, settings, month_of("loaded_at") <= months[-1])
+    workload = Workload.of_flagged(books, settings, PENDING, month_of("loaded_at") <= months[-1])
     run_month = F.greatest(month_of("loaded_at"), F.lit(months[0]))
-    rows = feed.open_rows(workload.pending).withColumn("run_month", run_month)
+    rows = feed.open_rows(workload.taken).withColumn("run_month", run_month)
     judged = job.decide(books, workload.feed, rows, ("run_month", *feed.DOCUMENT))
     back_to_back, is_later = materialize(judged.rows), F.col("run_month") > months[0]
     later_months = _demands(back_to_back.where(is_later))

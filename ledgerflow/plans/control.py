@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import PENDING, REJECTED, Settings
 from ledgerflow.functions.amounts import total
-from ledgerflow.functions.status import has_status, is_billable
-from ledgerflow.functions.text import all_present
+from ledgerflow.functions.status import has_document, has_status, is_billable
 from ledgerflow.plans.posting import next_number
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import CONTEXT, DISTRIBUTIONS, FEED, LINES
@@ -21,7 +20,7 @@ def outcome_totals(whole_feed: DataFrame, failed_headers: DataFrame, lines: Data
     passed_over = (
         F.when(~has_status(PENDING, settings), "untouched")
         .when(~is_billable(), "closed_zero")
-        .when(~all_present(*_DOCUMENT), "no_key")
+        .when(~has_document(), "no_key")
     )
     shared = (*_DOCUMENT, "quantity")
     line_outcome = "CASE WHEN error_msg IS NULL THEN 'posted' ELSE 'line_error' END AS outcome"
@@ -40,7 +39,7 @@ def outcome_totals(whole_feed: DataFrame, failed_headers: DataFrame, lines: Data
 
 def published_totals(books: Books, settings: Settings) -> DataFrame:
     """One row of counts and sums over the feed and both interface tables, as a reader sees them."""
-    is_open = has_status(PENDING, settings) & is_billable() & all_present(*_DOCUMENT)
+    is_open = has_status(PENDING, settings) & is_billable() & has_document()
     invoice = F.when(F.col(CONTEXT) == settings.interface.context, F.col("trx_number"))
     rows = (
         books.read(FEED)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.feed import within_sequence_span
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.feed_files import parse_records
@@ -46,7 +45,7 @@ def _check_identity(parsed: DataFrame, staged: DataFrame | None) -> DataFrame:
     """Drop the records that are staged already and fault those whose sequence number is contested."""
     claims = parsed.where("fault IS NULL").selectExpr("sequence_no", "bigint(NULL) AS staged")
     if staged is not None:
-        claims = claims.union(within_sequence_span(staged, parsed).selectExpr("sequence_no", _FINGERPRINT))
+        claims = claims.union(within_span(staged, parsed, "sequence_no").selectExpr("sequence_no", _FINGERPRINT))
     counted = claims.groupBy("sequence_no").agg(F.count("*").alias("claims"), F.max("staged").alias("staged"))
     found = join_per_key(parsed, materialize(counted.where("claims > 1")), ["sequence_no"])
     return (

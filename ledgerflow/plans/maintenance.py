@@ -9,18 +9,14 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from ledgerflow.config import Settings
+from ledgerflow.config import PENDING, Settings
+from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.operators import accounting, corrections, feed, outputs, splitting
 from ledgerflow.plans import rules
 from ledgerflow.plans.posting import NEXT_NUMBER, UNMIXED_CONTEXT, next_number, renumber_earlier_lines
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books
-from ledgerflow.sources.scans import (
-    scan_catalog,
-    scan_general_prices,
-    scan_posted,
-    scan_posted_revenue,
-)
+from ledgerflow.sources.scans import scan_catalog, scan_general_prices, scan_posted, scan_posted_revenue
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, LINE_KEY, LINES
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
@@ -34,7 +30,8 @@ PRICE_CHANGES = "price_changes"
 def close_zero_rows(books: Books, settings: Settings) -> Books:
     """Close the pending rows of quantity zero without waiting for a posting run."""
     draft = books.draft()
-    draft.replace(FEED, feed.close_zero_quantity(books.read(FEED), settings))
+    closes = has_status(PENDING, settings) & ~is_billable()
+    draft.rewrite(FEED, lambda rows: rows.where(closes), lambda rows: feed.close_zero_quantity(rows, settings))
     return draft.publish()
 
 

@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RUN_TIME, DEFAULTS, PENDING, REJECTED, Settings
-from ledgerflow.functions.status import has_status, is_ours
+from ledgerflow.functions.status import has_status, is_ours, stays_pending
 from ledgerflow.functions.text import is_true
 from ledgerflow.operators import feed, headers, numbering, outputs, splitting
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.operators.numbering import Numbered
 from ledgerflow.operators.pricing import PricingRule
 from ledgerflow.plans.rules import DocumentRules, LineRules
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
-from ledgerflow.sources.scans import scan_pending, scan_posted
+from ledgerflow.sources.scans import scan_posted
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
@@ -54,34 +54,26 @@ _WORKING_COLUMNS = (
 
 @dataclass(frozen=True)
 class Workload:
-    """A feed, divided into the rows that a run takes up and those that it writes back unchanged."""
+    """A feed, and the rows in it that a run takes up: both as a condition and as a scan of their own."""
 
     feed: DataFrame
-    pending: DataFrame
-    others: DataFrame
-    # Whether the rows join the published feed rather than replace it.
+    is_taken: Column
+    taken: DataFrame
+    # Whether the rows are still to be added to the published feed.
     is_new: bool = False
 
     @classmethod
-    def of_pending(cls, books: Books, settings: Settings, condition: Column | None = None) -> Workload:
-        """The pending rows, or those of them that meet a condition."""
-        whole, condition = books.read(FEED), F.lit(True) if condition is None else is_true(condition)
-        others = whole.where(~(has_status(PENDING, settings) & condition))
-        return cls(whole, scan_pending(books, settings).where(condition), others)
-
-    @classmethod
-    def of_rejected(cls, books: Books, settings: Settings) -> Workload:
-        """The rejected rows, made pending again. Rows that were pending already are left alone."""
-        whole = books.read(FEED)
-        rejected = books.read(FEED, process_flag=REJECTED).where(is_ours(settings))
-        others = whole.where(~has_status(REJECTED, settings))
-        return cls(whole, rejected.withColumn("process_flag", F.lit(PENDING)), others)
+    def of_flagged(cls, books: Books, settings: Settings, flag: str, condition: Column | None = None) -> Workload:
+        """Our rows with this flag, or those of them that meet a condition."""
+        condition = F.lit(True) if condition is None else is_true(condition)
+        taken = books.read(FEED, process_flag=flag).where(is_ours(settings) & condition)
+        return cls(books.read(FEED), has_status(flag, settings) & condition, taken)
 
     @classmethod
     def of_arrivals(cls, rows: DataFrame, settings: Settings) -> Workload:
-        """Rows that are not in the published feed yet."""
+        """The pending ones among rows that are not in the published feed yet."""
         is_pending = has_status(PENDING, settings)
-        return cls(rows, rows.where(is_pending), rows.where(~is_pending), is_new=True)
+        return cls(rows, is_pending, rows.where(is_pending), is_new=True)
 
 
 @dataclass(frozen=True)
@@ -112,11 +104,11 @@ class PostingJob:
 
     def post(self, books: Books) -> Books:
         """Post the pending rows. After a failure, simply run it again; after success that posts nothing."""
-        return self.run(books, Workload.of_pending(books, self.settings))
+        return self.run(books, Workload.of_flagged(books, self.settings, PENDING))
 
     def retry(self, books: Books) -> Books:
-        """Post the rows that earlier runs rejected, as new invoices, if today's master data allows."""
-        return self.run(books, Workload.of_rejected(books, self.settings))
+        """Post the rows that earlier runs rejected, as new invoices. Pending rows are left alone."""
+        return self.run(books, Workload.of_flagged(books, self.settings, REJECTED))
 
     def run(self, books: Books, workload: Workload) -> Books:
         """Post the rows that the workload takes up."""
@@ -126,7 +118,7 @@ class PostingJob:
     def stage(self, books: Books, workload: Workload) -> StagedRun:
         """Decide and number the rows and allocate split numbers, without publishing anything."""
         draft = books.draft()
-        judged = self.decide(books, workload.feed, feed.open_rows(workload.pending), feed.DOCUMENT)
+        judged = self.decide(books, workload.feed, feed.open_rows(workload.taken), feed.DOCUMENT)
         outcomes = draft.append(OUTCOMES, judged.rows)
         groups = groups_to_check(books, keyed_lines(outcomes, self.settings), self.settings)
         splits = splitting.allocate_split_numbers(groups, judged.next_number)
@@ -168,17 +160,12 @@ class PostingJob:
             final = splitting.apply_split_numbers(keyed, numbers, fixed.context)
             draft.append(LINES, outputs.invoice_lines(final, fixed, self.run_time))
 
-        def write_feed() -> None:
-            taken = feed.merge_statuses(feed.close_zero_quantity(workload.pending, self.settings), outcomes)
-            write = draft.append if workload.is_new else draft.replace
-            write(FEED, workload.others.unionByName(taken))
-
         writes = {
             "new lines": write_lines,
             "earlier lines": lambda: renumber_earlier_lines(draft, numbers, self.settings),
             "new distributions": lambda: draft.append(DISTRIBUTIONS, outputs.revenue_distributions(keyed, fixed)),
             "earlier distributions": lambda: draft.take_over(DISTRIBUTIONS),
-            "statuses": write_feed,
+            "statuses": lambda: write_statuses(draft, workload, outcomes, self.settings),
             "report": lambda: draft.replace(REPORT, outputs.item_audit_report(outcomes), file_format="text"),
         }
         return StagedRun(draft, writes, {NEXT_NUMBER: splits.next_number, UNMIXED_CONTEXT: fixed.context})
@@ -205,17 +192,28 @@ def groups_to_check(books: Books, new_lines: DataFrame, settings: Settings) -> D
     return splitting.distinct_invoice_groups(lines)
 
 
-def renumber_earlier_lines(draft: Draft, splits: DataFrame, settings: Settings) -> None:
-    """Apply split numbers to the lines already there. Published folders are rewritten only if hit."""
+def write_statuses(draft: Draft, workload: Workload, outcomes: DataFrame, settings: Settings) -> None:
+    """Merge the outcomes into the feed. Rows that the run did not take up pass by without a shuffle."""
 
-    def renumber(lines: DataFrame) -> DataFrame:
-        return splitting.apply_split_numbers(lines, splits, settings.interface.context)
+    def with_statuses(rows: DataFrame) -> DataFrame:
+        pending = rows.where(workload.is_taken).withColumn("process_flag", F.lit(PENDING))
+        decided = feed.merge_statuses(feed.close_zero_quantity(pending, settings), outcomes)
+        return rows.where(~workload.is_taken).unionByName(decided)
 
-    if LINES in draft.base.tables:
-        keys = splits.select(F.col("group_key").alias(GROUP_KEY))
-        draft.rewrite(LINES, lambda lines: join_per_key(lines, keys, [GROUP_KEY], "semi"), renumber)
+    if workload.is_new:
+        draft.append(FEED, with_statuses(workload.feed))
     else:
-        draft.replace(LINES, renumber(draft.base.read(LINES)))
+        draft.rewrite(FEED, lambda rows: rows.where(workload.is_taken & ~stays_pending()), with_statuses)
+
+
+def renumber_earlier_lines(draft: Draft, splits: DataFrame, settings: Settings) -> None:
+    """Apply split numbers to the lines already there."""
+    keys = splits.select(F.col("group_key").alias(GROUP_KEY))
+    draft.rewrite(
+        LINES,
+        lambda lines: join_per_key(within_span(lines, keys, GROUP_KEY), keys, [GROUP_KEY], "semi"),
+        lambda lines: splitting.apply_split_numbers(lines, splits, settings.interface.context),
+    )
 
 
 def posted_lines(books: Books, settings: Settings, *, all_runs: bool = False) -> DataFrame:

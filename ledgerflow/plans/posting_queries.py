@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.config import RevenueShareRule
+from ledgerflow.config import PENDING, REJECTED, RevenueShareRule
 from ledgerflow.operators import feed, outputs
 from ledgerflow.operators.lookup import join_per_key
 from ledgerflow.operators.pricing import last_billed_price
@@ -67,7 +67,7 @@ def retry_rejected_lines(
     """Post the rows that earlier runs rejected; show each one's old message and new status."""
     before = open_books(spark, source, target)
     books = job.retry(before)
-    retried = Workload.of_rejected(before, job.settings).pending
+    retried = Workload.of_flagged(before, job.settings, REJECTED).taken
     rows = _with_status(retried.selectExpr("sequence_no", "error_msg AS old_error_msg"), books)
     return _with_posted(rows, books, job, "trx_number", "line_number", "amount")
 
@@ -88,7 +88,7 @@ def restart_posting_run(
 ) -> DataFrame:
     """Rehearse recovery: abandon a run midway, restart it, rerun it, and total the books each time."""
     books = open_books(spark, source, target)
-    abandoned = job.stage(books, Workload.of_pending(books, job.settings))
+    abandoned = job.stage(books, Workload.of_flagged(books, job.settings, PENDING))
     abandoned.writes["new lines"]()
 
     def reopen() -> Books:

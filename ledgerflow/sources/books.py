@@ -168,7 +168,13 @@ class Draft:
         return self._added[name].load(self.base.spark, self.base.location)
 
     def rewrite(self, name: str, find: Transform, change: Transform) -> None:
-        """Apply ``change`` to those folders of a published table in which ``find`` keeps any row."""
+        """Apply ``change`` to those folders of the table in which ``find`` keeps any row.
+
+        An input table is rewritten whole, which brings it into the books.
+        """
+        if name not in self.base.tables:
+            self.replace(name, change(self.base.read(name)))
+            return
         spark, root, table = self.base.spark, self.base.location, self.base.tables[name]
         folder = F.regexp_extract("_metadata.file_path", f"^.*/(runs/[^/]+/{name}(?:[.]added)?)/", 1)
         hit = find(table.load(spark, root).withColumn("_folder", folder)).agg(F.collect_set("_folder")).first()[0]

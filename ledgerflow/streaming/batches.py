@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.text import blanks_to_null
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.schemas import SCHEMAS
 from ledgerflow.sources.scratch import scratch_scope
@@ -99,7 +99,7 @@ def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str]) -> Non
     if name in draft.base.tables:
         draft.rewrite(
             name,
-            lambda stored: join_per_key(stored, changed, keys, "semi", nulls_match=True),
+            lambda stored: join_per_key(within_span(stored, changed, keys[0]), changed, keys, "semi", nulls_match=True),
             lambda stored: join_per_key(stored, changed, keys, "anti", nulls_match=True),
         )
 

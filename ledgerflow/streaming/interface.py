@@ -10,6 +10,7 @@ from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.accounts import account_code
 from ledgerflow.functions.amounts import negative_total, positive_total, total
 from ledgerflow.functions.text import all_present
+from ledgerflow.operators.lookup import within_span
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.schemas import CONTEXT, GROUP_KEY, LINE_KEY
@@ -82,10 +83,12 @@ def pair_entries(
             lambda: draft.append(SEEN_LINES, batch.where("account IS NULL").select(left.columns)),
             lambda: draft.append(SEEN_DISTRIBUTIONS, batch.where("account IS NOT NULL").select(right.columns)),
         )
-        pairs = new_lines.join(new_distributions, list(LINE_KEY))
+        key = list(LINE_KEY)
+        pairs = new_lines.join(new_distributions, key)
         if SEEN_LINES in draft.base.tables:
-            pairs = pairs.union(new_lines.join(draft.base.read(SEEN_DISTRIBUTIONS), list(LINE_KEY)))
-            pairs = pairs.union(draft.base.read(SEEN_LINES).join(new_distributions, list(LINE_KEY)))
+            old_lines = within_span(draft.base.read(SEEN_LINES), new_distributions, GROUP_KEY)
+            old_distributions = within_span(draft.base.read(SEEN_DISTRIBUTIONS), new_lines, GROUP_KEY)
+            pairs = pairs.union(new_lines.join(old_distributions, key)).union(old_lines.join(new_distributions, key))
         draft.append(PAIRS, pairs)
 
     return publish_batches(arrivals, books, PAIRS, write, interval)

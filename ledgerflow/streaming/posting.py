@@ -9,7 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.feed import has_unique_sequence_numbers, within_sequence_span
+from ledgerflow.operators.feed import has_unique_sequence_numbers
+from ledgerflow.operators.lookup import within_span
 from ledgerflow.plans.posting import PostingJob, Workload
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import FEED
@@ -34,7 +35,7 @@ def post_incrementally(
     def post_batch(batch: DataFrame, batch_id: int, current: Books) -> None:
         has_posted = FEED in current.tables
         if has_posted:
-            batch = batch.join(within_sequence_span(current.read(FEED), batch), "sequence_no", "anti")
+            batch = batch.join(within_span(current.read(FEED), batch, "sequence_no"), "sequence_no", "anti")
         rows = materialize(batch)
         if has_posted and rows.isEmpty():
             return

@@ -7,9 +7,10 @@ from decimal import Decimal
 import pytest
 
 from ledgerflow.plans.intake import FEED_QUARANTINE, load_deliveries
+from ledgerflow.plans.posting import PostingJob
 from ledgerflow.sources.books import open_books
 from ledgerflow.sources.feed_files import read_deliveries
-from ledgerflow.sources.schemas import FEED, SCHEMAS
+from ledgerflow.sources.schemas import FEED, LINES, SCHEMAS
 from tests.shop import feed_row
 from tests.support import frame, tuples
 
@@ -63,6 +64,15 @@ def test_a_staged_row_keeps_its_status_and_its_sequence_number(spark, tmp_path,
     assert tuples(books.read(FEED_QUARANTINE), "sequence_no", "quantity", "fault") == [(2, 9, "contested_sequence_no")]
 
 
+def test_a_later_delivery_is_posted_without_rewriting_the_earlier_feed(spark, tmp_path, shop_books):
+    first = PostingJob().post(shop_books(sales_feed=[feed_row(1), feed_row(2, None)]))
+    loaded = load_deliveries(first, read_deliveries(spark, [deliver(tmp_path / "in", [feed_row(1), feed_row(3)])]))
+    second = PostingJob().post(loaded)
+    assert tuples(second.read(FEED), "sequence_no", "process_flag") == [(1, "Y"), (2, "I"), (3, "Y")]
+    assert tuples(second.read(LINES), "trx_number", "line_number") == [(1, 1), (2, 1)]
+    assert set(first.tables[FEED].folders) < set(second.tables[FEED].folders)
+
+
 def test_a_file_with_other_columns_fails_the_load(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(",".join(reversed(SCHEMAS[FEED].names)) + "\n" + "," * 10 + "\n")
     with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):

@@ -45,7 +45,7 @@ def contents(books):
 
 def fail_on_write(monkeypatch, table, after_successes=0):
     """Make a write of the table fail once, as if the cluster had gone down."""
-    write, attempts = Draft.replace, []
+    write, attempts = Draft._write, []
 
     def failing(draft, name, *args, **options):
         if name == table:
@@ -54,7 +54,7 @@ def fail_on_write(monkeypatch, table, after_successes=0):
                 raise ConnectionError("cluster lost")
         return write(draft, name, *args, **options)
 
-    monkeypatch.setattr(Draft, "replace", failing)
+    monkeypatch.setattr(Draft, "_write", failing)
 
 
 @pytest.fixture(scope="module")
@@ -138,6 +138,7 @@ def test_a_failed_run_shows_nothing_and_restarts_and_reruns_change_nothing(shop_
     rerun = PostingJob().post(books.latest())
     assert contents(restarted) == contents(rerun) == contents(posted)
     assert set(restarted.tables[LINES].folders) <= set(rerun.tables[LINES].folders)
+    assert restarted.tables[FEED] == rerun.tables[FEED]
 
 
 def test_a_retry_posts_what_a_master_data_fix_allows_as_a_new_invoice(shop_books):

@@ -55,7 +55,7 @@ def minutes(count, **more):
 
 def test_late_lines_become_a_new_invoice_and_redelivered_rows_are_ignored(replay):
     first = [feed_row(1, "A", "CD1"), feed_row(2, "A", "DV2"), feed_row(3, "B", "NOPE")]
-    late = [feed_row(0, "A", "CD1"), feed_row(2, "A", "DV2"), feed_row(4, process_flag="N")]
+    late = [feed_row(0, "A", "CD1"), feed_row(2, "A", "DV2"), feed_row(4, process_flag="N")] * 2
     books = replay(partial(post_incrementally, job=PostingJob()), {FEED: first}, {FEED: late})
     assert tuples(books.read(FEED), "sequence_no", "process_flag") == [(0, "Y"), (1, "Y"), (2, "Y"), (3, "E"), (4, "N")]
     assert tuples(books.read(LINES), "trx_number", GROUP_KEY, "line_number") == [
