@@ -29,6 +29,8 @@ from ledgerflow.streaming import interface as interface_streams
 from ledgerflow.streaming.batches import read_arrivals
 from ledgerflow.streaming.posting import post_incrementally
 
+Commands = argparse._SubParsersAction
+
 
 def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of query modules, by name."""
@@ -65,34 +67,45 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerflow", description="Post a sales feed to receivables and audit it.")
     commands = parser.add_subparsers(dest="command", required=True)
+    _add_posting_commands(commands)
+    _add_upkeep_commands(commands)
+
+    report = _command(commands, "report", "run a preview, audit, report or model", _report)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
+    report.add_argument("--output", help="new folder for the result (default: print its first rows)")
+    report.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
+    report.add_argument("--target", help="folder at which a report that stores tables publishes them")
+    _add_options(report, "parameter of the report, such as as_of=2024-06-30")
+
+    stream = _command(commands, "stream", "run a streaming job", _stream)
+    stream.add_argument("name", choices=list(STREAMS))
+    stream.add_argument("--arrivals", required=True, help="folder with one subfolder of arriving files per table")
+    stream.add_argument("--target", required=True, help="folder at which this stream alone publishes")
+    stream.add_argument("--interval", help='keep running, such as every "1 minute" (default: catch up and stop)')
+    stream.add_argument("--files-per-batch", type=int, help="most new files to take at a time (default: all)")
+    _add_options(stream, "parameter of the job, such as quiet_minutes=45")
+    return parser
+
 
-    def command(name: str, purpose: str, run: Callable[..., None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("--source", required=True, help="folder with one <table>.parquet per input table")
-        added.add_argument("--settings", type=load_settings, default=DEFAULTS, help="TOML file of settings")
-        added.set_defaults(run=run)
-        return added
-
-    def job(name: str, purpose: str, change: Callable[[Books, argparse.Namespace], Books]) -> argparse.ArgumentParser:
-        added = command(name, purpose, _change_books)
-        added.add_argument("--target", required=True, help="folder at which the books are published")
-        added.set_defaults(change=change)
-        return added
-
-    post = job("post", "post the pending feed", lambda books, args: _posting_job(books, args).post(books))
-    retry = job("retry", "post rejected rows again", lambda books, args: _posting_job(books, args).retry(books))
-    monthly = job(
+def _add_posting_commands(commands: Commands) -> None:
+    post = _job(commands, "post", "post the pending feed", lambda books, args: _posting(books, args).post(books))
+    retry = _job(commands, "retry", "post rejected rows again", lambda books, args: _posting(books, args).retry(books))
+    monthly = _job(
+        commands,
         "backfill",
         "post a backlog as one run per load month",
-        lambda books, args: backfill(books, _posting_job(books, args), args.months_per_step),
+        lambda books, args: backfill(books, _posting(books, args), args.months_per_step),
     )
     monthly.add_argument("--months-per-step", type=int, help="months to publish at a time (default: all)")
-    for posting in (post, retry, monthly):
-        posting.add_argument("--run-time", type=datetime.fromisoformat, help="stamp on new lines (default: now)")
-        posting.add_argument("--documents", help="text file of the only document numbers to post, one per line")
-        posting.add_argument("--pricing", type=resolve_name, metavar="MODULE:FUNCTION", help="pricing rule to use")
+    for command in (post, retry, monthly):
+        command.add_argument("--run-time", type=datetime.fromisoformat, help="stamp on new lines (default: now)")
+        command.add_argument("--documents", help="text file of the only document numbers to post, one per line")
+        command.add_argument("--pricing", type=resolve_name, metavar="MODULE:FUNCTION", help="pricing rule to use")
 
-    load = job(
+
+def _add_upkeep_commands(commands: Commands) -> None:
+    load = _job(
+        commands,
         "load",
         "load CSV extracts into the feed",
         lambda books, args: load_deliveries(books, read_deliveries(books.spark, args.deliveries, **dict(args.set))),
@@ -106,26 +119,32 @@ def _parser() -> argparse.ArgumentParser:
         ("repair", "add missing revenue distributions", maintenance.repair_distributions),
         ("reprice", "bring waiting lines up to the price list", maintenance.reprice_lines),
     ):
-        job(name, purpose, lambda books, args: args.upkeep(books, args.settings)).set_defaults(upkeep=upkeep)
-    archive = job(
-        "archive", "archive settled documents", lambda books, args: maintenance.archive_documents(books, args.cutoff)
+        _job(commands, name, purpose, lambda books, args: args.upkeep(books, args.settings)).set_defaults(upkeep=upkeep)
+
+    archive = _job(
+        commands,
+        "archive",
+        "archive settled documents",
+        lambda books, args: maintenance.archive_documents(books, args.cutoff),
     )
     archive.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="rows loaded from then on stay")
-    job("compact", "merge the folders that appends left", lambda books, args: maintenance.compact_tables(books))
+    _job(commands, "compact", "merge the folders that appends left", lambda books, _: maintenance.compact_tables(books))
 
-    report = command("report", "run a preview, audit, report or model; --source may be a job's target", _report)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
-    report.add_argument("--output", help="new folder for the result (default: print its first rows)")
-    report.add_argument("--format", default="parquet", choices=["parquet", "orc", "csv", "json"])
-    _add_options(report, "parameter of the report, such as as_of=2024-06-30")
 
-    stream = command("stream", "run a streaming job", _stream)
-    stream.add_argument("name", choices=list(STREAMS))
-    stream.add_argument("--arrivals", required=True, help="folder with one subfolder of arriving files per table")
-    stream.add_argument("--target", required=True, help="folder at which this stream alone publishes")
-    stream.add_argument("--interval", help='keep running, such as every "1 minute" (default: catch up and stop)')
-    _add_options(stream, "parameter of the job, such as quiet_minutes=45")
-    return parser
+def _command(commands: Commands, name: str, purpose: str, run: Callable[..., None]) -> argparse.ArgumentParser:
+    command = commands.add_parser(name, help=purpose, description=purpose)
+    command.add_argument("--source", required=True, help="folder of <table>.parquet files, or another job's target")
+    command.add_argument("--settings", type=load_settings, default=DEFAULTS, help="TOML file of settings")
+    command.set_defaults(run=run)
+    return command
+
+
+def _job(commands: Commands, name: str, purpose: str, change: Callable[..., Books]) -> argparse.ArgumentParser:
+    """A command that publishes what ``change`` makes of the books and the parsed arguments."""
+    command = _command(commands, name, purpose, _change_books)
+    command.add_argument("--target", required=True, help="folder at which the books are published")
+    command.set_defaults(change=change)
+    return command
 
 
 def _add_options(command: argparse.ArgumentParser, meaning: str) -> None:
@@ -136,7 +155,7 @@ def _add_options(command: argparse.ArgumentParser, meaning: str) -> None:
     command.add_argument("--set", type=pair, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
-def _posting_job(books: Books, args: argparse.Namespace) -> PostingJob:
+def _posting(books: Books, args: argparse.Namespace) -> PostingJob:
     selection = books.spark.read.text(args.documents) if args.documents else None
     return PostingJob(args.settings, args.run_time or datetime.now(), selection, args.pricing)
 
@@ -148,7 +167,7 @@ def _change_books(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     query = REPORTS[args.name]
-    result = query(spark, args.source, **_arguments(query, args.set, settings=args.settings))
+    result = query(spark, args.source, **_arguments(query, args.set, settings=args.settings, target=args.target))
     if args.output:
         result.write.option("header", True).save(args.output, args.format)
     else:
@@ -157,7 +176,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     start, tables = STREAMS[args.name]
-    inputs = [read_arrivals(spark, f"{args.arrivals}/{table}", table) for table in tables]
+    inputs = [read_arrivals(spark, f"{args.arrivals}/{table}", table, args.files_per_batch) for table in tables]
     offered = {"settings": args.settings, "job": PostingJob(args.settings), "clock": datetime.now}
     books = open_books(spark, args.source, args.target)
     start(*inputs, books, interval=args.interval, **_arguments(start, args.set, **offered)).awaitTermination()
@@ -167,7 +186,7 @@ def _arguments(function: Callable[..., Any], options: Sequence[tuple[str, str]],
     """The ``offered`` values that the function takes, plus the user's options in the types of its defaults."""
     parameters = inspect.signature(function).parameters
     arguments = {name: value for name, value in offered.items() if name in parameters}
-    parsers = {int: int, float: float, date: date.fromisoformat, type(None): str}
+    parsers = {int: int, float: float, date: date.fromisoformat}
     for name, text in options:
         if name not in parameters or type(parameters[name].default) not in parsers:
             raise SystemExit(f"{function.__name__} has no option {name}.")

@@ -19,15 +19,9 @@ from ledgerflow.sources.scratch import materialize
 
 INVOICE = ("cust_account_id", CONTEXT, "trx_number")
 
-# All measures are logarithms. For those marked true, only a high value is suspicious.
-MEASURES = {
-    "line_count": True,
-    "amount": False,
-    "item_mix": True,
-    "price": True,
-    "posting_delay": False,
-    "unbooked_amount": True,
-}
+# All measures are on a logarithmic scale. A low value is suspicious only for the two-sided ones.
+MEASURES = ("line_count", "amount", "item_mix", "price", "posting_delay", "unbooked_amount")
+TWO_SIDED = ("amount", "posting_delay")
 
 # The general norm weighs as much as this many of a customer's own invoices.
 PRIOR_INVOICES = 10
@@ -96,9 +90,13 @@ def rank_invoices(invoices: DataFrame) -> DataFrame:
 
 def _deviation(name: str, general: Row) -> Column:
     """How many standard deviations the measure lies from the customer's other invoices; 0 if unknown."""
-    count = max(general[f"n_{name}"], 1)
-    value, weight = f"x_{name}", f"(n_{name} - 1 + {PRIOR_INVOICES})"
-    mean = f"(sum_{name} - {value} + {PRIOR_INVOICES * general[f'sum_{name}'] / count}D) / {weight}"
-    square = f"(squares_{name} - {value} * {value} + {PRIOR_INVOICES * general[f'squares_{name}'] / count}D) / {weight}"
-    signed = f"({value} - {mean}) / sqrt(greatest({square} - pow({mean}, 2), {MIN_SPREAD**2}D))"
-    return F.expr(f"greatest({signed if MEASURES[name] else f'abs({signed})'}, 0D)")
+    value, all_invoices = F.col(f"x_{name}"), max(general[f"n_{name}"], 1)
+
+    def norm(moment: str, own_part: Column) -> Column:
+        prior = PRIOR_INVOICES * general[f"{moment}_{name}"] / all_invoices
+        return (F.col(f"{moment}_{name}") - own_part + prior) / (F.col(f"n_{name}") + (PRIOR_INVOICES - 1))
+
+    mean = norm("sum", value)
+    variance = F.greatest(norm("squares", value * value) - mean * mean, F.lit(MIN_SPREAD**2))
+    signed = (value - mean) / F.sqrt(variance)
+    return F.greatest(F.abs(signed) if name in TWO_SIDED else signed, F.lit(0.0))

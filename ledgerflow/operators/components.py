@@ -36,10 +36,10 @@ def shared_value_edges(rows: DataFrame, value: Sequence[str]) -> DataFrame:
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the edges (``node``, ``other``) with a ``component`` label, which is one of its nodes."""
     earlier_passes = []
-    for attempt in count():
+    for pass_number in count():
         edges = materialize(edges)
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        stars = _merge_within_tasks(edges.repartition(tasks, "node", "other"), seed=attempt)
+        stars = _merge_within_tasks(edges.repartition(tasks, "node", "other"), seed=pass_number)
         if tasks == 1:
             break
         stars = materialize(stars)
@@ -70,11 +70,13 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         batches = [batch for batch in batches if batch.num_rows]
         if not batches:
             return
-        table = pa.Table.from_batches(batches)
-        names = ["node", "priority"]
-        ends = pa.concat_tables([table.select(pair).rename_columns(names) for pair in ([0, 1], [2, 3])])
-        nodes = ends.group_by(names).aggregate([]).sort_by([("priority", "ascending"), ("node", "ascending")])
+        table, names = pa.Table.from_batches(batches), ["priority", "node"]
+        sides = [table.select([f"{end}_priority", end]).rename_columns(names) for end in ("node", "other")]
+        ends = pa.concat_tables(sides)
+        nodes = ends.group_by(names).aggregate([]).sort_by([(name, "ascending") for name in names])
         left, right = np.split(pc.index_in(ends["node"], nodes["node"].combine_chunks()).to_numpy(), 2)
+
+        # Hang the later root of each edge under the earlier one, flatten the trees, and repeat.
         root = np.arange(nodes.num_rows)
         while (root[left] != root[right]).any():
             np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
@@ -84,5 +86,5 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         yield from pa.table({"node": nodes["node"], "root": roots["node"], "priority": roots["priority"]}).to_batches()
 
     kind = edges.schema["node"].dataType.simpleString()
-    ranked = edges.selectExpr("node", f"xxhash64(node, {seed}) AS a", "other", f"xxhash64(other, {seed}) AS b")
+    ranked = edges.withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in ("node", "other")})
     return ranked.mapInArrow(merge, f"node {kind}, root {kind}, priority bigint")

@@ -45,7 +45,8 @@ class KeyRanges:
         ordered = frame.sample(share, seed=0).selectExpr(f"sort_array(collect_list({key})) AS keys")
         cuts = f"transform(sequence(1L, {ranges - 1}L), cut -> get(keys, int(cut * size(keys) DIV {ranges})))"
         bounds = ordered.selectExpr(f"array_compact({cuts})")
-        return cls(key, bounds.schema[0].dataType.elementType, bounds.first()[0])
+        # Without rows to sample, the one bound is a key of nulls, which is below any other.
+        return cls(key, bounds.schema[0].dataType.elementType, bounds.first()[0] or [Row()])
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``_range``, the number of bounds at or below the row's key.
@@ -53,7 +54,7 @@ class KeyRanges:
         This is a binary search with one projection per level, so it stays in generated code.
         """
         pivots, search, node = {}, {"_key": self.key}, "0"
-        for level in reversed(range(max(len(self.bounds).bit_length(), 1))):
+        for level in reversed(range(len(self.bounds).bit_length())):
             pivots[f"_pivots{level}"] = struct_array(self.bounds[2**level - 1 :: 2 ** (level + 1)], self.key_type)
             search[f"_node{level}"] = f"2 * {node} + if(get(_pivots{level}, {node}) <= _key, 1, 0)"
             node = f"_node{level}"
@@ -62,7 +63,7 @@ class KeyRanges:
 
     def shuffle(self, ranged: DataFrame) -> DataFrame:
         """Give each range a task of its own. Hashing would give some tasks several and others none."""
-        return ranged.repartitionById(max(len(self.bounds) + 1, 2), "_range")
+        return ranged.repartitionById(len(self.bounds) + 1, "_range")
 
 
 def struct_array(rows: Iterable[Row | Mapping[str, Any] | None], element: StructType) -> Column:
@@ -104,18 +105,10 @@ def running_totals(
     """
     sums, latest = {**({rank_as: "1"} if rank_as else {}), **(sums or {})}, latest or {}
     group_key = f"struct({', '.join(group)})" if group else "0"
+    # The group's hash comes first because it settles most comparisons at once.
     parts = "".join(f", {part} AS part{n}" for n, part in enumerate([*group, *order]))
-    ranges = KeyRanges.sample(frame, f"struct(xxhash64({group_key}) AS owner{parts})")
-
-    # Only a group that a cut passes through has totals to carry.
-    owners = ", ".join(sorted({f"{bound.owner}L" for bound in ranges.bounds}))
-    is_cut = f"xxhash64({group_key}) IN ({owners})" if owners else "false"
+    ranges = KeyRanges.sample(frame, f"struct(xxhash64({group_key}) AS group_hash{parts})")
     ranged = ranges.assign(frame)
-    summaries = [f"sum({value}) AS {name}" for name, value in sums.items()] + [
-        f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}"
-        for name, value in latest.items()
-    ]
-    pieces = ranged.where(is_cut).groupBy("_range", F.expr(f"{group_key} AS _group")).agg(*map(F.expr, summaries))
 
     so_far = f"""OVER (
         PARTITION BY {", ".join(["_range", *group])} ORDER BY {", ".join(order)}
@@ -126,16 +119,30 @@ def running_totals(
         *(f"last({value}, true) {so_far} AS {name}" for name, value in latest.items()),
     )
 
-    def carried(name: str) -> str:
-        return f"CASE WHEN _opening._group = {group_key} THEN _opening.{name} END"
-
-    return with_opening(within_range, _openings(pieces.collect(), sums, latest), pieces.schema).selectExpr(
+    pieces = _cut_pieces(ranged, ranges, group_key, sums, latest)
+    opened = with_opening(within_range, _openings(pieces.collect(), sums, latest), pieces.schema)
+    carried = f"(CASE WHEN _opening._group = {group_key} THEN _opening END)"
+    return opened.selectExpr(
         *(f"`{name}`" for name in frame.columns),
-        *(f"{_exact_sum(name, carried(name), pieces.schema[name].dataType)} AS {name}" for name in sums),
-        *(f"coalesce({name}, {carried(name)}) AS {name}" for name in latest),
+        *(_exact_sum(name, f"{carried}.{name}", pieces.schema[name].dataType) + f" AS {name}" for name in sums),
+        *(f"coalesce({name}, {carried}.{name}) AS {name}" for name in latest),
     )
 
 
+def _cut_pieces(
+    ranged: DataFrame, ranges: KeyRanges, group_key: str, sums: Mapping[str, str], latest: Mapping[str, str]
+) -> DataFrame:
+    """The totals per range of each group that a cut passes through. A range holds at most two such groups."""
+    hashes = ", ".join(sorted({f"{bound.group_hash}L" for bound in ranges.bounds if bound})) or "NULL"
+    totals = [f"sum({value}) AS {name}" for name, value in sums.items()]
+    lasts = [
+        f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}"
+        for name, value in latest.items()
+    ]
+    cut_groups = ranged.where(f"xxhash64({group_key}) IN ({hashes})")
+    return cut_groups.groupBy("_range", F.expr(f"{group_key} AS _group")).agg(*map(F.expr, totals + lasts))
+
+
 def _openings(pieces: list[Row], sums: Iterable[str], latest: Iterable[str]) -> dict[int, dict[str, Any]]:
     """For each range, the one group that continues from earlier ranges, with its totals up to there."""
     openings, reached = {}, {}
