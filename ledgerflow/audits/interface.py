@@ -10,7 +10,7 @@ from ledgerflow.functions.accounts import SEGMENTS, routed_type
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.text import all_present, reasons
 from ledgerflow.operators.corrections import repeated_line_keys
-from ledgerflow.operators.lookup import join_per_key, join_skewed, possible_repeats
+from ledgerflow.operators.lookup import absent_from, join_per_key, join_skewed, possible_repeats
 from ledgerflow.operators.ordering import running_totals
 from ledgerflow.sources.schemas import BILLED_CUSTOMER, DOCUMENT_NUMBER, GROUP_KEY, LINE_KEY
 from ledgerflow.sources.scratch import materialize, materialize_all
@@ -24,8 +24,7 @@ def with_broken_rules(lines: DataFrame, trx_types: DataFrame, catalog: DataFrame
     """
 
     def unknown(name: str, master_ids: DataFrame, mark: str) -> DataFrame:
-        missing = lines.select(name).distinct().join(master_ids.toDF(name).distinct(), name, "anti")
-        return missing.withColumn(mark, F.lit(True))
+        return absent_from(lines.select(name).distinct(), master_ids.toDF(name), [name]).withColumn(mark, F.lit(True))
 
     is_credit = F.bool_or(F.col("type_class").eqNullSafe(CREDIT_CLASS)).alias("is_credit")
     found = materialize_all(

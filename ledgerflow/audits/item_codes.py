@@ -10,7 +10,7 @@ from ledgerflow.functions.amounts import ratio, total
 from ledgerflow.functions.items import loose_code
 from ledgerflow.functions.text import trimmed
 from ledgerflow.operators.items import items_by_key, match_items, normalize_catalog_items, normalize_feed_items
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import absent_from, join_per_key
 from ledgerflow.sources.scratch import materialize
 
 # Two codes are at most one edit apart exactly when they have a (text, place) signature in common.
@@ -76,7 +76,7 @@ def unlisted_suffixes(feed: DataFrame, catalog: DataFrame, settings: Settings, s
 
 
 def _not_in_catalog(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    return join_per_key(rows, normalize_catalog_items(catalog).select("item_key").distinct(), ["item_key"], "anti")
+    return absent_from(rows, normalize_catalog_items(catalog), ["item_key"])
 
 
 def _of_similar_length(codes: DataFrame, others: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A line fails if its item, its document type or its purchase order does. The item's risk is its own
 rejection rate, drawn towards that of codes with the same shape, which is all there is for a new code.
-Type and order add whatever their rate exceeds the overall one by.
+Type and order then scale the odds by how their own rates compare with the overall one, as in naive Bayes.
 """
 
 from __future__ import annotations
@@ -67,10 +67,15 @@ def score(lines: DataFrame, model: Model) -> DataFrame:
     for trait in TRAITS[1:]:
         counted = join_per_key(counted, model[trait], [trait], nulls_match=True)
 
-    passes = 1 - _rate("item_key", fallback=_rate("shape", fallback=overall))
+    odds = _odds(_rate("item_key", fallback=_rate("shape", fallback=overall)))
     for trait in ("document_type", "order_length"):
-        passes *= F.least(F.lit(1.0), (1 - _rate(trait, fallback=overall)) / (1 - overall))
-    return counted.select("sequence_no", "rejected", (1 - passes).alias("risk"))
+        odds *= _odds(_rate(trait, fallback=overall)) / _odds(overall)
+    return counted.select("sequence_no", "rejected", (1 - 1 / (1 + odds)).alias("risk"))
+
+
+def _odds(rate: Column) -> Column:
+    """A rate can come so close to 1 that the difference is lost, so the odds are kept finite."""
+    return rate / F.greatest(1 - rate, F.lit(1e-12))
 
 
 def _rate(trait: str, fallback: Column) -> Column:

@@ -19,14 +19,21 @@ from ledgerflow.sources.scratch import materialize
 
 INVOICE = ("cust_account_id", CONTEXT, "trx_number")
 
-# All measures are on a logarithmic scale. A low value is suspicious only for the two-sided ones.
-MEASURES = ("line_count", "amount", "item_mix", "price", "posting_delay", "unbooked_amount")
+# Each measure with the least spread assumed for it, so that a trifle does not stand out among identical
+# invoices. All but the unbooked share are on a logarithmic scale.
+MEASURES = {
+    "line_count": 0.1,
+    "amount": 0.1,
+    "item_mix": 0.1,
+    "price": 0.05,
+    "posting_delay": 0.1,
+    "unbooked_share": 0.25,
+}
+# For the others, only a high value is suspicious.
 TWO_SIDED = ("amount", "posting_delay")
 
 # The general norm weighs as much as this many of a customer's own invoices.
 PRIOR_INVOICES = 10
-# No spread is taken to be below this, so that a trifle does not stand out among identical invoices.
-MIN_SPREAD = 0.1
 
 
 def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
@@ -46,6 +53,7 @@ def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
     )
     booked = revenue.groupBy(*LINE_KEY).agg(F.sum("amount").alias("booked"))
     compared = join_skewed(rows, habits, ["inventory_item_id", "cust_account_id"], nulls_match=True)
+    unbooked = F.expr("sum(CASE WHEN booked = amount THEN 0 ELSE abs(amount) END)")
     return (
         join_per_key(compared, booked, LINE_KEY)
         .groupBy(*INVOICE)
@@ -57,7 +65,7 @@ def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
             (-repeatable_sum("ln(purchases)") / F.count("*")).alias("x_item_mix"),
             F.expr("coalesce(max(abs(log_price - usual_log_price)), 0) AS x_price"),
             F.expr("asinh(avg(delay)) AS x_posting_delay"),
-            F.expr("log1p(max(abs(double(coalesce(amount, 0)) - double(coalesce(booked, 0))))) AS x_unbooked_amount"),
+            F.try_divide(unbooked, F.sum(F.abs("amount"))).cast("double").alias("x_unbooked_share"),
         )
     )
 
@@ -75,7 +83,7 @@ def rank_invoices(invoices: DataFrame) -> DataFrame:
         )
     ]
     general = invoices.agg(*moments).first()
-    with_norms = join_per_key(invoices, invoices.groupBy("cust_account_id").agg(*moments), ["cust_account_id"])
+    with_norms = join_skewed(invoices, invoices.groupBy("cust_account_id").agg(*moments), ["cust_account_id"])
     deviations = F.array(*(_deviation(name, general) for name in MEASURES))
     scored = with_norms.withColumn("deviations", deviations).select(
         *INVOICE,
@@ -97,6 +105,6 @@ def _deviation(name: str, general: Row) -> Column:
         return (F.col(f"{moment}_{name}") - own_part + prior) / (F.col(f"n_{name}") + (PRIOR_INVOICES - 1))
 
     mean = norm("sum", value)
-    variance = F.greatest(norm("squares", value * value) - mean * mean, F.lit(MIN_SPREAD**2))
+    variance = F.greatest(norm("squares", value * value) - mean * mean, F.lit(MEASURES[name] ** 2))
     signed = (value - mean) / F.sqrt(variance)
     return F.greatest(F.abs(signed) if name in TWO_SIDED else signed, F.lit(0.0))

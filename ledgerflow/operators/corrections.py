@@ -9,7 +9,7 @@ from ledgerflow.config import InterfaceDefaults
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.functions.text import all_present
 from ledgerflow.operators.accounting import compose_revenue_account, item_cost_segments, revalidate_trx_type
-from ledgerflow.operators.lookup import join_per_key, join_skewed, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import absent_from, join_skewed, lookup_exactly_one, sole_rows
 from ledgerflow.sources.schemas import CONTEXT, LINE_KEY
 
 _PRICE_IS_STALE = "new_price IS NOT NULL AND unit_selling_price IS DISTINCT FROM new_price"
@@ -24,8 +24,7 @@ def repeated_line_keys(lines: DataFrame) -> DataFrame:
 def unbooked_lines(lines: DataFrame, revenue: DataFrame) -> DataFrame:
     """One row per complete line key without a revenue distribution, with its number of ``copies``."""
     keyed = lines.where(all_present(*LINE_KEY)).select(*LINE_KEY, "cust_trx_type_id", "inventory_item_id", "amount")
-    booked = revenue.select(*LINE_KEY).distinct()
-    return sole_rows(keyed, LINE_KEY, count_as="copies").join(booked, list(LINE_KEY), "anti")
+    return absent_from(sole_rows(keyed, LINE_KEY, count_as="copies"), revenue, LINE_KEY)
 
 
 def rebuild_accounts(unbooked: DataFrame, revenue_accounts: DataFrame, cost_accounts: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def reprice_distributions(
     distributions: DataFrame, changes: DataFrame, lines: DataFrame, fixed: InterfaceDefaults
 ) -> DataFrame:
     """All distributions, with new amounts on revenue entries that name one changed line and no other."""
-    unambiguous = join_per_key(changes.select(*LINE_KEY, "new_amount"), repeated_line_keys(lines), LINE_KEY, "anti")
+    unambiguous = join_skewed(changes.select(*LINE_KEY, "new_amount"), repeated_line_keys(lines), LINE_KEY, "anti")
     found = join_skewed(distributions, unambiguous.withColumn("_changed", F.lit(True)), LINE_KEY)
     changed = F.col("_changed") & (F.col("account_class") == fixed.account_class)
     amount = F.when(changed, F.col("new_amount")).otherwise(F.col("amount"))

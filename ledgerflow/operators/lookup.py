@@ -21,6 +21,10 @@ SAMPLE_SHARE = 0.001
 HOT_SAMPLE_ROWS = 50
 # Bounds what is collected. Keys beyond these hold under 1/256 of the rows each.
 MAX_HOT_KEYS = 256
+# The heaviest key decides the number of salts. The upper limit bounds the copies made of lookup rows.
+ROWS_PER_SALT = 10_000
+MIN_SALTS = 32
+MAX_SALTS = 16_384
 
 
 @dataclass(frozen=True)
@@ -42,11 +46,13 @@ class HotKeys:
         # Equal values hash alike only if they have the same type on both sides of the join.
         key = ", ".join(f"CAST(`{name}` AS {kind})" for name, kind in rows.select(*columns).dtypes)
         hashes = ", ".join(f"{row.key}L" for row in heaviest)
-        return cls(f"xxhash64({key}) IN ({hashes})", salts=4 * rows.sparkSession.sparkContext.defaultParallelism)
+        salts = int(heaviest[0]["count"] / SAMPLE_SHARE / ROWS_PER_SALT)
+        return cls(f"xxhash64({key}) IN ({hashes})", min(max(salts, MIN_SALTS), MAX_SALTS))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Add a ``_salt`` by input partition, which is the same when a lost task is run again."""
-        return rows.withColumn("_salt", F.expr(f"if({self.is_hot}, spark_partition_id() % {self.salts}, 0)"))
+        """Add a ``_salt`` by row identity or else by input partition. Both are the same when a task is rerun."""
+        source = "hash(sequence_no)" if "sequence_no" in rows.columns else "spark_partition_id()"
+        return rows.withColumn("_salt", F.expr(f"if({self.is_hot}, pmod({source}, {self.salts}), 0)"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Repeat the rows of hot keys once per ``_salt``."""
@@ -109,6 +115,15 @@ def lookup_exactly_one(
     return found.withColumn(count_as, F.expr(f"coalesce(`{count_as}`, 0)")) if count_as else found
 
 
+def absent_from(per_key: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of an aggregate whose key is null or does not occur in ``others``.
+
+    This is no anti-join, because Spark may move one below the aggregate, where keys are hot again.
+    """
+    present = others.select(*keys).distinct().withColumn("_present", F.lit(True))
+    return per_key.join(present, list(keys), "left").where("_present IS NULL").drop("_present")
+
+
 def possible_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows that share their ``keys`` with another row, nulls being equal, and rarely one that does not.
 

@@ -45,8 +45,9 @@ class KeyRanges:
         ordered = frame.sample(share, seed=0).selectExpr(f"sort_array(collect_list({key})) AS keys")
         cuts = f"transform(sequence(1L, {ranges - 1}L), cut -> get(keys, int(cut * size(keys) DIV {ranges})))"
         bounds = ordered.selectExpr(f"array_compact({cuts})")
+        key_type = bounds.schema[0].dataType.elementType
         # Without rows to sample, the one bound is a key of nulls, which is below any other.
-        return cls(key, bounds.schema[0].dataType.elementType, bounds.first()[0] or [Row()])
+        return cls(key, key_type, bounds.first()[0] or [Row(**dict.fromkeys(key_type.names))])
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add ``_range``, the number of bounds at or below the row's key.
@@ -133,7 +134,7 @@ def _cut_pieces(
     ranged: DataFrame, ranges: KeyRanges, group_key: str, sums: Mapping[str, str], latest: Mapping[str, str]
 ) -> DataFrame:
     """The totals per range of each group that a cut passes through. A range holds at most two such groups."""
-    hashes = ", ".join(sorted({f"{bound.group_hash}L" for bound in ranges.bounds if bound})) or "NULL"
+    hashes = ", ".join(sorted({f"{bound.group_hash or 0}L" for bound in ranges.bounds}))
     totals = [f"sum({value}) AS {name}" for name, value in sums.items()]
     lasts = [
         f"max_by({value}, {ranges.key}) FILTER (WHERE ({value}) IS NOT NULL) AS {name}"

@@ -111,7 +111,7 @@ def test_planted_invoices_rank_first_and_a_big_customer_is_not_suspect_for_being
         (902, "price"),
         (903, "posting_delay"),
         (904, "item_mix"),
-        (905, "unbooked_amount"),
+        (905, "unbooked_share"),
     ]
 
 
