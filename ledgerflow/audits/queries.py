@@ -5,13 +5,14 @@ Those that store tables publish them at ``target``, by default a new folder unde
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.audits import feed_profile, feed_quality, interface, item_codes, linking, master_data, reconciliation
-from ledgerflow.config import DEFAULT_AS_OF, DEFAULTS, DONE, REJECTED, Settings
+from ledgerflow.config import DEFAULT_AS_OF, DEFAULTS, DONE, REJECTED, OutputChecks, Settings
 from ledgerflow.functions.items import bare_code
 from ledgerflow.functions.status import is_billable, is_ours
 from ledgerflow.operators.accounting import item_accounts
@@ -113,7 +114,9 @@ def item_readiness(spark: SparkSession, source: str, settings: Settings = DEFAUL
 
 def rank_master_data_fixes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Item problems ranked by the pending lines they block, so that clerks fix the worst first."""
-    return master_data.ranked_fixes(Preview(read_books(spark, source), settings).judged, settings.messages)
+    # Output constraints apply only to lines without an item problem, so they need not be evaluated.
+    preview = Preview(read_books(spark, source), replace(settings, checks=OutputChecks((), ())))
+    return master_data.ranked_fixes(preview.judged, settings.messages)
 
 
 def suggest_item_matches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

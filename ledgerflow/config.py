@@ -92,7 +92,7 @@ class OutputChecks:
     """Constraints of the two interface tables, as SQL conditions on a priced line. Null passes."""
 
     line: tuple[str, ...] = ("length(cust_po_number) <= 100", "length(description) <= 1000")
-    distribution: tuple[str, ...] = tuple(f"length(segment{n}) <= 100" for n in range(1, 11))
+    distribution: tuple[str, ...] = (f"greatest({', '.join(f'length(segment{n})' for n in range(1, 11))}) <= 100",)
 
 
 @dataclass(frozen=True)

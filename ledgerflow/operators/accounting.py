@@ -89,6 +89,9 @@ def revalidate_trx_type(lines: DataFrame, revenue: DataFrame) -> DataFrame:
 
 
 def compose_revenue_account(lines: DataFrame) -> DataFrame:
-    """Keep the ten segments only where both the type and the item contributed theirs."""
+    """Keep the ten segments only where both the type and the item contributed theirs.
+
+    Accepted lines always have both, so posting itself does not need this step.
+    """
     whole = "has_revenue_account AND has_cost_account"
     return lines.withColumns({name: F.expr(f"CASE WHEN {whole} THEN {name} END") for name in SEGMENTS})

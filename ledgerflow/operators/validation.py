@@ -45,7 +45,9 @@ def settle_lines(lines: DataFrame) -> DataFrame:
 
 
 def _reject(lines: DataFrame, reason: Column) -> DataFrame:
-    return lines.withColumn("error_msg", F.coalesce("error_msg", reason))
+    # In a column of its own, the parts that the reason repeats are generated only once.
+    checked = lines.withColumn("_reason", reason)
+    return checked.withColumn("error_msg", F.coalesce("error_msg", "_reason")).drop("_reason")
 
 
 def _breaks_any(conditions: tuple[str, ...]) -> Column:

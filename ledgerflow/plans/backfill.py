@@ -12,7 +12,6 @@ that sequence. The result equals that of separate runs, but the feed is read and
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from datetime import date
 from itertools import batched
 from typing import NamedTuple
@@ -81,12 +80,16 @@ def _stage_months(books: Books, job: PostingJob, months: Sequence[date]) -> Stag
     layout = _lay_out(later_months, first_split, splits.next_number)
     placed = F.col("first_number") + _shift("run_month", layout.document_shifts)
     outcomes = draft.append(OUTCOMES, back_to_back.withColumn("first_number", placed))
-    numbers = splits.rows
-    if any(demand.splits for demand in later_months):
-        later_splits = _later_splits(outcomes.where(is_later), layout, settings)
-        numbers = splitting.latest_splits(numbers.unionByName(later_splits))
-    staged = job.stage_outputs(draft, workload, outcomes, Numbered(numbers, layout.next_number))
-    return replace(staged, state={**staged.state, BACKFILLED_THROUGH: months[-1].isoformat()})
+    draft.record({BACKFILLED_THROUGH: months[-1].isoformat()})
+
+    def allocate_splits() -> Numbered:
+        numbers = splits.rows
+        if any(demand.splits for demand in later_months):
+            later_splits = _later_splits(outcomes.where(is_later), layout, settings)
+            numbers = splitting.latest_splits(numbers.unionByName(later_splits))
+        return Numbered(numbers, layout.next_number)
+
+    return job.stage_outputs(draft, workload, outcomes, allocate_splits)
 
 
 def _demands(outcomes: DataFrame) -> list[_Demand]:

@@ -13,7 +13,7 @@ from ledgerflow.config import PENDING, Settings
 from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.operators import accounting, corrections, feed, outputs, splitting
 from ledgerflow.plans import rules
-from ledgerflow.plans.posting import NEXT_NUMBER, UNMIXED_CONTEXT, next_number, renumber_earlier_lines
+from ledgerflow.plans.posting import next_number, record_splits, renumber_earlier_lines
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.scans import scan_catalog, scan_general_prices, scan_posted, scan_posted_revenue
@@ -41,7 +41,7 @@ def split_invoices(books: Books, settings: Settings) -> Books:
     posted = scan_posted(books, settings)
     with scratch_scope(books.spark):
         splits = splitting.allocate_split_numbers(splitting.distinct_invoice_groups(posted), next_number(books))
-        numbers = materialize(splits.rows)
+        numbers = record_splits(draft, splits, settings)
         before = posted.selectExpr(*LINE_KEY, "line_number", "amount", "trx_number AS old_trx_number", "trx_number")
         after = splitting.apply_split_numbers(before, numbers, context)
         run_together(
@@ -49,7 +49,7 @@ def split_invoices(books: Books, settings: Settings) -> Books:
             lambda: renumber_earlier_lines(draft, numbers, settings),
             lambda: draft.replace(RENUMBERED_LINES, after.where("trx_number IS DISTINCT FROM old_trx_number")),
         )
-    return draft.publish(**{NEXT_NUMBER: splits.next_number, UNMIXED_CONTEXT: context})
+    return draft.publish()
 
 
 def repair_distributions(books: Books, settings: Settings) -> Books:

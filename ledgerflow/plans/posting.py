@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,15 +77,14 @@ class Workload:
 
 @dataclass(frozen=True)
 class StagedRun:
-    """A run whose decisions are stored, with the writes that are still to be done."""
+    """A run whose outcomes are stored, with the write that is still to be done for each table."""
 
     draft: Draft
-    writes: Mapping[str, Callable[[], Any]]
-    state: Mapping[str, Any]
+    writes: Mapping[str, Callable[[], object]]
 
     def publish(self) -> Books:
         run_together(self.draft.base.spark, *self.writes.values())
-        return self.draft.publish(**self.state)
+        return self.draft.publish()
 
 
 @dataclass(frozen=True)
@@ -116,13 +114,16 @@ class PostingJob:
             return self.stage(books, workload).publish()
 
     def stage(self, books: Books, workload: Workload) -> StagedRun:
-        """Decide and number the rows and allocate split numbers, without publishing anything."""
+        """Decide and number the rows, without publishing anything."""
         draft = books.draft()
-        judged = self.decide(books, workload.feed, feed.open_rows(workload.taken), feed.DOCUMENT)
-        outcomes = draft.append(OUTCOMES, judged.rows)
-        groups = groups_to_check(books, keyed_lines(outcomes, self.settings), self.settings)
-        splits = splitting.allocate_split_numbers(groups, judged.next_number)
-        return self.stage_outputs(draft, workload, outcomes, splits)
+        decided = self.decide(books, workload.feed, feed.open_rows(workload.taken), feed.DOCUMENT)
+        outcomes = draft.append(OUTCOMES, decided.rows)
+
+        def allocate_splits() -> Numbered:
+            groups = groups_to_check(books, keyed_lines(outcomes, self.settings), self.settings)
+            return splitting.allocate_split_numbers(groups, decided.next_number)
+
+        return self.stage_outputs(draft, workload, outcomes, allocate_splits)
 
     def decide(self, books: Books, whole_feed: DataFrame, rows: DataFrame, document: Sequence[str]) -> Numbered:
         """The outcome of each open row. Rows that agree in the ``document`` columns share a number."""
@@ -150,25 +151,33 @@ class PostingJob:
         outcomes = lines.unionByName(rejected, allowMissingColumns=True)
         return Numbered(outcomes.drop(*_WORKING_COLUMNS), numbered.next_number)
 
-    def stage_outputs(self, draft: Draft, workload: Workload, outcomes: DataFrame, splits: Numbered) -> StagedRun:
-        """Plan the writes that follow from stored outcomes and from the split numbers."""
-        fixed = self.settings.interface
-        numbers = draft.append(SPLITS, splits.rows)
+    def stage_outputs(
+        self, draft: Draft, workload: Workload, outcomes: DataFrame, allocate_splits: Callable[[], Numbered]
+    ) -> StagedRun:
+        """Plan the writes that follow from stored outcomes. Only the lines wait for the split numbers."""
+        spark, fixed = draft.base.spark, self.settings.interface
         keyed = keyed_lines(outcomes, self.settings)
 
         def write_lines() -> None:
+            numbers = record_splits(draft, allocate_splits(), self.settings)
             final = splitting.apply_split_numbers(keyed, numbers, fixed.context)
-            draft.append(LINES, outputs.invoice_lines(final, fixed, self.run_time))
+            run_together(
+                spark,
+                lambda: renumber_earlier_lines(draft, numbers, self.settings),
+                lambda: draft.append(LINES, outputs.invoice_lines(final, fixed, self.run_time)),
+            )
+
+        def write_distributions() -> None:
+            draft.take_over(DISTRIBUTIONS)
+            draft.append(DISTRIBUTIONS, outputs.revenue_distributions(keyed, fixed))
 
         writes = {
-            "new lines": write_lines,
-            "earlier lines": lambda: renumber_earlier_lines(draft, numbers, self.settings),
-            "new distributions": lambda: draft.append(DISTRIBUTIONS, outputs.revenue_distributions(keyed, fixed)),
-            "earlier distributions": lambda: draft.take_over(DISTRIBUTIONS),
-            "statuses": lambda: write_statuses(draft, workload, outcomes, self.settings),
-            "report": lambda: draft.replace(REPORT, outputs.item_audit_report(outcomes), file_format="text"),
+            LINES: write_lines,
+            DISTRIBUTIONS: write_distributions,
+            FEED: lambda: write_statuses(draft, workload, outcomes, self.settings),
+            REPORT: lambda: draft.replace(REPORT, outputs.item_audit_report(outcomes), file_format="text"),
         }
-        return StagedRun(draft, writes, {NEXT_NUMBER: splits.next_number, UNMIXED_CONTEXT: fixed.context})
+        return StagedRun(draft, writes)
 
 
 def next_number(books: Books) -> int:
@@ -206,6 +215,12 @@ def write_statuses(draft: Draft, workload: Workload, outcomes: DataFrame, settin
         draft.rewrite(FEED, lambda rows: rows.where(workload.is_taken & ~stays_pending()), with_statuses)
 
 
+def record_splits(draft: Draft, splits: Numbered, settings: Settings) -> DataFrame:
+    """Add split numbers to the audit trail, move the counter past them, and return the stored rows."""
+    draft.record({NEXT_NUMBER: splits.next_number, UNMIXED_CONTEXT: settings.interface.context})
+    return draft.append(SPLITS, splits.rows)
+
+
 def renumber_earlier_lines(draft: Draft, splits: DataFrame, settings: Settings) -> None:
     """Apply split numbers to the lines already there."""
     keys = splits.select(F.col("group_key").alias(GROUP_KEY))

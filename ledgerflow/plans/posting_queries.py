@@ -89,7 +89,7 @@ def restart_posting_run(
     """Rehearse recovery: abandon a run midway, restart it, rerun it, and total the books each time."""
     books = open_books(spark, source, target)
     abandoned = job.stage(books, Workload.of_flagged(books, job.settings, PENDING))
-    abandoned.writes["new lines"]()
+    abandoned.writes[DISTRIBUTIONS]()
 
     def reopen() -> Books:
         return open_books(spark, source, books.location)

@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from ledgerflow.config import Settings
-from ledgerflow.operators import feed, headers, numbering
+from ledgerflow.operators import accounting, feed, headers, numbering
 from ledgerflow.plans.posting import next_number
 from ledgerflow.plans.rules import DocumentRules, LineRules
 from ledgerflow.session import run_together
@@ -49,7 +49,7 @@ class Preview:
     @cached_property
     def routed(self) -> DataFrame:
         rules, lines = run_together(self.books.spark, self._line_rules, lambda: self.lines)
-        return rules.route(lines)
+        return accounting.compose_revenue_account(rules.route(lines))
 
     @cached_property
     def judged(self) -> DataFrame:

@@ -79,7 +79,6 @@ class LineRules:
         return (
             lines.transform(customers.clear_credit_terms)
             .transform(accounting.revalidate_trx_type, self.revenue_accounts)
-            .transform(accounting.compose_revenue_account)
             .transform(validation.validate_lines, settings)
         )
 

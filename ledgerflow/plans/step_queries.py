@@ -114,8 +114,8 @@ def price_lines(
 
 def quarantine_unwritable(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The priced lines that an interface table would refuse, with the order and item to correct."""
-    messages, error = settings.messages, F.col("error_msg")
-    refused = error.contains(messages.line_refused) | error.contains(messages.distribution_refused)
+    line, distribution = settings.messages.line_refused, settings.messages.distribution_refused
+    refused = F.col("error_msg").isin(line, distribution, line + distribution)
     lines = _preview(spark, source, settings).judged.where(refused)
     return lines.select("sequence_no", "error_msg", "cust_po_number", "inventory_item_id")
 

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM never compiles a method above this size, so Spark does better to run such a stage unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A posting run generates more classes than the default 100, and each later run reuses them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows plan building several times over.

@@ -154,6 +154,7 @@ class Draft:
         self._folder = f"runs/{base.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         self._replaced: dict[str, StoredTable] = {}
         self._added: dict[str, StoredTable] = {}
+        self._state = dict(base.state)
 
     def replace(
         self, name: str, rows: DataFrame, *, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -189,13 +190,17 @@ class Draft:
         if name not in self.base.tables and self.base.has(name):
             self.replace(name, self.base.read(name))
 
-    def publish(self, **state: Any) -> Books:
-        """Show everything written, and the given counters, to readers in one step."""
+    def record(self, state: Mapping[str, Any]) -> None:
+        """Set counters or other small values that are to be published with the tables."""
+        self._state.update(state)
+
+    def publish(self) -> Books:
+        """Show everything written and recorded to readers in one step."""
         base = self.base
         tables = {**base.tables, **self._replaced}
         for name, added in self._added.items():
             tables[name] = tables[name].followed_by(added) if name in tables else added
-        books = replace(base, version=base.version + 1, tables=tables, state={**base.state, **state})
+        books = replace(base, version=base.version + 1, tables=tables, state=dict(self._state))
         content = {
             "source": base.source and Folder(base.spark, base.source).uri,
             "state": books.state,

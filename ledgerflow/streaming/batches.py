@@ -78,7 +78,8 @@ def publish_batches(
             return
         draft = current.draft()
         write(batch, draft)
-        draft.publish(**{last_batch: batch_id})
+        draft.record({last_batch: batch_id})
+        draft.publish()
 
     return start_batches(stream, books, name, handle, interval, output_mode)
 

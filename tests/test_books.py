@@ -36,7 +36,8 @@ def test_writes_are_invisible_until_published_and_old_versions_stay_readable(spa
     draft.append(FEED, frame(spark, FEED, [feed_row(2)]))
     assert books.latest().read(FEED).count() == 1
 
-    draft.publish(counter=5)
+    draft.record({"counter": 5})
+    draft.publish()
     reader = read_books(spark, books.location)
     assert (reader.version, reader.state) == (1, {"counter": 5})
     assert tuples(reader.read(FEED), "sequence_no") == [(1,), (2,)]
@@ -61,16 +62,20 @@ def test_an_input_file_without_a_declared_column_is_refused(spark, tmp_path):
 def test_a_job_that_read_an_outdated_version_cannot_publish(shop_books):
     books = shop_books()
     first, second = books.draft(), books.draft()
-    first.publish(winner=1)
+    first.record({"winner": 1})
+    second.record({"winner": 2})
+    first.publish()
     with pytest.raises(StaleBooksError):
-        second.publish(winner=2)
+        second.publish()
     assert books.latest().state == {"winner": 1}
 
 
 def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     books = open_books(spark, None, str(tmp_path))
     for version in range(1, 21):
-        books = books.draft().publish(**{f"step{version}": version})
+        draft = books.draft()
+        draft.record({f"step{version}": version})
+        books = draft.publish()
         assert open_books(spark, None, str(tmp_path)).version == version
     assert len(books.at_version(13).state) == 13
 

@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,9 +26,9 @@ def replay(spark, tmp_path, shop_books, monkeypatch):
     """
     books, publish = shop_books(), Draft.publish
 
-    def crash(published, draft, **state):
+    def crash(draft, published):
         if published:
-            publish(draft, **state)
+            publish(draft)
         raise ConnectionError("cluster lost")
 
     def run(start, *deliveries):
@@ -41,7 +41,7 @@ def replay(spark, tmp_path, shop_books, monkeypatch):
                 write_file(tmp_path / table / f"{number}.parquet", table, rows)
             for published in (False, True) if number == 1 else ():
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="cluster lost"):
-                    patch.setattr(Draft, "publish", lambda draft, at=published, **state: crash(at, draft, **state))
+                    patch.setattr(Draft, "publish", partialmethod(crash, published))
                     catch_up()
             catch_up()
         return books.latest()
