@@ -125,9 +125,9 @@ def outlying_quantities(feed: DataFrame, settings: Settings, min_rows: int = 10,
     suspects = items.where((F.col("item_rows") >= min_rows) & (F.col("span") > deviations)).drop("span")
     histogram = materialize(join_per_key(counts, suspects, ["item_key"], "inner"))
 
-    centred = join_per_key(histogram, _lower_median(histogram, "units", "median_units"), ["item_key"])
+    centred = join_skewed(histogram, _lower_median(histogram, "units", "median_units"), ["item_key"])
     centred = materialize(centred.withColumn("distance", F.expr("CAST(abs(units - median_units) AS DECIMAL(18,4))")))
-    scaled = join_per_key(centred, _lower_median(centred, "distance", "deviation"), ["item_key"])
+    scaled = join_skewed(centred, _lower_median(centred, "distance", "deviation"), ["item_key"])
     extreme = scaled.where(F.expr("units - median_units") > F.expr("greatest(deviation, 1)") * deviations)
     limits = materialize(extreme.select("item_key", "units", "median_units", "deviation"))
     return join_skewed(rows, limits, ["item_key", "units"], "inner")

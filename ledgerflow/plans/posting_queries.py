@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.config import PENDING, REJECTED, RevenueShareRule
 from ledgerflow.operators import feed, outputs
-from ledgerflow.operators.lookup import join_per_key
+from ledgerflow.operators.lookup import join_skewed
 from ledgerflow.operators.pricing import last_billed_price
 from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
 from ledgerflow.plans.control import published_totals
@@ -138,7 +138,7 @@ def post_selected_documents(
         job = replace(job, selection=scan_posted(before, job.settings).select(DOCUMENT_NUMBER))
     books = job.post(before)
     chosen = feed.selected_numbers(job.selection).withColumn("selected", F.lit(True))
-    marked = join_per_key(scan_pending(before, job.settings), chosen, ["invoice_cm_number"])
+    marked = join_skewed(scan_pending(before, job.settings), chosen, ["invoice_cm_number"])
     rows = _with_status(marked.selectExpr("sequence_no", "selected IS NOT NULL AS selected"), books)
     return _with_posted(rows, books, job, "trx_number", "line_number", "amount")
 
