@@ -9,12 +9,14 @@ chain. Edges are spread by both ends, so a hub with millions of links burdens no
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator, Sequence
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from ledgerflow.sources.scratch import materialize
 
 EDGES_PER_TASK = 250_000
 
+# Tasks carry the code that they run, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def shared_value_edges(rows: DataFrame, value: Sequence[str]) -> DataFrame:
     """Edges that connect all ``node``s sharing a value: one to the lowest of them, never all pairs."""
@@ -39,10 +44,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for pass_number in count():
         edges = materialize(edges)
         tasks = max(1, math.ceil(edges.count() / edges_per_task))
-        stars = _merge_within_tasks(edges.repartition(tasks, "node", "other"), seed=pass_number)
         if tasks == 1:
+            stars = _merge_within_tasks(edges.coalesce(1), seed=pass_number)
             break
-        stars = materialize(stars)
+        stars = materialize(_merge_within_tasks(edges.repartition(tasks, "node", "other"), seed=pass_number))
         parents = materialize(stars.groupBy("node").agg(F.expr("min(struct(priority, root)).root AS parent")))
         earlier_passes.append(parents)
         edges = _remaining_edges(stars, parents)
@@ -54,6 +59,17 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     return labels
 
 
+def lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes ``0 .. size - 1`` of a small graph, the lowest node that its edges lead to."""
+    # Hang the later root of each edge under the earlier one, flatten the trees, and repeat.
+    root = np.arange(size)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _remaining_edges(stars: DataFrame, parents: DataFrame) -> DataFrame:
     """The edges that remain between different parents."""
     of_roots = parents.selectExpr("node AS root", "parent AS root_parent")
@@ -65,7 +81,6 @@ def _remaining_edges(stars: DataFrame, parents: DataFrame) -> DataFrame:
 def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
     """For each task, its nodes with the ``root`` of lowest ``priority`` that its own edges lead to."""
 
-    # Defined here so that it is shipped by value and executors need not have the package installed.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = [batch for batch in batches if batch.num_rows]
         if not batches:
@@ -75,14 +90,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int) -> DataFrame:
         ends = pa.concat_tables(sides)
         nodes = ends.group_by(names).aggregate([]).sort_by([(name, "ascending") for name in names])
         left, right = np.split(pc.index_in(ends["node"], nodes["node"].combine_chunks()).to_numpy(), 2)
-
-        # Hang the later root of each edge under the earlier one, flatten the trees, and repeat.
-        root = np.arange(nodes.num_rows)
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
-        roots = nodes.take(root)
+        roots = nodes.take(lowest_reachable(nodes.num_rows, left, right))
         yield from pa.table({"node": nodes["node"], "root": roots["node"], "priority": roots["priority"]}).to_batches()
 
     kind = edges.schema["node"].dataType.simpleString()
