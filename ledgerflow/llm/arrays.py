@@ -31,6 +31,12 @@ def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def count_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of indexes, in order, and how often each occurs."""
+    pairs, counts = np.unique(left << 32 | right, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def index_in(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the values that are among the keys, and the index of the key that each equals."""
     found = pc.index_in(pa.array(values), pa.array(keys)).fill_null(-1).to_numpy()

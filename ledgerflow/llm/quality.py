@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from ledgerflow.llm.arrays import as_lists, offsets_of, owners_of, ranges
-from ledgerflow.llm.corpus import texts_of, whole_text
+from ledgerflow.llm.corpus import bounded_sample, texts_of, whole_text
 from ledgerflow.llm.crf import ChainModel
 from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store, text_function
-from ledgerflow.llm.training import bounded_sample, labelled_texts
+from ledgerflow.llm.training import labelled_texts
 from ledgerflow.llm.words import Words, utf8_of
 
 MIN_QUALITY = 0.3

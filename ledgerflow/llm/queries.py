@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import decontamination, exact_dedup, quality, simhash, tokenizer
+from ledgerflow.llm import (
+    decontamination,
+    exact_dedup,
+    language_model,
+    license_scan,
+    quality,
+    secret_scan,
+    simhash,
+    substring_dedup,
+    tokenizer,
+    toxicity,
+)
 
 
 def read_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
@@ -38,11 +49,54 @@ def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     return exact_dedup.find_exact_copies(read_table(spark, source))
 
 
+def secret_spans(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
+    docs = read_table(spark, source)
+    found = secret_scan.find_secrets(docs, secret_scan.fit_secret_model(secret_scan.samples_from_corpus(docs)))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    by_pattern = listed("filter(spans, span -> span.kind <> 'random')")
+    return found.selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")),
+        f"sha2({by_pattern}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each document's words lie in a repeated run of 35, and a digest of the text without them."""
+    cleaned = substring_dedup.remove_repeats(read_table(spark, source))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
+
+
 def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
     """Each document with the ``benchmark`` item that it copies best, if it copies any."""
     return decontamination.flag_contaminated(read_table(spark, source), read_table(spark, source, "benchmark"))
 
 
+def document_licenses(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's closest licence, if it states any, and all its matches as ``license:start:end``."""
+    found = license_scan.find_licenses(read_table(spark, source))
+    closest = "get(matches, int(array_position(matches.dice, array_max(matches.dice))) - 1)"
+    return found.selectExpr(
+        "doc_id",
+        f"{closest}.license AS license",
+        "array_max(matches.dice) AS dice",
+        "bigint(size(matches)) AS n_matches",
+        "array_join(transform(matches, found -> concat_ws(':', found.license, found.start, found.end)), ',') AS spans",
+    )
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """How likely each document is to be toxic, the verdict, and whether its label was held out."""
+    docs = read_table(spark, source)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, source, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, model), toxicity.MIN_TOXICITY)
+
+
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Each document's quality, whether that is enough to keep it, and whether its label was held out."""
     docs = read_table(spark, source)
@@ -50,6 +104,12 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return _predictions(quality.score_quality(docs, model), quality.MIN_QUALITY)
 
 
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's probability and perplexity under a model of the corpus less a held-out seventh."""
+    scores = language_model.score_documents(read_table(spark, source), learn_from=~in_fold(7, 2))
+    return scores.withColumn("learned", ~F.col("learned")).withColumnRenamed("learned", "held_out")
+
+
 def near_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document with its SimHash, in hexadecimal, and the smallest id among its near copies."""
     found = simhash.find_near_copies(read_table(spark, source))

@@ -48,6 +48,27 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(key: str, function: Callable[..., Columns | list[Columns]], schema: str, *frames: DataFrame) -> DataFrame:
+    """Call a function with each value of ``key`` and its rows in one or two frames. Groups must be bounded.
+
+    The function returns columns of ``schema``, or several such sets; the columns that a set lacks are null.
+    """
+    result_schema = arrow_schema(schema)
+
+    def run(group: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
+        result = function(group[0].as_py(), *tables)
+        parts = [
+            pa.table(columns, pa.schema(map(result_schema.field, columns)))
+            for columns in (result if isinstance(result, list) else [result])
+        ]
+        return pa.concat_tables([result_schema.empty_table(), *parts], promote_options="default")
+
+    groups, *others = (frame.groupBy(key) for frame in frames)
+    if others:
+        return groups.cogroup(*others).applyInArrow(lambda group, left, right: run(group, left, right), schema)
+    return groups.applyInArrow(lambda group, rows: run(group, rows), schema)
+
+
 def text_function(function: Callable[[pa.Array], np.ndarray], result_type: str) -> Callable[[Column], Column]:
     """A column function from one that gives a number for each text of a slice."""
 

@@ -9,22 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.corpus import texts_of
+from ledgerflow.llm.corpus import bounded_sample, texts_of
 from ledgerflow.llm.tasks import broadcast_if_small, store
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
-    """The ``max_rows`` rows of lowest hash, whatever the order and partitioning of the input.
-
-    A threshold first thins the rows to about twice that number, so the final choice is small at any scale.
-    """
-    draw = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 53))
-    share = min((2 * max_rows + 100) / max(rows.count(), 1), 1)
-    return rows.where(draw < int(share * (1 << 53))).orderBy(draw).limit(max_rows)
-
-
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` documents with their ``label``, 0 or 1, from ``labels`` (``doc_id``, ``label``).
 
