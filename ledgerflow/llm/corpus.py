@@ -62,10 +62,13 @@ def keep_one_per_group(docs: DataFrame, members: DataFrame, rank: Column) -> Dat
     return kept.union(one_each.select("row.*"))
 
 
-def fetch_passages(texts: DataFrame, places: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
+def fetch_passages(
+    texts: DataFrame, places: DataFrame, split: Callable[[pa.Array], Words], *, sparse: bool = False
+) -> DataFrame:
     """Add to each stored place the ``text`` of up to ``length`` words from word ``start`` of its row.
 
     A row's places are gathered first, so a long text is neither copied nor split once per place.
+    Places that are expected to be ``sparse`` are broadcast if they do prove few, so that no text is shuffled.
     """
     details = [name for name in places.columns if name not in ROW_KEY]
     per_row = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*details)).alias("places"))
@@ -78,7 +81,9 @@ def fetch_passages(texts: DataFrame, places: DataFrame, split: Callable[[pa.Arra
         keys = {name: batch[name].take(rows) for name in ROW_KEY}
         return {**keys, **found, "text": words.joined(words.offsets[rows] + starts, lengths)}
 
-    wanted = join_per_key(texts, broadcast_if_small(per_row, places.count()), ROW_KEY, "inner", nulls_match=True)
+    if sparse:
+        per_row = broadcast_if_small(per_row, places.count())
+    wanted = join_per_key(texts, per_row, ROW_KEY, "inner", nulls_match=True)
     return map_texts(wanted, cut, ", ".join(f"{name} {kind}" for name, kind in [*places.dtypes, ("text", "string")]))
 
 

@@ -58,7 +58,7 @@ def find_leaks(
     hits = store(map_texts(texts, partial(_seed_hits, seed_words, _sieve(seeds)), schema))
 
     joined = join_skewed(hits.drop("surroundings"), store(_rare_seeds(seeds, hits, rare_up_to)), ["seed"], "inner")
-    passages = store(fetch_passages(texts, store(_places_around(joined, min_score)), Words.normalized))
+    passages = store(fetch_passages(texts, store(_places_around(joined, min_score)), Words.normalized, sparse=True))
     pairs = join_skewed(passages, item_texts.withColumnRenamed("text", "item_text"), ["item_key"], "inner")
     schema = "doc_id bigint, text_key bigint, item_key bigint, score double, first_word bigint, end_word bigint"
     aligned = map_texts(pairs, _align_pairs, schema).where(F.col("score") >= min_score)
