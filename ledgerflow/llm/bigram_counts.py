@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,14 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import as_lists, runs_of, scramble
-from ledgerflow.llm.tasks import Columns, arrow_schema, map_groups, stored_briefly, text_slices
+from ledgerflow.llm.tasks import Columns, Shelf, arrow_schema, columns_of, map_groups, map_rows, text_slices
 from ledgerflow.llm.words import Words, hash_strings
 
 BLOCK_TOKENS = 2_000_000
-_BLOCKS = (
-    "doc_ids array<bigint>, learned array<boolean>, lengths array<bigint>, tokens binary, "
-    "hashes array<bigint>, counts array<int>, n_tokens bigint, n_words bigint"
-)
+_DOCUMENTS = "doc_ids array<bigint>, learned array<boolean>, lengths array<bigint>, tokens binary"
+_PACKED = f"{_DOCUMENTS}, hashes array<bigint>, counts array<int>, n_tokens bigint, n_words bigint"
 _WORDS = (
     "word_shard int, block bigint, codes array<int>, counts array<bigint>, n_words bigint, n_known bigint, total bigint"
 )
@@ -41,7 +38,7 @@ _PAIRS = (
 
 @dataclass(frozen=True)
 class BigramCounts:
-    # Per ``block``: its documents, and its ``tokens`` as indexes into its own words, which are sorted by hash.
+    # Per ``block``: its documents, its ``tokens`` as indexes into its own words, and those words' ``ids``.
     blocks: DataFrame
     # Per ``block`` and ``word_shard``: the ``codes`` that the shard gave the block's words. A word's id in
     # the whole corpus is its code times the number of word shards, plus its shard.
@@ -57,33 +54,32 @@ class BigramCounts:
     vocabulary: int
 
 
-def count_bigrams(texts: DataFrame, scratch: ExitStack, block_tokens: int = BLOCK_TOKENS) -> BigramCounts:
+def count_bigrams(texts: DataFrame, shelf: Shelf, block_tokens: int = BLOCK_TOKENS) -> BigramCounts:
     """Count the texts (``doc_id``, ``text``) marked ``learned``, and make all of them ready to look counts up.
 
     Tokens are words, with A-Z in lower case, and one end token per text, which is also the context of a text's
     first token. Every token is thus a context as often as it is a word. Words are told apart by a 64-bit hash.
     """
-
-    def keep(frame: DataFrame) -> DataFrame:
-        return scratch.enter_context(stored_briefly(frame))
-
-    packed = texts.mapInArrow(partial(_pack_blocks, block_tokens, arrow_schema(_BLOCKS)), _BLOCKS)
-    blocks = keep(packed.withColumn("block", F.monotonically_increasing_id()))
-    sent = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    packed = texts.mapInArrow(partial(_pack_blocks, block_tokens, arrow_schema(_PACKED)), _PACKED)
+    packed = shelf.put(packed.withColumn("block", F.monotonically_increasing_id()))
+    sent = packed.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     word_shards, pair_shards = (math.ceil((entries or 1) / block_tokens) for entries in sent)
 
     schema = "word_shard int, block bigint, hashes array<bigint>, counts array<int>"
-    send = partial(_send_words, word_shards, arrow_schema(schema))
-    parcels = blocks.select("block", "hashes", "counts").mapInArrow(send, schema)
-    words = keep(map_groups("word_shard", _count_words, _WORDS, parcels))
+    parcels = map_rows(packed.select("block", "hashes", "counts"), partial(_send_words, word_shards), schema)
+    words = shelf.put(map_groups("word_shard", _count_words, _WORDS, parcels))
     largest, vocabulary, total = (n or 0 for n in words.agg(F.max("n_words"), F.sum("n_known"), F.sum("total")).first())
     codes = words.where("block IS NOT NULL").select("block", "word_shard", "codes")
 
     ids = "array<int>" if largest * word_shards < 2**31 else "array<bigint>"
+    documents = packed.select("block", "doc_ids", "learned", "lengths", "tokens")
+    schema = f"block bigint, {_DOCUMENTS}, ids {ids}"
+    blocks = shelf.put(map_groups("block", partial(_with_ids, word_shards), schema, documents, codes))
+    shelf.discard(packed)
+
     schema = f"pair_shard int, block bigint, contexts {ids}, words {ids}, counts array<int>"
-    blocks = blocks.select("block", "doc_ids", "learned", "lengths", "tokens")
-    parcels = map_groups("block", partial(_send_pairs, word_shards, pair_shards), schema, blocks, codes)
-    pairs = keep(map_groups("pair_shard", partial(_count_pairs, word_shards), _PAIRS, parcels))
+    parcels = map_rows(blocks, partial(_send_pairs, pair_shards), schema)
+    pairs = shelf.put(map_groups("pair_shard", partial(_count_pairs, word_shards), _PAIRS, parcels))
     totals = words.where("block IS NULL").select("word_shard", "counts")
     return BigramCounts(blocks, codes, totals, pairs, word_shards, pair_shards, total, vocabulary)
 
@@ -91,11 +87,8 @@ def count_bigrams(texts: DataFrame, scratch: ExitStack, block_tokens: int = BLOC
 class BlockPairs:
     """A block's distinct pairs in the order in which it sends them, and which of them each token completes."""
 
-    def __init__(self, block: pa.Table, codes: pa.Table, word_shards: int, pair_shards: int):
-        codes = codes.sort_by("word_shard")
-        ids = contents(codes["codes"]).astype(np.int64) * word_shards
-        ids += np.repeat(codes["word_shard"].to_numpy(), sizes(codes["codes"]))
-        self.tokens = unpack(block["tokens"])
+    def __init__(self, block: pa.Table, pair_shards: int):
+        self.tokens, ids = unpack(block["tokens"]), contents(block["ids"])
         distinct, pair_of_token = np.unique(np.roll(self.tokens, 1) << 32 | self.tokens, return_inverse=True)
         contexts, words = ids[distinct >> 32], ids[distinct & 0xFFFFFFFF]
         placed = np.sort(scramble(scramble(contexts) ^ words) % pair_shards << 32 | np.arange(len(distinct)))
@@ -165,31 +158,36 @@ def _block(docs: pa.Table) -> Columns:
     }
 
 
-def _send_words(word_shards: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shards own ranges of hashes, so a block's words are in order of shard however many shards there are."""
-    for batch in batches:
-        for block, hashes, counts in zip(*batch.columns):
-            shards = ((hashes.values.to_numpy() >> 32) + 2**31) * word_shards >> 32
-            parcels = parcels_for("word_shard", shards, {"block": block.as_py()}, hashes=hashes.values, counts=counts.values)
-            yield pa.RecordBatch.from_pydict(parcels, schema)
+def _send_words(word_shards: int, block: pa.Table) -> Columns:
+    """Shards own ranges of hashes, so a block's words, sorted by hash, are in order of shard."""
+    hashes, sender = contents(block["hashes"]), {"block": block["block"][0].as_py()}
+    shards = ((hashes >> 32) + 2**31) * word_shards >> 32
+    return parcels_for("word_shard", shards, sender, hashes=hashes, counts=contents(block["counts"]))
 
 
 def _count_words(shard: int, parcels: pa.Table) -> list[Columns]:
     hashes, codes = _encode(contents(parcels["hashes"]))
     counts = np.bincount(codes, contents(parcels["counts"])).astype(np.int64)
     totals = {"n_words": [len(hashes)], "n_known": [np.count_nonzero(counts)], "total": [counts.sum()]}
+    answers = as_lists(codes, sizes(parcels["hashes"]))
     return [
-        {"word_shard": parcels["word_shard"], "block": parcels["block"], "codes": as_lists(codes, sizes(parcels["hashes"]))},
+        {"word_shard": parcels["word_shard"], "block": parcels["block"], "codes": answers},
         {"word_shard": [shard], "counts": one_list(counts), **totals},
     ]
 
 
-def _send_pairs(word_shards: int, pair_shards: int, block_id: int, block: pa.Table, codes: pa.Table) -> Columns:
-    pairs = BlockPairs(block, codes, word_shards, pair_shards)
+def _with_ids(word_shards: int, block_id: int, block: pa.Table, codes: pa.Table) -> Columns:
+    codes = codes.sort_by("word_shard")
+    shards = np.repeat(codes["word_shard"].to_numpy(), sizes(codes["codes"]))
+    return {**columns_of(block), "ids": one_list(contents(codes["codes"]).astype(np.int64) * word_shards + shards)}
+
+
+def _send_pairs(pair_shards: int, block: pa.Table) -> Columns:
+    pairs = BlockPairs(block, pair_shards)
     learned = np.repeat(contents(block["learned"]), contents(block["lengths"]))
     counts = np.bincount(pairs.pair_of_token[learned], minlength=len(pairs.shards))
     values = {"contexts": pairs.contexts, "words": pairs.words, "counts": counts}
-    return parcels_for("pair_shard", pairs.shards, {"block": block_id}, **values)
+    return parcels_for("pair_shard", pairs.shards, {"block": block["block"][0].as_py()}, **values)
 
 
 def _count_pairs(word_shards: int, shard: int, parcels: pa.Table) -> Columns:

@@ -12,7 +12,6 @@ predictions stay fixed during a sweep. Only two totals per sweep reach the coord
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
@@ -36,16 +35,14 @@ from ledgerflow.llm.bigram_counts import (
 )
 from ledgerflow.llm.corpus import whole_text
 from ledgerflow.llm.seating import draw_tables
-from ledgerflow.llm.tasks import Columns, map_groups, store, stored_briefly
+from ledgerflow.llm.tasks import Columns, Shelf, map_groups, store
 
 _SEATED = "word_shard int, pair_shard int, codes array<int>, as_context array<bigint>, as_word array<bigint>"
 _SWEEP = (
     "word_shard int, pair_shard int, opening array<float>, parent_weight array<float>, "
     "context_tables array<float>, customers bigint, tables bigint"
 )
-_WORD_ANSWERS = (
-    "block bigint, word_shard int, codes array<int>, counts array<bigint>, backoff array<float>, parent array<float>"
-)
+_WORD_ANSWERS = "block bigint, word_shard int, counts array<bigint>, backoff array<float>, parent array<float>"
 _SCORES = (
     "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -86,14 +83,16 @@ def score_documents(
     """
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), learned.alias("learned"), whole_text().alias("text"))
-    with ExitStack() as scratch:
-        counts = count_bigrams(texts, scratch, block_tokens)
+    with Shelf() as shelf:
+        counts = count_bigrams(texts, shelf, block_tokens)
         sampler = Sampler(prior, counts.word_shards, counts.pair_shards, counts.vocabulary, counts.training_tokens)
         sweeps = [docs.sparkSession.createDataFrame([], _SWEEP).limit(0).withColumn("sweep", F.lit(-1))]
         for sweep in range(prior.burn_in + prior.samples):
-            sweeps.append(scratch.enter_context(stored_briefly(_sweep(counts, sampler, sweeps[-1], sweep))))
+            sweeps.append(shelf.put(_sweep(counts, sampler, sweeps[-1], sweep)))
             sampler = sampler.after(*(n or 0 for n in sweeps[-1].agg(F.sum("customers"), F.sum("tables")).first()))
-        scores = store(_score(counts, sampler, reduce(DataFrame.union, sweeps[prior.burn_in :])))
+        answers = shelf.put(_answers(counts, sampler, reduce(DataFrame.union, sweeps[prior.burn_in :])))
+        shelf.discard_all_but(counts.blocks, answers)
+        scores = store(map_groups("block", sampler.score_block, _SCORES, counts.blocks, answers))
     return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -104,15 +103,15 @@ def _sweep(counts: BigramCounts, sampler: Sampler, previous: DataFrame, sweep: i
     return state.withColumn("sweep", F.lit(sweep))
 
 
-def _score(counts: BigramCounts, sampler: Sampler, sweeps: DataFrame) -> DataFrame:
+def _answers(counts: BigramCounts, sampler: Sampler, sweeps: DataFrame) -> DataFrame:
+    """What each block needs to know about the pairs and words that it sent."""
     offers = sweeps.where(F.col("pair_shard").isNotNull() & (F.col("sweep") < sampler.kept[-1]))
     states = sweeps.where(F.col("pair_shard").isNull() & (F.col("sweep") >= sampler.kept[0]))
     states = states.unionByName(counts.words, allowMissingColumns=True)
     schema = "block bigint, pair_shard int, weights array<float>"
     by_pair = map_groups("pair_shard", sampler.answer_pairs, schema, counts.pairs, offers)
     by_word = map_groups("word_shard", sampler.answer_words, _WORD_ANSWERS, counts.codes, states)
-    answers = by_word.unionByName(by_pair, allowMissingColumns=True)
-    return map_groups("block", sampler.score_block, _SCORES, counts.blocks, answers)
+    return by_word.unionByName(by_pair, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)
@@ -184,13 +183,13 @@ class Sampler:
         }
         codes, lengths = contents(asked["codes"]), sizes(asked["codes"])
         answers = {name: as_lists(values[codes], lengths) for name, values in by_code.items()}
-        return {**{name: asked[name] for name in asked.column_names}, **answers}
+        return {"block": asked["block"], "word_shard": asked["word_shard"], **answers}
 
     def score_block(self, block_id: int, block: pa.Table, answers: pa.Table) -> Columns:
         by_word, by_pair = (
             answers.filter(pc.is_valid(answers[shard])).sort_by(shard) for shard in ("word_shard", "pair_shard")
         )
-        pairs = BlockPairs(block, by_word.select(["word_shard", "codes"]), self.word_shards, self.pair_shards)
+        pairs = BlockPairs(block, self.pair_shards)
         counts, backoff, parent = (contents(by_word[name]) for name in ("counts", "backoff", "parent"))
         words, contexts = pairs.tokens, np.roll(pairs.tokens, 1)
         weights = contents(by_pair["weights"])[pairs.pair_of_token] + backoff[contexts] * parent[words]

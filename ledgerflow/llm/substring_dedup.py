@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import as_lists, runs_of
 from ledgerflow.llm.corpus import ROW_KEY, fetch_passages, keyed_texts_of
 from ledgerflow.llm.fm_index import FmIndex
-from ledgerflow.llm.tasks import Columns, columns_of, map_groups, map_texts, store, stored_briefly
+from ledgerflow.llm.tasks import Columns, Shelf, columns_of, map_groups, map_texts, store
 from ledgerflow.llm.words import Words
 from ledgerflow.operators.lookup import join_per_key, join_skewed
 
@@ -76,7 +76,8 @@ def remove_repeats(
 
 def _shared_places(texts: DataFrame, window_words: int, anchor_words: int) -> DataFrame:
     """Where the passages lie whose anchor occurs more than once. Each text begins at word ``start`` of its row."""
-    with stored_briefly(map_texts(texts, partial(_cut, window_words, anchor_words), _PLACES)) as places:
+    with Shelf() as shelf:
+        places = shelf.put(map_texts(texts, partial(_cut, window_words, anchor_words), _PLACES))
         shared = store(places.groupBy("anchor").count().where("`count` > 1").select("anchor"))
         return store(join_skewed(places, shared, ["anchor"], "semi"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import numpy as np
@@ -48,7 +48,21 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return rows.mapInArrow(run, schema)
 
 
-def map_groups(key: str, function: Callable[..., Columns | list[Columns]], schema: str, *frames: DataFrame) -> DataFrame:
+def map_rows(rows: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """Turn each row, which is large enough to be a table of its own, into any number of rows of ``schema``."""
+    result_schema = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield pa.RecordBatch.from_pydict(function(pa.table(batch.slice(row, 1))), result_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def map_groups(
+    key: str, function: Callable[..., Columns | list[Columns]], schema: str, *frames: DataFrame
+) -> DataFrame:
     """Call a function with each value of ``key`` and its rows in one or two frames. Groups must be bounded.
 
     The function returns columns of ``schema``, or several such sets; the columns that a set lacks are null.
@@ -78,7 +92,7 @@ def text_function(function: Callable[[pa.Array], np.ndarray], result_type: str)
     return F.arrow_udf(run, result_type)
 
 
-def columns_of(batch: pa.RecordBatch, rows: np.ndarray | None = None) -> dict[str, pa.Array]:
+def columns_of(batch: pa.RecordBatch | pa.Table, rows: np.ndarray | None = None) -> dict[str, pa.Array]:
     """The batch's columns other than ``text``, for all of its rows or for those listed."""
     names = [name for name in batch.schema.names if name != "text"]
     return {name: batch[name] if rows is None else batch[name].take(rows) for name in names}
@@ -90,17 +104,31 @@ def store(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
-@contextmanager
-def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
-    """``store`` a large frame for the length of a block, which must store whatever it derives from it."""
-    spark = frame.sparkSession
-    folder = TemporaryFolder(spark, shared_root(spark))
-    try:
+class Shelf(AbstractContextManager):
+    """Large working tables that last only until they are discarded or the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def put(self, frame: DataFrame) -> DataFrame:
+        """``store`` a frame for now. Whatever is derived from it must be stored before it is discarded."""
+        spark = frame.sparkSession
+        folder = TemporaryFolder(spark, shared_root(spark))
         with _freeing_shuffle_files(frame):
             frame.write.parquet(folder.path, compression="zstd")
-        yield spark.read.schema(frame.schema).parquet(folder.path)
-    finally:
-        folder.remove()
+        stored = spark.read.schema(frame.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def discard(self, stored: DataFrame) -> None:
+        self._folders.pop(stored).remove()
+
+    def discard_all_but(self, *kept: DataFrame) -> None:
+        for stored in self._folders.keys() - set(kept):
+            self.discard(stored)
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard_all_but()
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
