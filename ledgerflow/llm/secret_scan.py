@@ -27,7 +27,8 @@ PATTERNS = {
     "hex": "[0-9a-f]{24,}",
     "random": "[A-Za-z0-9+/_-]{16,}",
 }
-MIN_LOG_RATIO = 8.0
+# About a million to one, because long ordinary tokens far outnumber secrets.
+MIN_LOG_RATIO = 14.0
 MAX_SAMPLES = 40_000
 MAX_SAMPLED_DOCUMENTS = 300
 
