@@ -59,13 +59,15 @@ def remove_repeats(
     passages = _distinct_passages(places)
     crowded = store(passages.groupBy("anchor").count().where(F.col("count") > passages_per_shard).select("anchor"))
     if not crowded.isEmpty():
-        thronging = store(join_skewed(places, crowded, ["anchor"], "semi").drop(*_PASSAGE))
+        thronging = store(join_skewed(places, crowded, ["anchor"], "semi").drop(*_PASSAGE).distinct())
         windows = _shared_places(fetch_passages(texts, thronging, Words.split), window_words, window_words)
         passages = store(join_skewed(passages, crowded, ["anchor"], "anti").unionByName(_distinct_passages(windows)))
         places = places.unionByName(windows)
 
     shard = F.pmod(F.xxhash64("anchor"), F.lit(max(math.ceil(passages.count() / passages_per_shard), 1)))
-    shards = fetch_passages(texts, passages, Words.split).select(shard.alias("shard"), *_PASSAGE, "repeated", "text")
+    # Every copy of a repeated row supplies its passages, and the shard needs one.
+    fetched = fetch_passages(texts, passages, Words.split).select(*_PASSAGE, "repeated", "text").distinct()
+    shards = fetched.withColumn("shard", shard)
     search = partial(_repeated_intervals, window_words)
     found = store(map_groups("shard", search, "anchor bigint, digest bigint, first int, end int", shards))
 
