@@ -20,7 +20,7 @@ from ledgerflow.llm.corpus import bounded_sample, texts_of, whole_text
 from ledgerflow.llm.crf import ChainModel
 from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store, text_function
 from ledgerflow.llm.training import labelled_texts
-from ledgerflow.llm.words import Words, utf8_of
+from ledgerflow.llm.words import Words, bytes_of
 
 MIN_QUALITY = 0.3
 MAX_TRAINING_ROWS = 10_000
@@ -110,7 +110,7 @@ def _measure(lines: pa.Array) -> np.ndarray:
     kind_of_byte, kinds = np.zeros(256, np.uint8), len(BYTE_KINDS) + 1
     for kind, members in enumerate(BYTE_KINDS, 1):
         kind_of_byte[list(members.encode())] = kind
-    offsets, data = utf8_of(lines)
+    offsets, data = bytes_of(lines)
     sizes, data = np.diff(offsets), kind_of_byte.take(data)
     per_kind = np.bincount(owners_of(sizes) * kinds + data, minlength=len(lines) * kinds).reshape(-1, kinds)
 

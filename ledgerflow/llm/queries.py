@@ -35,8 +35,7 @@ def training_labels(spark: SparkSession, source: str, name: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode and decode every text, and give its number of tokens with digests of the ids and the decoded text."""
-    model = tokenizer.PieceModel.load()
-    return tokenizer.decode(tokenizer.encode(read_table(spark, source), model), model).selectExpr(
+    return tokenizer.round_trip(read_table(spark, source), tokenizer.PieceModel.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",

@@ -15,24 +15,28 @@ import re
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from ledgerflow.llm.arrays import as_lists
 from ledgerflow.llm.corpus import texts_of
 from ledgerflow.llm.tasks import text_slices
+from ledgerflow.llm.words import bytes_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 CACHE_ENTRIES = 1 << 18
+LONGEST_CACHED = 64
+_ENCODED = "doc_id bigint, token_ids array<int>"
+_DECODED = f"{_ENCODED}, text string"
 
 
 @dataclass(frozen=True)
@@ -80,17 +84,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids. Characters outside the vocabulary become the ids of their bytes, and
     of equally good merges the leftmost wins. Rows are encoded one by one, so null and repeated ids pass through.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(model)
-        for batch in batches:
-            for bounds in text_slices(batch["text"]):
-                rows = batch.slice(*bounds)
-                ids = [encoder.encode(text) for text in rows["text"].to_pylist()]
-                lists = as_lists(np.concatenate(ids), [len(each) for each in ids])
-                yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": lists})
-
-    return texts_of(docs).mapInArrow(run, "doc_id bigint, token_ids array<int>")
+    return texts_of(docs).mapInArrow(partial(_encode_batches, model), _ENCODED)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -99,16 +93,14 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list is empty, null ids and control ids spell nothing, and a byte that belongs to no character
     becomes U+FFFD. The text is null if an id lies outside the vocabulary.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = Decoder(model)
-        for batch in batches:
-            texts = [decoder.decode(ids.values.drop_null().to_numpy()) for ids in batch["token_ids"]]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
-
     token_ids = F.coalesce("token_ids", F.array()).cast("array<int>").alias("token_ids")
     rows = encoded.select(F.col("doc_id").cast("bigint"), token_ids)
-    return rows.mapInArrow(run, "doc_id bigint, token_ids array<int>, text string")
+    return rows.mapInArrow(partial(_decode_batches, model), _DECODED)
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """``decode`` of ``encode`` in one pass, which shows the text that a model trained on the ids would see."""
+    return texts_of(docs).mapInArrow(lambda batches: _decode_batches(model, _encode_batches(model, batches)), _DECODED)
 
 
 def merge(text: str, scores: dict[str, float]) -> list[str]:
@@ -125,27 +117,50 @@ def merge(text: str, scores: dict[str, float]) -> list[str]:
 
 
 class Encoder:
-    """Encodes texts in one task, remembering the words and pairs of pieces that it met last."""
+    """Encodes texts in one task, remembering the words that it met last."""
+
+    def __init__(self, model: PieceModel):
+        self._prefix = model.prefix
+        # Words can be encoded apart unless some piece reaches from one word into the next.
+        self._by_word = not any(" " in piece.lstrip(" ") for piece in model.ids)
+        self._search = Backtracker(model).packed_ids
+        self._cached_search = lru_cache(CACHE_ENTRIES)(self._search)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        segments, per_text = self._segments(texts)
+        distinct = segments.dictionary_encode()
+        packed = [
+            self._cached_search(segment) if len(segment) <= LONGEST_CACHED else self._search(segment)
+            for segment in distinct.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        offsets, ids = bytes_of(pa.array(packed, pa.binary()).take(distinct.indices))
+        return pa.ListArray.from_arrays(offsets[per_text] // 4, ids.view(np.int32))
+
+    def _segments(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The normalised texts cut before each run of spaces, and the index of each text's first segment."""
+        prefixed = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_MARK, " "), 0, 0, self._prefix)
+        offsets, data = bytes_of(pc.if_else(pc.equal(texts, ""), texts, prefixed))
+        is_cut, is_space = np.zeros(len(data) + 1, bool), data == ord(" ")
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1] & self._by_word
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        segments = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return segments, np.searchsorted(cuts, offsets)
+
+
+class Backtracker:
+    """Finds the one cut of a segment in which all neighbouring pieces are compatible."""
 
     def __init__(self, model: PieceModel):
         self._model = model
+        self._compatible = lru_cache(CACHE_ENTRIES)(partial(_are_compatible, model.scores))
         self._automaton = ahocorasick.Automaton()
         for piece in model.shorter:
             self._automaton.add_word(piece, (len(piece) - 1, piece))
         self._automaton.make_automaton()
-        # Words can be encoded apart unless some piece reaches from one word into the next.
-        spans_words = any(" " in piece.lstrip(" ") for piece in model.ids)
-        self._segments = re.compile("(?s).+" if spans_words else " *[^ ]+| +").findall
-        self._cached_ids = lru_cache(CACHE_ENTRIES)(self._packed_ids)
-        self._cached_compatible = lru_cache(CACHE_ENTRIES)(self._compatible)
-
-    def encode(self, text: str) -> np.ndarray:
-        segments = self._segments(self._model.prefix + text.replace(SPACE_MARK, " ")) if text else []
-        cached, uncached = self._cached_ids, self._packed_ids
-        packed = [cached(segment) if len(segment) <= 64 else uncached(segment) for segment in segments]
-        return np.frombuffer(b"".join(packed), np.int32)
-
-    def _packed_ids(self, segment: str) -> bytes:
+
+    def packed_ids(self, segment: str) -> bytes:
+        """The segment's ids as 32-bit integers."""
         known, ids = self._model.ids, array("i")
         for piece in self._cut(segment):
             if piece in known:
@@ -158,7 +173,7 @@ class Encoder:
         longest = list(segment)
         for last, (reach, piece) in self._automaton.iter(segment):
             longest[last - reach] = piece
-        compatible, shorter = self._cached_compatible, self._model.shorter
+        compatible, shorter = self._compatible, self._model.shorter
         failed = bytearray(len(segment) // 8 + 1)
         pieces, position, piece = [], 0, longest[0]
         while True:
@@ -175,9 +190,6 @@ class Encoder:
                 piece = pieces.pop()
                 position -= len(piece)
 
-    def _compatible(self, left: str, right: str) -> bool:
-        return merge(left + right, self._model.scores) == [left, right]
-
 
 class Decoder:
     def __init__(self, model: PieceModel):
@@ -201,6 +213,25 @@ class Decoder:
             return re.sub(r"[\udc80-\udcff]", "�", spelled.decode(errors="surrogateescape"))
 
 
+def _are_compatible(scores: dict[str, float], left: str, right: str) -> bool:
+    return merge(left + right, scores) == [left, right]
+
+
+def _encode_batches(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(model)
+    for batch in batches:
+        for bounds in text_slices(batch["text"]):
+            rows = batch.slice(*bounds)
+            yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": encoder.encode(rows["text"])})
+
+
+def _decode_batches(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = Decoder(model)
+    for batch in batches:
+        texts = [decoder.decode(ids.values.drop_null().to_numpy()) for ids in batch["token_ids"]]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
 def _require_supported(proto: sentencepiece_model_pb2.ModelProto) -> None:
     trainer, normalizer = proto.trainer_spec, proto.normalizer_spec
     unsupported = {

@@ -40,7 +40,7 @@ class Words:
     @classmethod
     def normalized(cls, texts: pa.Array) -> Words:
         """Runs of letters and digits of any script, in lower case."""
-        offsets, data = utf8_of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_MARKS, " "))
+        offsets, data = bytes_of(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_MARKS, " "))
         spaced = data.tobytes().translate(_ASCII_MARKS_TO_SPACES)
         return cls.split(pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced)))
 
@@ -86,7 +86,7 @@ def hash_strings(strings: pa.Array, seed: int = 42) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(encoded)).view(np.int64)
 
 
-def utf8_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The strings' bytes end to end, after the offsets at which each starts."""
     _, offsets, data = strings.buffers()
     if not len(strings) or data is None:
