@@ -213,7 +213,8 @@ class Sampler:
         offers = offers.filter(pc.equal(offers["sweep"], sweep - 1)).sort_by("word_shard")
         parent = self._parent_probability(sweep - 1, offers)
         rates = contents(offers["opening"])[unpack(pairs["contexts"])] * parent[unpack(pairs["words"])]
-        return draw_tables(counts, rates, self.prior.discount, np.random.default_rng([self.prior.seed, sweep, shard, 0]))
+        rng = np.random.default_rng([self.prior.seed, sweep, shard, 0])
+        return draw_tables(counts, rates, self.prior.discount, rng)
 
     def _parent_probability(self, sweep: int, words: pa.Table) -> np.ndarray:
         customers, tables = self.parents[sweep]

@@ -49,8 +49,8 @@ class QualityModel:
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         lines, good = self.judge_lines(texts)
         lengths = pc.utf8_length(lines.values).to_numpy()
-        good_characters, characters = (np.bincount(lines.owners, each, len(texts)) for each in (good * lengths, lengths))
-        return np.minimum(good_characters / np.maximum(characters, 1), 1)
+        characters = np.maximum(np.bincount(lines.owners, lengths, len(texts)), 1)
+        return np.minimum(np.bincount(lines.owners, good * lengths, len(texts)) / characters, 1)
 
     def judge_lines(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The texts' non-blank lines and the probability that each is good."""

@@ -56,10 +56,11 @@ def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
-    by_pattern = listed("filter(spans, span -> span.kind <> 'random')")
+    kinds = ("assign", "access", "hex")
+    by_pattern = listed(f"filter(spans, span -> span.kind IN {kinds})")
     return found.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in ("assign", "access", "hex")),
+        *(f"bigint(size(filter(spans, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in kinds),
         f"sha2({by_pattern}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

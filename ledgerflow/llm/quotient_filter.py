@@ -65,7 +65,8 @@ class QuotientFilter:
     @classmethod
     def from_bytes(cls, packed: bytes) -> QuotientFilter:
         quotient_bits, remainder_bits, size = struct.unpack_from(_HEADER, packed)
-        marks, narrow = np.split(np.frombuffer(packed, np.uint8, offset=struct.calcsize(_HEADER)), [(3 * size + 7) // 8])
+        body = np.frombuffer(packed, np.uint8, offset=struct.calcsize(_HEADER))
+        marks, narrow = np.split(body, [(3 * size + 7) // 8])
         slots = np.zeros((size, 8), np.uint8)
         slots[:, : (remainder_bits + 7) // 8] = narrow.reshape(size, -1)
         marks = np.unpackbits(marks, count=3 * size).view(bool).reshape(3, size)

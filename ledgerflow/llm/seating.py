@@ -8,6 +8,7 @@ customers at ``t`` tables weigh ``S(c, t) * rate ** t`` together, where ``S`` is
 from __future__ import annotations
 
 import numpy as np
+from numpy.random import Generator
 
 from ledgerflow.llm.arrays import runs_of
 
@@ -15,7 +16,7 @@ EXACT_CUSTOMERS = 256
 _DISHES_AT_ONCE = 4096
 
 
-def draw_tables(customers: np.ndarray, rates: np.ndarray | float, discount: float, rng: np.random.Generator) -> np.ndarray:
+def draw_tables(customers: np.ndarray, rates: np.ndarray | float, discount: float, rng: Generator) -> np.ndarray:
     """Reseat all customers of each dish. A dish with at most one customer has no choice."""
     tables, rates = customers.astype(np.int64), np.maximum(np.broadcast_to(rates, len(customers)), 1e-30)
     log_stirling = log_stirling_numbers(min(customers.max(initial=1), EXACT_CUSTOMERS), discount)
@@ -44,7 +45,7 @@ def log_stirling_numbers(most: int, discount: float) -> np.ndarray:
     return logs
 
 
-def _draw_further_tables(others: np.ndarray, rates: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _draw_further_tables(others: np.ndarray, rates: np.ndarray, discount: float, rng: Generator) -> np.ndarray:
     """The tables opened by all but the first of very many customers.
 
     Their number is a sum of coin flips. It is drawn from the binomial distribution with the mean and variance

@@ -74,8 +74,8 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = MAX_SAMPLED_DOCUME
     Ordinary identifiers are the corpus's own words, joined as programmers join them. Each has a random
     counterpart: its digest, written in one of the alphabets that keys come in.
     """
-    texts = bounded_sample(texts_of(docs), max_documents)
-    phrases = texts.select(F.explode(F.regexp_extract_all("text", F.lit("(?:[A-Za-z]+ ){2}[A-Za-z]+"), 0)).alias("words"))
+    three_words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z])(?:[A-Za-z]{1,30} ){2}[A-Za-z]{1,30}"), 0)
+    phrases = bounded_sample(texts_of(docs), max_documents).select(F.explode(three_words).alias("words"))
     words, draw = F.lower("words"), F.pmod(F.xxhash64("words"), F.lit(1 << 30)).cast("int")
     snake, pascal = F.translate(words, " ", "_"), F.translate(F.initcap(words), " ", "")
     identifiers = [

@@ -120,7 +120,9 @@ def _fix_segment(rows: DataFrame, width: int, max_distance: int) -> DataFrame:
     halves = rows.selectExpr("*", f"explode(array(0, {width})) AS half")
     flips = halves.selectExpr("*", f"explode(array({ball})) AS flip")
     moved = flips.where(f"2 * bit_count(flip) <= {max_distance} - bit_count(sought ^ fingerprint)").selectExpr(
-        "fingerprint", "sought ^ shiftleft(flip, free_from + half) AS sought", f"free_from + {width} - half AS free_from"
+        "fingerprint",
+        "sought ^ shiftleft(flip, free_from + half) AS sought",
+        f"free_from + {width} - half AS free_from",
     )
     return moved.selectExpr("*", f"sought & ~shiftleft({(1 << width) - 1}L, free_from) AS fixed_bits")
 
