@@ -48,6 +48,20 @@ def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
+    return as_lists(values, [len(values)])
+
+
+def contents(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values of a column of lists, end to end."""
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
+
+
+def sizes(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The length of each list, 0 for a null one."""
+    return pc.list_value_length(lists).fill_null(0).to_numpy()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mapping of 64-bit integers in which every bit affects all."""
     mixed = values.astype(np.uint64)

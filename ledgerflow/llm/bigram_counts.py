@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_lists, runs_of, scramble
+from ledgerflow.llm.arrays import as_lists, contents, one_list, runs_of, scramble, sizes
 from ledgerflow.llm.tasks import Columns, Shelf, arrow_schema, columns_of, map_groups, map_rows, text_slices
 from ledgerflow.llm.words import Words, hash_strings
 
@@ -104,18 +104,6 @@ def parcels_for(name: str, shards: np.ndarray, sender: dict[str, int], **values:
     return {name: shards[firsts], **senders, **{column: as_lists(each, lengths) for column, each in values.items()}}
 
 
-def contents(parcels: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(parcels).to_numpy()
-
-
-def sizes(parcels: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_value_length(parcels).to_numpy()
-
-
-def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
-    return as_lists(values, [len(values)])
-
-
 def pack(values: np.ndarray) -> list[bytes]:
     """A one-row column of compressed 32-bit integers. Bytes of equal weight are kept together, as they are alike."""
     return [zstandard.compress(values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)]

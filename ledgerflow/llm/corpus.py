@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import owners_of
+from ledgerflow.llm.arrays import owners_of, sizes
 from ledgerflow.llm.tasks import Columns, broadcast_if_small, map_texts, store
 from ledgerflow.llm.words import Words
 from ledgerflow.operators.lookup import join_per_key, join_skewed
@@ -74,7 +74,7 @@ def fetch_passages(
     per_row = places.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*details)).alias("places"))
 
     def cut(batch: pa.RecordBatch) -> Columns:
-        words, rows = split(batch["text"]), owners_of(batch["places"].value_lengths().to_numpy())
+        words, rows = split(batch["text"]), owners_of(sizes(batch["places"]))
         found = dict(zip(details, batch["places"].flatten().flatten()))
         starts = found["start"].to_numpy()
         lengths = np.minimum(found["length"].to_numpy(), words.counts[rows] - starts)

@@ -21,18 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_lists, offsets_of
-from ledgerflow.llm.bigram_counts import (
-    BLOCK_TOKENS,
-    BigramCounts,
-    BlockPairs,
-    contents,
-    count_bigrams,
-    one_list,
-    parcels_for,
-    sizes,
-    unpack,
-)
+from ledgerflow.llm.arrays import as_lists, contents, offsets_of, one_list, sizes
+from ledgerflow.llm.bigram_counts import BLOCK_TOKENS, BigramCounts, BlockPairs, count_bigrams, parcels_for, unpack
 from ledgerflow.llm.corpus import whole_text
 from ledgerflow.llm.seating import draw_tables
 from ledgerflow.llm.tasks import Columns, Shelf, map_groups, store

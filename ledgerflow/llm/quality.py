@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from ledgerflow.llm.arrays import as_lists, offsets_of, owners_of, ranges
+from ledgerflow.llm.arrays import as_lists, contents, offsets_of, owners_of, ranges, sizes
 from ledgerflow.llm.corpus import bounded_sample, texts_of, whole_text
 from ledgerflow.llm.crf import ChainModel
 from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store, text_function
@@ -69,8 +69,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
     schema = "doc_id bigint, part bigint, label int, bins array<tinyint>"
     chains = store(map_texts(labelled_texts(docs, labels, max_rows), _training_chains, schema))
     chains = bounded_sample(chains, max_rows).toArrow().sort_by([("doc_id", "ascending"), ("part", "ascending")])
-    bins = pc.list_flatten(chains["bins"]).to_numpy().reshape(-1, MEASUREMENTS)
-    lengths = pc.list_value_length(chains["bins"]).to_numpy() // MEASUREMENTS
+    bins = contents(chains["bins"]).reshape(-1, MEASUREMENTS)
+    lengths = sizes(chains["bins"]) // MEASUREMENTS
     good = np.repeat(chains["label"].to_numpy(), lengths)
 
     spliced, spliced_lengths = _splice(lengths)
@@ -102,7 +102,7 @@ def label_lines(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def _lines(texts: pa.Array) -> Words:
     lines = pc.split_pattern(texts, "\n")
-    return Words.of_lists(as_lists(pc.ascii_trim_whitespace(lines.flatten()), lines.value_lengths().to_numpy()))
+    return Words.of_lists(as_lists(pc.ascii_trim_whitespace(lines.flatten()), sizes(lines)))
 
 
 def _measure(lines: pa.Array) -> np.ndarray:
@@ -111,8 +111,8 @@ def _measure(lines: pa.Array) -> np.ndarray:
     for kind, members in enumerate(BYTE_KINDS, 1):
         kind_of_byte[list(members.encode())] = kind
     offsets, data = bytes_of(lines)
-    sizes, data = np.diff(offsets), kind_of_byte.take(data)
-    per_kind = np.bincount(owners_of(sizes) * kinds + data, minlength=len(lines) * kinds).reshape(-1, kinds)
+    widths, data = np.diff(offsets), kind_of_byte.take(data)
+    per_kind = np.bincount(owners_of(widths) * kinds + data, minlength=len(lines) * kinds).reshape(-1, kinds)
 
     words = Words.split(lines)
     placed = words.owners << 32 | words.values.dictionary_encode().indices.to_numpy()
@@ -121,11 +121,11 @@ def _measure(lines: pa.Array) -> np.ndarray:
     )
     return np.column_stack(
         [
-            np.digitize(per_kind[:, 1:] / sizes[:, None], SHARE_EDGES),
+            np.digitize(per_kind[:, 1:] / widths[:, None], SHARE_EDGES),
             data[offsets[:-1]],
             data[offsets[1:] - 1],
             np.digitize(words.counts, WORD_COUNT_EDGES),
-            np.digitize(sizes / words.counts, WORD_LENGTH_EDGES),
+            np.digitize(widths / words.counts, WORD_LENGTH_EDGES),
             np.digitize(stutters / words.counts, SHARE_EDGES),
             np.digitize(repeats / words.counts, SHARE_EDGES),
         ]
@@ -156,7 +156,7 @@ def _training_chains(batch: pa.RecordBatch) -> Columns:
 
 def _splice(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shuffle short runs of the chains' lines into new chains: the lines' indexes and the new lengths."""
-    *_, sizes = _cut(lengths, LINES_PER_SPLICE)
-    order = np.random.default_rng(0).permutation(len(sizes))
-    *_, new_lengths = _cut(np.array([sizes.sum()]), LINES_PER_CHAIN)
-    return ranges(offsets_of(sizes)[order], sizes[order]), new_lengths
+    *_, runs = _cut(lengths, LINES_PER_SPLICE)
+    order = np.random.default_rng(0).permutation(len(runs))
+    *_, new_lengths = _cut(np.array([runs.sum()]), LINES_PER_CHAIN)
+    return ranges(offsets_of(runs)[order], runs[order]), new_lengths

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import owners_of, ranges
+from ledgerflow.llm.arrays import contents, owners_of, ranges, sizes
 from ledgerflow.llm.corpus import ROW_KEY, keep_one_per_group, keyed_texts_of
 from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store
 from ledgerflow.llm.words import Words, hash_strings
@@ -138,7 +138,7 @@ def _neighbours(entries: DataFrame, probes: DataFrame, max_distance: int) -> Dat
 def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce each batch's links to one edge per fingerprint, so that a dense group never yields its pairs."""
     for batch in batches:
-        owners = np.repeat(batch["fingerprint"].to_numpy(), batch["near"].value_lengths().to_numpy())
-        nodes, ends = np.unique(np.append(owners, batch["near"].flatten().to_numpy()), return_inverse=True)
+        owners = np.repeat(batch["fingerprint"].to_numpy(), sizes(batch["near"]))
+        nodes, ends = np.unique(np.append(owners, contents(batch["near"])), return_inverse=True)
         roots = nodes[lowest_reachable(len(nodes), *np.split(ends, 2))]
         yield pa.record_batch({"node": nodes[nodes != roots], "other": roots[nodes != roots]})

@@ -1,8 +1,9 @@
 """A toxicity classifier that is regularised with counterfactuals (Garg et al., AIES 2019).
 
-The model is a sparse logistic regression on which words, word stems and pairs of words a text contains. Abuse often
-names its target, so an ordinary model learns that naming a group is itself toxic. Here every labelled sentence that
-names a group is also read with each comparable group in its place, and any change of score is penalised.
+The model is a sparse logistic regression on the logarithms of how often a text holds each word, word stem and
+pair of words. Abuse often names its target, so an ordinary model learns that naming a group is itself toxic. Here
+every labelled sentence that names a group is also read with each comparable group in its place, and any change of
+score is penalised.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_lists, count_pairs, index_in, offsets_of, owners_of, ranges, scramble
+from ledgerflow.llm.arrays import as_lists, contents, count_pairs, index_in, owners_of, scramble, sizes
 from ledgerflow.llm.corpus import bounded_sample, whole_text
 from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store, text_function
 from ledgerflow.llm.training import labelled_texts, minimize, sigmoid
@@ -28,7 +29,8 @@ MAX_TRAINING_ROWS = 10_000
 MAX_FEATURES = 4096
 MAX_COUNTERFACTUALS = 100_000
 # Beginnings of words stand in for stemming, so that unseen inflections and compounds count in any language.
-STEM_LENGTHS = (4, 5, 7)
+# Every word has the empty stem, whose count lets the model allow for chance hits in a long text.
+STEM_LENGTHS = (0, 3, 5, 7)
 
 # Lower-case words for groups of people. Those of one set can stand in for one another in a sentence.
 IDENTITY_TERMS = (
@@ -43,10 +45,12 @@ IDENTITY_TERMS = (
     ("young", "elderly", "disabled", "blind", "deaf", "autistic"),
 )
 
+_SPARSE_ROW = "columns array<int>, values array<double>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    # Hashes of words, stems and pairs of words, and what the presence of each adds to the log odds.
+    # Hashes of words, stems and pairs of words, and what one occurrence of each adds to the log odds.
     features: np.ndarray
     weights: np.ndarray
     bias: float
@@ -56,8 +60,7 @@ class ToxicityModel:
         return text_function(self.score_texts, "double")(whole_text(text))
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
-        rows, present = _present_features(self.features, Words.normalized(texts))
-        return sigmoid(self.bias + np.bincount(rows, self.weights[present], len(texts)))
+        return sigmoid(self.bias + _Matrix.of_texts(self.features, Words.normalized(texts)).times(self.weights))
 
 
 def fit_toxicity(
@@ -82,20 +85,19 @@ def fit_toxicity(
     sample = store(copies.groupBy("label", "family").agg(first).select("first.doc_id", "label", "first.text"))
     terms = hash_strings(pa.array([term for group in identity_terms for term in group], pa.string()))
     features = np.union1d(_telling_features(sample, max_features), terms)
-    examples = map_texts(sample, partial(_examples, features), "doc_id bigint, label int, present array<int>")
+    examples = map_texts(sample, partial(_examples, features), f"doc_id bigint, label int, {_SPARSE_ROW}")
     examples = examples.toArrow().sort_by("doc_id")
-    swaps = map_texts(sample, partial(_swaps, features, identity_terms), "gained array<int>, lost array<int>")
-    swaps = bounded_sample(store(swaps.groupBy("gained", "lost").count()), max_counterfactuals).toArrow()
+    swaps = map_texts(sample, partial(_swaps, features, identity_terms), _SPARSE_ROW)
+    swaps = bounded_sample(store(swaps.groupBy("columns", "values").count()), max_counterfactuals).toArrow()
 
     size, toxic, penalties = len(features), examples["label"].to_numpy(), fairness * swaps["count"].to_numpy()
-    present, gained, lost = (_Rows(rows, size) for rows in (examples["present"], swaps["gained"], swaps["lost"]))
+    texts, differences = _Matrix.of_table(examples), _Matrix.of_table(swaps)
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        log_odds = parameters[-1] + present.times(parameters)
-        changes = gained.times(parameters) - lost.times(parameters)
+        log_odds, changes = parameters[-1] + texts.times(parameters), differences.times(parameters)
         errors, pulls = sigmoid(log_odds) - toxic, 2 * penalties * changes
         loss = np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + np.sum(penalties * changes**2)
-        return loss, np.append(present.spread(errors) + gained.spread(pulls) - lost.spread(pulls), errors.sum())
+        return loss, np.append(texts.spread(errors, size) + differences.spread(pulls, size), errors.sum())
 
     parameters = minimize(objective, size + 1, l1=np.append(np.full(size, l1), 0), iterations=500)
     used = np.flatnonzero(parameters[:-1])
@@ -105,23 +107,48 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: ``doc_id`` and ``score``. Only the text counts, so repeated rows score alike.
 
-    A feature counts once wherever it stands, so one insult is not diluted by a very long text.
+    A feature counts wherever it stands, also at the end of a very long text.
     """
     return docs.select("doc_id", model.score().alias("score"))
 
 
-class _Rows:
-    """A sparse matrix of zeros and ones, from each row's list of columns."""
-
-    def __init__(self, lists: pa.ChunkedArray, width: int):
-        self._rows, self._height = owners_of(pc.list_value_length(lists).to_numpy()), len(lists)
-        self._columns, self._width = pc.list_flatten(lists).to_numpy().astype(np.int64), width
+@dataclass(frozen=True)
+class _Matrix:
+    """A sparse matrix of so many rows, as its entries in order of row."""
+
+    height: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of_texts(cls, features: np.ndarray, words: Words) -> _Matrix:
+        owners, hashes = _features_of(words)
+        hits, found = index_in(features, hashes)
+        rows, columns, counts = count_pairs(owners[hits], found)
+        return cls(len(words.counts), rows, columns, np.log2(1 + counts))
+
+    @classmethod
+    def of_table(cls, table: pa.Table) -> _Matrix:
+        columns, values = table["columns"], table["values"]
+        return cls(len(table), owners_of(sizes(columns)), contents(columns), contents(values))
+
+    def as_columns(self) -> Columns:
+        lengths = np.bincount(self.rows, minlength=self.height)
+        return {"columns": as_lists(self.columns, lengths), "values": as_lists(self.values, lengths)}
+
+    def minus(self, other: _Matrix) -> _Matrix:
+        cells = np.append(self.rows, other.rows) << 32 | np.append(self.columns, other.columns)
+        cells, entries = np.unique(cells, return_inverse=True)
+        values = np.bincount(entries, np.append(self.values, -other.values))
+        return _Matrix(self.height, *np.divmod(cells[values != 0], 1 << 32), values[values != 0].astype(float))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self._rows, weights[self._columns], self._height)
+        return np.bincount(self.rows, self.values * weights[self.columns], self.height)
 
-    def spread(self, per_row: np.ndarray) -> np.ndarray:
-        return np.bincount(self._columns, per_row[self._rows], self._width)
+    def spread(self, per_row: np.ndarray, width: int) -> np.ndarray:
+        """The transposed matrix times a vector."""
+        return np.bincount(self.columns, self.values * per_row[self.rows], width)
 
 
 def _features_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -134,13 +161,6 @@ def _features_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.concatenate([pairs, words.hashes, *stems])
 
 
-def _present_features(features: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text's index and the index of a feature that it has, once and in order."""
-    owners, hashes = _features_of(words)
-    hits, found = index_in(features, hashes)
-    return count_pairs(owners[hits], found)[:2]
-
-
 def _min_hashes(texts: pa.Array) -> np.ndarray:
     """The lowest hash of a text's runs of five words, which near copies mostly share; else that of the text."""
     words = Words.normalized(texts)
@@ -171,30 +191,26 @@ def _distinct_features(batch: pa.RecordBatch) -> Columns:
 
 
 def _examples(features: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    rows, present = _present_features(features, Words.normalized(batch["text"]))
-    return {**columns_of(batch), "present": as_lists(present, np.bincount(rows, minlength=batch.num_rows))}
+    return {**columns_of(batch), **_Matrix.of_texts(features, Words.normalized(batch["text"])).as_columns()}
 
 
 def _swaps(features: np.ndarray, identity_terms: Sequence[Sequence[str]], batch: pa.RecordBatch) -> Columns:
-    """The features that a sentence gains and loses, for each way to swap one of its identity terms."""
-    words = Words.normalized(pc.split_pattern_regex(batch["text"], r"[.!?\n]+").flatten())
-    gained, lost = [], []
+    """How a sentence's features change, for each way to swap one of its identity terms."""
+    sentences = Words.normalized(pc.split_pattern_regex(batch["text"], r"[.!?\n]+").flatten())
+    changes = {"columns": [], "values": []}
+    for original, swapped in _counterfactuals(sentences, identity_terms):
+        difference = _Matrix.of_texts(features, swapped).minus(_Matrix.of_texts(features, original))
+        for name, lists in difference.as_columns().items():
+            changes[name] += lists.to_pylist()
+    return changes
+
+
+def _counterfactuals(sentences: Words, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[Words, Words]]:
+    """The sentences that hold a term, together with the same sentences holding another of its set."""
     for group in identity_terms:
-        mentions, terms = index_in(hash_strings(pa.array(group, pa.string())), words.hashes)
+        mentions, terms = index_in(hash_strings(pa.array(group, pa.string())), sentences.hashes)
         for term in np.unique(terms):
-            rows = np.unique(words.owners[mentions[terms == term]])
-            lengths = words.counts[rows]
-            values, offsets = words.values.take(ranges(words.offsets[rows], lengths)), offsets_of(lengths)
-            readings = [
-                _feature_sets(features, Words(pc.if_else(pc.equal(values, group[term]), other, values), offsets))
-                for other in group
-            ]
-            original = readings.pop(term)
-            gained += [sorted(after - before) for reading in readings for before, after in zip(original, reading)]
-            lost += [sorted(before - after) for reading in readings for before, after in zip(original, reading)]
-    return {"gained": gained, "lost": lost}
-
-
-def _feature_sets(features: np.ndarray, sentences: Words) -> list[set[int]]:
-    rows, present = _present_features(features, sentences)
-    return list(map(set, as_lists(present, np.bincount(rows, minlength=len(sentences.counts))).to_pylist()))
+            original = sentences.take(np.unique(sentences.owners[mentions[terms == term]]))
+            is_term = pc.equal(original.values, group[term])
+            for other in (*group[:term], *group[term + 1 :]):
+                yield original, Words(pc.if_else(is_term, other, original.values), original.offsets)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ledgerflow.llm.arrays import as_lists, offsets_of, owners_of, ranges, scramble
+from ledgerflow.llm.arrays import as_lists, offsets_of, owners_of, ranges, scramble, sizes
 
 _ASCII_MARKS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _OTHER_MARKS = r"[^\pL\pN\pM\x00-\x7f]"
@@ -30,7 +30,7 @@ class Words:
         """The non-empty strings of each list."""
         values = lists.flatten()
         filled = pc.binary_length(values).to_numpy() > 0
-        return cls(values.filter(filled), offsets_of(filled)[offsets_of(lists.value_lengths().to_numpy())])
+        return cls(values.filter(filled), offsets_of(filled)[offsets_of(sizes(lists))])
 
     @classmethod
     def split(cls, texts: pa.Array) -> Words:
@@ -58,6 +58,10 @@ class Words:
         encoded = self.values.dictionary_encode()
         return hash_strings(encoded.dictionary)[encoded.indices.to_numpy()]
 
+    def take(self, texts: np.ndarray) -> Words:
+        """The words of the texts with these indexes."""
+        return Words(self.values.take(ranges(self.offsets[texts], self.counts[texts])), offsets_of(self.counts[texts]))
+
     def gram_starts(self, length: int) -> np.ndarray:
         """The index of the first word of every run of ``length`` words within one text."""
         return ranges(self.offsets[:-1], np.maximum(self.counts - length + 1, 0))
