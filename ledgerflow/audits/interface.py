@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.audits.reconciliation import lines_against_distributions
 from ledgerflow.config import CREDIT_CLASS, Settings
-from ledgerflow.functions.accounts import SEGMENTS, routed_type
+from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.text import all_present, reasons
+from ledgerflow.operators.accounting import with_expected_type
 from ledgerflow.operators.corrections import repeated_line_keys
-from ledgerflow.operators.lookup import absent_from, join_per_key, join_skewed, possible_repeats
+from ledgerflow.operators.lookup import HotKeys, absent_from, join_per_key, join_skewed, with_origin
 from ledgerflow.operators.ordering import running_totals
-from ledgerflow.sources.schemas import BILLED_CUSTOMER, DOCUMENT_NUMBER, GROUP_KEY, LINE_KEY
+from ledgerflow.operators.reversals import SALE, sales_billed_again
+from ledgerflow.sources.schemas import ATTRIBUTES, BILLED_CUSTOMER, DOCUMENT_NUMBER, GROUP_KEY, LINE_KEY
 from ledgerflow.sources.scratch import materialize, materialize_all
 
 
@@ -33,12 +36,10 @@ def with_broken_rules(lines: DataFrame, trx_types: DataFrame, catalog: DataFrame
         items=unknown("inventory_item_id", catalog.select("inventory_item_id"), "unknown_item"),
         customers=unknown(BILLED_CUSTOMER, accounts.select("cust_account_id"), "unknown_customer"),
     )
-    checked = (
-        lines.transform(join_skewed, found["keys"], LINE_KEY)
-        .transform(join_per_key, found["types"], ["cust_trx_type_id"])
-        .transform(join_per_key, found["items"], ["inventory_item_id"], nulls_match=True)
-        .transform(join_per_key, found["customers"], [BILLED_CUSTOMER], nulls_match=True)
-    )
+    checked = join_skewed(with_origin(lines), found["keys"], LINE_KEY)
+    for name, key in (("types", "cust_trx_type_id"), ("items", "inventory_item_id"), ("customers", BILLED_CUSTOMER)):
+        hot = HotKeys.find(lines, [key], found[name])
+        checked = join_per_key(checked, found[name], [key], nulls_match=name != "types", hot=hot)
     broken = reasons(
         (~all_present("trx_number", "trx_date", *LINE_KEY), "missing_value"),
         (F.col("repeated_key"), "repeated_key"),
@@ -52,6 +53,22 @@ def with_broken_rules(lines: DataFrame, trx_types: DataFrame, catalog: DataFrame
     return checked.select(*lines.columns, broken.alias("reasons"))
 
 
+def invoice_faults(checked: DataFrame, revenue: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
+    """One row per invoice among the lines of ``with_broken_rules``, with the ``reasons`` to hold it back, or null."""
+    lines = materialize(checked.selectExpr(*ATTRIBUTES, "trx_number", "amount", "reasons IS NOT NULL AS bad_line"))
+    unbalanced = lines_against_distributions(lines, revenue).where("status <> 'ok'")
+    unlisted = _on_unknown_accounts(revenue, ledger_accounts).where(all_present(*ATTRIBUTES))
+    marks = unbalanced.select(*ATTRIBUTES, F.lit(True).alias("mark")).union(unlisted.select(*ATTRIBUTES, F.lit(False)))
+    faulty_keys = marks.groupBy(*ATTRIBUTES).agg(
+        F.expr("bool_or(mark) AS unbalanced"), F.expr("bool_or(NOT mark) AS unknown_account")
+    )
+    marked = join_skewed(lines.where("trx_number IS NOT NULL"), materialize(faulty_keys), ATTRIBUTES, nulls_match=True)
+    group = F.coalesce(GROUP_KEY, F.lit(""))
+    faults = [(F.bool_or(name), name) for name in ("bad_line", "unbalanced", "unknown_account")]
+    held_for = reasons((F.min(group) < F.max(group), "mixed"), *faults, separator=",")
+    return marked.groupBy("trx_number").agg(held_for.alias("reasons"))
+
+
 def number_gaps(lines: DataFrame) -> DataFrame:
     """Ranges of unused invoice numbers, and how many in each were retired by a split.
 
@@ -77,17 +94,8 @@ def number_gaps(lines: DataFrame) -> DataFrame:
 
 def double_billed(lines: DataFrame) -> DataFrame:
     """Sales that separate runs put on separate invoices, with what was billed after the first run."""
-    sale = ("document_number", "inventory_item_id", "quantity", "trx_date", "purchase_order")
-    complete = lines.withColumnRenamed(DOCUMENT_NUMBER, "document_number").where(
-        all_present("document_number", "inventory_item_id", "trx_number", "creation_date")
-    )
-    rows = possible_repeats(complete.select(*sale, "trx_number", "creation_date", "amount"), sale)
-    sales = rows.groupBy(*sale).agg(
-        F.min("creation_date").alias("first_run"),
-        F.expr("min(creation_date) < max(creation_date) AND min(trx_number) < max(trx_number) AS billed_again"),
-    )
-    repeats = join_skewed(rows, sales.where("billed_again"), sale, "inner", nulls_match=True)
-    return repeats.groupBy(*sale).agg(
+    repeats = sales_billed_again(lines.select(*SALE, "trx_number", "creation_date", "amount"))
+    return repeats.groupBy(F.col(DOCUMENT_NUMBER).alias("document_number"), *SALE[1:]).agg(
         F.count_distinct("trx_number").alias("invoice_count"),
         F.expr("min(CASE WHEN creation_date = first_run THEN trx_number END) AS first_trx_number"),
         F.expr("count_if(creation_date > first_run) AS excess_rows"),
@@ -97,17 +105,10 @@ def double_billed(lines: DataFrame) -> DataFrame:
 
 def misrouted_revenue(lines: DataFrame, cost_accounts: DataFrame, settings: Settings) -> DataFrame:
     """Per item, lines posted under another transaction type than its business line now calls for."""
-    routes = [*settings.routes.values(), settings.default_route]
-    posted_type = F.col("posted_type_id")
-    is_invoice = posted_type.isin([route.invoice_type for route in routes])
-    routed = lines.withColumnRenamed("cust_trx_type_id", "posted_type_id").where(
-        is_invoice | posted_type.isin([route.credit_type for route in routes])
-    )
-    compared = join_skewed(routed, cost_accounts, ["inventory_item_id"], "inner").withColumn(
-        "expected_type_id", routed_type(is_invoice, settings)
-    )
+    compared = with_expected_type(lines, cost_accounts, settings)
     return (
-        compared.where("posted_type_id <> expected_type_id")
+        compared.withColumnRenamed("cust_trx_type_id", "posted_type_id")
+        .where("posted_type_id <> expected_type_id")
         .groupBy("inventory_item_id", "posted_type_id", "expected_type_id")
         .agg(
             F.count("*").alias("line_count"),
@@ -119,9 +120,8 @@ def misrouted_revenue(lines: DataFrame, cost_accounts: DataFrame, settings: Sett
 
 def unknown_accounts(revenue: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
     """Segment combinations that distributions use but the chart of accounts does not list."""
-    chart = ledger_accounts.select(*SEGMENTS).distinct()
     return (
-        join_skewed(revenue, chart, SEGMENTS, "anti", nulls_match=True)
+        _on_unknown_accounts(revenue, ledger_accounts)
         .groupBy(*SEGMENTS)
         .agg(
             F.count("*").alias("distribution_count"),
@@ -129,3 +129,7 @@ def unknown_accounts(revenue: DataFrame, ledger_accounts: DataFrame) -> DataFram
             total("amount").alias("amount"),
         )
     )
+
+
+def _on_unknown_accounts(revenue: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
+    return join_skewed(revenue, ledger_accounts.select(*SEGMENTS).distinct(), SEGMENTS, "anti", nulls_match=True)

@@ -38,54 +38,54 @@ def stuck_feed_rows(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Feed rows that every run silently skips, so that they are neither billed nor rejected."""
-    return feed_quality.stuck_rows(read_books(spark, source).read(FEED), settings, as_of)
+    return feed_quality.stuck_rows(read_books(spark, source).scan(FEED), settings, as_of)
 
 
 def resent_feed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Feed lines that repeat an earlier line under a new sequence number."""
-    return feed_quality.resent_lines(read_books(spark, source).read(FEED))
+    return feed_quality.resent_lines(read_books(spark, source).scan(FEED))
 
 
 def late_feed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Lines that arrived days after their document began, which daily runs bill as separate invoices."""
-    return feed_quality.late_lines(read_books(spark, source).read(FEED))
+    return feed_quality.late_lines(read_books(spark, source).scan(FEED))
 
 
 def partly_posted_documents(spark: SparkSession, source: str) -> DataFrame:
     """Documents that were billed only in part."""
-    return feed_quality.partly_posted(read_books(spark, source).read(FEED))
+    return feed_quality.partly_posted(read_books(spark, source).scan(FEED))
 
 
 def rejection_backlog_aging(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How long rejected rows, which no run retries by itself, have waited, by customer and reason."""
-    return feed_quality.rejection_backlog(read_books(spark, source).read(FEED, process_flag=REJECTED), as_of)
+    return feed_quality.rejection_backlog(read_books(spark, source).scan(FEED, process_flag=REJECTED), as_of)
 
 
 def quantity_outliers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lines with a quantity far above the usual one for the item. Posting bills any quantity."""
-    return feed_quality.outlying_quantities(read_books(spark, source).read(FEED), settings)
+    return feed_quality.outlying_quantities(read_books(spark, source).scan(FEED), settings)
 
 
 def profile_feed_columns(spark: SparkSession, source: str) -> DataFrame:
     """A monthly profile of the feed's text columns, to catch format changes before they cause rejections."""
-    return feed_profile.column_profile(read_books(spark, source).read(FEED))
+    return feed_profile.column_profile(read_books(spark, source).scan(FEED))
 
 
 def approx_feed_cardinality(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Estimated distinct documents, item codes and orders, from stored monthly sketches."""
     books = open_books(spark, source, target)
-    stored = books.publish_table(FEED_SKETCHES, feed_profile.monthly_sketches(books.read(FEED)))
+    stored = books.publish_table(FEED_SKETCHES, feed_profile.monthly_sketches(books.scan(FEED)))
     return feed_profile.estimate_cardinality(stored)
 
 
 def frequent_feed_items(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The item codes that dominate each month's feed, with approximate counts."""
-    return feed_profile.frequent_items(read_books(spark, source).read(FEED), settings)
+    return feed_profile.frequent_items(read_books(spark, source).scan(FEED), settings)
 
 
 def document_families(spark: SparkSession, source: str) -> DataFrame:
     """Invoices, back orders and credits linked by purchase orders, to settle a dispute as a whole."""
-    return linking.families(read_books(spark, source).read(FEED))
+    return linking.families(read_books(spark, source).scan(FEED))
 
 
 def ambiguous_lookup_keys(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -94,12 +94,12 @@ def ambiguous_lookup_keys(spark: SparkSession, source: str, settings: Settings =
     types, catalog = type_accounts(books), scan_catalog(books, settings)
     return master_data.ambiguous_keys(
         {
-            "document_type": books.read("type_map").select("feed_type"),
+            "document_type": books.scan("type_map").select("feed_type"),
             "type_name": types.select(F.upper("type_name")),
             "type_id": types.select("cust_trx_type_id"),
             "item_code": catalog.select(bare_code("item_code")),
-            "item_cost": item_accounts(catalog, books.read("ledger_accounts")).select("inventory_item_id", "copies"),
-            "item_rights": books.read("item_rights").select("inventory_item_id"),
+            "item_cost": item_accounts(catalog, books.scan("ledger_accounts")).select("inventory_item_id", "copies"),
+            "item_rights": books.scan("item_rights").select("inventory_item_id"),
             "price": scan_general_prices(books, settings).select("item_code"),
         }
     )
@@ -122,13 +122,13 @@ def rank_master_data_fixes(spark: SparkSession, source: str, settings: Settings
 def suggest_item_matches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The closest catalogue item for every feed code that matches nothing, allowing for one typo."""
     books = read_books(spark, source)
-    return item_codes.closest_items(books.read(FEED), scan_catalog(books, settings), settings)
+    return item_codes.closest_items(books.scan(FEED), scan_catalog(books, settings), settings)
 
 
 def discover_item_suffixes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Packaging suffixes missing from the settings, and how many unmatched lines each would recover."""
     books = read_books(spark, source)
-    return item_codes.unlisted_suffixes(books.read(FEED), scan_catalog(books, settings), settings)
+    return item_codes.unlisted_suffixes(books.scan(FEED), scan_catalog(books, settings), settings)
 
 
 def duplicate_item_clusters(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -146,7 +146,7 @@ def reconcile_lines_distributions(spark: SparkSession, source: str, settings: Se
 def reconcile_feed_to_invoices(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the feed rows marked done were really invoiced, in full and no more."""
     books = read_books(spark, source)
-    billed = books.read(FEED, process_flag=DONE).where(is_ours(settings) & is_billable())
+    billed = books.scan(FEED, process_flag=DONE).where(is_ours(settings) & is_billable())
     return reconciliation.feed_against_lines(billed, scan_posted(books, settings))
 
 
@@ -155,8 +155,8 @@ def quarantine_interface_lines(
 ) -> DataFrame:
     """Divide the waiting lines into a clean table and a quarantine; show the latter with its reasons."""
     books = open_books(spark, source, target)
-    masters = (books.read("trx_types"), scan_catalog(books, settings), books.read("cust_accounts"))
-    checked, draft = interface.with_broken_rules(books.read(LINES), *masters), books.draft()
+    masters = (books.scan("trx_types"), scan_catalog(books, settings), books.scan("cust_accounts"))
+    checked, draft = interface.with_broken_rules(books.carry(LINES), *masters), books.draft()
     run_together(
         spark,
         lambda: draft.replace(QUARANTINED_LINES, checked.where("reasons IS NOT NULL")),
@@ -184,4 +184,4 @@ def audit_posted_routing(spark: SparkSession, source: str, settings: Settings =
 def unknown_revenue_accounts(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Assembled revenue accounts that are not in the chart of accounts, which posting never checks."""
     books = read_books(spark, source)
-    return interface.unknown_accounts(scan_revenue(books, settings), books.read("ledger_accounts"))
+    return interface.unknown_accounts(scan_revenue(books, settings), books.scan("ledger_accounts"))

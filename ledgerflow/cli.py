@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.audits import queries as audit_queries
 from ledgerflow.config import DEFAULTS, load_settings
 from ledgerflow.models import queries as model_queries
-from ledgerflow.plans import maintenance, step_queries
+from ledgerflow.plans import maintenance, settlement, step_queries
 from ledgerflow.plans.backfill import backfill
-from ledgerflow.plans.intake import load_deliveries
+from ledgerflow.plans.cycle import run_cycle
+from ledgerflow.plans.intake import merge_delivery
 from ledgerflow.plans.posting import PostingJob
 from ledgerflow.reports import queries as report_queries
 from ledgerflow.session import build_session
-from ledgerflow.sources.books import Books, check_input_files, open_books
+from ledgerflow.sources.books import Books, open_books
 from ledgerflow.sources.feed_files import read_deliveries
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, LINES
 from ledgerflow.streaming import feed as feed_streams
@@ -60,7 +61,6 @@ STREAMS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(arguments)
     spark = build_session(f"ledgerflow {args.command}")
-    check_input_files(spark, args.source)
     args.run(spark, args)
 
 
@@ -69,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     _add_posting_commands(commands)
     _add_upkeep_commands(commands)
+    _add_settlement_commands(commands)
 
     report = _command(commands, "report", "run a preview, audit, report or model", _report)
     report.add_argument("name", choices=sorted(REPORTS), metavar="NAME", help=", ".join(sorted(REPORTS)))
@@ -97,7 +98,14 @@ def _add_posting_commands(commands: Commands) -> None:
         lambda books, args: backfill(books, _posting(books, args), args.months_per_step),
     )
     monthly.add_argument("--months-per-step", type=int, help="months to publish at a time (default: all)")
-    for command in (post, retry, monthly):
+    cycle = _job(
+        commands,
+        "cycle",
+        "post, retry, reprice and archive",
+        lambda books, args: run_cycle(books, _posting(books, args), args.cutoff),
+    )
+    cycle.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="rows loaded from then on stay")
+    for command in (post, retry, monthly, cycle):
         command.add_argument("--run-time", type=datetime.fromisoformat, help="stamp on new lines (default: now)")
         command.add_argument("--documents", help="text file of the only document numbers to post, one per line")
         command.add_argument("--pricing", type=resolve_name, metavar="MODULE:FUNCTION", help="pricing rule to use")
@@ -108,10 +116,17 @@ def _add_upkeep_commands(commands: Commands) -> None:
         commands,
         "load",
         "load CSV extracts into the feed",
-        lambda books, args: load_deliveries(books, read_deliveries(books.spark, args.deliveries, **dict(args.set))),
+        lambda books, args: merge_delivery(books, read_deliveries(books.spark, args.deliveries, **dict(args.set))),
     )
     load.add_argument("--deliveries", nargs="+", required=True, help="folders of CSV files")
     _add_options(load, "option of Spark's CSV reader")
+    merge = _job(
+        commands,
+        "merge",
+        "merge Parquet deliveries into the feed",
+        lambda books, args: merge_delivery(books, books.spark.read.parquet(*args.deliveries, mergeSchema=True)),
+    )
+    merge.add_argument("--deliveries", nargs="+", required=True, help="Parquet files or folders")
 
     for name, purpose, upkeep in (
         ("close-zero", "close pending rows of quantity zero", maintenance.close_zero_rows),
@@ -131,6 +146,28 @@ def _add_upkeep_commands(commands: Commands) -> None:
     _job(commands, "compact", "merge the folders that appends left", lambda books, _: maintenance.compact_tables(books))
 
 
+def _add_settlement_commands(commands: Commands) -> None:
+    _job(
+        commands,
+        "release",
+        "hand sound invoices over to receivables",
+        lambda books, args: settlement.release_invoices(books, args.settings),
+    )
+    _job(
+        commands,
+        "reverse",
+        "credit sales that were billed twice",
+        lambda books, args: settlement.reverse_excess_lines(books, args.settings, datetime.now()),
+    )
+    back_out = _job(
+        commands,
+        "back-out",
+        "undo posting runs",
+        lambda books, args: settlement.back_out_runs(books, args.settings, args.since),
+    )
+    back_out.add_argument("--since", type=datetime.fromisoformat, required=True, help="time of the first run to undo")
+
+
 def _command(commands: Commands, name: str, purpose: str, run: Callable[..., None]) -> argparse.ArgumentParser:
     command = commands.add_parser(name, help=purpose, description=purpose)
     command.add_argument("--source", required=True, help="folder of <table>.parquet files, or another job's target")

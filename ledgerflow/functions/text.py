@@ -2,27 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+_LINE_ESCAPES = {"\\": r"\\", "\n": r"\n", "\r": r"\r"}
 
 
 def blank_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def quoted(name: str) -> str:
+    """A column name of any spelling, as SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def trimmed(name: str) -> Column:
     """The column without leading and trailing spaces, null if nothing is left. Tabs stay."""
     return F.expr(f"nullif(trim(`{name}`), '')")
 
 
-def blanks_to_null(frame: DataFrame) -> DataFrame:
-    """Turn empty text into null in every text column."""
-    return frame.selectExpr(
-        *(
-            f"nullif(`{name}`, '') AS `{name}`" if kind == "string" else f"`{name}`"
-            for name, kind in frame.dtypes
-        )
-    )
+def blanks_to_null(frame: DataFrame, columns: StructType | None = None) -> DataFrame:
+    """The given columns, by default all, with empty text turned into null."""
+    names = {quoted(column.name): column.dataType == StringType() for column in columns or frame.schema}
+    return frame.selectExpr(*(f"nullif({name}, '') AS {name}" if is_text else name for name, is_text in names.items()))
+
+
+def is_among(name: str, texts: Iterable[str]) -> Column:
+    """Whether the column holds one of the texts. Unlike ``isin``, this is built in one call however many there are."""
+    listed = ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return F.expr(f"{name} IN ({listed})")
+
+
+def on_one_line(text: Column | str) -> Column:
+    """The text with its backslashes and line breaks escaped, as in a string literal."""
+    return reduce(lambda done, escape: F.replace(done, *map(F.lit, escape)), _LINE_ESCAPES.items(), text)
+
+
+def from_one_line(text: Column | str) -> Column:
+    """Undo ``on_one_line``."""
+
+    def restore(part: Column) -> Column:
+        return reduce(lambda done, plain: F.replace(done, F.lit(_LINE_ESCAPES[plain]), F.lit(plain)), "\n\r", part)
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), restore), "\\")
 
 
 def all_present(*names: str) -> Column:

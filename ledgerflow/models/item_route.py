@@ -26,16 +26,14 @@ def route_labels(settings: Settings) -> list[str]:
 def describe_items(catalog: DataFrame, cost_accounts: DataFrame, settings: Settings) -> DataFrame:
     """One row per item with its ``words``, and its ``known_route`` if it has a cost account.
 
-    An item with several catalogue rows is represented by its lowest description and code.
+    An item with several catalogue rows has the words of all their descriptions and codes.
     """
-    items = catalog.groupBy("inventory_item_id").agg(
-        F.expr("lower(concat_ws(' ', min(description), min(item_code))) AS text")
-    )
+    words = F.regexp_extract_all(F.lower(F.concat_ws(" ", "description", "item_code")), F.lit(r"\p{L}+"), 0)
+    per_item = catalog.select("inventory_item_id", F.explode_outer(words).alias("word")).groupBy("inventory_item_id")
+    items = per_item.agg(F.sort_array(F.collect_set("word")).alias("words"))
     route = F.when(F.col(BUSINESS_LINE).isin(list(settings.routes)), F.col(BUSINESS_LINE)).otherwise(OTHER_ROUTE)
     return item_cost_segments(items, cost_accounts).select(
-        "inventory_item_id",
-        F.when(F.col("has_cost_account"), route).alias("known_route"),
-        F.array_distinct(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("words"),
+        "inventory_item_id", F.when(F.col("has_cost_account"), route).alias("known_route"), "words"
     )
 
 

@@ -34,7 +34,7 @@ def predict_line_rejection(
 ) -> DataFrame:
     """Learn from lines loaded before ``score_from``, save the model, and give later lines their risk."""
     books = open_books(spark, source, target)
-    rows, is_recent = books.read(FEED).where(is_billable()), F.col("loaded_at") >= wall_clock(score_from)
+    rows, is_recent = books.scan(FEED).where(is_billable()), F.col("loaded_at") >= wall_clock(score_from)
     fitted = rejection.fit(rejection.describe_lines(rows.where(~is_recent), settings))
     model = rejection.load(rejection.save(fitted, books))
     return rejection.score(rejection.describe_lines(rows.where(is_recent), settings), model)
@@ -56,12 +56,12 @@ def forecast_item_demand(
 ) -> DataFrame:
     """Units per item expected in ``month``, from the feed's history before it, for revenue planning."""
     books = read_books(spark, source)
-    return demand.forecast(monthly_units(books.read(FEED), scan_catalog(books, settings), settings), month)
+    return demand.forecast(monthly_units(books.scan(FEED), scan_catalog(books, settings), settings), month)
 
 
 def score_unusual_invoices(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """All invoices ranked for review by how unlike their customer's other invoices they are."""
     books = read_books(spark, source)
     return unusual_invoices.rank_invoices(
-        unusual_invoices.measure_invoices(books.read(LINES), scan_revenue(books, settings))
+        unusual_invoices.measure_invoices(books.scan(LINES), scan_revenue(books, settings))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import label_of_greatest, repeatable_sum, total
 from ledgerflow.functions.text import all_present
-from ledgerflow.operators.lookup import join_per_key, join_skewed
+from ledgerflow.operators.lookup import HotKeys, join_per_key, join_skewed
 from ledgerflow.operators.ordering import nulls_last, running_totals
 from ledgerflow.sources.schemas import BILLED_CUSTOMER, CONTEXT, LINE_KEY
 from ledgerflow.sources.scratch import materialize
@@ -36,8 +36,8 @@ TWO_SIDED = ("amount", "posting_delay")
 PRIOR_INVOICES = 10
 
 
-def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
-    """One row per customer and invoice, with its totals and a column ``x_<name>`` per measure."""
+def compare_lines(lines: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Each invoice line with the revenue ``booked`` for it and its customer's habits for the item."""
     rows = lines.where(all_present(BILLED_CUSTOMER, "trx_number")).selectExpr(
         f"{BILLED_CUSTOMER} AS cust_account_id",
         *LINE_KEY,
@@ -52,21 +52,25 @@ def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
         F.try_divide(repeatable_sum("log_price"), F.count("log_price")).alias("usual_log_price"),
     )
     booked = revenue.groupBy(*LINE_KEY).agg(F.sum("amount").alias("booked"))
-    compared = join_skewed(rows, habits, ["inventory_item_id", "cust_account_id"], nulls_match=True)
+    # A line with an incomplete key has no distribution, so it need not wait for one in the join.
+    has_key, habit = all_present(*LINE_KEY), ["inventory_item_id", "cust_account_id"]
+    keyed = join_skewed(rows.where(has_key), booked, LINE_KEY)
+    compared = keyed.unionByName(rows.where(~has_key), allowMissingColumns=True)
+    return join_per_key(compared, habits, habit, nulls_match=True, hot=HotKeys.find(rows, habit, habits))
+
+
+def measure_invoices(lines: DataFrame, revenue: DataFrame) -> DataFrame:
+    """One row per customer and invoice, with its totals and a column ``x_<name>`` per measure."""
     unbooked = F.expr("sum(CASE WHEN booked = amount THEN 0 ELSE abs(amount) END)")
-    return (
-        join_per_key(compared, booked, LINE_KEY)
-        .groupBy(*INVOICE)
-        .agg(
-            F.count("*").alias("line_count"),
-            total("amount").alias("amount"),
-            F.expr("ln(count(*)) AS x_line_count"),
-            F.expr("log1p(coalesce(sum(abs(amount)), 0)) AS x_amount"),
-            (-repeatable_sum("ln(purchases)") / F.count("*")).alias("x_item_mix"),
-            F.expr("coalesce(max(abs(log_price - usual_log_price)), 0) AS x_price"),
-            F.expr("asinh(avg(delay)) AS x_posting_delay"),
-            F.try_divide(unbooked, F.sum(F.abs("amount"))).cast("double").alias("x_unbooked_share"),
-        )
+    return compare_lines(lines, revenue).groupBy(*INVOICE).agg(
+        F.count("*").alias("line_count"),
+        total("amount").alias("amount"),
+        F.expr("ln(count(*)) AS x_line_count"),
+        F.expr("log1p(coalesce(sum(abs(amount)), 0)) AS x_amount"),
+        (-repeatable_sum("ln(purchases)") / F.count("*")).alias("x_item_mix"),
+        F.expr("coalesce(max(abs(log_price - usual_log_price)), 0) AS x_price"),
+        F.expr("asinh(avg(delay)) AS x_posting_delay"),
+        F.try_divide(unbooked, F.sum(F.abs("amount"))).cast("double").alias("x_unbooked_share"),
     )
 
 

@@ -16,7 +16,7 @@ from ledgerflow.functions.accounts import (
 )
 from ledgerflow.functions.text import is_true
 from ledgerflow.operators.customers import BILL_TO
-from ledgerflow.operators.lookup import join_per_key, sole_rows
+from ledgerflow.operators.lookup import join_per_key, join_skewed, sole_rows
 
 
 def type_accounts(trx_types: DataFrame, ledger_accounts: DataFrame) -> DataFrame:
@@ -58,6 +58,15 @@ def route_trx_type(lines: DataFrame, settings: Settings) -> DataFrame:
     return lines.withColumn("cust_trx_type_id", chosen)
 
 
+def with_expected_type(posted: DataFrame, costs: DataFrame, settings: Settings) -> DataFrame:
+    """Posted lines of a routed type whose item is in ``cost_accounts``, with today's ``expected_type_id``."""
+    routes, posted_type = [*settings.routes.values(), settings.default_route], F.col("cust_trx_type_id")
+    is_invoice = posted_type.isin([route.invoice_type for route in routes])
+    routed = posted.where(is_invoice | posted_type.isin([route.credit_type for route in routes]))
+    costed = join_skewed(routed, costs, ["inventory_item_id"], "inner")
+    return costed.withColumn("expected_type_id", routed_type(is_invoice, settings))
+
+
 def is_revenue_share(rule: RevenueShareRule) -> Column:
     """Whether the row's item format and ``rights`` fall under the rule. Never null."""
     return is_true((F.col(ITEM_FORMAT) == rule.item_format) & (F.col("rights") == rule.rights))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.config import InterfaceDefaults
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.functions.text import all_present
 from ledgerflow.operators.accounting import compose_revenue_account, item_cost_segments, revalidate_trx_type
-from ledgerflow.operators.lookup import absent_from, join_skewed, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import HotKeys, absent_from, join_per_key, join_skewed, lookup_exactly_one, sole_rows
 from ledgerflow.sources.schemas import CONTEXT, LINE_KEY
 
-_PRICE_IS_STALE = "new_price IS NOT NULL AND unit_selling_price IS DISTINCT FROM new_price"
+ENTRY_KEY = (*LINE_KEY, "account_class")
 
 
 def repeated_line_keys(lines: DataFrame) -> DataFrame:
@@ -51,33 +52,52 @@ def current_prices(catalog: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.selectExpr("inventory_item_id", "price AS new_price")
 
 
-def price_changes(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row per line whose price is not the current one, with the values before and after."""
-    stale = join_skewed(lines, prices, ["inventory_item_id"], "inner").where(_PRICE_IS_STALE)
-    return stale.selectExpr(
-        *LINE_KEY,
-        "trx_number",
-        "unit_selling_price AS old_price",
-        "new_price",
-        "amount AS old_amount",
-        "quantity * new_price AS new_amount",
-    )
-
-
-def reprice(lines: DataFrame, prices: DataFrame, context: str) -> DataFrame:
-    """All lines, those of the context with a stale price carrying the current price and amount."""
-    stale = (F.col(CONTEXT) == context) & F.expr(_PRICE_IS_STALE)
-    updates = {"unit_standard_price": "new_price", "unit_selling_price": "new_price", "amount": "quantity * new_price"}
-    changed = {name: F.when(stale, F.expr(value)).otherwise(F.col(name)) for name, value in updates.items()}
-    return join_skewed(lines, prices, ["inventory_item_id"]).withColumns(changed).drop("new_price")
+@dataclass(frozen=True)
+class Repricing:
+    """Gives the lines of a context their ``current_prices``, except for those with one of the ``exempt`` keys."""
+
+    prices: DataFrame
+    exempt: DataFrame | None
+    context: str
+
+    def stale(self, lines: DataFrame) -> DataFrame:
+        """The lines whose price is not the current one, with that ``new_price``."""
+        return self._with_new_price(lines).where("new_price IS NOT NULL")
+
+    def changes(self, lines: DataFrame) -> DataFrame:
+        """One row per stale line, with the values before and after."""
+        return self.stale(lines).selectExpr(
+            *LINE_KEY,
+            "trx_number",
+            "unit_selling_price AS old_price",
+            "new_price",
+            "amount AS old_amount",
+            "quantity * new_price AS new_amount",
+        )
+
+    def apply(self, lines: DataFrame) -> DataFrame:
+        """All lines, the stale ones carrying the current price and amount."""
+        new = {"unit_standard_price": "new_price", "unit_selling_price": "new_price", "amount": "quantity * new_price"}
+        changed = {name: F.expr(f"if(new_price IS NULL, {name}, {value})") for name, value in new.items()}
+        return self._with_new_price(lines).withColumns(changed).drop("new_price")
+
+    def _with_new_price(self, lines: DataFrame) -> DataFrame:
+        hot_items = HotKeys.find(lines, ["inventory_item_id"], self.prices)
+        is_stale = (F.col(CONTEXT) == self.context) & F.expr("unit_selling_price IS DISTINCT FROM new_price")
+        if self.exempt is not None:
+            lines = join_skewed(lines, self.exempt.withColumn("_exempt", F.lit(True)), LINE_KEY)
+            is_stale &= F.isnull("_exempt")
+        priced = join_per_key(lines, self.prices, ["inventory_item_id"], hot=hot_items)
+        return priced.withColumn("new_price", F.when(is_stale, F.col("new_price"))).drop("_exempt")
+
+
+def changed_entries(changes: DataFrame, lines: DataFrame, account_class: str) -> DataFrame:
+    """The ``new_amount`` for each ``ENTRY_KEY`` that names one changed line and no other."""
+    unambiguous = join_skewed(changes.select(*LINE_KEY, "new_amount"), repeated_line_keys(lines), LINE_KEY, "anti")
+    return unambiguous.withColumn("account_class", F.lit(account_class))
 
 
-def reprice_distributions(
-    distributions: DataFrame, changes: DataFrame, lines: DataFrame, fixed: InterfaceDefaults
-) -> DataFrame:
-    """All distributions, with new amounts on revenue entries that name one changed line and no other."""
-    unambiguous = join_skewed(changes.select(*LINE_KEY, "new_amount"), repeated_line_keys(lines), LINE_KEY, "anti")
-    found = join_skewed(distributions, unambiguous.withColumn("_changed", F.lit(True)), LINE_KEY)
-    changed = F.col("_changed") & (F.col("account_class") == fixed.account_class)
-    amount = F.when(changed, F.col("new_amount")).otherwise(F.col("amount"))
-    return found.withColumn("amount", amount).drop("new_amount", "_changed")
+def reprice_distributions(distributions: DataFrame, amounts: DataFrame) -> DataFrame:
+    """All distributions, those among ``changed_entries`` with their new amount."""
+    found = join_skewed(distributions, amounts.withColumn("_changed", F.lit(True)), ENTRY_KEY)
+    return found.withColumn("amount", F.expr("if(_changed, new_amount, amount)")).drop("new_amount", "_changed")

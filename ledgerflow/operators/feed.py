@@ -76,6 +76,14 @@ def selected_numbers(selection: DataFrame) -> DataFrame:
     return selection.select(selection[0].cast("string").alias("invoice_cm_number")).distinct()
 
 
+def requeue(rows: DataFrame, selection: DataFrame | None) -> DataFrame:
+    """Make the rows pending, or only those of the selected documents."""
+    if selection is None:
+        return rows.withColumn("process_flag", F.lit(PENDING))
+    marked = join_skewed(rows, selected_numbers(selection).withColumn("_flag", F.lit(PENDING)), ["invoice_cm_number"])
+    return marked.withColumn("process_flag", F.coalesce("_flag", "process_flag")).drop("_flag")
+
+
 def merge_statuses(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each row that has an outcome its flag and message. Success clears an old message."""
     statuses = outcomes.selectExpr("sequence_no", "process_flag AS _flag", "error_msg AS _message")

@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 256
 ROWS_PER_SALT = 10_000
 MIN_SALTS = 32
 MAX_SALTS = 16_384
+# In a join with repeated keys on both sides, about so many rows of each side meet in one task.
+ROWS_PER_CELL = 2_000
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class HotKeys:
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add a ``_salt`` by row identity or else by input partition. Both are the same when a task is rerun."""
-        source = "hash(sequence_no)" if "sequence_no" in rows.columns else "spark_partition_id()"
+        partition = "_origin" if "_origin" in rows.columns else "spark_partition_id()"
+        source = "hash(sequence_no)" if "sequence_no" in rows.columns else partition
         return rows.withColumn("_salt", F.expr(f"if({self.is_hot}, pmod({source}, {self.salts}), 0)"))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -59,6 +62,11 @@ class HotKeys:
         return lookup.withColumn("_salt", F.expr(f"explode(sequence(0, if({self.is_hot}, {self.salts - 1}, 0)))"))
 
 
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Remember each row's input partition, so that a chain of salted joins spreads it as well as the first does."""
+    return rows.withColumn("_origin", F.spark_partition_id())
+
+
 def join_per_key(
     rows: DataFrame,
     per_key: DataFrame,
@@ -92,6 +100,35 @@ def join_skewed(
     return join_per_key(rows, per_key, keys, how, nulls_match=nulls_match, hot=HotKeys.find(rows, keys, per_key))
 
 
+def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables in which a key may be repeated on both sides.
+
+    Adaptive execution sees only a partition's input, not the pairs that it will yield. So the rows of a heavy key
+    are dealt into parts on each side, and every left part meets every right part in a cell of its own.
+    """
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    parts = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_left) / {ROWS_PER_CELL}) AS _left_parts"),
+        F.expr(f"ceil(count_if(NOT is_left) / {ROWS_PER_CELL}) AS _right_parts"),
+    )
+    heavy = materialize(parts.where("_left_parts * _right_parts > 1"))
+    cells = heavy.selectExpr("sum(_left_parts * _right_parts)").first()[0]
+    if not cells:
+        return left.join(right, list(keys))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # Identical rows must part too, so they are dealt by their place in the files, which a rerun task repeats.
+        dealt = join_skewed(rows.withColumn(own, F.hash(F.monotonically_increasing_id())), heavy, keys, "inner")
+        placed = dealt.selectExpr(
+            *rows.columns, f"pmod({own}, {own}_parts) AS {own}", f"explode(sequence(0L, {other}_parts - 1)) AS {other}"
+        )
+        return placed.repartition(min(cells, MAX_SALTS), *keys, "_left", "_right")
+
+    spread = in_cells(left, "_left", "_right").join(in_cells(right, "_right", "_left"), [*keys, "_left", "_right"])
+    light_left, light_right = (join_skewed(rows, heavy, keys, "anti") for rows in (left, right))
+    return light_left.join(light_right, list(keys)).union(spread.drop("_left", "_right"))
+
+
 def sole_rows(master: DataFrame, keys: Sequence[str], count_as: str | None = None) -> DataFrame:
     """One row per key, whose other columns are null unless exactly one master row has that key.
 

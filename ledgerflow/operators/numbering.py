@@ -26,13 +26,17 @@ def first_free_number(lines: DataFrame) -> int:
     return lines.selectExpr("coalesce(max(trx_number), 0) + 1").first()[0]
 
 
-def line_ranges(rows: DataFrame, document: Sequence[str]) -> KeyRanges:
-    """Ranges of equal size in the order of numbering: by document, then as staged."""
-    return KeyRanges.sample(rows, f"struct({', '.join(document)}, sequence_no)")
+def line_ranges(rows: DataFrame, document: Sequence[str], line_order: str = "sequence_no") -> KeyRanges:
+    """Ranges of equal size in the order of numbering: by document, then by the columns in ``line_order``."""
+    return KeyRanges.sample(rows, f"struct({', '.join(document)}, {line_order})")
 
 
 def number_documents(
-    rows: DataFrame, document: Sequence[str], start: int, ranges: KeyRanges | None = None
+    rows: DataFrame,
+    document: Sequence[str],
+    start: int,
+    ranges: KeyRanges | None = None,
+    line_order: str = "sequence_no",
 ) -> Numbered:
     """Add ``first_number``, consecutive from ``start`` in document order, and ``line_number`` from 1.
 
@@ -40,7 +44,7 @@ def number_documents(
     the feed over many tasks. ``ranges`` may come from any frame with about the same rows.
     """
     key = ", ".join(document)
-    ranges = ranges or line_ranges(rows, document)
+    ranges = ranges or line_ranges(rows, document, line_order)
     ranged = ranges.assign(rows)
     pieces = ranged.groupBy("_range", *document).agg(F.expr("count(*) AS lines"))
     summaries = pieces.groupBy("_range").agg(
@@ -51,7 +55,7 @@ def number_documents(
     openings, next_number = _openings(summaries.collect(), start)
 
     within_range = ranges.shuffle(ranged).selectExpr(
-        "*", f"row_number() OVER (PARTITION BY _range, {key} ORDER BY sequence_no) AS _line"
+        "*", f"row_number() OVER (PARTITION BY _range, {key} ORDER BY {line_order}) AS _line"
     )
     ranked = within_range.selectExpr("*", f"dense_rank() OVER (PARTITION BY _range ORDER BY {key}) - 1 AS _earlier")
     numbered = with_opening(ranked, openings, _OPENING).selectExpr(

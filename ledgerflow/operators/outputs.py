@@ -64,7 +64,8 @@ def invoice_lines(keyed: DataFrame, fixed: InterfaceDefaults, run_time: datetime
         "conversion_rate": F.lit(fixed.conversion_rate),
         "printing_option": F.lit(fixed.printing_option),
     }
-    return _conform(keyed, LINES, constants, _LINE_SOURCES)
+    listed = {"unit_standard_price": "coalesce(list_price, price)"} if "list_price" in keyed.columns else {}
+    return _conform(keyed, LINES, constants, _LINE_SOURCES | listed)
 
 
 def revenue_distributions(keyed: DataFrame, fixed: InterfaceDefaults) -> DataFrame:

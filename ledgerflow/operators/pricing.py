@@ -12,7 +12,10 @@ from ledgerflow.operators.lookup import HotKeys, join_per_key, join_skewed, look
 from ledgerflow.sources.schemas import PRICE
 
 PricingRule = Callable[[DataFrame], DataFrame]
-"""Takes the lines that need a price and returns their ``sequence_no`` with a ``price``."""
+"""Takes the lines that need a price and returns their ``sequence_no`` with a ``price``.
+
+A rule that grants discounts also returns the ``list_price``, which becomes the line's standard price.
+"""
 
 
 def list_prices(price_list: DataFrame, by_order_type: bool = False) -> DataFrame:
@@ -38,8 +41,10 @@ def price_by_rule(lines: DataFrame, rule: PricingRule) -> DataFrame:
     The rule sees only lines without an error. If it drops a line, repeats it or gives it something
     that is not a price, that line is left unpriced and no other is affected.
     """
-    quoted = rule(lines.where("error_msg IS NULL")).select("sequence_no", F.col("price").try_cast(PRICE))
-    return lookup_exactly_one(lines, quoted, ["sequence_no"])
+    quoted = rule(lines.where("error_msg IS NULL"))
+    names = ("price", "list_price") if "list_price" in quoted.columns else ("price",)
+    prices = [F.col(name).try_cast(PRICE) for name in names]
+    return lookup_exactly_one(lines, quoted.select("sequence_no", *prices), ["sequence_no"])
 
 
 def last_billed_price(history: DataFrame, discounts: Mapping[int, Decimal]) -> PricingRule:
@@ -51,7 +56,7 @@ def last_billed_price(history: DataFrame, discounts: Mapping[int, Decimal]) -> P
     last_prices = (
         history.where("unit_standard_price IS NOT NULL")
         .groupBy(F.col("orig_system_bill_customer_id").alias("cust_account_id"), "inventory_item_id")
-        .agg(F.expr("max(struct(creation_date, unit_standard_price)).unit_standard_price AS last_price"))
+        .agg(F.expr("max(struct(creation_date, unit_standard_price)).unit_standard_price AS list_price"))
     )
     share_charged = F.lit(Decimal(1))
     for units, discount in sorted(discounts.items()):
@@ -59,7 +64,7 @@ def last_billed_price(history: DataFrame, discounts: Mapping[int, Decimal]) -> P
 
     def rule(lines: DataFrame) -> DataFrame:
         known = join_skewed(lines, last_prices, ["cust_account_id", "inventory_item_id"], "inner")
-        return known.withColumn("price", F.col("last_price") * share_charged)
+        return known.withColumn("price", F.col("list_price") * share_charged)
 
     return rule
 

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from ledgerflow.config import PENDING, Settings
 from ledgerflow.functions.amounts import total
 from ledgerflow.functions.dates import month_of
+from ledgerflow.functions.status import has_status, stays_pending
 from ledgerflow.operators import feed, splitting
 from ledgerflow.operators.numbering import Numbered
+from ledgerflow.plans.intake import merge_grown_source
 from ledgerflow.plans.posting import OUTCOMES, PostingJob, StagedRun, Workload, groups_to_check, keyed_lines
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import FEED
@@ -50,13 +52,14 @@ class _Layout(NamedTuple):
 
 
 def backfill(books: Books, job: PostingJob, months_per_step: int | None = None) -> Books:
-    """Post every load month that no earlier backfill has finished.
+    """Post every load month that no earlier backfill has finished, or that has gained pending rows since.
 
     Each step publishes ``months_per_step`` months, by default all, so a stop loses one step at most.
     """
-    finished = books.state.get(BACKFILLED_THROUGH, "")
-    loaded = books.read(FEED).agg(F.collect_set(month_of("loaded_at"))).first()[0]
-    months = sorted(month for month in loaded if month.isoformat() > finished)
+    books = merge_grown_source(books)
+    is_new = month_of("loaded_at").cast("string") > books.state.get(BACKFILLED_THROUGH, "")
+    due = books.scan(FEED).where(is_new | has_status(PENDING, job.settings) & ~stays_pending())
+    months = sorted(due.agg(F.collect_set(month_of("loaded_at"))).first()[0])
     for step in batched(months, months_per_step or len(months) or 1):
         with scratch_scope(books.spark):
             books = _stage_months(books, job, step).publish()
@@ -68,7 +71,7 @@ def _stage_months(books: Books, job: PostingJob, months: Sequence[date]) -> Stag
     workload = Workload.of_flagged(books, settings, PENDING, month_of("loaded_at") <= months[-1])
     run_month = F.greatest(month_of("loaded_at"), F.lit(months[0]))
     rows = feed.open_rows(workload.taken).withColumn("run_month", run_month)
-    judged = job.decide(books, workload.feed, rows, ("run_month", *feed.DOCUMENT))
+    judged = job.decide(draft, workload, rows, ("run_month", *feed.DOCUMENT))
     back_to_back, is_later = materialize(judged.rows), F.col("run_month") > months[0]
     later_months = _demands(back_to_back.where(is_later))
 
@@ -80,7 +83,7 @@ def _stage_months(books: Books, job: PostingJob, months: Sequence[date]) -> Stag
     layout = _lay_out(later_months, first_split, splits.next_number)
     placed = F.col("first_number") + _shift("run_month", layout.document_shifts)
     outcomes = draft.append(OUTCOMES, back_to_back.withColumn("first_number", placed))
-    draft.record({BACKFILLED_THROUGH: months[-1].isoformat()})
+    draft.record({BACKFILLED_THROUGH: max(months[-1].isoformat(), books.state.get(BACKFILLED_THROUGH, ""))})
 
     def allocate_splits() -> Numbered:
         numbers = splits.rows

@@ -42,10 +42,10 @@ def published_totals(books: Books, settings: Settings) -> DataFrame:
     is_open = has_status(PENDING, settings) & is_billable() & has_document()
     invoice = F.when(F.col(CONTEXT) == settings.interface.context, F.col("trx_number"))
     rows = (
-        books.read(FEED)
+        books.scan(FEED)
         .select(is_open.alias("is_open"), (F.col("process_flag") == REJECTED).alias("is_error"))
-        .unionByName(books.read(LINES).select(F.lit(True).alias("is_line"), "amount", invoice.alias("invoice")), True)
-        .unionByName(books.read(DISTRIBUTIONS).selectExpr("true AS is_distribution", "amount"), True)
+        .unionByName(books.scan(LINES).select(F.lit(True).alias("is_line"), "amount", invoice.alias("invoice")), True)
+        .unionByName(books.scan(DISTRIBUTIONS).selectExpr("true AS is_distribution", "amount"), True)
     )
     return rows.agg(
         F.count_if("is_open").alias("open_rows"),

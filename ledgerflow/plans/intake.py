@@ -1,55 +1,80 @@
-"""Loading feed extracts into the staging table, safely under repeated deliveries."""
+"""Merging deliveries into the staging table, so that no sale is staged twice however often it is sent."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import join_per_key, within_span
+from ledgerflow.operators.lookup import join_per_key, join_skewed, within_span
 from ledgerflow.session import run_together
-from ledgerflow.sources.books import Books
+from ledgerflow.sources.books import Books, Draft
+from ledgerflow.sources.columns import CARRIED
 from ledgerflow.sources.feed_files import parse_records
-from ledgerflow.sources.schemas import FEED, SCHEMAS
+from ledgerflow.sources.schemas import ARCHIVE, FEED, SCHEMAS
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
 FEED_QUARANTINE = "sales_feed_quarantine"
 
+_RECORD = [*SCHEMAS[FEED].names, "fault", "raw"]
 # Posting changes a row's flag and message, so those do not tell whether a record is a repeat.
 _SENT_COLUMNS = [name for name in SCHEMAS[FEED].names if name not in ("process_flag", "error_msg")]
 _FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _SENT_COLUMNS)})"
 
 
-def load_deliveries(books: Books, records: DataFrame) -> Books:
-    """Merge the records of ``read_deliveries`` into the feed by ``sequence_no``.
+def merge_delivery(books: Books, records: DataFrame) -> Books:
+    """Merge records into the feed by ``sequence_no``: just the new rows, or the whole grown feed.
 
-    A record that is staged already is ignored, so that its status survives. Malformed records, and
-    different records that claim one sequence number, go to the quarantine, each of them once.
+    ``records`` is any table with the feed's columns, or the result of ``read_deliveries``. Further columns
+    are kept. See ``admit`` for what becomes of repeated and faulty records.
     """
     draft = books.draft()
     with scratch_scope(books.spark):
-        parsed = materialize(parse_records(records).distinct())
-        checked = _check_identity(parsed, books.read(FEED) if books.has(FEED) else None)
-        faulty = checked.where("fault IS NOT NULL")
-        if FEED_QUARANTINE in books.tables:
-            faulty = faulty.subtract(books.read(FEED_QUARANTINE))
+        known = [books.read(name) for name in (FEED, ARCHIVE) if books.has(name)]
         run_together(
-            books.spark,
-            lambda: draft.take_over(FEED),
-            lambda: draft.append(FEED, checked.where("fault IS NULL").select(SCHEMAS[FEED].names)),
-            lambda: draft.append(FEED_QUARANTINE, faulty),
+            books.spark, lambda: draft.take_over(FEED), lambda: draft.append(FEED, admit(draft, records, known))
         )
     return draft.publish()
 
 
-def _check_identity(parsed: DataFrame, staged: DataFrame | None) -> DataFrame:
-    """Drop the records that are staged already and fault those whose sequence number is contested."""
-    claims = parsed.where("fault IS NULL").selectExpr("sequence_no", "bigint(NULL) AS staged")
-    if staged is not None:
-        claims = claims.union(within_span(staged, parsed, "sequence_no").selectExpr("sequence_no", _FINGERPRINT))
-    counted = claims.groupBy("sequence_no").agg(F.count("*").alias("claims"), F.max("staged").alias("staged"))
-    found = join_per_key(parsed, materialize(counted.where("claims > 1")), ["sequence_no"])
+def merge_grown_source(books: Books) -> Books:
+    """Merge the source's feed if it has changed since the books last took it in."""
+    stamp = books.source_stamp(FEED) if FEED in books.stamps else None
+    if stamp is None or stamp == books.stamps[FEED]:
+        return books
+    return merge_delivery(replace(books, stamps={**books.stamps, FEED: stamp}), books.read_source(FEED))
+
+
+def admit(draft: Draft, records: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """Quarantine the faulty records, each of them once, and return the new ones.
+
+    A record that is among the ``known`` rows is ignored, so that their status survives. A sequence number
+    belongs to the known row that has it, or else to the record loaded first. Any other sale under that number
+    is a fault, and so are all of them if none was first.
+    """
+    checked = _check_identity(materialize(parse_records(records).dropDuplicates(_RECORD)), known)
+    carried = [CARRIED] if CARRIED in checked.columns else []
+    faulty = checked.where("fault IS NOT NULL").select(*_RECORD, *carried)
+    if draft.base.has(FEED_QUARANTINE):
+        quarantined = draft.base.read(FEED_QUARANTINE).select(_RECORD)
+        faulty = join_per_key(faulty, quarantined, _RECORD, "anti", nulls_match=True)
+    draft.append(FEED_QUARANTINE, faulty)
+    return checked.where("fault IS NULL").select(*SCHEMAS[FEED].names, *carried)
+
+
+def _check_identity(parsed: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """Drop the records that are known already and fault those whose sequence number is another's."""
+    claims = parsed.where("fault IS NULL").selectExpr("sequence_no", "loaded_at", "bigint(NULL) AS staged")
+    for rows in known:
+        claims = claims.union(within_span(rows, parsed, "sequence_no").selectExpr("sequence_no", "NULL", _FINGERPRINT))
+    staged, first = F.max("staged").alias("staged"), F.expr("min(struct(loaded_at, claims)) AS first")
+    by_time = claims.groupBy("sequence_no", "loaded_at").agg(F.count("*").alias("claims"), staged)
+    contests = by_time.groupBy("sequence_no").agg(F.sum("claims").alias("claims"), staged, first)
+    found = join_skewed(parsed, materialize(contests.where("claims > 1")), ["sequence_no"])
+    lost = "claims > 1 AND NOT (first.claims = 1 AND first.loaded_at <=> loaded_at)"
     return (
         found.where(f"fault IS NOT NULL OR staged IS DISTINCT FROM {_FINGERPRINT}")
-        .withColumn("fault", F.expr("coalesce(fault, CASE WHEN claims > 1 THEN 'contested_sequence_no' END)"))
-        .drop("claims", "staged")
+        .withColumn("fault", F.expr(f"coalesce(fault, CASE WHEN {lost} THEN 'contested_sequence_no' END)"))
+        .drop("claims", "staged", "first")
     )

@@ -7,20 +7,21 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import PENDING, Settings
 from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.operators import accounting, corrections, feed, outputs, splitting
+from ledgerflow.operators.lookup import join_skewed
 from ledgerflow.plans import rules
-from ledgerflow.plans.posting import next_number, record_splits, renumber_earlier_lines
+from ledgerflow.plans.posting import OFF_LIST, OUTCOMES, keyed_lines, next_number, record_splits, renumber_earlier_lines
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.scans import scan_catalog, scan_general_prices, scan_posted, scan_posted_revenue
-from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, LINE_KEY, LINES
+from ledgerflow.sources.schemas import ARCHIVE, DISTRIBUTIONS, FEED, LINE_KEY, LINES
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
-ARCHIVE = "sales_feed_archive"
 # What the latest run of each job changed.
 RENUMBERED_LINES = "renumbered_lines"
 REPAIRS = "distribution_repairs"
@@ -68,48 +69,58 @@ def repair_distributions(books: Books, settings: Settings) -> Books:
 
 
 def reprice_lines(books: Books, settings: Settings) -> Books:
-    """Bring waiting lines, and their revenue distributions, up to the current price list."""
-    draft, fixed = books.draft(), settings.interface
-    posted = scan_posted(books, settings)
+    """Bring waiting lines, and their revenue distributions, up to the billed account's general price list.
+
+    Lines that a run priced otherwise, by a rule, by order type or for another account, keep their price.
+    """
+    require_list_pricing(settings)
+    draft, fixed, posted = books.draft(), settings.interface, scan_posted(books, settings)
     with scratch_scope(books.spark):
-        prices = materialize(
-            corrections.current_prices(scan_catalog(books, settings), scan_general_prices(books, settings))
-        )
+        prices = corrections.current_prices(scan_catalog(books, settings), scan_general_prices(books, settings))
+        repricing = corrections.Repricing(materialize(prices), _off_list_keys(books, settings), fixed.context)
 
         def update_distributions() -> None:
-            changes = draft.replace(PRICE_CHANGES, corrections.price_changes(posted, prices))
-            updated = corrections.reprice_distributions(books.read(DISTRIBUTIONS), changes, posted, fixed)
-            draft.replace(DISTRIBUTIONS, updated)
-
-        run_together(
-            books.spark,
-            update_distributions,
-            lambda: draft.replace(LINES, corrections.reprice(books.read(LINES), prices, fixed.context)),
-        )
+            changes = draft.replace(PRICE_CHANGES, repricing.changes(posted))
+            amounts = materialize(corrections.changed_entries(changes, posted, fixed.account_class))
+            draft.rewrite(
+                DISTRIBUTIONS,
+                lambda rows: join_skewed(rows, amounts, corrections.ENTRY_KEY, "semi"),
+                lambda rows: corrections.reprice_distributions(rows, amounts),
+            )
+
+        run_together(books.spark, update_distributions, lambda: draft.rewrite(LINES, repricing.stale, repricing.apply))
     return draft.publish()
 
 
+def require_list_pricing(settings: Settings) -> None:
+    """Refuse settings under which a waiting line does not show which price applies to it."""
+    variants = [name for name in ("all_customers", "revenue_share", "price_by_order_type") if getattr(settings, name)]
+    if variants:
+        raise ValueError(f"Repricing uses the billed account's general prices and cannot honour {', '.join(variants)}.")
+
+
 def archive_documents(books: Books, cutoff: datetime) -> Books:
     """Move documents that were settled before ``cutoff`` from the feed to the monthly archive."""
     draft = books.draft()
     with scratch_scope(books.spark):
-        rows = books.read(FEED)
-        placed = feed.with_archive_month(rows, materialize(feed.settled_documents(rows, cutoff)))
+        settled = materialize(feed.settled_documents(books.scan(FEED), cutoff)).withColumn("leaving", F.lit(True))
+        archived = draft.withdraw(FEED, lambda rows: feed.with_archive_month(rows, settled))
         # Rebalancing gives each month a few full files, and spreads a heavy month over many tasks.
-        archived = placed.where(F.isnotnull("archive_month")).hint("rebalance", "archive_month")
-        run_together(
-            books.spark,
-            lambda: draft.append(ARCHIVE, archived, partition_by=["archive_month"]),
-            lambda: draft.replace(FEED, placed.where(F.isnull("archive_month")).drop("archive_month")),
-        )
+        draft.append(ARCHIVE, archived.hint("rebalance", "archive_month"), partition_by=["archive_month"])
     return draft.publish()
 
 
 def compact_tables(books: Books) -> Books:
-    """Rewrite every table that appends have spread over several folders into one, in full files."""
+    """Rewrite every table that jobs have spread over several folders into one, in full files."""
     draft = books.draft()
     for name, table in books.tables.items():
         if len(table.folders) > 1:
-            rows = books.read(name).hint("rebalance", *table.partition_by)
+            rows = books.carry(name).hint("rebalance", *table.partition_by)
             draft.replace(name, rows, partition_by=table.partition_by)
     return draft.publish()
+
+
+def _off_list_keys(books: Books, settings: Settings) -> DataFrame | None:
+    if not books.has(OUTCOMES) or OFF_LIST not in books.read(OUTCOMES).columns:
+        return None
+    return keyed_lines(books.read(OUTCOMES).where(OFF_LIST), settings).select(*LINE_KEY)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.status import is_billable
+from ledgerflow.functions.text import is_true
+from ledgerflow.operators.lookup import join_skewed
 from ledgerflow.plans import maintenance
 from ledgerflow.plans.posting import next_number
 from ledgerflow.sources.books import open_books
 from ledgerflow.sources.scans import scan_pending
-from ledgerflow.sources.schemas import CONTEXT, FEED, LINES
+from ledgerflow.sources.schemas import ARCHIVE, CONTEXT, FEED, LINE_KEY, LINES
 
 DEFAULT_ARCHIVE_CUTOFF = datetime(2023, 7, 1)
 
@@ -26,7 +28,7 @@ def close_zero_quantity(
 ) -> DataFrame:
     """Close pending rows of quantity zero unbilled; show every row's status and whether it was closed."""
     before = open_books(spark, source, target)
-    statuses = maintenance.close_zero_rows(before, settings).read(FEED)
+    statuses = maintenance.close_zero_rows(before, settings).scan(FEED)
     closed = scan_pending(before, settings).where(~is_billable()).selectExpr("sequence_no", "true AS closed")
     marked = statuses.join(closed, "sequence_no", "left")
     return marked.selectExpr("sequence_no", "process_flag", "error_msg", "closed IS NOT NULL AS closed")
@@ -38,10 +40,12 @@ def split_mixed_invoices(
     """Give each group of a mixed invoice a fresh number; show every line's number before and after."""
     before = open_books(spark, source, target)
     books = maintenance.split_invoices(before, settings)
-    renumbered = books.read(maintenance.RENUMBERED_LINES)
-    lines = books.read(LINES).withColumn("old_trx_number", F.col("trx_number"))
-    unchanged = lines.where(F.isnull("trx_number") | (F.col("trx_number") < next_number(before)))
-    return renumbered.union(unchanged.select(renumbered.columns))
+    line = (*LINE_KEY, "line_number", "amount")
+    written = books.scan(LINES).select(*line, "trx_number")
+    is_fresh = is_true(F.col("trx_number") >= next_number(before))
+    old_numbers = books.read(maintenance.RENUMBERED_LINES).drop("trx_number")
+    renumbered = join_skewed(old_numbers, written.where(is_fresh).distinct(), line, nulls_match=True)
+    return renumbered.union(written.where(~is_fresh).select(*line, "trx_number", "trx_number"))
 
 
 def repair_missing_distributions(
@@ -65,6 +69,6 @@ def archive_settled_documents(
 ) -> DataFrame:
     """Move old, fully processed documents to the monthly archive; show where every row is now."""
     books = maintenance.archive_documents(open_books(spark, source, target), cutoff)
-    archived = books.read(maintenance.ARCHIVE).selectExpr("sequence_no", "'archive' AS location", "archive_month")
-    staged = books.read(FEED).selectExpr("sequence_no", "'staging' AS location")
+    archived = books.read(ARCHIVE).selectExpr("sequence_no", "'archive' AS location", "archive_month")
+    staged = books.scan(FEED).selectExpr("sequence_no", "'staging' AS location")
     return archived.unionByName(staged, allowMissingColumns=True)

@@ -7,24 +7,26 @@ those stored rows, so the tables agree with each other even if tasks are retried
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULT_RUN_TIME, DEFAULTS, PENDING, REJECTED, Settings
-from ledgerflow.functions.status import has_status, is_ours, stays_pending
-from ledgerflow.functions.text import is_true
+from ledgerflow.functions.status import has_status, is_ours
+from ledgerflow.functions.text import is_true, on_one_line
 from ledgerflow.operators import feed, headers, numbering, outputs, splitting
 from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.operators.numbering import Numbered
+from ledgerflow.operators.ordering import KeyRanges
 from ledgerflow.operators.pricing import PricingRule
+from ledgerflow.plans.intake import merge_delivery, merge_grown_source
 from ledgerflow.plans.rules import DocumentRules, LineRules
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.scans import scan_posted
-from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES
+from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES, SCHEMAS
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
 # The audit trail, to which every run adds: each row's verdict, and each split number given.
@@ -33,9 +35,14 @@ SPLITS = "invoice_splits"
 # The text report of the latest run.
 REPORT = "item_audit_report"
 
-# Published state: the invoice counter, and the context whose invoices are known to be unmixed.
+# Published state: the invoice counter, the context whose invoices are known to be unmixed, and whether the
+# feed's sequence numbers are known to be unique.
 NEXT_NUMBER = "next_number"
 UNMIXED_CONTEXT = "unmixed_context"
+FEED_CHECKED = "feed_checked"
+
+# True in the outcome of a line that was not priced from the billed account's general price list.
+OFF_LIST = "off_list"
 
 # Needed to reach a verdict but not to publish it, so they are not stored with the outcomes.
 _WORKING_COLUMNS = (
@@ -65,14 +72,14 @@ class Workload:
     def of_flagged(cls, books: Books, settings: Settings, flag: str, condition: Column | None = None) -> Workload:
         """Our rows with this flag, or those of them that meet a condition."""
         condition = F.lit(True) if condition is None else is_true(condition)
-        taken = books.read(FEED, process_flag=flag).where(is_ours(settings) & condition)
-        return cls(books.read(FEED), has_status(flag, settings) & condition, taken)
+        taken = books.scan(FEED, process_flag=flag).where(is_ours(settings) & condition)
+        return cls(books.scan(FEED), has_status(flag, settings) & condition, taken)
 
     @classmethod
     def of_arrivals(cls, rows: DataFrame, settings: Settings) -> Workload:
-        """The pending ones among rows that are not in the published feed yet."""
+        """The pending ones among admitted rows, which are not in the published feed yet."""
         is_pending = has_status(PENDING, settings)
-        return cls(rows, is_pending, rows.where(is_pending), is_new=True)
+        return cls(rows, is_pending, rows.where(is_pending).select(SCHEMAS[FEED].names), is_new=True)
 
 
 @dataclass(frozen=True)
@@ -91,7 +98,7 @@ class StagedRun:
 class PostingJob:
     """Posts a feed. ``post``, ``retry`` and ``run`` each publish one new version of the books and return it.
 
-    ``selection`` limits posting to the document numbers in its first column; zero quantities are
+    ``selection`` limits posting to the document numbers in its first column; pending zero quantities are
     closed and mixed invoices split regardless. ``pricing`` takes the place of the price list.
     """
 
@@ -99,54 +106,69 @@ class PostingJob:
     run_time: datetime = DEFAULT_RUN_TIME
     selection: DataFrame | None = None
     pricing: PricingRule | None = None
-
-    def post(self, books: Books) -> Books:
-        """Post the pending rows. After a failure, simply run it again; after success that posts nothing."""
+    # Set by ``prepared``. Otherwise each run reads the master tables afresh.
+    document_rules: DocumentRules | None = None
+    line_rules: LineRules | None = None
+
+    def post(self, books: Books, delivery: DataFrame | None = None) -> Books:
+        """Post the pending rows. After a failure, simply run it again; after success that posts nothing.
+
+        Rows that the source's feed has gained, and those of a ``delivery``, are first merged into the books.
+        """
+        books = merge_grown_source(books)
+        if delivery is not None:
+            books = merge_delivery(books, delivery)
         return self.run(books, Workload.of_flagged(books, self.settings, PENDING))
 
     def retry(self, books: Books) -> Books:
-        """Post the rows that earlier runs rejected, as new invoices. Pending rows are left alone."""
+        """Post the rows that earlier runs rejected, as new invoices. Pending and unselected rows are left alone."""
         return self.run(books, Workload.of_flagged(books, self.settings, REJECTED))
 
     def run(self, books: Books, workload: Workload) -> Books:
         """Post the rows that the workload takes up."""
         with scratch_scope(books.spark):
-            return self.stage(books, workload).publish()
+            return self.stage(books.draft(), workload).publish()
+
+    def prepared(self, books: Books) -> PostingJob:
+        """This job with the master data as it is now, looked up once for any number of runs."""
+        rules = run_together(books.spark, lambda: self._document_rules(books), lambda: self._line_rules(books))
+        return replace(self, document_rules=rules[0], line_rules=rules[1])
 
-    def stage(self, books: Books, workload: Workload) -> StagedRun:
+    def stage(self, draft: Draft, workload: Workload) -> StagedRun:
         """Decide and number the rows, without publishing anything."""
-        draft = books.draft()
-        decided = self.decide(books, workload.feed, feed.open_rows(workload.taken), feed.DOCUMENT)
+        decided = self.decide(draft, workload, feed.open_rows(workload.taken), feed.DOCUMENT)
         outcomes = draft.append(OUTCOMES, decided.rows)
 
         def allocate_splits() -> Numbered:
-            groups = groups_to_check(books, keyed_lines(outcomes, self.settings), self.settings)
+            groups = groups_to_check(draft.base, keyed_lines(outcomes, self.settings), self.settings)
             return splitting.allocate_split_numbers(groups, decided.next_number)
 
         return self.stage_outputs(draft, workload, outcomes, allocate_splits)
 
-    def decide(self, books: Books, whole_feed: DataFrame, rows: DataFrame, document: Sequence[str]) -> Numbered:
+    def decide(self, draft: Draft, workload: Workload, rows: DataFrame, document: Sequence[str]) -> Numbered:
         """The outcome of each open row. Rows that agree in the ``document`` columns share a number."""
+        books = draft.base
         if self.selection is not None:
-            rows = materialize(feed.select_documents(rows, self.selection))
-
-        def check_and_number() -> tuple[DataFrame, Numbered]:
-            document_rules, ranges, start = run_together(
-                books.spark,
-                lambda: DocumentRules.load(books, self.settings),
-                lambda: numbering.line_ranges(rows, document),
-                lambda: next_number(books),
+            rows = feed.select_documents(rows, self.selection)
+
+        def store_and_cut() -> tuple[DataFrame, KeyRanges]:
+            stored = materialize(rows.drop("process_flag", "error_msg"))
+            return stored, numbering.line_ranges(stored, document)
+
+        def check_and_number() -> tuple[DataFrame, DataFrame, Numbered]:
+            (stored, ranges), document_rules, start = run_together(
+                books.spark, store_and_cut, lambda: self._document_rules(books), lambda: next_number(books)
             )
-            checked = document_rules.check(rows)
-            return checked, numbering.number_documents(headers.attach_lines(checked), document, start, ranges)
+            checked = document_rules.check(stored)
+            return stored, checked, numbering.number_documents(headers.attach_lines(checked), document, start, ranges)
 
-        (checked, numbered), line_rules, _ = run_together(
+        (stored, checked, numbered), line_rules, _ = run_together(
             books.spark,
             check_and_number,
-            lambda: LineRules.load(books, self.settings, rows, self.pricing),
-            lambda: feed.check_sequence_numbers(whole_feed),
+            lambda: self._line_rules(books),
+            lambda: workload.is_new or check_feed_once(draft),
         )
-        lines = line_rules.judge(numbered.rows)
+        lines = self._mark_off_list(line_rules.for_rows(stored).judge(numbered.rows))
         rejected = headers.reject_documents(checked).select("sequence_no", *document, "process_flag", "error_msg")
         outcomes = lines.unionByName(rejected, allowMissingColumns=True)
         return Numbered(outcomes.drop(*_WORKING_COLUMNS), numbered.next_number)
@@ -174,11 +196,50 @@ class PostingJob:
         writes = {
             LINES: write_lines,
             DISTRIBUTIONS: write_distributions,
-            FEED: lambda: write_statuses(draft, workload, outcomes, self.settings),
-            REPORT: lambda: draft.replace(REPORT, outputs.item_audit_report(outcomes), file_format="text"),
+            FEED: lambda: self._write_statuses(draft, workload, outcomes),
+            REPORT: lambda: write_report(draft, outcomes),
         }
         return StagedRun(draft, writes)
 
+    def _write_statuses(self, draft: Draft, workload: Workload, outcomes: DataFrame) -> None:
+        """Merge the outcomes into the feed. Rows that the run did not take up pass by without a shuffle."""
+
+        def decided(rows: DataFrame) -> DataFrame:
+            pending = feed.requeue(rows.where(workload.is_taken), self.selection)
+            return feed.merge_statuses(feed.close_zero_quantity(pending, self.settings), outcomes)
+
+        def changed(rows: DataFrame) -> DataFrame:
+            status = F.struct("process_flag", "error_msg")
+            return decided(rows.withColumn("_before", status)).where(F.col("_before") != status)
+
+        def with_statuses(rows: DataFrame) -> DataFrame:
+            return rows.where(~workload.is_taken).unionByName(decided(rows))
+
+        if workload.is_new:
+            draft.append(FEED, with_statuses(workload.feed))
+        else:
+            draft.rewrite(FEED, changed, with_statuses)
+
+    def _mark_off_list(self, lines: DataFrame) -> DataFrame:
+        if self.pricing or self.settings.price_by_order_type:
+            return lines.withColumn(OFF_LIST, F.lit(True))
+        if self.settings.all_customers or self.settings.revenue_share:
+            return lines.withColumn(OFF_LIST, F.col("account_number") != self.settings.billed_account)
+        return lines
+
+    def _document_rules(self, books: Books) -> DocumentRules:
+        return self.document_rules or DocumentRules.load(books, self.settings)
+
+    def _line_rules(self, books: Books) -> LineRules:
+        return self.line_rules or LineRules.load(books, self.settings, self.pricing)
+
+
+def check_feed_once(draft: Draft) -> None:
+    """Fail on a null or repeated ``sequence_no``. Rows that come later are checked as they are merged."""
+    if not draft.base.state.get(FEED_CHECKED):
+        feed.check_sequence_numbers(draft.base.scan(FEED))
+        draft.record({FEED_CHECKED: True})
+
 
 def next_number(books: Books) -> int:
     """The first unused invoice number. Numbers of documents whose lines all failed stay used."""
@@ -186,7 +247,7 @@ def next_number(books: Books) -> int:
         return books.state[NEXT_NUMBER]
     if books.upstream:
         return next_number(books.upstream)
-    return numbering.first_free_number(books.read(LINES))
+    return numbering.first_free_number(books.scan(LINES))
 
 
 def keyed_lines(outcomes: DataFrame, settings: Settings) -> DataFrame:
@@ -201,18 +262,10 @@ def groups_to_check(books: Books, new_lines: DataFrame, settings: Settings) -> D
     return splitting.distinct_invoice_groups(lines)
 
 
-def write_statuses(draft: Draft, workload: Workload, outcomes: DataFrame, settings: Settings) -> None:
-    """Merge the outcomes into the feed. Rows that the run did not take up pass by without a shuffle."""
-
-    def with_statuses(rows: DataFrame) -> DataFrame:
-        pending = rows.where(workload.is_taken).withColumn("process_flag", F.lit(PENDING))
-        decided = feed.merge_statuses(feed.close_zero_quantity(pending, settings), outcomes)
-        return rows.where(~workload.is_taken).unionByName(decided)
-
-    if workload.is_new:
-        draft.append(FEED, with_statuses(workload.feed))
-    else:
-        draft.rewrite(FEED, lambda rows: rows.where(workload.is_taken & ~stays_pending()), with_statuses)
+def write_report(draft: Draft, lines: DataFrame) -> DataFrame:
+    """Write the audit report as text, one entry per line even if an item code holds a line break."""
+    entries = outputs.item_audit_report(lines).withColumn("report_line", on_one_line("report_line"))
+    return draft.replace(REPORT, entries, file_format="text")
 
 
 def record_splits(draft: Draft, splits: Numbered, settings: Settings) -> DataFrame:

@@ -20,6 +20,7 @@ from ledgerflow.operators.lookup import join_skewed
 from ledgerflow.operators.pricing import last_billed_price
 from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
 from ledgerflow.plans.control import published_totals
+from ledgerflow.plans.intake import merge_grown_source
 from ledgerflow.plans.posting import OUTCOMES, PostingJob, Workload, posted_lines
 from ledgerflow.plans.preview import Preview
 from ledgerflow.session import run_together
@@ -44,7 +45,7 @@ def post_invoices(
     """Post the pending feed; show every feed row's status and, if accepted, its invoice and amount."""
     books = job.post(open_books(spark, source, target))
     details = ("trx_number", "line_number", "group_key", "cust_trx_type_id", "amount")
-    return _with_posted(books.read(FEED).select(*_STATUS), books, job, *details)
+    return _with_posted(books.scan(FEED).select(*_STATUS), books, job, *details)
 
 
 def post_invoice_lines(
@@ -65,7 +66,7 @@ def retry_rejected_lines(
     spark: SparkSession, source: str, target: str | None = None, job: PostingJob = STANDARD_JOB
 ) -> DataFrame:
     """Post the rows that earlier runs rejected; show each one's old message and new status."""
-    before = open_books(spark, source, target)
+    before = merge_grown_source(open_books(spark, source, target))
     books = job.retry(before)
     retried = Workload.of_flagged(before, job.settings, REJECTED).taken
     rows = _with_status(retried.selectExpr("sequence_no", "error_msg AS old_error_msg"), books)
@@ -88,7 +89,7 @@ def restart_posting_run(
 ) -> DataFrame:
     """Rehearse recovery: abandon a run midway, restart it, rerun it, and total the books each time."""
     books = open_books(spark, source, target)
-    abandoned = job.stage(books, Workload.of_flagged(books, job.settings, PENDING))
+    abandoned = job.stage(books.draft(), Workload.of_flagged(books, job.settings, PENDING))
     abandoned.writes[DISTRIBUTIONS]()
 
     def reopen() -> Books:
@@ -120,7 +121,7 @@ def post_active_items_only(
 ) -> DataFrame:
     """Post against active catalogue items only; show on which lines that changes the outcome."""
     strict, lenient = _variant(job, active_items_only=True), _variant(job, active_items_only=False)
-    before = open_books(spark, source, target)
+    before = merge_grown_source(open_books(spark, source, target))
     books, usual = run_together(
         spark, lambda: strict.post(before), lambda: Preview(before, lenient.settings).judged
     )
@@ -133,7 +134,7 @@ def post_selected_documents(
     spark: SparkSession, source: str, target: str | None = None, job: PostingJob = STANDARD_JOB
 ) -> DataFrame:
     """Post only the job's selection of documents, by default those that were invoiced before."""
-    before = open_books(spark, source, target)
+    before = merge_grown_source(open_books(spark, source, target))
     if job.selection is None:
         job = replace(job, selection=scan_posted(before, job.settings).select(DOCUMENT_NUMBER))
     books = job.post(before)
@@ -158,7 +159,7 @@ def post_all_customers(
 ) -> DataFrame:
     """Post every customer's pending rows in one run, each billed and priced under its own account."""
     job = _variant(job, all_customers=True)
-    before = open_books(spark, source, target)
+    before = merge_grown_source(open_books(spark, source, target))
     books = job.post(before)
     pending = feed.with_customer(scan_pending(before, job.settings)).select("sequence_no", "customer")
     details = ("cust_account_id", "cust_acct_site_id", "trx_number", "line_number", "amount")
@@ -173,7 +174,7 @@ def post_custom_pricing(
     discounts: Mapping[int, Decimal] = VOLUME_DISCOUNTS,
 ) -> DataFrame:
     """Post with the job's own pricing rule, by default the last billed price less volume discounts."""
-    before = open_books(spark, source, target)
+    before = merge_grown_source(open_books(spark, source, target))
     if job.pricing is None:
         job = replace(job, pricing=last_billed_price(scan_posted(before, job.settings), discounts))
     books = job.post(before)
@@ -186,7 +187,7 @@ def _variant(job: PostingJob, **changes: object) -> PostingJob:
 
 
 def _with_status(rows: DataFrame, books: Books) -> DataFrame:
-    return rows.join(books.read(FEED).select(*_STATUS), "sequence_no")
+    return rows.join(books.scan(FEED).select(*_STATUS), "sequence_no")
 
 
 def _with_posted(rows: DataFrame, books: Books, job: PostingJob, *details: str) -> DataFrame:

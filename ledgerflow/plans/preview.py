@@ -62,4 +62,4 @@ class Preview:
         return rules.judge(lines)
 
     def _line_rules(self) -> LineRules:
-        return LineRules.load(self.books, self.settings, self.open_rows)
+        return LineRules.load(self.books, self.settings).for_rows(self.open_rows)

@@ -7,7 +7,7 @@ when it chooses between a broadcast and a shuffle.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -43,16 +43,16 @@ class LineRules:
 
     settings: Settings
     pricing_rule: PricingRule | None
-    hot_items: HotKeys | None
     items: DataFrame
     revenue_accounts: DataFrame
     # Only where the account or order type varies by line. Otherwise ``items`` carries the list price.
     prices: DataFrame | None = None
     partner_bill_to: DataFrame | None = None
+    hot_items: HotKeys | None = None
 
     @classmethod
-    def load(cls, books: Books, settings: Settings, rows: DataFrame, rule: PricingRule | None = None) -> LineRules:
-        """Prepare for the feed ``rows``. A pricing ``rule`` takes the place of the price list."""
+    def load(cls, books: Books, settings: Settings, rule: PricingRule | None = None) -> LineRules:
+        """Store the lookups. A pricing ``rule`` takes the place of the price list."""
         share = settings.revenue_share
         by_item = {"items": _items(books, settings)}
         if rule is None:
@@ -64,10 +64,13 @@ class LineRules:
         others = {"revenue_accounts": accounting.revenue_accounts(type_accounts(books))}
         if share:
             others["partner_bill_to"] = _bill_to(books, settings, account_number=share.account_number)
+        return cls(settings, rule, **materialize_all(**by_item, **others))
 
-        stored = materialize_all(**by_item, **others)
-        hot_items = HotKeys.find(items.normalize_feed_items(rows, settings), ["item_key"], *map(stored.get, by_item))
-        return cls(settings, rule, hot_items, **stored)
+    def for_rows(self, rows: DataFrame) -> LineRules:
+        """These rules, ready to spread the items that are hot among the feed ``rows``."""
+        lookups = [self.items] if self.prices is None else [self.items, self.prices]
+        keyed = items.normalize_feed_items(rows, self.settings)
+        return replace(self, hot_items=HotKeys.find(keyed, ["item_key"], *lookups))
 
     def route(self, lines: DataFrame) -> DataFrame:
         """Add the item, the routed type, the ten segments and the first ``error_msg`` among those steps."""
@@ -98,26 +101,26 @@ class LineRules:
 
 
 def type_accounts(books: Books) -> DataFrame:
-    return accounting.type_accounts(books.read("trx_types"), books.read("ledger_accounts"))
+    return accounting.type_accounts(books.scan("trx_types"), books.scan("ledger_accounts"))
 
 
 def document_types(books: Books) -> DataFrame:
-    return headers.resolve_trx_type(headers.map_document_type(books.read("type_map")), type_accounts(books))
+    return headers.resolve_trx_type(headers.map_document_type(books.scan("type_map")), type_accounts(books))
 
 
 def cost_accounts(books: Books, settings: Settings) -> DataFrame:
-    return accounting.cost_accounts(scan_catalog(books, settings), books.read("ledger_accounts"))
+    return accounting.cost_accounts(scan_catalog(books, settings), books.scan("ledger_accounts"))
 
 
 def _bill_to(books: Books, settings: Settings, **equal_to: str) -> DataFrame:
-    accounts = books.read("cust_accounts", **equal_to)
-    site_uses, terms = books.read("cust_site_uses"), books.read("payment_terms")
+    accounts = books.scan("cust_accounts", **equal_to)
+    site_uses, terms = books.scan("cust_site_uses"), books.scan("payment_terms")
     return customers.first_bill_to(customers.bill_to_candidates(accounts, site_uses, terms, settings))
 
 
 def _billing(books: Books, settings: Settings) -> DataFrame:
     only = {} if settings.all_customers else {"account_number": settings.billed_account}
-    return customers.customer_billing(books.read("cust_accounts"), _bill_to(books, settings, **only), settings)
+    return customers.customer_billing(books.scan("cust_accounts"), _bill_to(books, settings, **only), settings)
 
 
 def _items(books: Books, settings: Settings) -> DataFrame:
@@ -126,7 +129,7 @@ def _items(books: Books, settings: Settings) -> DataFrame:
         catalog = items.active_items_only(catalog, settings)
     known = accounting.item_cost_segments(items.items_by_key(catalog), cost_accounts(books, settings))
     if settings.revenue_share:
-        known = items.item_rights_default(known, books.read("item_rights"), settings).drop("defaulted")
+        known = items.item_rights_default(known, books.scan("item_rights"), settings).drop("defaulted")
     return known
 
 
@@ -134,4 +137,4 @@ def _prices(books: Books, settings: Settings) -> DataFrame:
     share = settings.revenue_share
     accounts = [settings.billed_account, *([share.account_number] if share else [])]
     only = {} if settings.all_customers else {"account_number": accounts}
-    return pricing.list_prices(books.read("price_list", **only), settings.price_by_order_type)
+    return pricing.list_prices(books.scan("price_list", **only), settings.price_by_order_type)

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.accounts import ITEM_SEGMENTS, SEGMENTS
-from ledgerflow.operators import customers, feed, headers, items, outputs, splitting
+from ledgerflow.functions.text import from_one_line
+from ledgerflow.operators import customers, feed, headers, items, splitting
 from ledgerflow.operators.headers import DOCUMENT_TYPE
 from ledgerflow.operators.lookup import HotKeys
 from ledgerflow.plans import rules
 from ledgerflow.plans.control import outcome_totals
-from ledgerflow.plans.posting import REPORT, keyed_lines, next_number
+from ledgerflow.plans.posting import REPORT, keyed_lines, next_number, write_report
 from ledgerflow.plans.preview import Preview
 from ledgerflow.sources import scans
 from ledgerflow.sources.books import Books, open_books, read_books
 from ledgerflow.sources.schemas import ATTRIBUTES, FEED
-from ledgerflow.sources.scratch import materialize
 
 PRICED_LINES = "priced_lines"
 
@@ -41,7 +41,7 @@ def validate_headers(spark: SparkSession, source: str, settings: Settings = DEFA
 def resolve_bill_to(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The bill-to site, sales rep and payment term that posting would use for each account number."""
     books = read_books(spark, source)
-    tables = [books.read(name) for name in ("cust_accounts", "cust_site_uses", "payment_terms")]
+    tables = [books.scan(name) for name in ("cust_accounts", "cust_site_uses", "payment_terms")]
     return customers.resolve_bill_to(*tables, settings)
 
 
@@ -93,7 +93,7 @@ def item_rights_default(spark: SparkSession, source: str, settings: Settings = D
     """Every matched feed row with its item's distribution rights, defaulted if missing or ambiguous."""
     books = read_books(spark, source)
     known = items.items_by_key(scans.scan_catalog(books, settings)).where("match_count = 1")
-    with_rights = items.item_rights_default(known, books.read("item_rights"), settings)
+    with_rights = items.item_rights_default(known, books.scan("item_rights"), settings)
     matched = _match_feed(books, with_rights, settings).where("inventory_item_id IS NOT NULL")
     return matched.select("sequence_no", "inventory_item_id", "rights", "defaulted")
 
@@ -131,18 +131,16 @@ def item_audit_report(
 ) -> DataFrame:
     """Write the text report that the next run would write: item code and revenue stream per line."""
     books = open_books(spark, source, target)
-    entries = materialize(outputs.item_audit_report(Preview(books, settings).routed))
     draft = books.draft()
-    draft.replace(REPORT, entries, file_format="text")
-    draft.publish()
-    return entries
+    write_report(draft, Preview(books, settings).routed)
+    return draft.publish().read(REPORT).withColumn("report_line", from_one_line("report_line"))
 
 
 def run_control_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What the next run would do with every feed row, totalled by outcome and reason."""
     preview = _preview(spark, source, settings)
     lines = preview.judged
-    return outcome_totals(preview.books.read(FEED), headers.reject_documents(preview.checked), lines, settings)
+    return outcome_totals(preview.books.scan(FEED), headers.reject_documents(preview.checked), lines, settings)
 
 
 def scan_posted(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -171,5 +169,5 @@ def _preview(spark: SparkSession, source: str, settings: Settings) -> Preview:
 
 
 def _match_feed(books: Books, known_items: DataFrame, settings: Settings) -> DataFrame:
-    rows = items.normalize_feed_items(books.read(FEED), settings)
+    rows = items.normalize_feed_items(books.scan(FEED), settings)
     return items.match_items(rows, known_items, HotKeys.find(rows, ["item_key"], known_items))

@@ -15,6 +15,7 @@ from ledgerflow.functions.dates import month_index, month_of
 from ledgerflow.functions.text import all_present
 from ledgerflow.operators.feed import with_customer
 from ledgerflow.operators.items import items_by_key, match_items, normalize_feed_items
+from ledgerflow.operators.lookup import join_skewed
 from ledgerflow.operators.ordering import nulls_last, running_totals
 from ledgerflow.sources.schemas import QUANTITY
 from ledgerflow.sources.scratch import materialize
@@ -46,13 +47,18 @@ def credited_sales(feed: DataFrame, settings: Settings) -> DataFrame:
     """For each credit row, the customer's latest sale of the item, preferring the same purchase order."""
     # Every row appears once for any purchase order, as null, and once more for its own if it has one.
     scopes = F.expr("explode(array_distinct(array(NULL, cust_po_number)))")
+    rows = _movements(feed, settings).withColumn("scope", scopes).drop("cust_po_number")
+    credits = rows.where("quantity < 0")
     # Sales without an item, customer or date do not count, which leaves such credits nothing to find.
-    is_sale = "quantity > 0 AND item_key IS NOT NULL AND customer IS NOT NULL AND invoice_cm_date IS NOT NULL"
+    sales = rows.where(F.expr("quantity > 0") & all_present(*_PAIR, "invoice_cm_date"))
+    group = [*_PAIR, "scope"]
+    last_credits = credits.groupBy(*group).agg(F.max("invoice_cm_date").alias("last_credit"))
+    credited = join_skewed(sales, last_credits, group, "inner", nulls_match=True)
     traced = running_totals(
-        _movements(feed, settings).withColumn("scope", scopes),
-        group=[*_PAIR, "scope"],
+        materialize(credits.union(credited.where("invoice_cm_date <= last_credit").drop("last_credit"))),
+        group=group,
         order=["invoice_cm_date", "quantity < 0", "sequence_no"],
-        latest={"sale": f"CASE WHEN {is_sale} THEN struct(sequence_no, invoice_cm_date, quantity) END"},
+        latest={"sale": "CASE WHEN quantity > 0 THEN struct(sequence_no, invoice_cm_date, quantity) END"},
     )
     candidates = traced.where("quantity < 0").selectExpr(
         "sequence_no",

@@ -1,6 +1,6 @@
 """What the exact reports must return, in DuckDB SQL."""
 
-from ledgerflow.sources.sql import ACCOUNT_CODE, LINE_KEY_LIST, WITH_TABLES
+from ledgerflow.sources.sql import ACCOUNT_CODE, LINE_KEY_LIST, SEGMENT_LIST, WITH_TABLES
 
 INVOICE_REGISTER = f"""{WITH_TABLES}
 SELECT interface_line_context, trx_number, count(*) AS line_count,
@@ -179,3 +179,24 @@ FROM taken UNION ALL
 SELECT sequence_no, NULL, (-quantity - coalesce(sum(units), 0))::DECIMAL(18,4) AS left_over
 FROM stretches LEFT JOIN taken ON return_sequence_no = sequence_no WHERE quantity < 0
 GROUP BY sequence_no, quantity HAVING left_over > 0"""
+
+_DUE_SEGMENTS = ", ".join(f"{'r' if n in (1, 2, 9) else 'c'}.segment{n}" for n in range(1, 11))
+_ACCOUNT_SEGMENTS = ", ".join(f"account[{n}] AS segment{n}" for n in range(1, 11))
+RECLASSIFY_POSTED_REVENUE = f"""{WITH_TABLES},
+moves AS (
+    SELECT date_trunc('month', gl_date)::DATE AS period, d.amount, stored, [{_DUE_SEGMENTS}] AS due
+    FROM (SELECT {LINE_KEY_LIST}, amount, [{SEGMENT_LIST}] AS stored FROM revenue WHERE amount IS NOT NULL) d
+    JOIN (FROM posted QUALIFY count(*) OVER (PARTITION BY {LINE_KEY_LIST}) = 1) l USING ({LINE_KEY_LIST})
+    JOIN sole_costs c USING (inventory_item_id)
+    JOIN sole_revenue r ON r.cust_trx_type_id =
+        if(l.cust_trx_type_id IN (1150, 1145, 1143), [1150, 1145, 1143], [1122, 1014, 1013])
+        [CASE c.segment10 WHEN '21' THEN 1 WHEN '30' THEN 2 ELSE 3 END]
+    WHERE l.cust_trx_type_id IN (1150, 1145, 1143, 1122, 1014, 1013) AND stored IS DISTINCT FROM due
+)
+SELECT period, {_ACCOUNT_SEGMENTS}, count(*) AS move_count, sum(leaving) AS moved_out, sum(entering) AS moved_in,
+       moved_in - moved_out AS adjustment
+FROM (
+    SELECT period, stored AS account, amount AS leaving, 0 AS entering FROM moves
+    UNION ALL SELECT period, due, 0, amount FROM moves
+)
+GROUP BY period, account"""

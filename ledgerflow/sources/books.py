@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+import zlib
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -20,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerflow.functions.text import blanks_to_null
+from ledgerflow.functions.text import blanks_to_null, is_among
+from ledgerflow.sources.columns import input_schema, pack_undeclared, schema_of_files, unpack_undeclared
 from ledgerflow.sources.filesystem import Folder
-from ledgerflow.sources.schemas import SCHEMAS
-from ledgerflow.sources.scratch import materialize_all, new_folder
+from ledgerflow.sources.schemas import DISTRIBUTIONS, LINES, SCHEMAS, UPDATED_TABLES
+from ledgerflow.sources.scratch import materialize, materialize_all, new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_FILE_NAME = "_metadata.file_name"
+
 
 class StaleBooksError(RuntimeError):
     """Another job published to the location after this one had read it."""
@@ -40,6 +44,8 @@ class StoredTable:
     schema: Mapping[str, Any]
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    # Files in those folders whose rows have been rewritten elsewhere. Spark never uses a file name twice.
+    superseded: Sequence[str] = field(default_factory=list)
 
     def load(self, spark: SparkSession, root: str) -> DataFrame:
         reader = spark.read.schema(StructType.fromJson(self.schema)).format(self.file_format)
@@ -47,14 +53,27 @@ class StoredTable:
         if self.partition_by:
             # Spark discovers partition folders under one root at a time.
             return reduce(DataFrame.unionByName, map(reader.load, paths))
-        return reader.load(paths)
+        rows = reader.load(paths)
+        return rows.where(~is_among(_FILE_NAME, self.superseded)) if self.superseded else rows
 
     def followed_by(self, added: StoredTable) -> StoredTable:
         """This table with another's rows appended. A column that only one of them has is null in the other."""
-        fields = {column["name"]: column for table in (self, added) for column in table.schema["fields"]}
-        schema = {**self.schema, "fields": list(fields.values())}
+        fields = {}
+        for column in (column for table in (self, added) for column in StructType.fromJson(table.schema)):
+            stored = fields.setdefault(column.name.lower(), column).dataType.simpleString()
+            if column.dataType.simpleString() != stored:
+                raise ValueError(f"Column {column.name} is stored as {stored} and cannot change its type.")
+        schema = StructType(list(fields.values())).jsonValue()
         return replace(self, folders=[*self.folders, *added.folders], schema=schema)
 
+    def without(self, names: Sequence[str], all_files: Sequence[str]) -> StoredTable:
+        """This table less the named files. A folder with no file left is forgotten, along with its files."""
+        gone = {*self.superseded, *names}
+        folder_of = {file.split("/")[-1]: "/".join(file.split("/")[-4:-1]) for file in all_files}
+        live = {folder for name, folder in folder_of.items() if name not in gone}
+        superseded = sorted(name for name in gone if folder_of.get(name) in live)
+        return replace(self, folders=[folder for folder in self.folders if folder in live], superseded=superseded)
+
 
 @dataclass(frozen=True)
 class Books:
@@ -65,20 +84,31 @@ class Books:
     version: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     state: Mapping[str, Any] = field(default_factory=dict)
+    # How each input looked when it was copied into the books, if the source had it.
+    stamps: Mapping[str, Mapping[str, int] | None] = field(default_factory=dict)
     # Where unpublished tables come from: given frames, else the source folder or the books published in it.
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     source: str | None = None
     upstream: Books | None = None
+    _file_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
+
+    def read(self, name: str) -> DataFrame:
+        """A table with all its columns. Empty text in the declared tables reads as null."""
+        return blanks_to_null(self._load(name)) if name in SCHEMAS else self._load(name)
 
-    def read(self, name: str, **equal_to: Any) -> DataFrame:
-        """A table, optionally only the rows where columns have a given value or one of a list of values.
+    def scan(self, name: str, **equal_to: Any) -> DataFrame:
+        """The declared columns of a table, optionally only where some have a given value or one of a list.
 
-        Empty text in the declared tables reads as null. The filter comes first, so it reaches the scan.
+        The filter comes before empty text is turned into null, so it reaches the files.
         """
         frame = self._load(name)
         for column, value in equal_to.items():
             frame = frame.where(F.col(column).isin(value))
-        return blanks_to_null(frame) if name in SCHEMAS else frame
+        return blanks_to_null(frame, SCHEMAS[name])
+
+    def carry(self, name: str) -> DataFrame:
+        """A table for a job to write elsewhere. Undeclared columns stay packed until a draft writes them."""
+        return _packed(name, self.read(name))
 
     def read_last_added(self, name: str) -> DataFrame:
         """The rows that the most recent write gave a published table."""
@@ -87,18 +117,41 @@ class Books:
 
     def has(self, name: str) -> bool:
         """Whether the table has been published or is among the inputs."""
-        if name in self.tables or name in self.given:
-            return True
+        return name in self.tables or name in self.given or self.source_stamp(name) is not None
+
+    def published(self, name: str) -> StoredTable | None:
+        """The table as a job published it, here or in the books that are the source."""
+        return self.tables.get(name) or self.upstream and self.upstream.published(name)
+
+    def source_stamp(self, name: str) -> dict[str, int] | None:
+        """What tells one state of the source's table from another, or nothing if the source lacks it."""
+        if self.upstream and name in self.upstream.tables:
+            return {"content": zlib.crc32(json.dumps(asdict(self.upstream.tables[name])).encode())}
+        if self.upstream:
+            return self.upstream.source_stamp(name)
+        folder = name in SCHEMAS and self.source and Folder(self.spark, self.source)
+        return folder.stamp(f"{name}.parquet") if folder and folder.has(f"{name}.parquet") else None
+
+    def read_source(self, name: str) -> DataFrame:
+        """The table as the source has it now, whatever has been published here."""
         if self.upstream:
-            return self.upstream.has(name)
-        return name in SCHEMAS and bool(self.source) and Folder(self.spark, self.source).has(f"{name}.parquet")
+            return self.upstream._load(name)
+        if name not in SCHEMAS or not self.source:
+            raise KeyError(f"No table {name} has been published at {self.location}.")
+        path = f"{self.source}/{name}.parquet"
+        key = f"{path} {self.source_stamp(name)}"
+        if key not in self._file_schemas:
+            self._file_schemas[key] = schema_of_files(self.spark, name, path)
+        return self.spark.read.schema(self._file_schemas[key]).parquet(path)
 
     def with_inputs(self, **frames: DataFrame) -> Books:
         """These books with input tables from anywhere, such as a database or a catalogue.
 
         Each is converted to its declared schema and copied once, so that it cannot change during a run.
         """
-        declared = {name: frame.select(SCHEMAS[name].names).to(SCHEMAS[name]) for name, frame in frames.items()}
+        if ignored := sorted(frames.keys() & self.tables.keys()):
+            raise ValueError(f"{', '.join(ignored)} has been published here. Add feed rows with merge_delivery.")
+        declared = {name: frame.to(input_schema(name, frame.schema)) for name, frame in frames.items()}
         return replace(self, given={**self.given, **materialize_all(**declared)})
 
     def latest(self) -> Books:
@@ -116,12 +169,19 @@ class Books:
         """The books as an earlier job left them."""
         stored = json.loads(_versions(self).read_text(_version_file(version)))
         tables = {name: StoredTable(**table) for name, table in stored["tables"].items()}
-        books = replace(self, version=version, tables=tables, state=stored["state"])
+        books = replace(self, version=version, tables=tables, state=stored["state"], stamps=stored.get("stamps", {}))
         return books if self.source else _with_source(books, stored["source"])
 
     def draft(self) -> Draft:
         if self.location == self.source:
             raise ValueError("Input tables are read-only. Use open_books with a target to publish.")
+        for name in self.stamps.keys() & {LINES, DISTRIBUTIONS}:
+            now, then = self.source_stamp(name), self.stamps[name] or {}
+            if now and now["content"] != then.get("content"):
+                raise ValueError(
+                    f"{name} has changed in {self.source}, but jobs use the copy published at {self.location}. "
+                    "Restore it, or take it out of the source."
+                )
         return Draft(self)
 
     def publish_table(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -133,20 +193,14 @@ class Books:
     def _load(self, name: str) -> DataFrame:
         if name in self.tables:
             return self.tables[name].load(self.spark, self.location)
-        if name in self.given:
-            return self.given[name]
-        if self.upstream:
-            return self.upstream._load(name)
-        if name in SCHEMAS and self.source:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.source}/{name}.parquet")
-        raise KeyError(f"No table {name} has been published at {self.location}.")
+        return self.given[name] if name in self.given else self.read_source(name)
 
 
 class Draft:
     """The next version of the books. Nothing written to it is visible before ``publish``.
 
-    A table can be replaced or rewritten once, and appended to once. The writes are independent, so
-    they may run at the same time. ``replace`` and ``append`` return a reader of just the rows written.
+    A table can be replaced, rewritten or withdrawn from once, and appended to once. The writes are independent,
+    so they may run at the same time. ``replace`` and ``append`` return a reader of just the rows written.
     """
 
     def __init__(self, base: Books):
@@ -155,6 +209,7 @@ class Draft:
         self._replaced: dict[str, StoredTable] = {}
         self._added: dict[str, StoredTable] = {}
         self._state = dict(base.state)
+        self._stamps = dict(base.stamps)
 
     def replace(
         self, name: str, rows: DataFrame, *, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -164,31 +219,43 @@ class Draft:
         return self._replaced[name].load(self.base.spark, self.base.location)
 
     def append(self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add ``rows`` to the published rows, which are not rewritten. See also ``take_over``."""
+        """Add ``rows`` to those published here or in the source. A plain input table needs ``take_over``."""
         self._added[name] = self._write(f"{name}.added", rows, "parquet", partition_by)
         return self._added[name].load(self.base.spark, self.base.location)
 
     def rewrite(self, name: str, find: Transform, change: Transform) -> None:
-        """Apply ``change`` to those folders of the table in which ``find`` keeps any row.
+        """Apply ``change`` to those files of an unpartitioned table in which ``find`` keeps any row.
 
         An input table is rewritten whole, which brings it into the books.
         """
         if name not in self.base.tables:
-            self.replace(name, change(self.base.read(name)))
+            self._copy(name, change)
             return
-        spark, root, table = self.base.spark, self.base.location, self.base.tables[name]
-        folder = F.regexp_extract("_metadata.file_path", f"^.*/(runs/[^/]+/{name}(?:[.]added)?)/", 1)
-        hit = find(table.load(spark, root).withColumn("_folder", folder)).agg(F.collect_set("_folder")).first()[0]
-        if hit:
-            rows = change(replace(table, folders=hit).load(spark, root))
-            written = self._write(name, rows, table.file_format, table.partition_by)
-            kept = [folder for folder in table.folders if folder not in hit]
-            self._replaced[name] = replace(written, folders=[*kept, *written.folders])
+        table = self.base.tables[name]
+        rows = table.load(self.base.spark, self.base.location)
+        found = find(_packed(name, rows).withColumn("_file", F.col(_FILE_NAME)))
+        if hit := found.agg(F.collect_set("_file")).first()[0]:
+            written = self._write(name, change(_packed(name, rows.where(is_among(_FILE_NAME, hit)))), "parquet", ())
+            self._replaced[name] = table.without(hit, rows.inputFiles()).followed_by(written)
+
+    def withdraw(self, name: str, mark: Transform) -> DataFrame:
+        """Take out of a table the rows to which ``mark`` adds a true ``leaving``, and return them as marked.
+
+        Only their files are rewritten. The rows lie in scratch space, for the job to write where they go.
+        """
+        marked = []
+
+        def keep_others(rows: DataFrame) -> DataFrame:
+            marked.append(materialize(mark(rows)))
+            return marked[0].where("leaving IS NOT TRUE").select(rows.columns)
+
+        self.rewrite(name, lambda rows: mark(rows).where("leaving"), keep_others)
+        return (marked[0] if marked else mark(self.base.carry(name).limit(0))).where("leaving").drop("leaving")
 
     def take_over(self, name: str) -> None:
         """Copy an input table here unless it is published already, so that appends add to its rows."""
-        if name not in self.base.tables and self.base.has(name):
-            self.replace(name, self.base.read(name))
+        if name not in self.base.tables:
+            self._copy(name, lambda rows: rows)
 
     def record(self, state: Mapping[str, Any]) -> None:
         """Set counters or other small values that are to be published with the tables."""
@@ -197,13 +264,17 @@ class Draft:
     def publish(self) -> Books:
         """Show everything written and recorded to readers in one step."""
         base = self.base
+        for name in self._added.keys() - self._replaced.keys():
+            if base.published(name):
+                self.take_over(name)
         tables = {**base.tables, **self._replaced}
         for name, added in self._added.items():
             tables[name] = tables[name].followed_by(added) if name in tables else added
-        books = replace(base, version=base.version + 1, tables=tables, state=dict(self._state))
+        books = replace(base, version=base.version + 1, tables=tables, state=dict(self._state), stamps=self._stamps)
         content = {
             "source": base.source and Folder(base.spark, base.source).uri,
             "state": books.state,
+            "stamps": books.stamps,
             "tables": {name: asdict(table) for name, table in tables.items()},
         }
         try:
@@ -212,8 +283,15 @@ class Draft:
             raise StaleBooksError(f"Version {books.version} already exists at {base.location}.") from error
         return books
 
+    def _copy(self, name: str, change: Transform) -> None:
+        if name in UPDATED_TABLES:
+            self._stamps[name] = self.base.source_stamp(name)
+        if self.base.has(name):
+            published = self.base.published(name)
+            self.replace(name, change(self.base.carry(name)), partition_by=published.partition_by if published else ())
+
     def _write(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> StoredTable:
-        folder = f"{self._folder}/{name}"
+        folder, rows = f"{self._folder}/{name}", unpack_undeclared(rows)
         rows.write.save(f"{self.base.location}/{folder}", file_format, partitionBy=list(partition_by))
         return StoredTable([folder], rows.schema.jsonValue(), file_format, list(partition_by))
 
@@ -237,14 +315,8 @@ def read_books(spark: SparkSession, folder: str) -> Books:
     return published if published.version else replace(published, source=folder)
 
 
-def check_input_files(spark: SparkSession, source: str) -> None:
-    """Fail if a table in the folder lacks a declared column, which would otherwise silently read as null."""
-    folder = Folder(spark, source)
-    for name, schema in SCHEMAS.items():
-        if folder.has(f"{name}.parquet"):
-            stored = {column.lower() for column in spark.read.parquet(f"{source}/{name}.parquet").columns}
-            if missing := [column for column in schema.names if column not in stored]:
-                raise ValueError(f"Input table {name} has no column {', '.join(missing)}.")
+def _packed(name: str, rows: DataFrame) -> DataFrame:
+    return pack_undeclared(rows, SCHEMAS[name].names) if name in SCHEMAS else rows
 
 
 def _with_source(books: Books, source: str | None) -> Books:

@@ -1,21 +1,24 @@
-"""Reading the sender's delimited feed extracts."""
+"""Reading the sender's deliveries and converting them to the feed's types without changing a value."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
-from ledgerflow.functions.text import blanks_to_null, reasons
-from ledgerflow.sources.schemas import FEED, SCHEMAS, TEXT
+from ledgerflow.functions.text import blanks_to_null, is_among, reasons
+from ledgerflow.sources.columns import pack_undeclared, require_declared
+from ledgerflow.sources.schemas import FEED, SCHEMAS, TIME
 
 # Standard CSV with a header. Padding is data, and quoted values may hold any line break.
 CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
+    "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -28,35 +31,68 @@ UNSPLIT_RECORD = "unsplit_record"
 def read_deliveries(spark: SparkSession, folders: Sequence[str], **csv_options: str) -> DataFrame:
     """The records of all CSV files under the folders, in the feed's columns but still as text.
 
-    A file whose header does not name those columns in order fails the read.
+    Files may end their lines with LF or CRLF. A file is split over many tasks unless it has a line break inside
+    quotes, which only a reader from its start can tell from the end of a record. The options ``lineSep`` and
+    ``multiLine`` overrule what is detected. A header that does not name the columns in order fails the read.
     """
     columns = ", ".join(f"{name} STRING" for name in [*SCHEMAS[FEED].names, UNSPLIT_RECORD])
-    reader = spark.read.schema(columns).options(**{**CSV_FORMAT, **csv_options})
-    records = reader.csv(
-        list(folders),
-        multiLine=True,
-        enforceSchema=False,
-        recursiveFileLookup=True,
-        columnNameOfCorruptRecord=UNSPLIT_RECORD,
-    )
-    return blanks_to_null(records)
+    options = {**CSV_FORMAT, "enforceSchema": False, "columnNameOfCorruptRecord": UNSPLIT_RECORD, **csv_options}
+    parts = [
+        spark.read.schema(columns)
+        .options(**{"lineSep": line_end, "multiLine": has_breaks, "recursiveFileLookup": True, **options})
+        .csv(list(folders))
+        .where(is_among("_metadata.file_path", files))
+        for line_end, has_breaks, files in _layouts(spark, folders, options["quote"])
+    ]
+    return blanks_to_null(reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], columns))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
-    """Convert records to the feed's declared types. A malformed one gets a ``fault`` and keeps its ``raw`` text."""
-    typed = {column.name: f"try_cast({column.name} AS {column.dataType.simpleString()})" for column in SCHEMAS[FEED]}
+    """Convert text or typed records to the feed's declared types, with any other columns packed.
+
+    A record gets a ``fault`` and keeps its ``raw`` text if a value is missing or unreadable, or if converting
+    would change it, as rounding a quantity or dropping a time zone does.
+    """
+    require_declared(FEED, records.columns)
+    if UNSPLIT_RECORD not in records.columns:
+        records = records.withColumn(UNSPLIT_RECORD, F.lit(None).cast("string"))
+    names = [*SCHEMAS[FEED].names, UNSPLIT_RECORD]
+    records = blanks_to_null(pack_undeclared(records, names))
+    found = {column.name.lower(): column.dataType for column in records.schema}
+    foreign = [column for column in SCHEMAS[FEED] if found[column.name] != column.dataType]
+    texts = {name: F.col(name).cast("string") for name in names}
+    typed = {name: F.col(name) for name in names} | {c.name: texts[c.name].try_cast(c.dataType) for c in foreign}
     fault = reasons(
         (F.isnotnull(UNSPLIT_RECORD), "wrong_field_count"),
         *((F.isnull(name), f"missing_{name}") for name in REQUIRED_COLUMNS),
-        *(
-            (F.expr(f"{column.name} IS NOT NULL AND {typed[column.name]} IS NULL"), f"unreadable_{column.name}")
-            for column in SCHEMAS[FEED]
-            if column.dataType != TEXT
-        ),
+        *((F.isnotnull(c.name) & typed[c.name].isNull(), f"unreadable_{c.name}") for c in foreign),
+        *((_is_changed(c, texts[c.name], typed[c.name]), f"inexact_{c.name}") for c in foreign),
         separator=",",
     )
-    return records.withColumn("fault", fault).selectExpr(
-        *(f"{value} AS {name}" for name, value in typed.items()),
-        "fault",
-        f"CASE WHEN fault IS NOT NULL THEN struct({', '.join(records.columns)}) END AS raw",
+    raw = F.when(F.isnotnull("fault"), F.struct(*(text.alias(name) for name, text in texts.items())))
+    return records.withColumn("fault", fault).withColumn("raw", raw).withColumns(typed).drop(UNSPLIT_RECORD)
+
+
+def _layouts(spark: SparkSession, folders: Sequence[str], quote: str) -> list[Row]:
+    """The files, grouped by their line end and by whether any of their lines stops inside quotes."""
+    lines = spark.read.text(list(folders), lineSep="\n", recursiveFileLookup=True)
+    line, is_header = F.col("value"), F.col("value").rlike(r"(?i)^\W*sequence_no\W+customer_number\W")
+    has_return = F.coalesce(F.bool_or(F.when(is_header, line.endswith("\r"))), F.mode(line.endswith("\r")))
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(quote)))
+    files = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.when(has_return, "\r\n").otherwise("\n").alias("line_end"), F.bool_or(quotes % 2 == 1).alias("has_breaks")
     )
+    return files.groupBy("line_end", "has_breaks").agg(F.collect_list("file")).collect()
+
+
+def _is_changed(column: StructField, text: Column, typed: Column) -> Column:
+    if isinstance(column.dataType, DecimalType):
+        return _significant_digits(text) != _significant_digits(typed.cast("string"))
+    if column.dataType == TIME:
+        finer_than_microseconds, has_zone = r"\.\d{6}0*[1-9]", r"\d:\d.*[A-Za-z+-]"
+        return typed.isNotNull() & text.rlike(f"{finer_than_microseconds}|{has_zone}")
+    return F.lit(False)
+
+
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

@@ -24,6 +24,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def stamp(self, name: str) -> dict[str, int]:
+        """What tells, without reading it, that a file or folder in this one has changed."""
+        child = self._child(name)
+        size = self._fs.getContentSummary(child).getLength()
+        return {"content": size, "modified": self._fs.getFileStatus(child).getModificationTime()}
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

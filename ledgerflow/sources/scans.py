@@ -12,32 +12,32 @@ from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, LINES
 
 def scan_pending(books: Books, settings: Settings) -> DataFrame:
     """Feed rows that the next posting run takes up."""
-    return books.read(FEED, process_flag=PENDING).where(is_ours(settings))
+    return books.scan(FEED, process_flag=PENDING).where(is_ours(settings))
 
 
 def scan_posted(books: Books, settings: Settings) -> DataFrame:
     """Invoice lines that posting runs wrote, as opposed to those of other systems."""
-    return books.read(LINES, interface_line_context=settings.interface.context)
+    return books.scan(LINES, interface_line_context=settings.interface.context)
 
 
 def scan_revenue(books: Books, settings: Settings) -> DataFrame:
     """Revenue distributions of every system."""
-    return books.read(DISTRIBUTIONS, account_class=settings.interface.account_class)
+    return books.scan(DISTRIBUTIONS, account_class=settings.interface.account_class)
 
 
 def scan_posted_revenue(books: Books, settings: Settings) -> DataFrame:
     """Revenue distributions that posting runs wrote."""
     fixed = settings.interface
-    return books.read(DISTRIBUTIONS, interface_line_context=fixed.context, account_class=fixed.account_class)
+    return books.scan(DISTRIBUTIONS, interface_line_context=fixed.context, account_class=fixed.account_class)
 
 
 def scan_catalog(books: Books, settings: Settings) -> DataFrame:
     """Catalogue rows of the inventory organisation, of any status, with the code as ``item_code``."""
-    catalog = books.read("catalog_items", organization_id=settings.inventory_org)
+    catalog = books.scan("catalog_items", organization_id=settings.inventory_org)
     return catalog.withColumnRenamed("segment1", "item_code")
 
 
 def scan_general_prices(books: Books, settings: Settings) -> DataFrame:
     """The billed account's prices that hold for any order type, as ``item_code`` and ``price``."""
-    prices = books.read("price_list", account_number=settings.billed_account)
+    prices = books.scan("price_list", account_number=settings.billed_account)
     return prices.where("order_type IS NULL").select("item_code", "price")

@@ -19,6 +19,10 @@ from ledgerflow.functions.accounts import SEGMENTS
 FEED = "sales_feed"
 LINES = "interface_lines"
 DISTRIBUTIONS = "interface_distributions"
+# Jobs change these. The other declared tables are master data, which they only read.
+UPDATED_TABLES = (FEED, LINES, DISTRIBUTIONS)
+# Settled feed rows, with their ``archive_month``.
+ARCHIVE = "sales_feed_archive"
 
 # With the context, these name a line: group key, feed document number and line number.
 CONTEXT = "interface_line_context"

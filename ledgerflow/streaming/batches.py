@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,16 +12,23 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.text import blanks_to_null
 from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.sources.books import Books, Draft
+from ledgerflow.sources.columns import schema_of_files
 from ledgerflow.sources.schemas import SCHEMAS
 from ledgerflow.sources.scratch import scratch_scope
 
-# The most tasks over which the copies of one row are spread before they are reduced to one.
-DUPLICATE_SPREAD = 1024
-
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that appear under ``folder``, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
+    """A stream of the Parquet files that appear under ``folder``, with the table's declared schema.
+
+    The files that are there already must have the declared columns, and decide which others are read too.
+    """
+    try:
+        schema = schema_of_files(spark, table, folder, recursiveFileLookup=True)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = SCHEMAS[table]
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return blanks_to_null(reader.parquet(folder))
@@ -84,20 +92,10 @@ def publish_batches(
     return start_batches(stream, books, name, handle, interval, output_mode)
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass on one row per key, ever.
-
-    Streaming deduplication has no map-side step, so a first, salted one keeps a flood of copies
-    from reaching a single task.
-    """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % DUPLICATE_SPREAD)
-    return salted.dropDuplicates([*keys, "_salt"]).dropDuplicates(list(keys)).drop("_salt")
-
-
 def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
     """Add ``rows`` to the table, in place of any that have the same keys."""
     changed = draft.append(name, rows).select(*keys)
-    if name in draft.base.tables:
+    if draft.base.has(name):
         draft.rewrite(
             name,
             lambda stored: join_per_key(within_span(stored, changed, keys[0]), changed, keys, "semi", nulls_match=True),

@@ -16,7 +16,7 @@ from ledgerflow.operators.items import items_by_key, match_items, normalize_feed
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.scans import scan_catalog
 from ledgerflow.sources.scratch import materialize
-from ledgerflow.streaming.batches import added_to_stored, first_arrivals, publish_batches, upsert
+from ledgerflow.streaming.batches import added_to_stored, publish_batches, upsert
 
 DAILY_TOTALS = "daily_feed_totals"
 DISTINCT_LINES = "distinct_feed_lines"
@@ -46,13 +46,19 @@ def total_by_day(
 
 
 def drop_resent_lines(arrivals: DataFrame, books: Books, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct line content once, however much later it is sent again."""
-    distinct = first_arrivals(with_content(arrivals).select(*CONTENT, "sequence_no"), CONTENT)
+    """Append each distinct line content once, however much later it is sent again.
 
-    def write(new_lines: DataFrame, draft: Draft) -> None:
-        draft.append(DISTINCT_LINES, new_lines)
+    This is an aggregate because, unlike streaming deduplication, that merges a flood of copies before the shuffle.
+    Its state is one row per content, which is new for as long as only one micro-batch has held it.
+    """
+    seen = with_content(arrivals).withColumn("batch_time", F.current_timestamp()).groupBy(*CONTENT)
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    contents = seen.agg(F.min("sequence_no").alias("sequence_no"), is_new)
+
+    def write(changed: DataFrame, draft: Draft) -> None:
+        draft.append(DISTINCT_LINES, changed.where("is_new").drop("is_new"))
 
-    return publish_batches(distinct, books, DISTINCT_LINES, write, interval)
+    return publish_batches(contents, books, DISTINCT_LINES, write, interval, "update")
 
 
 def gather_deliveries(
@@ -67,7 +73,7 @@ def gather_deliveries(
 
     def write(batch: DataFrame, draft: Draft) -> None:
         spans = _time_slots(batch, quiet_minutes)
-        if DELIVERIES in draft.base.tables:
+        if draft.base.has(DELIVERIES):
             spans = materialize(spans)
             first, last = spans.selectExpr("min(first_loaded_at)", "max(last_loaded_at)").first()
             if first is None:
@@ -92,10 +98,11 @@ def watch_invalid_items(
     alert_percent: int = 10,
 ) -> StreamingQuery:
     """Keep the share of rows with an unknown or ambiguous item, in windows that start every midnight."""
+    known_items = materialize(items_by_key(scan_catalog(books, settings)).select("item_key", "match_count"))
 
     def write(batch: DataFrame, draft: Draft) -> None:
         codes = batch.groupBy("day", "item_key").agg(F.count("*").alias("arrived"))
-        matched = match_items(codes, items_by_key(scan_catalog(draft.base, settings)))
+        matched = match_items(codes, known_items)
         days = matched.groupBy("day").agg(
             total("arrived").alias("row_count"),
             total("arrived", where="match_count = 0").alias("unknown_rows"),

@@ -10,14 +10,16 @@ from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.functions.accounts import account_code
 from ledgerflow.functions.amounts import negative_total, positive_total, total
 from ledgerflow.functions.text import all_present
-from ledgerflow.operators.lookup import within_span
+from ledgerflow.operators.lookup import join_repeated, join_skewed, within_span
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.schemas import CONTEXT, GROUP_KEY, LINE_KEY
-from ledgerflow.streaming.batches import added_to_stored, first_arrivals, publish_batches, upsert
+from ledgerflow.sources.scratch import materialize
+from ledgerflow.streaming.batches import added_to_stored, publish_batches, upsert
 
 BALANCES = "account_balances"
 MIXED_INVOICES = "mixed_invoice_alerts"
+SEEN_GROUPS = "invoice_groups"
 PAIRS = "paired_entries"
 SEEN_LINES = "pairing_lines"
 SEEN_DISTRIBUTIONS = "pairing_distributions"
@@ -43,20 +45,27 @@ def keep_balances(distributions: DataFrame, books: Books, interval: str | None =
 def watch_mixed_invoices(
     lines: DataFrame, books: Books, interval: str | None = None, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Keep an alert for every invoice number that has been seen with more than one group key."""
-    ours = lines.where((F.col(CONTEXT) == settings.interface.context) & F.isnotnull("trx_number"))
-    groups = first_arrivals(ours.select("trx_number", GROUP_KEY), ["trx_number", GROUP_KEY])
-    invoices = groups.groupBy("trx_number").agg(
-        F.count("*").alias("group_count"),
-        F.bool_or(F.isnull(GROUP_KEY)).alias("has_null_group"),
-        F.min(GROUP_KEY).alias("first_group"),
-        F.max(GROUP_KEY).alias("last_group"),
-    )
+    """Keep an alert for every invoice number that has been seen with more than one group key.
 
-    def write(changed: DataFrame, draft: Draft) -> None:
-        upsert(draft, MIXED_INVOICES, changed, ["trx_number"])
+    Each pair of a number and a group key is stored once, and only invoices that gain a group are counted again.
+    """
 
-    return publish_batches(invoices.where("group_count > 1"), books, MIXED_INVOICES, write, interval, "update")
+    def write(batch: DataFrame, draft: Draft) -> None:
+        arrived = materialize(batch.distinct())
+        seen = within_span(draft.base.read(SEEN_GROUPS), arrived, "trx_number") if draft.base.has(SEEN_GROUPS) else None
+        groups = draft.append(SEEN_GROUPS, arrived if seen is None else arrived.subtract(seen))
+        if seen is not None:
+            groups = groups.union(join_skewed(seen, groups.select("trx_number").distinct(), ["trx_number"], "semi"))
+        invoices = groups.groupBy("trx_number").agg(
+            F.count("*").alias("group_count"),
+            F.bool_or(F.isnull(GROUP_KEY)).alias("has_null_group"),
+            F.min(GROUP_KEY).alias("first_group"),
+            F.max(GROUP_KEY).alias("last_group"),
+        )
+        upsert(draft, MIXED_INVOICES, invoices.where("group_count > 1"), ["trx_number"])
+
+    ours = lines.where((F.col(CONTEXT) == settings.interface.context) & F.isnotnull("trx_number"))
+    return publish_batches(ours.select("trx_number", GROUP_KEY), books, MIXED_INVOICES, write, interval)
 
 
 def pair_entries(
@@ -83,12 +92,13 @@ def pair_entries(
             lambda: draft.append(SEEN_LINES, batch.where("account IS NULL").select(left.columns)),
             lambda: draft.append(SEEN_DISTRIBUTIONS, batch.where("account IS NOT NULL").select(right.columns)),
         )
-        key = list(LINE_KEY)
-        pairs = new_lines.join(new_distributions, key)
-        if SEEN_LINES in draft.base.tables:
+        if draft.base.has(SEEN_LINES):
             old_lines = within_span(draft.base.read(SEEN_LINES), new_distributions, GROUP_KEY)
             old_distributions = within_span(draft.base.read(SEEN_DISTRIBUTIONS), new_lines, GROUP_KEY)
-            pairs = pairs.union(new_lines.join(old_distributions, key)).union(old_lines.join(new_distributions, key))
+            pairs = join_repeated(new_lines, new_distributions.union(old_distributions), LINE_KEY)
+            pairs = pairs.union(join_repeated(old_lines, new_distributions, LINE_KEY))
+        else:
+            pairs = join_repeated(new_lines, new_distributions, LINE_KEY)
         draft.append(PAIRS, pairs)
 
     return publish_batches(arrivals, books, PAIRS, write, interval)

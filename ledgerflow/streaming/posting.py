@@ -9,11 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.operators.feed import has_unique_sequence_numbers
-from ledgerflow.operators.lookup import within_span
+from ledgerflow.plans.intake import admit
 from ledgerflow.plans.posting import PostingJob, Workload
 from ledgerflow.sources.books import Books
-from ledgerflow.sources.schemas import FEED
+from ledgerflow.sources.schemas import ARCHIVE, FEED
 from ledgerflow.sources.scratch import materialize
 from ledgerflow.streaming.batches import start_batches
 
@@ -27,21 +26,21 @@ def post_incrementally(
 ) -> StreamingQuery:
     """Make each micro-batch one posting run, which adds its rows, with their statuses, to the feed.
 
-    Rows whose ``sequence_no`` has been published are left out, so neither a repeated batch nor a file
-    delivered twice posts anything again. The stream is the feed: one among the input tables is not
-    read. ``clock`` gives each run its own time in place of the job's.
+    Rows that have been published or archived are left out, so neither a repeated batch nor a file delivered
+    twice posts anything again. A different sale under a used ``sequence_no`` goes to the feed's quarantine.
+    The stream is the feed: one among the plain input tables is not read. Master data is prepared once, so a
+    change to it counts from the next start. ``clock`` gives each run its own time in place of the job's.
     """
+    job = job.prepared(books)
 
     def post_batch(batch: DataFrame, batch_id: int, current: Books) -> None:
-        has_posted = FEED in current.tables
-        if has_posted:
-            batch = batch.join(within_span(current.read(FEED), batch, "sequence_no"), "sequence_no", "anti")
-        rows = materialize(batch)
-        if has_posted and rows.isEmpty():
-            return
-        if not has_unique_sequence_numbers(rows):
-            rows = materialize(rows.distinct())
-        timed = replace(job, run_time=clock()) if clock else job
-        timed.run(current, Workload.of_arrivals(rows, job.settings))
+        draft = current.draft()
+        known = [current.read(name) for name in (FEED, ARCHIVE) if current.published(name)]
+        rows = materialize(admit(draft, batch, known))
+        if FEED in current.tables and rows.isEmpty():
+            draft.publish()
+        else:
+            timed = replace(job, run_time=clock()) if clock else job
+            timed.stage(draft, Workload.of_arrivals(rows, job.settings)).publish()
 
     return start_batches(arrivals, books, "posting", post_batch, interval)

@@ -7,7 +7,7 @@ import pytest
 from ledgerflow.config import DEFAULTS
 from ledgerflow.plans.maintenance import compact_tables
 from ledgerflow.session import run_together
-from ledgerflow.sources.books import StaleBooksError, check_input_files, open_books, read_books
+from ledgerflow.sources.books import StaleBooksError, open_books, read_books
 from ledgerflow.sources.scans import scan_pending
 from ledgerflow.sources.schemas import FEED
 from ledgerflow.sources.scratch import materialize, scratch_scope, shared_root
@@ -56,7 +56,7 @@ def test_input_tables_can_come_from_any_dataframe(spark, shop_books):
 def test_an_input_file_without_a_declared_column_is_refused(spark, tmp_path):
     frame(spark, FEED, [feed_row(1)]).drop("quantity").write.parquet(f"{tmp_path}/{FEED}.parquet")
     with pytest.raises(ValueError, match="sales_feed has no column quantity"):
-        check_input_files(spark, str(tmp_path))
+        open_books(spark, str(tmp_path)).read(FEED)
 
 
 def test_a_job_that_read_an_outdated_version_cannot_publish(shop_books):
@@ -80,14 +80,18 @@ def test_the_newest_of_many_versions_is_found(spark, tmp_path):
     assert len(books.at_version(13).state) == 13
 
 
-def test_rewrite_touches_only_the_folders_that_hold_a_match(spark, tmp_path):
+def test_rewrite_touches_only_the_files_that_hold_a_match(spark, tmp_path):
     books = open_books(spark, None, str(tmp_path / "runs" / "with space"))
-    books = appended(appended(books, spark.range(0, 3)), spark.range(3, 6))
+    books = appended(appended(books, spark.range(0, 4, numPartitions=2)), spark.range(4, 6, numPartitions=1))
     draft = books.draft()
-    draft.rewrite("numbers", lambda rows: rows.where("id = 4"), lambda rows: rows.where("id <> 4"))
+    draft.rewrite("numbers", lambda rows: rows.where("id IN (3, 4)"), lambda rows: rows.selectExpr("-id AS id"))
     after = draft.publish()
-    assert tuples(after.read("numbers")) == [(0,), (1,), (2,), (3,), (5,)]
-    assert [folder in after.tables["numbers"].folders for folder in books.tables["numbers"].folders] == [True, False]
+    table = after.tables["numbers"]
+    assert [folder in table.folders for folder in books.tables["numbers"].folders] == [True, False]
+    # Deliberately corrupt the superseded file: readers must not even open it.
+    (superseded,) = table.superseded
+    Path(after.location, table.folders[0], superseded).write_text("not Parquet")
+    assert tuples(after.read("numbers")) == [(-5,), (-4,), (-3,), (-2,), (0,), (1,)]
 
 
 def test_compaction_merges_folders_and_keeps_rows_and_partitions(spark, tmp_path):

@@ -3,10 +3,12 @@
 import csv
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerflow.plans.intake import FEED_QUARANTINE, load_deliveries
+from ledgerflow.plans.intake import FEED_QUARANTINE, merge_delivery
 from ledgerflow.plans.posting import PostingJob
 from ledgerflow.sources.books import open_books
 from ledgerflow.sources.feed_files import read_deliveries
@@ -33,7 +35,7 @@ def test_awkward_values_survive_the_load(spark, tmp_path):
         feed_row(n, item_number=text, cust_po_number=text, quantity=Decimal("-0.0001"), loaded_at=moment)
         for n, text in enumerate(texts)
     ]
-    books = load_deliveries(open_books(spark, None), read_deliveries(spark, [deliver(tmp_path / "in", rows)]))
+    books = merge_delivery(open_books(spark, None), read_deliveries(spark, [deliver(tmp_path / "in", rows)]))
     assert tuples(books.read(FEED)) == tuples(frame(spark, FEED, rows))
     assert books.read(FEED_QUARANTINE).isEmpty()
 
@@ -44,7 +46,7 @@ def test_malformed_records_are_quarantined_once_with_their_text(spark, tmp_path)
     deliveries = [deliver(tmp_path / name, rows, extra_text="7,too,short\n") for name in ("first", "again")]
     books = open_books(spark, None)
     for _ in range(2):
-        books = load_deliveries(books, read_deliveries(spark, deliveries))
+        books = merge_delivery(books, read_deliveries(spark, deliveries))
         assert tuples(books.read(FEED), "sequence_no") == [(1,)]
         assert tuples(books.read(FEED_QUARANTINE), "sequence_no", "fault", "raw.quantity", "raw.unsplit_record") == [
             (None, "unreadable_sequence_no", "1", None),
@@ -58,7 +60,7 @@ def test_malformed_records_are_quarantined_once_with_their_text(spark, tmp_path)
 def test_a_staged_row_keeps_its_status_and_its_sequence_number(spark, tmp_path, shop_books):
     books = shop_books(sales_feed=[feed_row(1, process_flag="Y"), feed_row(2, process_flag="Y")])
     delivery = deliver(tmp_path / "in", [feed_row(1), feed_row(2, quantity=9), feed_row(3)], line_end="\r\n")
-    books = load_deliveries(books, read_deliveries(spark, [delivery], lineSep="\r\n"))
+    books = merge_delivery(books, read_deliveries(spark, [delivery], lineSep="\r\n"))
     staged = tuples(books.read(FEED), "sequence_no", "process_flag", "quantity")
     assert staged == [(1, "Y", 1), (2, "Y", 1), (3, "I", 1)]
     assert tuples(books.read(FEED_QUARANTINE), "sequence_no", "quantity", "fault") == [(2, 9, "contested_sequence_no")]
@@ -66,7 +68,7 @@ def test_a_staged_row_keeps_its_status_and_its_sequence_number(spark, tmp_path,
 
 def test_a_later_delivery_is_posted_without_rewriting_the_earlier_feed(spark, tmp_path, shop_books):
     first = PostingJob().post(shop_books(sales_feed=[feed_row(1), feed_row(2, None)]))
-    loaded = load_deliveries(first, read_deliveries(spark, [deliver(tmp_path / "in", [feed_row(1), feed_row(3)])]))
+    loaded = merge_delivery(first, read_deliveries(spark, [deliver(tmp_path / "in", [feed_row(1), feed_row(3)])]))
     second = PostingJob().post(loaded)
     assert tuples(second.read(FEED), "sequence_no", "process_flag") == [(1, "Y"), (2, "I"), (3, "Y")]
     assert tuples(second.read(LINES), "trx_number", "line_number") == [(1, 1), (2, 1)]
@@ -76,4 +78,31 @@ def test_a_later_delivery_is_posted_without_rewriting_the_earlier_feed(spark, tm
 def test_a_file_with_other_columns_fails_the_load(spark, tmp_path):
     (tmp_path / "feed.csv").write_text(",".join(reversed(SCHEMAS[FEED].names)) + "\n" + "," * 10 + "\n")
     with pytest.raises(Exception, match="CSV header does not conform|FAILED_READ_FILE"):
-        load_deliveries(open_books(spark, None), read_deliveries(spark, [str(tmp_path)]))
+        merge_delivery(open_books(spark, None), read_deliveries(spark, [str(tmp_path)]))
+
+
+def test_a_value_that_its_type_cannot_hold_is_quarantined_not_rounded(spark, tmp_path):
+    exact = ["1.2345", "1.230000", "1e2", "-0.00000", " +15e-4"]
+    rows = [feed_row(n, quantity=text) for n, text in enumerate([*exact, "1.23456", "0.00004", "1e-30", "9.99999"])]
+    rows += [feed_row(20, loaded_at="2023-03-01 00:00:00.0000001"), feed_row(21, loaded_at="2023-03-01T00:00:00+02:00")]
+    books = merge_delivery(open_books(spark, None), read_deliveries(spark, [deliver(tmp_path / "in", rows)]))
+    books = merge_delivery(books, frame(spark, FEED, [feed_row(30)]).withColumn("quantity", F.lit(0.00004)))
+    assert tuples(books.read(FEED), "sequence_no", "quantity") == list(enumerate(map(Decimal, exact)))
+    assert tuples(books.read(FEED_QUARANTINE), "fault") == [("inexact_loaded_at",)] * 2 + [("inexact_quantity",)] * 5
+
+
+def test_lf_and_crlf_files_load_together_and_keep_quoted_line_breaks(spark, tmp_path):
+    cases = list(enumerate(product(["\n", "\r\n"], ["plain", "a\nb", "a\r\nb"])))
+    for n, (line_end, text) in cases:
+        deliver(tmp_path / f"it's {n}", [feed_row(n, cust_po_number=text)], line_end=line_end)
+    books = merge_delivery(open_books(spark, None), read_deliveries(spark, [str(tmp_path)]))
+    assert tuples(books.read(FEED), "sequence_no", "cust_po_number") == [(n, text) for n, (_, text) in cases]
+
+
+def test_a_large_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8k"})
+    rows = [feed_row(n, cust_po_number='a "b", c') for n in range(1000)]
+    records = read_deliveries(spark, [deliver(tmp_path / "in", rows, line_end="\r\n")])
+    placed = tuples(records, F.col("sequence_no").cast("int"), F.spark_partition_id())
+    assert [number for number, _ in placed] == list(range(1000))
+    assert len({task for _, task in placed}) > 8

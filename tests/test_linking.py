@@ -2,9 +2,11 @@
 
 import random
 from collections import defaultdict
+from functools import partial
 
 import pytest
 
+from ledgerflow.audits import linking
 from ledgerflow.audits.queries import document_families, duplicate_item_clusters
 from ledgerflow.operators.components import connected_components
 from ledgerflow.sources.sql import WITH_TABLES
@@ -47,8 +49,9 @@ def test_no_edges_give_no_components(spark):
     assert connected_components(spark.range(0).selectExpr("id AS node", "id AS other")).isEmpty()
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward"])
-def test_document_families(spark, request, tables):
+@pytest.mark.parametrize("tables, edges_per_task", [("small_tables", 9999), ("small_tables", 30), ("awkward", 9999)])
+def test_document_families(spark, request, monkeypatch, tables, edges_per_task):
+    monkeypatch.setattr(linking, "connected_components", partial(connected_components, edges_per_task=edges_per_task))
     folder = request.getfixturevalue(tables)
     rows = fetch(
         folder,
@@ -70,8 +73,9 @@ def test_document_families(spark, request, tables):
     assert tuples(document_families(spark, folder)) == sorted(expected)
 
 
-@pytest.mark.parametrize("tables", ["medium_tables", "awkward"])
-def test_duplicate_item_clusters(spark, request, tables):
+@pytest.mark.parametrize("tables, edges_per_task", [("medium_tables", 10_000), ("awkward", 10_000), ("awkward", 10)])
+def test_duplicate_item_clusters(spark, request, monkeypatch, tables, edges_per_task):
+    monkeypatch.setattr(linking, "connected_components", partial(connected_components, edges_per_task=edges_per_task))
     folder = request.getfixturevalue(tables)
     rows = fetch(folder, "SELECT inventory_item_id, item_key, nullif(trim(description, ' '), '') FROM keyed_catalog")
     # Bytes lower-case only ASCII letters, and never equal a code.

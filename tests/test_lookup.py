@@ -1,7 +1,10 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import HotKeys, join_skewed, lookup_exactly_one
+from ledgerflow.operators import lookup
+from ledgerflow.operators.lookup import HotKeys, join_repeated, join_skewed, lookup_exactly_one
 from tests.support import final_plan, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -65,3 +68,11 @@ def test_adaptive_execution_can_split_an_unsalted_lookup(spark, configure, skewe
     )
     found = lookup_exactly_one(skewed, spark.range(1000).selectExpr("id % 900 AS key", "id AS value"), ["key"])
     assert "skew=true" in final_plan(found.groupBy("key", "value").agg(F.max("id")).agg(F.count("max(id)")))
+
+
+def test_a_key_repeated_on_both_sides_yields_all_its_pairs_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_CELL", 50)
+    left, right = (spark.range(400).selectExpr("if(id < 300, 0, id) AS key", f"id % 7 AS {name}") for name in "ab")
+    pairs = tuples(join_repeated(left, right, ["key"]), "key", "a", "b", F.spark_partition_id())
+    assert [pair[:3] for pair in pairs] == tuples(left.join(right, "key"))
+    assert max(Counter(pair[3] for pair in pairs).values()) < len(pairs) / 5

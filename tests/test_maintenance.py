@@ -3,10 +3,13 @@
 from datetime import date, datetime
 from pathlib import Path
 
-from ledgerflow.config import DEFAULTS
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerflow.config import DEFAULTS, RevenueShareRule, Settings
 from ledgerflow.plans import maintenance
-from ledgerflow.plans.posting import NEXT_NUMBER
-from ledgerflow.sources.schemas import CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES
+from ledgerflow.plans.posting import NEXT_NUMBER, PostingJob
+from ledgerflow.sources.schemas import ARCHIVE, CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES
 from tests.shop import distribution, feed_row, line
 from tests.support import tuples
 
@@ -90,9 +93,31 @@ def test_archiving_moves_whole_documents_and_loses_no_row(shop_books):
     books = before = shop_books(sales_feed=rows)
     for cutoff in (datetime(2023, 3, 1), datetime(2023, 3, 1), datetime(2023, 9, 1)):
         books = maintenance.archive_documents(books, cutoff)
-    archive = books.read(maintenance.ARCHIVE)
+    archive = books.read(ARCHIVE)
     february, march = date(2023, 2, 1), date(2023, 3, 1)
     assert tuples(archive, "sequence_no", "archive_month") == [(1, february), (2, february), (5, march)]
     assert tuples(archive.drop("archive_month").unionByName(books.read(FEED))) == tuples(before.read(FEED))
     months = sorted(path.name for path in Path(books.location).glob("runs/*/*/archive_month=*"))
     assert months == ["archive_month=2023-02-01", "archive_month=2023-03-01"]
+
+
+@pytest.mark.parametrize(
+    "variant", [{"revenue_share": RevenueShareRule()}, {"all_customers": True}, {"price_by_order_type": True}]
+)
+def test_repricing_refuses_settings_that_it_cannot_honour(shop_books, variant):
+    with pytest.raises(ValueError, match=next(iter(variant))):
+        maintenance.reprice_lines(shop_books(), Settings(**variant))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        PostingJob(Settings(revenue_share=RevenueShareRule())),
+        PostingJob(pricing=lambda lines: lines.withColumn("price", F.lit(25))),
+    ],
+    ids=["partner's price", "own rule"],
+)
+def test_repricing_leaves_lines_that_were_priced_off_the_list(shop_books, job):
+    books = job.post(shop_books(sales_feed=[feed_row(1)], interface_lines=[line(1, "old", unit_selling_price=1)]))
+    books = maintenance.reprice_lines(books, DEFAULTS)
+    assert tuples(books.read(LINES), "trx_number", "unit_selling_price") == [(1, 30.5), (2, 25)]

@@ -15,7 +15,7 @@ from ledgerflow.models.queries import (
 )
 from ledgerflow.sources.schemas import SCHEMAS
 from ledgerflow.sources.sql import WITH_TABLES
-from tests.shop import MARCH, distribution, line
+from tests.shop import MARCH, distribution, item, line
 from tests.support import assert_same_rows, run_sql, tuples, write_tables
 
 
@@ -48,8 +48,8 @@ def test_rejection_risk_ignores_the_status_of_scored_lines(spark, awkward, tmp_p
 
 def test_suggested_routes_beat_the_commonest_route(spark, medium_tables):
     held_out = suggest_item_route(spark, medium_tables).where("known_route IS NOT NULL").collect()
-    commonest = Counter(item.known_route for item in held_out).most_common(1)[0][1]
-    right = sum(item.suggested_route == item.known_route for item in held_out)
+    commonest = Counter(row.known_route for row in held_out).most_common(1)[0][1]
+    right = sum(row.suggested_route == row.known_route for row in held_out)
     assert len(held_out) >= 200
     assert (right - commonest) / len(held_out) >= 0.15
 
@@ -65,6 +65,13 @@ def test_suggested_routes_ignore_the_accounts_of_held_out_items(spark, awkward,
     assert all(route in ("21", "30", "other") and 0 <= confidence <= 1 for _, route, confidence in suggestions)
 
 
+def test_every_description_of_an_item_counts_towards_its_route(spark, shop_books):
+    known = [item(5 * n + 1, f"{n}", 1 + n % 2, description=["opera", "yoga"][n % 2]) for n in range(41)]
+    unknown = [item(999, "1", None, description="all new"), item(999, "2", None, description="yoga")]
+    suggestions = suggest_item_route(spark, shop_books(catalog_items=known + unknown).source)
+    assert tuples(suggestions, "inventory_item_id", "suggested_route") == [(999, "30")]
+
+
 def test_the_forecast_beats_last_month_and_zero(spark, medium_tables):
     forecast = forecast_item_demand(spark, medium_tables)
     errors = forecast.selectExpr(

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,14 +12,16 @@ from ledgerflow.config import DEFAULTS
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.operators.feed import FeedIdentityError, check_sequence_numbers
 from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
+from ledgerflow.plans.intake import merge_delivery
 from ledgerflow.plans.posting import NEXT_NUMBER, REPORT, PostingJob, next_number, posted_lines
 from ledgerflow.plans.posting_queries import post_custom_pricing
+from ledgerflow.plans.step_queries import item_audit_report
 from ledgerflow.reports.queries import ledger_journal
 from ledgerflow.sources.books import Draft, open_books, read_books
 from ledgerflow.sources.schemas import ATTRIBUTES, CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES, SCHEMAS
 from tests import shop
 from tests.shop import distribution, feed_row, line
-from tests.support import tuples, write_tables
+from tests.support import frame, tuples, write_tables
 
 WORKED_EXAMPLE = {
     "sales_feed": [
@@ -226,3 +229,45 @@ def test_a_stopped_backfill_continues_without_posting_a_month_twice(shop_books,
     ]
     assert tuples(finished.read(LINES), "trx_number") == [(1,), (3,), (4,), (6,)]
     assert backfill(finished, PostingJob()).version == finished.version
+
+
+def test_a_late_row_of_a_finished_month_is_backfilled(spark, shop_books):
+    books = backfill(shop_books(sales_feed=[feed_row(1), feed_row(2, loaded_at=datetime(2023, 5, 1))]), PostingJob())
+    books = backfill(merge_delivery(books, frame(spark, FEED, [feed_row(3)])), PostingJob())
+    assert tuples(posted_lines(books, DEFAULTS), "sequence_no", "run_month", "trx_number") == [(3, date(2023, 3, 1), 3)]
+    assert books.state[BACKFILLED_THROUGH] == "2023-05-01"
+
+
+def test_a_volume_discount_does_not_compound_over_runs(spark, shop_books):
+    books = shop_books(interface_lines=[line(1, "1-1143", unit_standard_price=40)])
+    for sequence_no, quantity, billed in ((1, 100, 36), (2, 100, 36), (3, 1, 40)):
+        merge_delivery(books.latest(), frame(spark, FEED, [feed_row(sequence_no, quantity=quantity)]))
+        post_custom_pricing(spark, books.source, books.location)
+        added = books.latest().read_last_added(LINES)
+        assert tuples(added, "unit_standard_price", "unit_selling_price") == [(40, billed)]
+
+
+def test_a_retry_of_selected_documents_leaves_the_others_rejected(spark, shop_books):
+    rejected = {"process_flag": "E", "error_msg": "old"}
+    rows = [feed_row(1, "A", **rejected), feed_row(2, "B", **rejected), feed_row(3, "B", quantity=0, **rejected)]
+    books = PostingJob(selection=spark.sql("SELECT 'A'")).retry(shop_books(sales_feed=rows))
+    statuses = tuples(books.read(FEED), "sequence_no", "process_flag", "error_msg")
+    assert statuses == [(1, "Y", None), (2, "E", "old"), (3, "E", "old")]
+
+
+def test_a_feed_without_a_declared_column_publishes_nothing(spark, shop_books):
+    books = shop_books(sales_feed=[feed_row(1)])
+    path = f"{books.source}/{FEED}.parquet"
+    pq.write_table(pq.read_table(path).rename_columns({"quantity": "qty"}), path)
+    with pytest.raises(ValueError, match="no column quantity"):
+        PostingJob().post(books)
+    with pytest.raises(ValueError, match="no column quantity"):
+        books.with_inputs(sales_feed=spark.read.parquet(path))
+    assert books.latest().version == 0
+
+
+def test_an_item_code_with_a_line_break_takes_one_line_of_the_report(spark, shop_books):
+    code = "A\r\nB\\n\\"
+    books = shop_books(sales_feed=[feed_row(1, item_number=code)], catalog_items=[shop.item(1, code, 3)])
+    assert tuples(item_audit_report(spark, books.source, books.location)) == [(f"{code}-R1143.9",)]
+    assert sum(len(file.read_text().splitlines()) for file in Path(books.location).glob(f"runs/*/{REPORT}/part-*")) == 1

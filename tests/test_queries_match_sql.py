@@ -9,7 +9,16 @@ from ledgerflow.audits import queries as audit_queries
 from ledgerflow.audits import sql as audit_sql
 from ledgerflow.cli import queries_in
 from ledgerflow.operators import lookup, ordering
-from ledgerflow.plans import maintenance_queries, maintenance_sql, posting_queries, posting_sql, step_queries, step_sql
+from ledgerflow.plans import (
+    maintenance_queries,
+    maintenance_sql,
+    posting_queries,
+    posting_sql,
+    settlement_queries,
+    settlement_sql,
+    step_queries,
+    step_sql,
+)
 from ledgerflow.reports import queries as report_queries
 from ledgerflow.reports import sql as report_sql
 from tests.support import assert_same_rows, run_sql
@@ -20,6 +29,7 @@ SPECIFIED = {
         (posting_queries, posting_sql),
         (step_queries, step_sql),
         (maintenance_queries, maintenance_sql),
+        (settlement_queries, settlement_sql),
         (audit_queries, audit_sql),
         (report_queries, report_sql),
     )

@@ -7,6 +7,7 @@ from functools import partial, partialmethod
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ledgerflow.plans.intake import FEED_QUARANTINE
 from ledgerflow.plans.posting import NEXT_NUMBER, PostingJob
 from ledgerflow.sources.books import Draft
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES
@@ -14,7 +15,7 @@ from ledgerflow.streaming import feed, interface
 from ledgerflow.streaming.batches import read_arrivals
 from ledgerflow.streaming.posting import post_incrementally
 from tests.shop import MARCH, OURS, distribution, feed_row, line
-from tests.support import tuples, write_file
+from tests.support import frame, tuples, write_file
 
 
 @pytest.fixture
@@ -136,3 +137,19 @@ def test_either_side_of_a_pair_may_come_first(replay):
         },
     )
     assert tuples(books.read(interface.PAIRS), "trx_number") == [(1,), (2,), (3,), (3,), (4,), (4,)]
+
+
+@pytest.mark.parametrize("cut", [1, 2])
+def test_another_sale_under_a_used_number_is_quarantined_wherever_the_stream_is_cut(replay, cut):
+    rows = [feed_row(1), feed_row(1, quantity=7, loaded_at=minutes(5)), feed_row(2, process_flag="N")]
+    books = replay(partial(post_incrementally, job=PostingJob()), {FEED: rows[:cut]}, {FEED: rows[cut:]})
+    assert tuples(books.read(LINES), "quantity") == [(1,)]
+    assert tuples(books.read(FEED_QUARANTINE), "quantity", "fault") == [(7, "contested_sequence_no")]
+
+
+def test_a_stream_is_refused_when_its_newest_file_lacks_a_column(spark, tmp_path):
+    assert read_arrivals(spark, str(tmp_path), FEED).isStreaming
+    write_file(tmp_path / "old" / "1.parquet", FEED, [feed_row(1)])
+    frame(spark, FEED, [feed_row(2)]).drop("quantity").write.parquet(str(tmp_path / "new"))
+    with pytest.raises(ValueError, match="no column quantity"):
+        read_arrivals(spark, str(tmp_path), FEED)
