@@ -9,7 +9,6 @@ row per token would move ten times as much. Pairs are sharded by both words, so
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import as_lists, contents, one_list, runs_of, scramble, sizes
-from ledgerflow.llm.tasks import Columns, Shelf, arrow_schema, columns_of, map_groups, map_rows, text_slices
+from ledgerflow.llm.tasks import (
+    Batches,
+    Columns,
+    Shelf,
+    arrow_schema,
+    columns_of,
+    map_batches,
+    map_groups,
+    map_rows,
+    text_slices,
+)
 from ledgerflow.llm.words import Words, hash_strings
 
 BLOCK_TOKENS = 2_000_000
@@ -60,7 +69,7 @@ def count_bigrams(texts: DataFrame, shelf: Shelf, block_tokens: int = BLOCK_TOKE
     Tokens are words, with A-Z in lower case, and one end token per text, which is also the context of a text's
     first token. Every token is thus a context as often as it is a word. Words are told apart by a 64-bit hash.
     """
-    packed = texts.mapInArrow(partial(_pack_blocks, block_tokens, arrow_schema(_PACKED)), _PACKED)
+    packed = map_batches(texts, partial(_pack_blocks, block_tokens, arrow_schema(_PACKED)), _PACKED)
     packed = shelf.put(packed.withColumn("block", F.monotonically_increasing_id()))
     sent = packed.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     word_shards, pair_shards = (math.ceil((entries or 1) / block_tokens) for entries in sent)
@@ -114,7 +123,7 @@ def unpack(packed: pa.ChunkedArray) -> np.ndarray:
     return planes.T.copy().view("<i4").ravel().astype(np.int64)
 
 
-def _pack_blocks(block_tokens: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_blocks(block_tokens: int, schema: pa.Schema, batches: Batches) -> Batches:
     end_token = hash_strings(pa.array([""]))
     held, size = [], 0
     for batch in batches:

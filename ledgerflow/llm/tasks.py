@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,11 +19,13 @@ from ledgerflow.sources.filesystem import TemporaryFolder
 from ledgerflow.sources.scratch import materialize, shared_root
 
 Columns = Mapping[str, Any]
+Batches = Iterator[pa.RecordBatch]
 
 # Working arrays take some tens of times the text they describe, so texts are taken this much at a time.
 SLICE_BYTES = 1 << 20
 # Rows of a few numbers each; this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -36,28 +38,34 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     return zip(*runs_of(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES))
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows as wide as documents."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
     """Turn each slice of the rows, which have a non-null ``text``, into any number of rows of ``schema``."""
     result_schema = arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for offset, length in text_slices(batch["text"]):
                 yield pa.RecordBatch.from_pydict(function(batch.slice(offset, length)), result_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def map_rows(rows: DataFrame, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Turn each row, which is large enough to be a table of its own, into any number of rows of ``schema``."""
     result_schema = arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(batch.num_rows):
                 yield pa.RecordBatch.from_pydict(function(pa.table(batch.slice(row, 1))), result_schema)
 
-    return rows.mapInArrow(run, schema)
+    return map_batches(rows, run, schema)
 
 
 def map_groups(
@@ -89,6 +97,7 @@ def text_function(function: Callable[[pa.Array], np.ndarray], result_type: str)
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([function(texts.slice(*bounds)) for bounds in text_slices(texts)]))
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, result_type)
 
 
@@ -136,6 +145,12 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session sets a size, keep Arrow batches small: both the JVM and Python buffer them off the heap."""
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, 4 * SLICE_BYTES)
+
+
 @contextmanager
 def _freeing_shuffle_files(frame: DataFrame) -> Iterator[None]:
     conf = frame.sparkSession.conf

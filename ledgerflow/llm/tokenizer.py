@@ -13,7 +13,6 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 from ledgerflow.llm.corpus import texts_of
-from ledgerflow.llm.tasks import text_slices
+from ledgerflow.llm.tasks import Batches, map_batches, text_slices
 from ledgerflow.llm.words import bytes_of
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -84,7 +83,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has no ids. Characters outside the vocabulary become the ids of their bytes, and
     of equally good merges the leftmost wins. Rows are encoded one by one, so null and repeated ids pass through.
     """
-    return texts_of(docs).mapInArrow(partial(_encode_batches, model), _ENCODED)
+    return map_batches(texts_of(docs), partial(_encode_batches, model), _ENCODED)
 
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
@@ -95,12 +94,12 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """
     token_ids = F.coalesce("token_ids", F.array()).cast("array<int>").alias("token_ids")
     rows = encoded.select(F.col("doc_id").cast("bigint"), token_ids)
-    return rows.mapInArrow(partial(_decode_batches, model), _DECODED)
+    return map_batches(rows, partial(_decode_batches, model), _DECODED)
 
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``decode`` of ``encode`` in one pass, which shows the text that a model trained on the ids would see."""
-    return texts_of(docs).mapInArrow(lambda batches: _decode_batches(model, _encode_batches(model, batches)), _DECODED)
+    return map_batches(texts_of(docs), lambda texts: _decode_batches(model, _encode_batches(model, texts)), _DECODED)
 
 
 def merge(text: str, scores: dict[str, float]) -> list[str]:
@@ -217,7 +216,7 @@ def _are_compatible(scores: dict[str, float], left: str, right: str) -> bool:
     return merge(left + right, scores) == [left, right]
 
 
-def _encode_batches(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode_batches(model: PieceModel, batches: Batches) -> Batches:
     encoder = Encoder(model)
     for batch in batches:
         for bounds in text_slices(batch["text"]):
@@ -225,7 +224,7 @@ def _encode_batches(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Ite
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": encoder.encode(rows["text"])})
 
 
-def _decode_batches(model: PieceModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_batches(model: PieceModel, batches: Batches) -> Batches:
     decoder = Decoder(model)
     for batch in batches:
         texts = [decoder.decode(ids.values.drop_null().to_numpy()) for ids in batch["token_ids"]]
