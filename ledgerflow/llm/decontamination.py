@@ -48,6 +48,7 @@ def find_leaks(
 
     Of equal alignments the first counts. Repeated documents and items are reported once. Texts of fewer than
     ``seed_words`` words, null ones included, are too short to be told from chance and match nothing.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts_of(docs)
     items = benchmark.select("item_id", whole_text().alias("text")).withColumn("item_key", F.xxhash64("text"))

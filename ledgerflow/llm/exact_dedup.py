@@ -36,6 +36,7 @@ def find_exact_copies(
     stays; a null id stays only if the group has no other. A repeated row counts towards ``group_size`` each
     time, and all its copies get the same verdict. Fewer ``fingerprint_bits`` (at most 60) make the filters
     smaller and send more texts to be compared, but never change the result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     rows = _with_groups(docs, fingerprint_bits, rows_per_filter)
     return rows.selectExpr("doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256")

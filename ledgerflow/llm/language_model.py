@@ -69,7 +69,8 @@ def score_documents(
 
     A null or empty text is its end token alone. Repeated rows are each counted and scored, and ids only pass
     through. With nothing to learn from, every token is the unknown word and has probability 1. Counts never
-    depend on the partitioning; the random draws, and so the last digits of ``score``, can.
+    depend on the partitioning; the random draws, and so ``score`` slightly, can.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), learned.alias("learned"), whole_text().alias("text"))

@@ -43,6 +43,7 @@ def find_licenses(
     Positions count code points, and ``end`` is exclusive. Where passages overlap, the one with the most shared
     less unshared bigrams wins, then the earlier; of equally close templates the first listed. Null and empty
     texts have no matches. Rows are scanned one by one, without a shuffle, so null and repeated ids pass through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(texts_of(docs), TemplateIndex(templates, min_dice).scan, _RESULT)
 

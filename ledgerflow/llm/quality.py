@@ -80,7 +80,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """One row per document: ``doc_id`` and ``score``. Only the text counts, so repeated rows score alike."""
+    """One row per document: ``doc_id`` and ``score``. Only the text counts, so repeated rows score alike.
+
+    A null or blank text scores 0, and a null id passes through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    """
     return docs.select("doc_id", model.score().alias("score"))
 
 

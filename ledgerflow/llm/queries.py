@@ -33,16 +33,22 @@ def training_labels(spark: SparkSession, source: str, name: str) -> DataFrame:
     return read_table(spark, source, "labels").where(~in_fold(5, 0)).select("doc_id", F.col(name).alias("label"))
 
 
-def sentencepiece_round_trip(spark: SparkSession, source: str) -> DataFrame:
-    """Encode and decode every text, and give its number of tokens with digests of the ids and the decoded text."""
-    return tokenizer.round_trip(read_table(spark, source), tokenizer.PieceModel.load()).selectExpr(
+def tokens_with_digests(docs: DataFrame) -> DataFrame:
+    """Each document's ``token_ids`` and their number, with digests of the ids and of the text that they decode to."""
+    return tokenizer.round_trip(docs, tokenizer.PieceModel.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(CAST(token_ids AS array<string>), ','), 256) AS ids_sha256",
         "sha2(text, 256) AS decoded_sha256",
+        "token_ids",
     )
 
 
+def sentencepiece_round_trip(spark: SparkSession, source: str) -> DataFrame:
+    """Encode and decode every text, and give its number of tokens with digests of the ids and the decoded text."""
+    return tokens_with_digests(read_table(spark, source)).drop("token_ids")
+
+
 def exact_copies(spark: SparkSession, source: str) -> DataFrame:
     """Each document with the size of its group of equal texts and the id of the one that stays."""
     return exact_dedup.find_exact_copies(read_table(spark, source))

@@ -101,6 +101,7 @@ def find_secrets(docs: DataFrame, model: SecretModel, min_log_ratio: float = MIN
     Positions count code points from 0, and ``end`` is exclusive. Spans of one kind never overlap; those of
     different kinds may, but a random token is not reported again if a pattern's span already covers it. Null
     and empty texts have no spans. Rows are scanned one by one, so null and repeated ids pass through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     accepts = {
         "assign": lambda found: F.length(F.regexp_extract(found, ASSIGNMENT, 2)) >= MIN_ASSIGNED_LENGTH,

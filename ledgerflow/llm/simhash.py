@@ -8,7 +8,6 @@ pair: it is searched in the same way again, on the two halves of the bits that i
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
 
@@ -20,10 +19,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.arrays import contents, owners_of, ranges, sizes
 from ledgerflow.llm.corpus import ROW_KEY, keep_one_per_group, keyed_texts_of
-from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store
+from ledgerflow.llm.tasks import Batches, Columns, columns_of, map_texts, store
 from ledgerflow.llm.words import Words, hash_strings
 from ledgerflow.operators.components import connected_components, lowest_reachable
-from ledgerflow.operators.lookup import join_per_key, join_skewed
+from ledgerflow.operators.lookup import join_skewed
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -44,6 +43,7 @@ def find_near_copies(
     Documents link when their fingerprints differ in at most ``max_distance`` bits, and ``component_id`` is
     the smallest id reachable through links; it is null only if all those ids are. Texts without words, null
     ones included, have fingerprint zero and link like any other. Repeated rows each get the same result.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _with_groups(docs, shingle_words, max_distance, bucket_size).select("doc_id", "fingerprint", "component_id")
 
@@ -82,8 +82,8 @@ def link_fingerprints(
         if width == SEGMENT_WIDTHS[0]:
             # Either end of a link can find it, so only the end with the larger segment looks.
             probes = probes.where("sought <= fingerprint")
-        crowded = store(entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size).select(*_BUCKET))
-        if width == SEGMENT_WIDTHS[-1] or crowded.isEmpty():
+        oversized = entries.groupBy(*_BUCKET).count().where(F.col("count") > bucket_size).select(*_BUCKET)
+        if width == SEGMENT_WIDTHS[-1] or (crowded := store(oversized)).isEmpty():
             found.append(_neighbours(entries, probes, max_distance))
             break
         roomy = (join_skewed(rows, crowded, _BUCKET, "anti") for rows in (entries, probes))
@@ -130,12 +130,12 @@ def _fix_segment(rows: DataFrame, width: int, max_distance: int) -> DataFrame:
 def _neighbours(entries: DataFrame, probes: DataFrame, max_distance: int) -> DataFrame:
     """Each probe's fingerprint with the ``near`` ones in its bucket, if there are any."""
     table = entries.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("filed"))
-    fetched = join_per_key(probes.drop("sought"), table, _BUCKET, "inner")
+    fetched = join_skewed(probes.drop("sought"), table, _BUCKET, "inner")
     near = f"filter(filed, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance}) AS near"
     return fetched.selectExpr("fingerprint", near).where("size(near) > 0")
 
 
-def _spanning_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _spanning_edges(batches: Batches) -> Batches:
     """Reduce each batch's links to one edge per fingerprint, so that a dense group never yields its pairs."""
     for batch in batches:
         owners = np.repeat(batch["fingerprint"].to_numpy(), sizes(batch["near"]))

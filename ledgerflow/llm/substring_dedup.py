@@ -53,6 +53,7 @@ def remove_repeats(
     ``text`` that is left, joined by single spaces. All occurrences go, so there is no tie to break, and windows
     are judged on the input. A text shorter than a window, or null, loses nothing. A repeated row repeats its
     own text, so each copy loses every word. The last two parameters affect only the cost.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts_of(docs)
     places = _shared_places(texts.withColumn("start", F.lit(0)), window_words, min(anchor_words, window_words))

@@ -82,6 +82,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     A null or empty text has no ids. Characters outside the vocabulary become the ids of their bytes, and
     of equally good merges the leftmost wins. Rows are encoded one by one, so null and repeated ids pass through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_batches(texts_of(docs), partial(_encode_batches, model), _ENCODED)
 

@@ -107,7 +107,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per document: ``doc_id`` and ``score``. Only the text counts, so repeated rows score alike.
 
-    A feature counts wherever it stands, also at the end of a very long text.
+    A null or empty text gets the score of the bias alone, and a null id passes through.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select("doc_id", model.score().alias("score"))
 
