@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.llm import decontamination, exact_dedup, quality, simhash, tokenizer
-from ledgerflow.llm.queries import read_table, training_labels
+from ledgerflow.llm import decontamination, exact_dedup, quality, simhash
+from ledgerflow.llm.queries import read_table, tokens_with_digests, training_labels
 from ledgerflow.llm.tasks import store
 
 
@@ -36,9 +36,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per input row: ``doc_id``, SentencePiece ``token_ids`` and ``n_tokens``, 0 for a null or empty text."""
-    encoded = tokenizer.encode(docs, tokenizer.PieceModel.load())
-    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens")
+    """Encode and decode each row: its SentencePiece ids, none for a null or empty text, and digests of both ways."""
+    return tokens_with_digests(docs)
 
 
 STAGES = [
