@@ -38,6 +38,11 @@ def is_among(name: str, texts: Iterable[str]) -> Column:
     return F.expr(f"{name} IN ({listed})")
 
 
+def significant_digits(number: Column) -> Column:
+    """The digits of a number written as text, without sign, point, exponent or padding zeros. Rounding changes them."""
+    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+
 def on_one_line(text: Column | str) -> Column:
     """The text with its backslashes and line breaks escaped, as in a string literal."""
     return reduce(lambda done, escape: F.replace(done, *map(F.lit, escape)), _LINE_ESCAPES.items(), text)

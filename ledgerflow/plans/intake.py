@@ -40,8 +40,8 @@ def merge_delivery(books: Books, records: DataFrame) -> Books:
 
 def merge_grown_source(books: Books) -> Books:
     """Merge the source's feed if it has changed since the books last took it in."""
-    stamp = books.source_stamp(FEED) if FEED in books.stamps else None
-    if stamp is None or stamp == books.stamps[FEED]:
+    stamp = books.source_stamp(FEED) if FEED in books.tables else None
+    if stamp is None or stamp == books.stamps.get(FEED):
         return books
     return merge_delivery(replace(books, stamps={**books.stamps, FEED: stamp}), books.read_source(FEED))
 

@@ -22,7 +22,7 @@ from ledgerflow.plans.posting import NEXT_NUMBER, check_feed_once, next_number
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.scans import scan_catalog, scan_posted, scan_posted_revenue
-from ledgerflow.sources.schemas import CONTEXT, DISTRIBUTIONS, FEED, LINE_KEY, LINES, SCHEMAS
+from ledgerflow.sources.schemas import ARCHIVE, CONTEXT, DISTRIBUTIONS, FEED, LINE_KEY, LINES, SCHEMAS
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
 # Every run adds to these. ``read_last_added`` gives the latest batch, which is what the import takes.
@@ -86,7 +86,7 @@ def reverse_excess_lines(books: Books, settings: Settings, run_time: datetime =
 def back_out_runs(books: Books, settings: Settings, since: datetime) -> Books:
     """Withdraw the lines created from ``since`` on, with their distributions, and make their feed rows pending.
 
-    Released lines are beyond its reach, and a line whose feed row has been archived is left without a partner.
+    Released lines are beyond its reach. It fails if a feed row to be reopened has been archived.
     """
     draft = books.draft()
     draft.record({NEXT_NUMBER: next_number(books)})
@@ -94,11 +94,8 @@ def back_out_runs(books: Books, settings: Settings, since: datetime) -> Books:
     remaining = scan_posted(books, settings).where(~is_recent)
 
     def reopen_rows(withdrawn: DataFrame) -> None:
-        done = books.scan(FEED, process_flag=DONE).where(is_ours(settings) & is_billable())
-        known = items.items_by_key(scan_catalog(books, settings)).select("item_key", "inventory_item_id")
-        matched = join_skewed(items.normalize_feed_items(done, settings), materialize(known), ["item_key"], "inner")
-        traced = draft.append(WITHDRAWN_LINES, reversals.trace_to_feed(withdrawn, remaining, matched))
-        _make_pending(draft, traced.select("sequence_no").dropna())
+        traced = reversals.trace_to_feed(withdrawn, remaining, _billed_rows(books, settings))
+        _make_pending(draft, draft.append(WITHDRAWN_LINES, traced).select("sequence_no").dropna())
 
     def withdraw_distributions(withdrawn: DataFrame) -> None:
         orphaned = materialize(absent_from(withdrawn.select(*LINE_KEY).distinct(), remaining, LINE_KEY))
@@ -119,6 +116,16 @@ def _withdraw_listed(draft: Draft, name: str, keys: DataFrame) -> DataFrame:
     return draft.withdraw(name, lambda rows: join_skewed(rows, keys.withColumn("leaving", F.lit(True)), keys.columns))
 
 
+def _billed_rows(books: Books, settings: Settings) -> DataFrame:
+    """Our done rows, staged or archived, with the item that each matches."""
+    done = books.scan(FEED, process_flag=DONE)
+    if books.has(ARCHIVE):
+        done = done.union(books.read(ARCHIVE).select(done.columns))
+    keyed = items.normalize_feed_items(done.where(is_ours(settings) & is_billable()), settings)
+    known = items.items_by_key(scan_catalog(books, settings)).select("item_key", "inventory_item_id")
+    return join_skewed(keyed, materialize(known), ["item_key"], "inner")
+
+
 def _make_pending(draft: Draft, numbers: DataFrame) -> None:
     def listed(rows: DataFrame) -> DataFrame:
         return within_span(rows, numbers, "sequence_no").join(numbers, "sequence_no", "semi")
@@ -127,4 +134,6 @@ def _make_pending(draft: Draft, numbers: DataFrame) -> None:
         marked = rows.join(numbers.withColumn("_flag", F.lit(PENDING)), "sequence_no", "left")
         return marked.withColumn("process_flag", F.coalesce("_flag", "process_flag")).drop("_flag")
 
+    if draft.base.has(ARCHIVE) and (archived := listed(draft.base.read(ARCHIVE)).first()):
+        raise ValueError(f"Feed row {archived.sequence_no} has been archived and would never be billed again.")
     draft.rewrite(FEED, listed, reopened)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.functions.text import blanks_to_null, is_among
-from ledgerflow.sources.columns import input_schema, pack_undeclared, schema_of_files, unpack_undeclared
+from ledgerflow.sources.columns import conform, pack_undeclared, schema_of_files, unpack_undeclared
 from ledgerflow.sources.filesystem import Folder
 from ledgerflow.sources.schemas import DISTRIBUTIONS, LINES, SCHEMAS, UPDATED_TABLES
 from ledgerflow.sources.scratch import materialize, materialize_all, new_folder
@@ -151,7 +151,7 @@ class Books:
         """
         if ignored := sorted(frames.keys() & self.tables.keys()):
             raise ValueError(f"{', '.join(ignored)} has been published here. Add feed rows with merge_delivery.")
-        declared = {name: frame.to(input_schema(name, frame.schema)) for name, frame in frames.items()}
+        declared = {name: conform(name, frame) for name, frame in frames.items()}
         return replace(self, given={**self.given, **materialize_all(**declared)})
 
     def latest(self) -> Books:

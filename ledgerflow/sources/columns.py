@@ -6,9 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
-from ledgerflow.functions.text import quoted
+from ledgerflow.functions.text import quoted, significant_digits
 from ledgerflow.sources.schemas import SCHEMAS, UPDATED_TABLES
 
 # While a job works on rows, their undeclared columns travel in this struct, where no name can clash with its own.
@@ -29,6 +29,19 @@ def input_schema(table: str, found: StructType) -> StructType:
     return StructType([*SCHEMAS[table], *(others if table in UPDATED_TABLES else [])])
 
 
+def conform(table: str, rows: DataFrame) -> DataFrame:
+    """The rows in their ``input_schema``. A number that its declared type would round fails the job."""
+    schema = input_schema(table, rows.schema)
+    for column in SCHEMAS[table]:
+        if isinstance(column.dataType, DecimalType):
+            text = F.col(column.name).cast("string")
+            complaint = F.concat(F.lit(f"{table}.{column.name} cannot hold "), text)
+            is_rounded = significant_digits(text) != significant_digits(text.cast(column.dataType).cast("string"))
+            exact = F.when(is_rounded, F.raise_error(complaint)).otherwise(F.col(column.name))
+            rows = rows.withColumn(column.name, exact)
+    return rows.to(schema)
+
+
 def schema_of_files(spark: SparkSession, table: str, path: str, **options: bool) -> StructType:
     """``input_schema`` of Parquet files. The newest must be complete on its own, so a changed format is noticed."""
     files = spark.read.options(mergeSchema=table in UPDATED_TABLES, **options).parquet(path)

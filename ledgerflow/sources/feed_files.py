@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
 
-from ledgerflow.functions.text import blanks_to_null, is_among, reasons
+from ledgerflow.functions.text import blanks_to_null, is_among, reasons, significant_digits
 from ledgerflow.sources.columns import pack_undeclared, require_declared
 from ledgerflow.sources.schemas import FEED, SCHEMAS, TIME
 
@@ -87,12 +87,8 @@ def _layouts(spark: SparkSession, folders: Sequence[str], quote: str) -> list[Ro
 
 def _is_changed(column: StructField, text: Column, typed: Column) -> Column:
     if isinstance(column.dataType, DecimalType):
-        return _significant_digits(text) != _significant_digits(typed.cast("string"))
+        return significant_digits(text) != significant_digits(typed.cast("string"))
     if column.dataType == TIME:
         finer_than_microseconds, has_zone = r"\.\d{6}0*[1-9]", r"\d:\d.*[A-Za-z+-]"
         return typed.isNotNull() & text.rlike(f"{finer_than_microseconds}|{has_zone}")
     return F.lit(False)
-
-
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))

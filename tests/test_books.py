@@ -53,6 +53,12 @@ def test_input_tables_can_come_from_any_dataframe(spark, shop_books):
     assert tuples(books.read("price_list")) == [("1", "CD-1", None, 2)]
 
 
+def test_a_given_number_is_never_rounded(spark, shop_books):
+    rows = frame(spark, FEED, [feed_row(1)]).selectExpr("* EXCEPT (quantity)", "0.00004 AS quantity")
+    with pytest.raises(Exception, match="quantity cannot hold 0.00004"):
+        shop_books().with_inputs(sales_feed=rows)
+
+
 def test_an_input_file_without_a_declared_column_is_refused(spark, tmp_path):
     frame(spark, FEED, [feed_row(1)]).drop("quantity").write.parquet(f"{tmp_path}/{FEED}.parquet")
     with pytest.raises(ValueError, match="sales_feed has no column quantity"):

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from ledgerflow.config import DEFAULTS
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.plans import maintenance, settlement
@@ -45,7 +47,7 @@ def test_a_sale_billed_again_is_credited_once_even_after_a_split(shop_books):
         assert tuples(books.read(settlement.UNREVERSED_LINES), "status") == [("no_account",)]
 
 
-def test_a_run_that_was_backed_out_posts_again_under_new_numbers(spark, shop_books):
+def test_a_run_that_was_backed_out_posts_again_under_new_numbers(shop_books):
     rows = [feed_row(1, "Z1", quantity=2, process_flag="Y"), feed_row(2, "Z1", quantity=2), feed_row(3, "B", "NOPE")]
     books = shop_books(sales_feed=rows, interface_lines=[line(1, "old")], interface_distributions=[distribution("old")])
     books = PostingJob(run_time=APRIL).post(books)
@@ -56,3 +58,10 @@ def test_a_run_that_was_backed_out_posts_again_under_new_numbers(spark, shop_boo
         assert tuples(books.read(settlement.WITHDRAWN_LINES), "trx_number", "sequence_no") == [(3, 2)]
         assert tuples(books.read(settlement.WITHDRAWN_DISTRIBUTIONS), GROUP_KEY) == [("3-1143",)]
     assert tuples(PostingJob().post(books).read(LINES), "trx_number") == [(1,), (4,)]
+
+
+def test_a_run_whose_rows_are_archived_cannot_be_backed_out(shop_books):
+    books = maintenance.archive_documents(PostingJob().post(shop_books(sales_feed=[feed_row(1)])), APRIL)
+    with pytest.raises(ValueError, match="row 1 has been archived"):
+        settlement.back_out_runs(books, DEFAULTS, since=APRIL)
+    assert books.latest().version == books.version
