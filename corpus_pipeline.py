@@ -17,7 +17,8 @@ from ledgerflow.llm.tasks import store
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects, null and blank texts included. Repeated rows share a fate."""
-    return quality.drop_low_quality(docs, quality.fit_quality(docs, training_labels(spark, sf_dir, "quality")))
+    model = quality.fit_quality(read_table(spark, sf_dir), training_labels(spark, sf_dir, "quality"))
+    return quality.drop_low_quality(docs, model)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
