@@ -25,6 +25,8 @@ from ledgerflow.operators.lookup import join_per_key, join_skewed
 
 SEED_WORDS = 4
 MIN_SCORE = 0.5
+# Half of a short item is no more than a turn of phrase, so a partial copy must be worth this many words.
+MIN_PARTIAL_WORDS = 7
 RARE_UP_TO = 64
 MATCH, MISMATCH, GAP = 2, -1, -1
 # The sieve spares the join most seeds that no item holds. Its size is capped; a full sieve only costs time.
@@ -166,4 +168,5 @@ def _align_pairs(batch: pa.RecordBatch) -> Columns:
     scores, firsts, ends = np.array(list(map(align, each_item, each_passage))).T
     start = batch["start"].to_numpy()
     found = {"score": scores / (MATCH * items.counts), "first_word": start + firsts, "end_word": start + ends}
-    return {**columns_of(batch), **found}
+    telling = np.flatnonzero(scores >= MATCH * np.minimum(items.counts, MIN_PARTIAL_WORDS))
+    return {**columns_of(batch, telling), **{name: values[telling] for name, values in found.items()}}

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.arrays import runs_of
 from ledgerflow.llm.corpus import ROW_KEY, keep_one_per_group, keyed_texts_of
 from ledgerflow.llm.quotient_filter import QuotientFilter
-from ledgerflow.llm.tasks import Columns, broadcast_if_small, columns_of, map_texts, store
+from ledgerflow.llm.tasks import Batches, Columns, broadcast_if_small, columns_of, map_texts, store
 from ledgerflow.operators.lookup import join_per_key, join_skewed
 
 FINGERPRINT_BITS = 56
@@ -53,14 +53,14 @@ def repeated_fingerprints(rows: DataFrame, bits: int, rows_per_filter: int = ROW
     shard_bits = min((rows.count() // rows_per_filter).bit_length(), bits - 1)
     low_bits = bits - shard_bits
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build(batches: Batches) -> Batches:
         for fingerprints in _sorted_portions(batches, rows_per_filter):
             firsts, _ = runs_of(fingerprints >> low_bits)
             parts = np.split(fingerprints & ((1 << low_bits) - 1), firsts[1:])
             filters = [QuotientFilter.of(part, low_bits).to_bytes() for part in parts]
             yield pa.record_batch({"shard": fingerprints[firsts] >> low_bits, "filter": filters})
 
-    def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
         total = []
         for batch in batches:
             total = [QuotientFilter.merged([*total, *map(QuotientFilter.from_bytes, batch["filter"].to_pylist())])]
@@ -99,7 +99,7 @@ def _digest(batch: pa.RecordBatch) -> Columns:
     return {**columns_of(batch), "text_sha256": [hashlib.sha256(text).hexdigest() for text in normalized]}
 
 
-def _sorted_portions(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+def _sorted_portions(batches: Batches, rows: int) -> Iterator[np.ndarray]:
     """A partition's fingerprints, about so many at a time."""
     held, size = [], 0
     for batch in batches:

@@ -59,9 +59,11 @@ def test_a_leak_in_very_many_documents_stays_rare_while_a_stock_phrase_does_not_
     rng = random.Random(9)
     opening = "which of the following is true"
     items = [f"{opening} {prose(rng, 30)}" for _ in range(10)]
+    items.append("which of the following is false")
     rows = [(n, f"{prose(rng, 9)} {items[0] if n % 2 else opening} {prose(rng, 9)}") for n in range(200)]
+    rows.append((200, "So, which of the following is false?"))
     leaks = find_leaks(documents(spark, rows), benchmark_of(spark, list(enumerate(items))), rare_up_to=3)
-    assert bag(leaks, "doc_id", "item_id") == Counter((n, 0) for n in range(1, 200, 2))
+    assert bag(leaks, "doc_id", "item_id") == Counter([*((n, 0) for n in range(1, 200, 2)), (200, 10)])
 
 
 def test_an_empty_benchmark_drops_nothing_and_an_empty_table_gives_no_rows(spark):
