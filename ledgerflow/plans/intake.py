@@ -19,7 +19,8 @@ FEED_QUARANTINE = "sales_feed_quarantine"
 
 _RECORD = [*SCHEMAS[FEED].names, "fault", "raw"]
 # Posting changes a row's flag and message, so those do not tell whether a record is a repeat.
-_SENT_COLUMNS = [name for name in SCHEMAS[FEED].names if name not in ("process_flag", "error_msg")]
+_STATUS = ("process_flag", "error_msg")
+_SENT_COLUMNS = [name for name in SCHEMAS[FEED].names if name not in _STATUS]
 _FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _SENT_COLUMNS)})"
 
 
@@ -47,13 +48,14 @@ def merge_grown_source(books: Books) -> Books:
 
 
 def admit(draft: Draft, records: DataFrame, known: list[DataFrame]) -> DataFrame:
-    """Quarantine the faulty records, each of them once, and return the new ones.
+    """Quarantine the faulty records, each of them once, and return the new ones, stored.
 
     A record that is among the ``known`` rows is ignored, so that their status survives. A sequence number
     belongs to the known row that has it, or else to the record loaded first. Any other sale under that number
     is a fault, and so are all of them if none was first.
     """
-    checked = _check_identity(materialize(parse_records(records).dropDuplicates(_RECORD)), known)
+    parsed = materialize(parse_records(records))
+    checked = materialize(_check_identity(parsed, known).dropDuplicates(_RECORD))
     carried = [CARRIED] if CARRIED in checked.columns else []
     faulty = checked.where("fault IS NOT NULL").select(*_RECORD, *carried)
     if draft.base.has(FEED_QUARANTINE):
@@ -65,7 +67,8 @@ def admit(draft: Draft, records: DataFrame, known: list[DataFrame]) -> DataFrame
 
 def _check_identity(parsed: DataFrame, known: list[DataFrame]) -> DataFrame:
     """Drop the records that are known already and fault those whose sequence number is another's."""
-    claims = parsed.where("fault IS NULL").selectExpr("sequence_no", "loaded_at", "bigint(NULL) AS staged")
+    versions = parsed.where("fault IS NULL").selectExpr("sequence_no", "loaded_at", *_STATUS, _FINGERPRINT).distinct()
+    claims = versions.selectExpr("sequence_no", "loaded_at", "bigint(NULL) AS staged")
     for rows in known:
         claims = claims.union(within_span(rows, parsed, "sequence_no").selectExpr("sequence_no", "NULL", _FINGERPRINT))
     staged, first = F.max("staged").alias("staged"), F.expr("min(struct(loaded_at, claims)) AS first")

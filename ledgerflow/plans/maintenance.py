@@ -19,7 +19,7 @@ from ledgerflow.plans.posting import OFF_LIST, OUTCOMES, keyed_lines, next_numbe
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.scans import scan_catalog, scan_general_prices, scan_posted, scan_posted_revenue
-from ledgerflow.sources.schemas import ARCHIVE, DISTRIBUTIONS, FEED, LINE_KEY, LINES
+from ledgerflow.sources.schemas import ARCHIVE, DISTRIBUTIONS, FEED, GROUP_KEY, LINE_KEY, LINES
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
 # What the latest run of each job changed.
@@ -27,6 +27,8 @@ RENUMBERED_LINES = "renumbered_lines"
 REPAIRS = "distribution_repairs"
 PRICE_CHANGES = "price_changes"
 
+_FILE_ORDER = {FEED: "sequence_no", LINES: GROUP_KEY, DISTRIBUTIONS: GROUP_KEY}
+
 
 def close_zero_rows(books: Books, settings: Settings) -> Books:
     """Close the pending rows of quantity zero without waiting for a posting run."""
@@ -111,11 +113,15 @@ def archive_documents(books: Books, cutoff: datetime) -> Books:
 
 
 def compact_tables(books: Books) -> Books:
-    """Rewrite every table that jobs have spread over several folders into one, in full files."""
+    """Rewrite every table that jobs have spread over several folders into one, in full files.
+
+    The tables that jobs update are kept in order of their keys, so that a later change still touches few files.
+    """
     draft = books.draft()
     for name, table in books.tables.items():
         if len(table.folders) > 1:
-            rows = books.carry(name).hint("rebalance", *table.partition_by)
+            rows, key = books.carry(name), _FILE_ORDER.get(name)
+            rows = rows.repartitionByRange(key) if key else rows.hint("rebalance", *table.partition_by)
             draft.replace(name, rows, partition_by=table.partition_by)
     return draft.publish()
 

@@ -30,6 +30,8 @@ from ledgerflow.sources.scratch import materialize, materialize_all, new_folder
 Transform = Callable[[DataFrame], DataFrame]
 
 _FILE_NAME = "_metadata.file_name"
+# The schema of each input path, with its stamp at the time. Footers are read again only after a change.
+_schemas: dict[str, tuple[Mapping[str, int] | None, StructType]] = {}
 
 
 class StaleBooksError(RuntimeError):
@@ -90,7 +92,6 @@ class Books:
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     source: str | None = None
     upstream: Books | None = None
-    _file_schemas: dict[str, StructType] = field(default_factory=dict, repr=False, compare=False)
 
     def read(self, name: str) -> DataFrame:
         """A table with all its columns. Empty text in the declared tables reads as null."""
@@ -138,11 +139,10 @@ class Books:
             return self.upstream._load(name)
         if name not in SCHEMAS or not self.source:
             raise KeyError(f"No table {name} has been published at {self.location}.")
-        path = f"{self.source}/{name}.parquet"
-        key = f"{path} {self.source_stamp(name)}"
-        if key not in self._file_schemas:
-            self._file_schemas[key] = schema_of_files(self.spark, name, path)
-        return self.spark.read.schema(self._file_schemas[key]).parquet(path)
+        path, stamp = f"{self.source}/{name}.parquet", self.source_stamp(name)
+        if path not in _schemas or _schemas[path][0] != stamp:
+            _schemas[path] = stamp, schema_of_files(self.spark, name, path)
+        return self.spark.read.schema(_schemas[path][1]).parquet(path)
 
     def with_inputs(self, **frames: DataFrame) -> Books:
         """These books with input tables from anywhere, such as a database or a catalogue.

@@ -13,7 +13,6 @@ from ledgerflow.plans.intake import admit
 from ledgerflow.plans.posting import PostingJob, Workload
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import ARCHIVE, FEED
-from ledgerflow.sources.scratch import materialize
 from ledgerflow.streaming.batches import start_batches
 
 
@@ -36,7 +35,7 @@ def post_incrementally(
     def post_batch(batch: DataFrame, batch_id: int, current: Books) -> None:
         draft = current.draft()
         known = [current.read(name) for name in (FEED, ARCHIVE) if current.published(name)]
-        rows = materialize(admit(draft, batch, known))
+        rows = admit(draft, batch, known)
         if FEED in current.tables and rows.isEmpty():
             draft.publish()
         else:
