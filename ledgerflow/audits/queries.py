@@ -43,17 +43,17 @@ def stuck_feed_rows(
 
 def resent_feed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Feed lines that repeat an earlier line under a new sequence number."""
-    return feed_quality.resent_lines(read_books(spark, source).scan(FEED))
+    return feed_quality.resent_lines(read_books(spark, source).with_history().scan(FEED))
 
 
 def late_feed_lines(spark: SparkSession, source: str) -> DataFrame:
     """Lines that arrived days after their document began, which daily runs bill as separate invoices."""
-    return feed_quality.late_lines(read_books(spark, source).scan(FEED))
+    return feed_quality.late_lines(read_books(spark, source).with_history().scan(FEED))
 
 
 def partly_posted_documents(spark: SparkSession, source: str) -> DataFrame:
     """Documents that were billed only in part."""
-    return feed_quality.partly_posted(read_books(spark, source).scan(FEED))
+    return feed_quality.partly_posted(read_books(spark, source).with_history().scan(FEED))
 
 
 def rejection_backlog_aging(spark: SparkSession, source: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -85,7 +85,7 @@ def frequent_feed_items(spark: SparkSession, source: str, settings: Settings = D
 
 def document_families(spark: SparkSession, source: str) -> DataFrame:
     """Invoices, back orders and credits linked by purchase orders, to settle a dispute as a whole."""
-    return linking.families(read_books(spark, source).scan(FEED))
+    return linking.families(read_books(spark, source).with_history().scan(FEED))
 
 
 def ambiguous_lookup_keys(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -145,7 +145,7 @@ def reconcile_lines_distributions(spark: SparkSession, source: str, settings: Se
 
 def reconcile_feed_to_invoices(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the feed rows marked done were really invoiced, in full and no more."""
-    books = read_books(spark, source)
+    books = read_books(spark, source).with_history()
     billed = books.scan(FEED, process_flag=DONE).where(is_ours(settings) & is_billable())
     return reconciliation.feed_against_lines(billed, scan_posted(books, settings))
 
@@ -167,12 +167,12 @@ def quarantine_interface_lines(
 
 def invoice_number_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Gaps in the invoice number series, and how much of each invoice splitting explains."""
-    return interface.number_gaps(scan_posted(read_books(spark, source), settings))
+    return interface.number_gaps(scan_posted(read_books(spark, source).with_history(), settings))
 
 
 def double_billed_lines(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sales that separate runs billed more than once, and the amount to credit back."""
-    return interface.double_billed(scan_posted(read_books(spark, source), settings))
+    return interface.double_billed(scan_posted(read_books(spark, source).with_history(), settings))
 
 
 def audit_posted_routing(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

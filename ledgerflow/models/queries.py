@@ -34,7 +34,8 @@ def predict_line_rejection(
 ) -> DataFrame:
     """Learn from lines loaded before ``score_from``, save the model, and give later lines their risk."""
     books = open_books(spark, source, target)
-    rows, is_recent = books.scan(FEED).where(is_billable()), F.col("loaded_at") >= wall_clock(score_from)
+    rows = books.with_history().scan(FEED).where(is_billable())
+    is_recent = F.col("loaded_at") >= wall_clock(score_from)
     fitted = rejection.fit(rejection.describe_lines(rows.where(~is_recent), settings))
     model = rejection.load(rejection.save(fitted, books))
     return rejection.score(rejection.describe_lines(rows.where(is_recent), settings), model)
@@ -55,7 +56,7 @@ def forecast_item_demand(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, month: date = DEFAULT_FORECAST_MONTH
 ) -> DataFrame:
     """Units per item expected in ``month``, from the feed's history before it, for revenue planning."""
-    books = read_books(spark, source)
+    books = read_books(spark, source).with_history()
     return demand.forecast(monthly_units(books.scan(FEED), scan_catalog(books, settings), settings), month)
 
 

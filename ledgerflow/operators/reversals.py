@@ -78,8 +78,8 @@ def credit_lines(planned: DataFrame, start: int, fixed: InterfaceDefaults, run_t
 def trace_to_feed(withdrawn: DataFrame, remaining: DataFrame, done_rows: DataFrame) -> DataFrame:
     """Add to each stored withdrawn line the ``sequence_no`` of the matched feed row that it billed, if any.
 
-    Lines do not name their feed row, so a sale's nth line belongs to its nth done row. The remaining lines are
-    all older than the withdrawn ones and take the first places.
+    Lines do not name their feed row, so a sale's nth line belongs to its nth done row. The lines that remain
+    billed take the first places.
     """
     sales = materialize(withdrawn.where(all_present(*SALE[:2])).select(*SALE).distinct())
 

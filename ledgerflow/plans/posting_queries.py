@@ -136,7 +136,7 @@ def post_selected_documents(
     """Post only the job's selection of documents, by default those that were invoiced before."""
     before = merge_grown_source(open_books(spark, source, target))
     if job.selection is None:
-        job = replace(job, selection=scan_posted(before, job.settings).select(DOCUMENT_NUMBER))
+        job = replace(job, selection=scan_posted(before.with_history(), job.settings).select(DOCUMENT_NUMBER))
     books = job.post(before)
     chosen = feed.selected_numbers(job.selection).withColumn("selected", F.lit(True))
     marked = join_skewed(scan_pending(before, job.settings), chosen, ["invoice_cm_number"])
@@ -176,7 +176,7 @@ def post_custom_pricing(
     """Post with the job's own pricing rule, by default the last billed price less volume discounts."""
     before = merge_grown_source(open_books(spark, source, target))
     if job.pricing is None:
-        job = replace(job, pricing=last_billed_price(scan_posted(before, job.settings), discounts))
+        job = replace(job, pricing=last_billed_price(scan_posted(before.with_history(), job.settings), discounts))
     books = job.post(before)
     always = ("sequence_no", "item_code", "quantity", "process_flag", "error_msg")
     return _line_outcomes(books, job, always, ("price", "amount", "trx_number"))

@@ -22,12 +22,20 @@ from ledgerflow.plans.posting import NEXT_NUMBER, check_feed_once, next_number
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.scans import scan_catalog, scan_posted, scan_posted_revenue
-from ledgerflow.sources.schemas import ARCHIVE, CONTEXT, DISTRIBUTIONS, FEED, LINE_KEY, LINES, SCHEMAS
+from ledgerflow.sources.schemas import (
+    ARCHIVE,
+    CONTEXT,
+    DISTRIBUTIONS,
+    FEED,
+    LINE_KEY,
+    LINES,
+    RELEASED_DISTRIBUTIONS,
+    RELEASED_LINES,
+    SCHEMAS,
+)
 from ledgerflow.sources.scratch import materialize, scratch_scope
 
-# Every run adds to these. ``read_last_added`` gives the latest batch, which is what the import takes.
-RELEASED_LINES = "released_lines"
-RELEASED_DISTRIBUTIONS = "released_distributions"
+# Every run adds to these.
 WITHDRAWN_LINES = "withdrawn_lines"
 WITHDRAWN_DISTRIBUTIONS = "withdrawn_distributions"
 REVERSALS = "line_reversals"
@@ -37,7 +45,10 @@ UNREVERSED_LINES = "unreversed_lines"
 
 
 def release_invoices(books: Books, settings: Settings) -> Books:
-    """Move sound invoices, with their distributions, out of the interface. Any fault holds back the whole invoice."""
+    """Move sound invoices, with their distributions, out of the interface. Any fault holds back the whole invoice.
+
+    ``read_last_added`` on the two tables of released rows gives the batch for the import to take.
+    """
     draft, posted = books.draft(), scan_posted(books, settings)
     draft.record({NEXT_NUMBER: next_number(books)})
     with scratch_scope(books.spark):
@@ -64,8 +75,9 @@ def reverse_excess_lines(books: Books, settings: Settings, run_time: datetime =
 
     def add_credits() -> None:
         earlier = books.read(REVERSALS) if books.has(REVERSALS) else None
-        excess = materialize(reversals.excess_lines(scan_posted(books, settings), earlier))
-        planned = materialize(reversals.plan_reversals(excess, scan_posted_revenue(books, settings), settings))
+        history = books.with_history()
+        excess = materialize(reversals.excess_lines(scan_posted(history, settings), earlier))
+        planned = materialize(reversals.plan_reversals(excess, scan_posted_revenue(history, settings), settings))
         numbered = reversals.credit_lines(planned.where("status = 'reversed'"), next_number(books), fixed, run_time)
         credits, old = materialize(numbered.rows), ("old_trx_number", "old_line_number", "original")
         set_aside = planned.where("status <> 'reversed'").select(*old, "amount", "status")
@@ -92,6 +104,8 @@ def back_out_runs(books: Books, settings: Settings, since: datetime) -> Books:
     draft.record({NEXT_NUMBER: next_number(books)})
     is_recent = is_true((F.col(CONTEXT) == settings.interface.context) & (F.col("creation_date") >= wall_clock(since)))
     remaining = scan_posted(books, settings).where(~is_recent)
+    if books.has(RELEASED_LINES):
+        remaining = remaining.union(books.read(RELEASED_LINES).select(remaining.columns))
 
     def reopen_rows(withdrawn: DataFrame) -> None:
         traced = reversals.trace_to_feed(withdrawn, remaining, _billed_rows(books, settings))
@@ -118,9 +132,7 @@ def _withdraw_listed(draft: Draft, name: str, keys: DataFrame) -> DataFrame:
 
 def _billed_rows(books: Books, settings: Settings) -> DataFrame:
     """Our done rows, staged or archived, with the item that each matches."""
-    done = books.scan(FEED, process_flag=DONE)
-    if books.has(ARCHIVE):
-        done = done.union(books.read(ARCHIVE).select(done.columns))
+    done = books.with_history().scan(FEED, process_flag=DONE)
     keyed = items.normalize_feed_items(done.where(is_ours(settings) & is_billable()), settings)
     known = items.items_by_key(scan_catalog(books, settings)).select("item_key", "inventory_item_id")
     return join_skewed(keyed, materialize(known), ["item_key"], "inner")

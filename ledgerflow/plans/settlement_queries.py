@@ -17,7 +17,17 @@ from ledgerflow.operators.lookup import join_per_key, join_skewed
 from ledgerflow.plans import settlement
 from ledgerflow.sources.books import open_books
 from ledgerflow.sources.scans import scan_posted
-from ledgerflow.sources.schemas import ATTRIBUTES, DISTRIBUTIONS, DOCUMENT_NUMBER, FEED, GROUP_KEY, LINE_KEY, LINES
+from ledgerflow.sources.schemas import (
+    ATTRIBUTES,
+    DISTRIBUTIONS,
+    DOCUMENT_NUMBER,
+    FEED,
+    GROUP_KEY,
+    LINE_KEY,
+    LINES,
+    RELEASED_DISTRIBUTIONS,
+    RELEASED_LINES,
+)
 
 DEFAULT_BACK_OUT_SINCE = datetime(2023, 7, 1)
 
@@ -27,8 +37,7 @@ def release_complete_invoices(
 ) -> DataFrame:
     """Hand sound invoices over to receivables; show each invoice's rows where they now are, and why any is held."""
     books = settlement.release_invoices(open_books(spark, source, target), settings)
-    batch = map(books.read_last_added, (settlement.RELEASED_LINES, settlement.RELEASED_DISTRIBUTIONS))
-    released = _invoice_totals(*batch)
+    released = _invoice_totals(books.read_last_added(RELEASED_LINES), books.read_last_added(RELEASED_DISTRIBUTIONS))
     held = _invoice_totals(scan_posted(books, settings), books.scan(DISTRIBUTIONS))
     invoices = released.withColumn("status", F.lit("released")).union(held.withColumn("status", F.lit("held")))
     return invoices.join(books.read(settlement.HELD_INVOICES), "trx_number", "left").select(

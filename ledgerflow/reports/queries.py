@@ -1,5 +1,6 @@
 """The reports as queries on ``source``, a folder of input tables or the output of a job.
 
+They cover archived feed rows and released invoices too.
 Those that store tables publish them at ``target``, by default a new folder under ``spark.checkpoint.dir``.
 """
 
@@ -13,7 +14,7 @@ from ledgerflow.config import DEFAULTS, Settings
 from ledgerflow.operators.accounting import revenue_accounts
 from ledgerflow.plans.rules import cost_accounts, type_accounts
 from ledgerflow.reports import items, receivables, reclassification, returns, revenue
-from ledgerflow.sources.books import open_books, read_books
+from ledgerflow.sources.books import Books, open_books, read_books
 from ledgerflow.sources.scans import scan_catalog, scan_posted, scan_posted_revenue, scan_revenue
 from ledgerflow.sources.schemas import FEED, LINES
 
@@ -23,25 +24,25 @@ DEFAULT_AGING_DATE = date(2023, 8, 1)
 def invoice_register(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store one header per invoice, with totals and a mark on invoices that still mix groups."""
     books = open_books(spark, source, target)
-    return books.publish_table("invoice_register", receivables.register(books.scan(LINES)))
+    return books.publish_table("invoice_register", receivables.register(books.with_history().scan(LINES)))
 
 
 def receivables_aging(spark: SparkSession, source: str, as_of: date = DEFAULT_AGING_DATE) -> DataFrame:
     """Each customer's posted amounts by how long they are overdue under the line's payment term."""
-    books = read_books(spark, source)
+    books = _history(spark, source)
     return receivables.aging(books.scan(LINES), books.scan("payment_terms"), as_of)
 
 
 def customer_statements(spark: SparkSession, source: str) -> DataFrame:
     """Every customer's invoices and credits in date order, with a running balance."""
-    return receivables.statements(read_books(spark, source).scan(LINES))
+    return receivables.statements(_history(spark, source).scan(LINES))
 
 
 def monetary_unit_sample(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, interval: int = 10_000, first_point: int = 5_000
 ) -> DataFrame:
     """A repeatable audit sample of invoices in proportion to value. Any worth an interval is in it."""
-    return receivables.monetary_units(scan_posted(read_books(spark, source), settings), interval, first_point)
+    return receivables.monetary_units(scan_posted(_history(spark, source), settings), interval, first_point)
 
 
 def ledger_journal(
@@ -49,7 +50,8 @@ def ledger_journal(
 ) -> DataFrame:
     """Store monthly debits, credits and balances per revenue account, in one folder per month."""
     books = open_books(spark, source, target)
-    journal = revenue.journal(scan_revenue(books, settings), books.scan(LINES))
+    history = books.with_history()
+    journal = revenue.journal(scan_revenue(history, settings), history.scan(LINES))
     return books.publish_table("ledger_journal", journal.hint("rebalance", "period"), partition_by=["period"])
 
 
@@ -58,7 +60,8 @@ def reclassify_posted_revenue(
 ) -> DataFrame:
     """Store the monthly journal that moves posted revenue to the accounts now due, with each move as its evidence."""
     books = open_books(spark, source, target)
-    posted = scan_posted_revenue(books, settings), scan_posted(books, settings)
+    history = books.with_history()
+    posted = scan_posted_revenue(history, settings), scan_posted(history, settings)
     accounts = cost_accounts(books, settings), revenue_accounts(type_accounts(books))
     draft = books.draft()
     moves = draft.replace("revenue_moves", reclassification.revenue_moves(*posted, *accounts, settings))
@@ -68,48 +71,52 @@ def reclassify_posted_revenue(
 
 def revenue_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Posted revenue by month, transaction class and type, with subtotals and a grand total."""
-    books = read_books(spark, source)
+    books = _history(spark, source)
     return revenue.rollup(books.scan(LINES), books.scan("trx_types"))
 
 
 def rights_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarterly revenue by distribution rights and format, showing what the revenue-share rule covers."""
-    books = read_books(spark, source)
+    books = _history(spark, source)
     lines, rights = scan_posted(books, settings), books.scan("item_rights")
     return revenue.by_rights(lines, rights, cost_accounts(books, settings), settings)
 
 
 def approx_amount_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimated typical and extreme line amounts per transaction type and month, for review limits."""
-    return revenue.amount_quantiles(read_books(spark, source).scan(LINES))
+    return revenue.amount_quantiles(_history(spark, source).scan(LINES))
 
 
 def top_items_by_month(spark: SparkSession, source: str, top: int = 10) -> DataFrame:
     """Each month's best-selling items by net posted revenue, with their rank the month before."""
-    return items.monthly_best_sellers(read_books(spark, source).scan(LINES), top)
+    return items.monthly_best_sellers(_history(spark, source).scan(LINES), top)
 
 
 def item_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Every sold item classed as A, B or C by its cumulative share of net posted revenue."""
-    return items.abc_classes(read_books(spark, source).scan(LINES))
+    return items.abc_classes(_history(spark, source).scan(LINES))
 
 
 def posted_price_history(spark: SparkSession, source: str) -> DataFrame:
     """The periods during which each customer paid each price for an item, rebuilt from posted lines."""
-    return items.price_history(read_books(spark, source).scan(LINES))
+    return items.price_history(_history(spark, source).scan(LINES))
 
 
 def item_return_rates(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each item's monthly units sold and returned, with a trailing three-month return rate."""
-    books = read_books(spark, source)
+    books = _history(spark, source)
     return returns.return_rates(returns.monthly_units(books.scan(FEED), scan_catalog(books, settings), settings))
 
 
 def match_credits_to_sales(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every credit line traced to the most recent sale of that item to that customer."""
-    return returns.credited_sales(read_books(spark, source).scan(FEED), settings)
+    return returns.credited_sales(_history(spark, source).scan(FEED), settings)
 
 
 def allocate_returns_fifo(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Returned units applied to each customer's oldest sales, exposing returns beyond what was sold."""
-    return returns.fifo_allocation(read_books(spark, source).scan(FEED), settings)
+    return returns.fifo_allocation(_history(spark, source).scan(FEED), settings)
+
+
+def _history(spark: SparkSession, source: str) -> Books:
+    return read_books(spark, source).with_history()

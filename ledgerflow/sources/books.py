@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from ledgerflow.functions.text import blanks_to_null, is_among
 from ledgerflow.sources.columns import conform, pack_undeclared, schema_of_files, unpack_undeclared
 from ledgerflow.sources.filesystem import Folder
-from ledgerflow.sources.schemas import DISTRIBUTIONS, LINES, SCHEMAS, UPDATED_TABLES
+from ledgerflow.sources.schemas import DISTRIBUTIONS, LINES, SCHEMAS, SETTLED_ROWS, UPDATED_TABLES
 from ledgerflow.sources.scratch import materialize, materialize_all, new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -154,6 +154,15 @@ class Books:
         declared = {name: conform(name, frame) for name, frame in frames.items()}
         return replace(self, given={**self.given, **materialize_all(**declared)})
 
+    def with_history(self) -> Books:
+        """A read-only view for looking back, in which archived rows and released invoices are in their tables again."""
+        whole = {
+            name: self._load(name).select(SCHEMAS[name].names).union(self._load(settled).select(SCHEMAS[name].names))
+            for name, settled in SETTLED_ROWS.items()
+            if self.has(settled)
+        }
+        return Books(self.spark, self.location, given=whole, source=self.location, upstream=self)
+
     def latest(self) -> Books:
         """The newest version published at this location."""
         versions, newest, step = _versions(self), self.version, 1

@@ -21,8 +21,11 @@ LINES = "interface_lines"
 DISTRIBUTIONS = "interface_distributions"
 # Jobs change these. The other declared tables are master data, which they only read.
 UPDATED_TABLES = (FEED, LINES, DISTRIBUTIONS)
-# Settled feed rows, with their ``archive_month``.
+# Where their rows go when they are settled. Archived rows also have an ``archive_month``.
 ARCHIVE = "sales_feed_archive"
+RELEASED_LINES = "released_lines"
+RELEASED_DISTRIBUTIONS = "released_distributions"
+SETTLED_ROWS = {FEED: ARCHIVE, LINES: RELEASED_LINES, DISTRIBUTIONS: RELEASED_DISTRIBUTIONS}
 
 # With the context, these name a line: group key, feed document number and line number.
 CONTEXT = "interface_line_context"

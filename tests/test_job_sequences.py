@@ -133,9 +133,9 @@ def test_any_order_of_jobs_bills_each_sale_once_and_keeps_each_row_in_one_place(
 
     placed = [row for name in (FEED, ARCHIVE) for row in tuples(books.read(name), "sequence_no")]
     assert sorted(placed) == [(n,) for n in range(1, 25)]
-    lines = books.read(LINES).unionByName(books.read(settlement.RELEASED_LINES)).collect()
+    lines = books.with_history().read(LINES).collect()
     assert Counter(row.quantity for row in lines) == Counter(r["quantity"] for r in rows if r["item_number"] != "NOPE")
     assert len({(row.trx_number, row.line_number) for row in lines}) == len(lines)
     assert max(row.trx_number for row in lines) < books.state[NEXT_NUMBER]
-    entries = books.read(DISTRIBUTIONS).unionByName(books.read(settlement.RELEASED_DISTRIBUTIONS))
+    entries = books.with_history().read(DISTRIBUTIONS)
     assert tuples(entries, "amount") == sorted((row.amount,) for row in lines)

@@ -4,13 +4,15 @@ from datetime import datetime
 
 import pytest
 
+from ledgerflow.audits.queries import double_billed_lines, reconcile_feed_to_invoices
 from ledgerflow.config import DEFAULTS
-from ledgerflow.functions.accounts import SEGMENTS
+from ledgerflow.functions.accounts import SEGMENTS, TYPE_SEGMENTS
 from ledgerflow.plans import maintenance, settlement
 from ledgerflow.plans.posting import NEXT_NUMBER, PostingJob
-from ledgerflow.sources.schemas import CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES
-from tests.shop import account, distribution, feed_row, line
-from tests.support import tuples
+from ledgerflow.reports.queries import customer_statements
+from ledgerflow.sources.schemas import CONTEXT, DISTRIBUTIONS, FEED, GROUP_KEY, LINES, RELEASED_LINES, SETTLED_ROWS
+from tests.shop import account, distribution, feed_row, line, masters
+from tests.support import frame, tuples
 
 APRIL = datetime(2023, 4, 1)
 LISTED = {name: account(0, "R1143")[name] for name in SEGMENTS}
@@ -24,12 +26,12 @@ def test_only_sound_invoices_leave_the_interface_and_their_numbers_stay_used(sho
     books = before = shop_books(interface_lines=lines, interface_distributions=entries)
     for batch in (1, 0):
         books = settlement.release_invoices(books, DEFAULTS)
-        assert books.read_last_added(settlement.RELEASED_LINES).count() == batch
+        assert books.read_last_added(RELEASED_LINES).count() == batch
         assert tuples(books.read(settlement.HELD_INVOICES)) == [(2, "unbalanced")]
-    assert tuples(books.read(settlement.RELEASED_LINES), GROUP_KEY, CONTEXT) == [("good", "E1 TRANSACTIONS")]
+    assert tuples(books.read(RELEASED_LINES), GROUP_KEY, CONTEXT) == [("good", "E1 TRANSACTIONS")]
     assert tuples(books.read(DISTRIBUTIONS), GROUP_KEY) == [("short",)]
-    for name, released in ((LINES, settlement.RELEASED_LINES), (DISTRIBUTIONS, settlement.RELEASED_DISTRIBUTIONS)):
-        assert tuples(books.read(name).union(books.read(released))) == tuples(before.read(name))
+    for name in (LINES, DISTRIBUTIONS):
+        assert tuples(books.read(name).union(books.read(SETTLED_ROWS[name]))) == tuples(before.read(name))
     assert books.state[NEXT_NUMBER] == 10
 
 
@@ -65,3 +67,18 @@ def test_a_run_whose_rows_are_archived_cannot_be_backed_out(shop_books):
     with pytest.raises(ValueError, match="row 1 has been archived"):
         settlement.back_out_runs(books, DEFAULTS, since=APRIL)
     assert books.latest().version == books.version
+
+
+def test_audits_reports_and_reversals_still_see_what_was_released_or_archived(spark, shop_books):
+    assembled = {**account(9, "C3", segment5="1210", segment10="40"), **{name: LISTED[name] for name in TYPE_SEGMENTS}}
+    books = shop_books(sales_feed=[feed_row(1)], ledger_accounts=[*masters()["ledger_accounts"], assembled])
+    books = settlement.release_invoices(PostingJob(run_time=APRIL).post(books), DEFAULTS)
+    books = maintenance.archive_documents(books, APRIL)
+    assert books.read(LINES).isEmpty() and books.read(FEED).isEmpty()
+
+    books = PostingJob().post(books, delivery=frame(spark, FEED, [feed_row(2)]))
+    assert tuples(reconcile_feed_to_invoices(spark, books.location), "feed_rows", "status") == [(2, "ok")]
+    assert tuples(double_billed_lines(spark, books.location), "first_trx_number", "excess_rows") == [(1, 1)]
+    settlement.reverse_excess_lines(books, DEFAULTS)
+    statement = customer_statements(spark, books.location)
+    assert tuples(statement, "trx_number", "amount") == [(1, 30.5), (2, 30.5), (3, -30.5)]
