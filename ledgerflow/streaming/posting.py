@@ -9,11 +9,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerflow.plans.intake import admit
+from ledgerflow.plans.intake import SENT_COLUMNS, admit
 from ledgerflow.plans.posting import PostingJob, Workload
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import ARCHIVE, FEED
-from ledgerflow.streaming.batches import start_batches
+from ledgerflow.streaming.batches import require_complete_files, start_batches
 
 
 def post_incrementally(
@@ -35,7 +35,7 @@ def post_incrementally(
     def post_batch(batch: DataFrame, batch_id: int, current: Books) -> None:
         draft = current.draft()
         known = [current.read(name) for name in (FEED, ARCHIVE) if current.published(name)]
-        rows = admit(draft, batch, known)
+        rows = admit(draft, require_complete_files(batch, FEED, SENT_COLUMNS), known)
         if FEED in current.tables and rows.isEmpty():
             draft.publish()
         else:

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from ledgerflow.plans.intake import FEED_QUARANTINE
 from ledgerflow.plans.posting import NEXT_NUMBER, PostingJob
 from ledgerflow.sources.books import Draft
-from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES
+from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES, SCHEMAS
 from ledgerflow.streaming import feed, interface
 from ledgerflow.streaming.batches import read_arrivals
 from ledgerflow.streaming.posting import post_incrementally
@@ -153,3 +153,15 @@ def test_a_stream_is_refused_when_its_newest_file_lacks_a_column(spark, tmp_path
     frame(spark, FEED, [feed_row(2)]).drop("quantity").write.parquet(str(tmp_path / "new"))
     with pytest.raises(ValueError, match="no column quantity"):
         read_arrivals(spark, str(tmp_path), FEED)
+
+
+def test_posting_keeps_further_columns_and_stops_at_a_later_file_that_lacks_one(spark, tmp_path, shop_books):
+    books, landing = shop_books(), tmp_path / "in coming"
+    frame(spark, FEED, [feed_row(1)]).selectExpr("*", "'north' AS price").write.parquet(str(landing / "first"))
+    arrivals = read_arrivals(spark, str(landing), FEED)
+    post_incrementally(arrivals, books, PostingJob()).awaitTermination()
+    frame(spark, FEED, [feed_row(2)]).drop("quantity").write.parquet(str(landing / "second"))
+    with pytest.raises(StreamingQueryException, match="no column quantity"):
+        post_incrementally(arrivals, books, PostingJob()).awaitTermination()
+    assert books.latest().read(FEED).columns == [*SCHEMAS[FEED].names, "price"]
+    assert tuples(books.latest().read(FEED), "sequence_no", "process_flag", "price") == [(1, "Y", "north")]
