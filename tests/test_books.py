@@ -53,6 +53,14 @@ def test_input_tables_can_come_from_any_dataframe(spark, shop_books):
     assert tuples(books.read("price_list")) == [("1", "CD-1", None, 2)]
 
 
+def test_a_partitioned_input_keeps_the_columns_that_only_some_of_its_files_have(spark, tmp_path):
+    path = f"{tmp_path}/{FEED}.parquet"
+    frame(spark, FEED, [feed_row(1)]).selectExpr("*", "7 AS dock").write.parquet(path, partitionBy="process_flag")
+    frame(spark, FEED, [feed_row(2, process_flag="Y")]).write.parquet(path, "append", partitionBy="process_flag")
+    feed = read_books(spark, str(tmp_path)).read(FEED)
+    assert tuples(feed, "sequence_no", "process_flag", "dock") == [(1, "I", 7), (2, "Y", None)]
+
+
 def test_a_given_number_is_never_rounded(spark, shop_books):
     rows = frame(spark, FEED, [feed_row(1)]).selectExpr("* EXCEPT (quantity)", "0.00004 AS quantity")
     with pytest.raises(Exception, match="quantity cannot hold 0.00004"):

@@ -1,13 +1,14 @@
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerflow import cli
 from ledgerflow.sources.books import read_books
-from ledgerflow.sources.schemas import FEED, LINES
+from ledgerflow.sources.schemas import ARCHIVE, FEED, LINES
 from ledgerflow.streaming.feed import INVALID_ITEM_RATE
 from tests.shop import feed_row
-from tests.support import tuples, write_file
+from tests.support import arrow_table, tuples, write_file
 
 
 @pytest.fixture(autouse=True)
@@ -30,6 +31,27 @@ def test_post_then_report_on_the_result(spark, shop_books, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/aging"), "cust_account_id", "days_1_30") == [(1, 30.5)]
 
 
+def test_a_period_from_delivery_to_release(spark, shop_books, tmp_path):
+    """The source's feed has a column of the user's own, and the delivery sends its sale again under a new number."""
+    books = shop_books()
+    feed = arrow_table(FEED, [feed_row(1)]).append_column("Warehouse", [["north"]])
+    pq.write_table(feed, f"{books.source}/{FEED}.parquet")
+    write_file(tmp_path / "delivery" / "1.parquet", FEED, [feed_row(1), feed_row(2)])
+    for command in (
+        "cycle --run-time 2024-01-01 --cutoff 2024-01-01",
+        f"merge --deliveries {tmp_path}/delivery",
+        "post --run-time 2024-02-01",
+        "back-out --since 2024-02-01",
+        "post --run-time 2024-03-01",
+        "reverse",
+        "release",
+    ):
+        cli.main(f"{command} --source {books.source} --target {books.location}".split())
+    assert tuples(books.latest().read(ARCHIVE), "sequence_no", "Warehouse") == [(1, "north")]
+    lines = books.latest().with_history().read(LINES)
+    assert tuples(lines, "trx_number", "amount") == [(1, 30.5), (3, 30.5), (4, -30.5)]
+
+
 def test_a_stream_catches_up_and_stops(spark, shop_books, tmp_path):
     books = shop_books()
     write_file(tmp_path / "in" / FEED / "1.parquet", FEED, [feed_row(1, item_number="NOPE")])
