@@ -8,7 +8,7 @@ score is penalised.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,8 +29,10 @@ MAX_TRAINING_ROWS = 10_000
 MAX_FEATURES = 4096
 MAX_COUNTERFACTUALS = 100_000
 # Beginnings of words stand in for stemming, so that unseen inflections and compounds count in any language.
-# Every word has the empty stem, whose count lets the model allow for chance hits in a long text.
-STEM_LENGTHS = (0, 3, 5, 7)
+STEM_LENGTHS = (3, 5, 7)
+# A text has this feature once for every so many words, which lets the model allow for chance hits in a long text.
+LENGTH_FEATURE = 0
+WORDS_PER_LENGTH_FEATURE = 64
 
 # Lower-case words for groups of people. Those of one set can stand in for one another in a sentence.
 IDENTITY_TERMS = (
@@ -78,13 +80,14 @@ def fit_toxicity(
     The loss adds, for every swap, ``fairness`` times the squared change of the sentence's log odds. Training
     uses at most ``max_rows`` whole documents, their ``max_features`` most telling features, and
     ``max_counterfactuals`` distinct swaps. Near copies count as one example, or all the words of one much-copied
-    rant would look toxic. Without labels, everything scores one half.
+    rant would look toxic. Toxic examples are usually few, so each weighs the square root of the number of clean
+    examples per toxic one. Without labels, everything scores one half.
     """
     copies = labelled_texts(docs, labels, max_rows).withColumn("family", text_function(_min_hashes, "bigint")("text"))
     first = F.min(F.struct("doc_id", "text")).alias("first")
     sample = store(copies.groupBy("label", "family").agg(first).select("first.doc_id", "label", "first.text"))
     terms = hash_strings(pa.array([term for group in identity_terms for term in group], pa.string()))
-    features = np.union1d(_telling_features(sample, max_features), terms)
+    features = np.union1d(_telling_features(sample, max_features), np.append(terms, LENGTH_FEATURE))
     examples = map_texts(sample, partial(_examples, features), f"doc_id bigint, label int, {_SPARSE_ROW}")
     examples = examples.toArrow().sort_by("doc_id")
     swaps = map_texts(sample, partial(_swaps, features, identity_terms), _SPARSE_ROW)
@@ -92,11 +95,13 @@ def fit_toxicity(
 
     size, toxic, penalties = len(features), examples["label"].to_numpy(), fairness * swaps["count"].to_numpy()
     texts, differences = _Matrix.of_table(examples), _Matrix.of_table(swaps)
+    per_class = np.maximum(np.bincount(toxic, minlength=2), 1)
+    emphasis = np.sqrt(per_class[0] / per_class[toxic])
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, changes = parameters[-1] + texts.times(parameters), differences.times(parameters)
-        errors, pulls = sigmoid(log_odds) - toxic, 2 * penalties * changes
-        loss = np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + np.sum(penalties * changes**2)
+        errors, pulls = emphasis * (sigmoid(log_odds) - toxic), 2 * penalties * changes
+        loss = emphasis @ (np.logaddexp(0, log_odds) - toxic * log_odds) + penalties @ changes**2
         return loss, np.append(texts.spread(errors, size) + differences.spread(pulls, size), errors.sum())
 
     parameters = minimize(objective, size + 1, l1=np.append(np.full(size, l1), 0), iterations=500)
@@ -158,8 +163,9 @@ def _features_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     codes, distinct = encoded.indices.to_numpy(), encoded.dictionary
     stems = [hash_strings(pc.utf8_slice_codeunits(distinct, 0, length), seed=length)[codes] for length in STEM_LENGTHS]
     starts, pairs = words.grams(2)
-    owners = np.append(words.owners[starts], np.tile(words.owners, len(stems) + 1))
-    return owners, np.concatenate([pairs, words.hashes, *stems])
+    long_texts = owners_of(words.counts // WORDS_PER_LENGTH_FEATURE)
+    owners = np.concatenate([long_texts, words.owners[starts], np.tile(words.owners, len(stems) + 1)])
+    return owners, np.concatenate([np.full(len(long_texts), LENGTH_FEATURE), pairs, words.hashes, *stems])
 
 
 def _min_hashes(texts: pa.Array) -> np.ndarray:

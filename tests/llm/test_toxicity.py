@@ -56,3 +56,12 @@ def test_without_labels_everything_scores_one_half(spark):
     untrained = fit_toxicity(documents(spark, []), labels_of(spark, []))
     assert untrained.score_texts(pa.array(["anything"])).tolist() == [0.5]
     assert score_toxicity(documents(spark, []), untrained).collect() == []
+
+
+def test_a_word_that_long_harmless_texts_hold_by_chance_still_tells_in_a_short_one(spark):
+    rng = random.Random(15)
+    rows = [(n, f"{prose(rng, 30)} grubby", 1) for n in range(40)]
+    rows += [(n, f"{'and so on ' * 600}{prose(rng, 30)} grubby", 0) for n in range(40, 80)]
+    rows += [(n, prose(rng, 31), 0) for n in range(80, 300)]
+    texts = [f"{prose(rng, 30)} grubby", f"{'more of it ' * 600}{prose(rng, 30)} grubby", ""]
+    assert (fit(spark, rows).score_texts(pa.array(texts)) > 0.5).tolist() == [True, False, False]
