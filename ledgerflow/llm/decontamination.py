@@ -2,6 +2,7 @@
 
 Short runs of words, the seeds, join places in the corpus to test items. Smith-Waterman alignment then scores
 the passage around each place against the item, so a copy is found even if words were changed, added or left out.
+A seed may skip one word in its middle, in the item or in the corpus, so evenly spread edits do not hide a copy.
 
 Only rare seeds are followed. A seed is as common as the number of items that hold it plus the number of
 different pairs of words that the corpus puts around it. Counting surroundings instead of occurrences tells a
@@ -116,9 +117,19 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), scale), end
 
 
+def _seeds_of(words: Words, seed_words: int) -> tuple[np.ndarray, ...]:
+    """Where each seed starts and ends, and its hash, which does not show whether a word lies between its halves."""
+    half, found = seed_words // 2, []
+    openings, closings = scramble(words.gram_hashes(half)), words.gram_hashes(seed_words - half)
+    for skipped in (0, 1):
+        starts = words.gram_starts(seed_words + skipped)
+        found.append((starts, starts + (seed_words + skipped), openings[starts] ^ closings[starts + (half + skipped)]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _item_seeds(seed_words: int, batch: pa.RecordBatch) -> Columns:
     words = Words.normalized(batch["text"])
-    starts, seeds = words.grams(seed_words)
+    starts, _, seeds = _seeds_of(words, seed_words)
     rows = words.owners[starts]
     return {**columns_of(batch, rows), "item_words": words.counts[rows], "seed": seeds}
 
@@ -135,10 +146,10 @@ def _sieve(seeds: DataFrame) -> np.ndarray:
 
 def _seed_hits(seed_words: int, sieve: np.ndarray, batch: pa.RecordBatch) -> Columns:
     words = Words.normalized(batch["text"])
-    starts, seeds = words.grams(seed_words)
+    starts, ends, seeds = _seeds_of(words, seed_words)
     passed = np.flatnonzero(sieve[(seeds >> 6) & (len(sieve) - 1)] >> (seeds & 63) & 1)
-    starts = starts[passed]
-    rows, ends = words.owners[starts], starts + seed_words
+    starts, ends = starts[passed], ends[passed]
+    rows = words.owners[starts]
     before = np.where(starts > words.offsets[rows], words.hashes[starts - 1], 0)
     after = np.where(ends < words.offsets[rows + 1], words.hashes.take(ends, mode="clip"), 0)
     found = {"position": starts - words.offsets[rows], "seed": seeds[passed], "surroundings": scramble(before) ^ after}

@@ -71,3 +71,19 @@ def test_an_empty_benchmark_drops_nothing_and_an_empty_table_gives_no_rows(spark
         odd_rows()
     )
     assert flag_contaminated(documents(spark, []), benchmark_of(spark, [(1, "a b c d e")])).count() == 0
+
+
+def test_evenly_spread_edits_that_leave_no_four_words_together_do_not_hide_a_copy(spark):
+    rng = random.Random(14)
+    item = prose(rng, 35)
+    numbered = list(enumerate(item.split(), 1))
+    copies = [
+        ["changed" if at % 4 == 0 else word for at, word in numbered],
+        ["changed" if at % 3 == 0 else word for at, word in numbered],
+        [f"{word} added" if at % 2 == 0 else word for at, word in numbered],
+        [word for at, word in numbered if at % 4],
+        ["changed" if at % 2 == 0 else word for at, word in numbered],
+    ]
+    rows = [(n, " ".join([prose(rng, 100), *copy, prose(rng, 20)])) for n, copy in enumerate(copies)]
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, [(1, item)]))
+    assert dict(leaks.select("doc_id", "score").collect()) == {0: 46 / 70, 1: 37 / 70, 2: 53 / 70, 3: 46 / 70}
