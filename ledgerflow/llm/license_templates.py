@@ -77,6 +77,9 @@ LICENSE_TEXTS = {
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
+# In a source file's SPDX tag, the identifiers of the GNU licences may take one of these endings.
+GNU_TAG_ENDINGS = ("", "-only", "-or-later")
+
 TEMPLATES = (
     *LICENSE_TEXTS.items(),
     *(
@@ -85,4 +88,9 @@ TEMPLATES = (
         for name in names
         for opening in NOTICE_OPENINGS
     ),
+    *(
+        (license_id, f"SPDX-License-Identifier: {license_id}{ending}")
+        for license_id in (*LICENSE_NAMES, "Unlicense")
+        for ending in (GNU_TAG_ENDINGS if "GPL" in license_id else ("",))
+    ),
 )

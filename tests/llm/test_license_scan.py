@@ -69,3 +69,15 @@ def test_licences_are_found_inside_documents_despite_wrapping_and_edits(spark):
 def test_no_templates_and_no_documents_give_no_matches(spark):
     assert scan(TemplateIndex([], 0.85), ["All rights reserved."]) == [[]]
     assert find_licenses(documents(spark, [])).count() == 0
+
+
+def test_source_files_state_their_licence_by_a_tag_in_any_style_of_comment():
+    tags = {
+        "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "/* SPDX-License-Identifier: LGPL-3.0-only */": ["LGPL-3.0"],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: CC-BY-NC-SA-3.0": [],
+        "# SPDX-License-Identifier: Frobnicate": [],
+    }
+    found = scan(TemplateIndex(TEMPLATES, 0.85), [f"{tag}\nint main() {{ return 0; }}" for tag in tags])
+    assert [[match.license for match in matches] for matches in found] == list(tags.values())
