@@ -20,8 +20,8 @@ FEED_QUARANTINE = "sales_feed_quarantine"
 _RECORD = [*SCHEMAS[FEED].names, "fault", "raw"]
 # Posting changes a row's flag and message, so those do not tell whether a record is a repeat.
 _STATUS = ("process_flag", "error_msg")
-SENT_COLUMNS = [name for name in SCHEMAS[FEED].names if name not in _STATUS]
-_FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in SENT_COLUMNS)})"
+_SENT = [name for name in SCHEMAS[FEED].names if name not in _STATUS]
+_FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _SENT)})"
 
 
 def merge_delivery(books: Books, records: DataFrame) -> Books:

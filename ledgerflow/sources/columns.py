@@ -6,13 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DataType, DecimalType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerflow.functions.text import quoted, significant_digits
 from ledgerflow.sources.schemas import SCHEMAS, UPDATED_TABLES
 
 # While a job works on rows, their undeclared columns travel in this struct, where no name can clash with its own.
 CARRIED = "_carried"
+# Values that no record holds, as SQL. They stand in for a column that a file lacks, to tell it from one of nulls.
+_ABSENT = {
+    StringType(): "'<this file has no such column>'",
+    LongType(): f"{1 - 2**63}L",
+    TimestampNTZType(): "TIMESTAMP_NTZ '0001-02-03 04:05:06.000007'",
+}
 
 
 def require_declared(table: str, columns: Sequence[str]) -> None:
@@ -52,6 +58,24 @@ def schema_of_files(spark: SparkSession, table: str, path: str, **options: bool)
     return input_schema(table, files.schema)
 
 
+def marking_absent(table: str, schema: StructType) -> StructType:
+    """The schema with column defaults under which Spark marks a declared column that a file lacks."""
+    marked = {
+        column.name: StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": _absent(column.dataType)})
+        for column in SCHEMAS[table]
+    }
+    return StructType([marked.get(column.name, column) for column in schema])
+
+
+def refuse_absent(table: str, rows: DataFrame) -> DataFrame:
+    """Rows read with ``marking_absent``. Using a marked column fails the job and names the file, at no extra scan."""
+    checked = {}
+    for column in SCHEMAS[table]:
+        complaint = f"raise_error('Input table {table} has no column {column.name} in ' || _metadata.file_path)"
+        checked[column.name] = F.expr(f"if({column.name} = {_absent(column.dataType)}, {complaint}, {column.name})")
+    return rows.withColumns(checked)
+
+
 def pack_undeclared(rows: DataFrame, declared: Sequence[str]) -> DataFrame:
     """The declared columns, and all others, if there are any, as fields of ``CARRIED``."""
     others = [quoted(name) for name in rows.columns if name.lower() not in declared]
@@ -70,3 +94,10 @@ def unpack_undeclared(rows: DataFrame) -> DataFrame:
 
     restored = [F.col(CARRIED)[name].alias(unused(name) if name.lower() in rows.columns else name) for name in carried]
     return rows.select("*", *restored).drop(CARRIED)
+
+
+def _absent(kind: DataType) -> str:
+    if isinstance(kind, DecimalType):
+        # Spark's Parquet reader takes a default only if its digits fit in a long.
+        return f"-{'9' * (min(kind.precision, 18) - kind.scale)}.{'7' * kind.scale}BD"
+    return _ABSENT[kind]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerflow.functions.text import blanks_to_null
 from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.sources.books import Books, Draft
-from ledgerflow.sources.columns import require_declared, schema_of_files
+from ledgerflow.sources.columns import marking_absent, refuse_absent, schema_of_files
 from ledgerflow.sources.schemas import SCHEMAS
 from ledgerflow.sources.scratch import scratch_scope
 
-ARRIVED_IN = "_arrived_in"
-
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear under ``folder``, with the table's declared schema.
 
     The files that are there already must have the declared columns, and decide which others are read too.
-    ``ARRIVED_IN`` names each row's file.
+    A later file that lacks a declared column stops any job that reads the column, before its batch is published.
     """
     try:
         schema = schema_of_files(spark, table, folder, recursiveFileLookup=True)
@@ -32,22 +29,10 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         schema = SCHEMAS[table]
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(marking_absent(table, schema)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return blanks_to_null(reader.parquet(folder).withColumn(ARRIVED_IN, F.col("_metadata.file_path")))
-
-
-def require_complete_files(batch: DataFrame, table: str, needed: Sequence[str]) -> DataFrame:
-    """The batch without ``ARRIVED_IN``. It fails if one of its files lacks a ``needed`` column.
-
-    Such a column reads as null throughout, so only files where one does are opened again.
-    """
-    if ARRIVED_IN in batch.columns:
-        files = batch.groupBy(ARRIVED_IN).agg(F.least(*map(F.count, needed)).alias("fewest_values"))
-        for file, _ in files.where("fewest_values = 0").collect():
-            require_declared(table, batch.sparkSession.read.parquet(unquote(file)).columns)
-    return batch.drop(ARRIVED_IN)
+    return blanks_to_null(refuse_absent(table, reader.parquet(folder)))
 
 
 def start_batches(

@@ -165,3 +165,23 @@ def test_posting_keeps_further_columns_and_stops_at_a_later_file_that_lacks_one(
         post_incrementally(arrivals, books, PostingJob()).awaitTermination()
     assert books.latest().read(FEED).columns == [*SCHEMAS[FEED].names, "price"]
     assert tuples(books.latest().read(FEED), "sequence_no", "process_flag", "price") == [(1, "Y", "north")]
+
+
+@pytest.mark.parametrize(
+    "start, table, row, column",
+    [
+        (feed.total_by_day, FEED, feed_row(1), "invoice_cm_date"),
+        (feed.drop_resent_lines, FEED, feed_row(1), "cust_po_number"),
+        (interface.keep_balances, DISTRIBUTIONS, distribution("k"), "amount"),
+        (interface.watch_mixed_invoices, LINES, line(1, "k"), "trx_number"),
+    ],
+)
+def test_a_column_of_nulls_passes_but_a_missing_one_stops_a_job(spark, tmp_path, shop_books, start, table, row, column):
+    books, landing = shop_books(), tmp_path / "landing"
+    write_file(landing / "nulls.parquet", table, [{**row, column: None}])
+    arrivals = read_arrivals(spark, str(landing), table)
+    start(arrivals, books).awaitTermination()
+    frame(spark, table, [row]).drop(column).write.parquet(str(landing / "narrow"))
+    with pytest.raises(StreamingQueryException, match=f"no column {column} in file:.*narrow"):
+        start(arrivals, books).awaitTermination()
+    assert books.latest().version == 1
