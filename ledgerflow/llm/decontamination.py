@@ -1,44 +1,47 @@
 """Benchmark decontamination by seed and extend.
 
-Short runs of words, the seeds, join places in the corpus to test items. Smith-Waterman alignment then scores
-the passage around each place against the item, so a copy is found even if words were changed, added or left out.
-A seed may skip one word in its middle, in the item or in the corpus, so evenly spread edits do not hide a copy.
+A seed is a pair of words with at most one word between them. Seeds join places in the corpus to test items, and
+Smith-Waterman alignment scores the passage around a place against the item, so a copy is found even if words
+were changed, added or left out.
 
-Only rare seeds are followed. A seed is as common as the number of items that hold it plus the number of
-different pairs of words that the corpus puts around it. Counting surroundings instead of occurrences tells a
-stock phrase from a leak, which stays rare however often it was copied.
+The result is that of aligning every document with every item. From one matched word to the next, an alignment
+gains 2 if they are neighbours in both texts, 1 if a word is skipped, and nothing across any wider gap. So all that
+it scores after its first word comes from seeds, and a place whose seeds are worth too little needs no alignment.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import scramble
-from ledgerflow.llm.corpus import ROW_KEY, fetch_passages, keyed_texts_of, whole_text, without_rows
+from ledgerflow.llm.arrays import index_in, offsets_of, ranges, runs_of, scramble
+from ledgerflow.llm.corpus import ROW_KEY, keyed_texts_of, whole_text, without_rows
 from ledgerflow.llm.tasks import Columns, columns_of, map_texts, store
 from ledgerflow.llm.words import Words
 from ledgerflow.operators.lookup import join_per_key, join_skewed
 
-SEED_WORDS = 4
+MIN_WORDS = 4
 MIN_SCORE = 0.5
 # Half of a short item is no more than a turn of phrase, so a partial copy must be worth this many words.
 MIN_PARTIAL_WORDS = 7
 RARE_UP_TO = 64
 MATCH, MISMATCH, GAP = 2, -1, -1
-# The sieve spares the join most seeds that no item holds. Its size is capped; a full sieve only costs time.
-SIEVE_BITS_PER_SEED = 4096
-MAX_SIEVE_BITS = 1 << 27
+# Every task holds the index of about this much benchmark text. A larger benchmark takes several passes.
+INDEX_BYTES = 4 << 20
+# Items are taken in groups with about this many hits, so that a phrase that many of them hold cannot fill the memory.
+HITS_AT_ONCE = 1 << 20
+_ALIGNED = "doc_id bigint, text_key bigint, item_key bigint, score double, first_word bigint, end_word bigint"
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    seed_words: int = SEED_WORDS,
+    min_words: int = MIN_WORDS,
     min_score: float = MIN_SCORE,
     rare_up_to: int = RARE_UP_TO,
 ) -> DataFrame:
@@ -46,26 +49,17 @@ def find_leaks(
 
     Columns are the document's ``doc_id`` and ``text_key``, ``item_id``, ``score``, and the aligned words of the
     document, from ``first_word`` to before ``end_word``. Case and punctuation are ignored. ``score`` is 1 for a
-    whole copy, and 0.5 for half of the item or for a copy with a third of its words replaced. An item keeps
-    its seeds up to a commonness of ``rare_up_to``, and in any case the rarer half of them.
+    whole copy, and 0.5 for half of the item or for a copy with a third of its words replaced. Seeds that more than
+    ``rare_up_to`` items hold may be taken as present instead of looked up, which changes the cost but not the result.
 
     Of equal alignments the first counts. Repeated documents and items are reported once. Texts of fewer than
-    ``seed_words`` words, null ones included, are too short to be told from chance and match nothing.
+    ``min_words`` words, null ones included, are too short to be told from chance and match nothing.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts_of(docs)
     items = benchmark.select("item_id", whole_text().alias("text")).withColumn("item_key", F.xxhash64("text"))
-    item_texts = store(items.select("item_key", "text").distinct())
-    schema = "item_key bigint, item_words int, seed bigint"
-    seeds = store(map_texts(item_texts, partial(_item_seeds, seed_words), schema).distinct())
-    schema = "doc_id bigint, text_key bigint, position int, seed bigint, surroundings bigint"
-    hits = store(map_texts(texts, partial(_seed_hits, seed_words, _sieve(seeds)), schema))
-
-    joined = join_skewed(hits.drop("surroundings"), store(_rare_seeds(seeds, hits, rare_up_to)), ["seed"], "inner")
-    passages = store(fetch_passages(texts, store(_places_around(joined, min_score)), Words.normalized, sparse=True))
-    pairs = join_skewed(passages, item_texts.withColumnRenamed("text", "item_text"), ["item_key"], "inner")
-    schema = "doc_id bigint, text_key bigint, item_key bigint, score double, first_word bigint, end_word bigint"
-    aligned = map_texts(pairs, _align_pairs, schema).where(F.col("score") >= min_score)
+    indexes = (ItemIndex(part, min_words, min_score, rare_up_to) for part in _parts_of(items))
+    aligned = reduce(DataFrame.union, (store(map_texts(texts, index.scan, _ALIGNED)) for index in indexes))
     best = aligned.groupBy(*ROW_KEY, "item_key").agg(
         F.expr("min_by(struct(score, first_word, end_word), struct(-score, first_word, end_word)) AS best")
     )
@@ -117,67 +111,93 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), scale), end
 
 
-def _seeds_of(words: Words, seed_words: int) -> tuple[np.ndarray, ...]:
-    """Where each seed starts and ends, and its hash, which does not show whether a word lies between its halves."""
-    half, found = seed_words // 2, []
-    openings, closings = scramble(words.gram_hashes(half)), words.gram_hashes(seed_words - half)
-    for skipped in (0, 1):
-        starts = words.gram_starts(seed_words + skipped)
-        found.append((starts, starts + (seed_words + skipped), openings[starts] ^ closings[starts + (half + skipped)]))
+class ItemIndex:
+    """For each item, its seeds with their gains, and what they must add up to at a place that leaks it."""
+
+    def __init__(self, items: pa.Table, min_words: int, min_score: float, rare_up_to: int):
+        words = Words.normalized(items["text"].combine_chunks().cast(pa.string()))
+        long_enough = np.flatnonzero(words.counts >= min_words)
+        words, self._keys = words.take(long_enough), items["item_key"].to_numpy()[long_enough]
+        self._words, self._offsets, self._sizes = words.hashes, words.offsets, words.counts
+        worth = np.maximum(self._sizes * min_score, np.minimum(self._sizes, MIN_PARTIAL_WORDS))
+        self._least = np.ceil(MATCH * worth - 1e-9).astype(np.int64)
+        # No alignment that scores enough spans more words of a document.
+        self._reach = self._sizes + (MATCH * self._sizes - self._least) // -GAP
+
+        ends, seeds, gains = _seeds_of(words)
+        self._seeds, codes = np.unique(seeds, return_inverse=True)
+        pairs, best_gains, total_gains = _gains_by_key(words.owners[ends] << 32 | codes, gains)
+        holders, codes = pairs >> 32, pairs & 0xFFFFFFFF
+
+        # An item's commonest seeds are credited to every place, up to half of what a place needs.
+        needed, commonness = self._least - MATCH, np.bincount(codes)[codes]
+        order = np.lexsort((-commonness, holders))
+        running = offsets_of(total_gains[order])
+        affordable = running[1:] - running[np.searchsorted(holders, holders)] <= needed[holders] // 2
+        credited = order[affordable & (commonness[order] > rare_up_to)]
+        self._needed = needed - np.bincount(holders[credited], total_gains[credited], len(needed))
+        self._holders, self._codes, self._gains = (np.delete(each, credited) for each in (holders, codes, best_gains))
+
+    def scan(self, batch: pa.RecordBatch) -> Columns:
+        words, found = Words.normalized(batch["text"]), []
+        for hits in self._hits(words):
+            for row, item, start, end in zip(*self._passages(words, *hits)):
+                item_words = self._words[self._offsets[item] : self._offsets[item + 1]]
+                score, *place = align(item_words, words.hashes[start:end])
+                if score >= self._least[item]:
+                    found.append((row, item, score, *(start - words.offsets[row] + at for at in place)))
+        rows, items, scores, firsts, ends = np.array(found, np.int64).reshape(-1, 5).T
+        leaks = {"item_key": self._keys[items], "score": scores / (MATCH * self._sizes[items])}
+        return {**columns_of(batch, rows), **leaks, "first_word": firsts, "end_word": ends}
+
+    def _hits(self, words: Words) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a group of items at a time, the item, last word and gain of every seed that the texts share with them."""
+        ends, seeds, gains = _seeds_of(words)
+        shared, codes = index_in(self._seeds, seeds)
+        shared, counts = shared[np.argsort(codes)], np.bincount(codes, minlength=len(self._seeds))
+        postings = np.flatnonzero(counts[self._codes])
+        holders, codes, item_gains = self._holders[postings], self._codes[postings], self._gains[postings]
+        firsts, counts = offsets_of(counts)[codes], counts[codes]
+        for first, size in zip(*runs_of(offsets_of(counts)[np.searchsorted(holders, holders)] // HITS_AT_ONCE)):
+            group = slice(first, first + size)
+            hits, each = shared[ranges(firsts[group], counts[group])], counts[group]
+            yield holders[group].repeat(each), ends[hits], np.minimum(gains[hits], item_gains[group].repeat(each))
+
+    def _passages(self, words: Words, items: np.ndarray, ends: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, item, start and end of passages that hold every alignment that scores enough."""
+        places, gains, _ = _gains_by_key(items << 32 | ends, gains)
+        items, ends = places >> 32, places & 0xFFFFFFFF
+        rows, running = words.owners[ends], offsets_of(gains)
+        starts = np.maximum(ends - self._reach[items], words.offsets[rows])
+        enough = running[1:] - running[np.searchsorted(places, items << 32 | starts)] >= self._needed[items]
+        rows, items, starts = rows[enough], items[enough], starts[enough]
+        ends = np.minimum(ends[enough] + self._reach[items], words.offsets[rows + 1])
+        apart = np.ones(len(rows), bool)
+        apart[1:] = (items[1:] != items[:-1]) | (starts[1:] >= ends[:-1])
+        firsts, counts = runs_of(apart.cumsum())
+        return rows[firsts], items[firsts], starts[firsts], ends[firsts + counts - 1]
+
+
+def _parts_of(items: DataFrame) -> Iterator[pa.Table]:
+    """The distinct texts with their keys, about ``INDEX_BYTES`` at a time. There is at least one part."""
+    texts = store(items.select("item_key", "text").distinct())
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1
+    for part in range(parts):
+        yield texts.where(F.pmod("item_key", F.lit(parts)) == part).toArrow()
+
+
+def _seeds_of(words: Words) -> tuple[np.ndarray, ...]:
+    """Each seed's last word, its hash, which does not show whether it skips a word, and the most that it can gain."""
+    openings, found = scramble(words.hashes), []
+    for step, gain in enumerate(range(MATCH, 0, max(MISMATCH, GAP)), 1):
+        starts = words.gram_starts(step + 1)
+        found.append((starts + step, openings[starts] ^ words.hashes[starts + step], np.full(len(starts), gain)))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def _item_seeds(seed_words: int, batch: pa.RecordBatch) -> Columns:
-    words = Words.normalized(batch["text"])
-    starts, _, seeds = _seeds_of(words, seed_words)
-    rows = words.owners[starts]
-    return {**columns_of(batch, rows), "item_words": words.counts[rows], "seed": seeds}
-
-
-def _sieve(seeds: DataFrame) -> np.ndarray:
-    """A bitmap, in 64-bit words, that has the low bits of every seed marked."""
-    bits = min(SIEVE_BITS_PER_SEED << seeds.count().bit_length(), MAX_SIEVE_BITS)
-    cells = seeds.groupBy(F.expr(f"shiftright(seed & {bits - 1}, 6) AS cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(seed & 63))) AS marks")).toArrow()
-    sieve = np.zeros(bits // 64, np.int64)
-    sieve[filled["cell"].to_numpy()] = filled["marks"].to_numpy()
-    return sieve
-
-
-def _seed_hits(seed_words: int, sieve: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    words = Words.normalized(batch["text"])
-    starts, ends, seeds = _seeds_of(words, seed_words)
-    passed = np.flatnonzero(sieve[(seeds >> 6) & (len(sieve) - 1)] >> (seeds & 63) & 1)
-    starts, ends = starts[passed], ends[passed]
-    rows = words.owners[starts]
-    before = np.where(starts > words.offsets[rows], words.hashes[starts - 1], 0)
-    after = np.where(ends < words.offsets[rows + 1], words.hashes.take(ends, mode="clip"), 0)
-    found = {"position": starts - words.offsets[rows], "seed": seeds[passed], "surroundings": scramble(before) ^ after}
-    return {**columns_of(batch, rows), **found}
-
-
-def _rare_seeds(seeds: DataFrame, hits: DataFrame, rare_up_to: int) -> DataFrame:
-    uses = hits.select("seed", "surroundings").distinct().select("seed").union(seeds.select("seed"))
-    rated = join_skewed(seeds, uses.groupBy("seed").agg(F.count("*").alias("commonness")), ["seed"])
-    usual = F.median("commonness").over(Window.partitionBy("item_key"))
-    rare = rated.withColumn("limit", F.greatest(usual, F.lit(rare_up_to))).where("commonness <= limit")
-    return rare.select("seed", "item_key", "item_words")
-
-
-def _places_around(hits: DataFrame, min_score: float) -> DataFrame:
-    """One passage for all hits within an item's length, wide enough for any alignment that scores enough."""
-    reach = F.ceil(F.col("item_words") * (1 + (1 - min_score) * MATCH / -GAP))
-    cell = F.expr("position - position % item_words")
-    start = F.greatest(cell - reach, F.lit(0))
-    length = cell + F.col("item_words") + reach - start
-    return hits.select(*ROW_KEY, "item_key", start.alias("start"), length.alias("length")).distinct()
-
-
-def _align_pairs(batch: pa.RecordBatch) -> Columns:
-    items, passages = Words.normalized(batch["item_text"]), Words.split(batch["text"])
-    each_item, each_passage = (np.split(words.hashes, words.offsets[1:-1]) for words in (items, passages))
-    scores, firsts, ends = np.array(list(map(align, each_item, each_passage))).T
-    start = batch["start"].to_numpy()
-    found = {"score": scores / (MATCH * items.counts), "first_word": start + firsts, "end_word": start + ends}
-    telling = np.flatnonzero(scores >= MATCH * np.minimum(items.counts, MIN_PARTIAL_WORDS))
-    return {**columns_of(batch, telling), **{name: values[telling] for name, values in found.items()}}
+def _gains_by_key(keys: np.ndarray, gains: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, with the largest and the total of each one's gains."""
+    order = np.argsort(keys)
+    keys, gains = keys[order], gains[order]
+    firsts, _ = runs_of(keys)
+    return keys[firsts], np.maximum.reduceat(gains, firsts), np.add.reduceat(gains, firsts)

@@ -87,3 +87,17 @@ def test_evenly_spread_edits_that_leave_no_four_words_together_do_not_hide_a_cop
     rows = [(n, " ".join([prose(rng, 100), *copy, prose(rng, 20)])) for n, copy in enumerate(copies)]
     leaks = find_leaks(documents(spark, rows), benchmark_of(spark, [(1, item)]))
     assert dict(leaks.select("doc_id", "score").collect()) == {0: 46 / 70, 1: 37 / 70, 2: 53 / 70, 3: 46 / 70}
+
+
+def test_thousands_of_edited_copies_of_one_item_do_not_hide_each_other(spark):
+    # The item and its corrupted copies are made up for the test.
+    rng = random.Random(15)
+    item = prose(rng, 20).split()
+    copies = [[f"x{rng.randrange(10**6)}" if rng.random() < 0.2 else word for word in item] for _ in range(5000)]
+    rows = [(n, " ".join([prose(rng, 5), *copy, prose(rng, 5)])) for n, copy in enumerate(copies)]
+    scores = {n: best_local_score(item, text.split()) / 40 for n, text in rows}
+    expected = {n: score for n, score in scores.items() if score >= 0.5}
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, [(1, " ".join(item))]))
+    found = dict(leaks.select("doc_id", "score").collect())
+    assert len(found) == len(expected)
+    assert found == expected
