@@ -1,6 +1,6 @@
 """Finding licences by the Dice coefficient between passages and templates, over word bigrams.
 
-A licence is usually a small part of a document, so the passages compared are runs of whole sentences or lines.
+A licence is usually a small part of a document, or even of a sentence, so a passage may be any run of words.
 The Dice coefficient of two bags of bigrams is twice their overlap divided by the sum of their sizes. It can
 reach ``d`` only if the overlap, and so each size, is at least ``d / (2 - d)`` of the other size. That bound
 rules out nearly every pair of document and template at once, and then most pairs of passage and template.
@@ -8,12 +8,14 @@ rules out nearly every pair of document and template at once, and then most pair
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm.arrays import count_pairs, index_in, owners_of, ranges, runs_of
@@ -34,20 +36,51 @@ class Match(NamedTuple):
     end: int
 
 
+class _Passage(NamedTuple):
+    """The words from ``first`` to ``last`` compared with a template. Better passages sort first."""
+
+    unshared_less_shared: int
+    first: int
+    last: int
+    negated_dice: float
+    template: int
+
+
 def find_licenses(
     docs: DataFrame, templates: Iterable[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """One row per document: ``doc_id`` and its ``matches`` (``license``, ``dice``, ``start``, ``end``) in text order.
 
     ``templates`` are pairs of a licence's name and a text. Case, punctuation and line wrapping are ignored.
-    Positions count code points, and ``end`` is exclusive. Where passages overlap, the one with the most shared
-    less unshared bigrams wins, then the earlier; of equally close templates the first listed. Null and empty
-    texts have no matches. Rows are scanned one by one, without a shuffle, so null and repeated ids pass through.
+    Positions count code points, and ``end`` is exclusive. A match that opens or closes a sentence takes in the
+    punctuation there. Where matches overlap, the one with the most shared less unshared bigrams wins, then the
+    earlier; of equally close templates the first listed. A match with a template that ends in a version runs up to a
+    whole version or to the end of a sentence, since "CC BY 3.0" without its number would pass for "CC BY 4.0".
+
+    Null and empty texts have no matches. Rows are scanned without a shuffle, so null and repeated ids pass through.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_texts(texts_of(docs), TemplateIndex(templates, min_dice).scan, _RESULT)
 
 
+class _Text:
+    """For each word of a text: where it stands, its bigram, and whether it has a digit or closes a sentence."""
+
+    def __init__(self, text: str):
+        spans = np.array([found.span() for found in _SENTENCE.finditer(text)])
+        words = Words.normalized(pa.array([text[start:end] for start, end in spans.tolist()]))
+        # Arrow changes case one code point for one, which str.lower does not.
+        lowered, end = pc.utf8_lower(text).as_py(), 0
+        self.ends = np.array([end := lowered.index(word, end) + len(word) for word in words.values.to_pylist()])
+        self.starts = self.ends - pc.utf8_length(words.values).to_numpy()
+        sentences = np.flatnonzero(words.counts)
+        firsts, lasts = words.offsets[sentences], words.offsets[sentences + 1] - 1
+        self.starts[firsts], self.ends[lasts] = spans[sentences].T
+        self.bigrams, self.numbered = words.gram_hashes(2)[:-1], np.append(_have_digits(words), False)
+        self.closing = np.zeros(len(self.ends), bool)
+        self.closing[lasts] = True
+
+
 class TemplateIndex:
     """For each bigram, the templates that hold it and how often."""
 
@@ -57,18 +90,21 @@ class TemplateIndex:
         starts, hashes = words.grams(2)
         self._licenses, self._min_dice = [name for name, _ in templates], min_dice
         self._sizes = np.maximum(words.counts - 1, 0)
-        self._smallest = np.ceil(self._sizes * min_dice / (2 - min_dice) - 1e-9)
-        self._largest = np.floor(self._sizes * (2 - min_dice) / min_dice + 1e-9)
+        self._smallest = np.ceil(self._sizes * min_dice / (2 - min_dice) - 1e-9).astype(np.int64)
+        self._largest = np.floor(self._sizes * (2 - min_dice) / min_dice + 1e-9).astype(np.int64)
         self._bigrams, codes = np.unique(hashes, return_inverse=True)
         codes, self._holders, self._counts = count_pairs(codes, words.owners[starts])
         self._first_holder, self._holder_count = runs_of(codes)
+        owners = words.owners[starts]
+        versions = (starts + 2 == words.offsets[owners + 1]) & _have_digits(words)[starts + 1]
+        self._versions = dict(zip(owners[versions].tolist(), hashes[versions]))
 
     def scan(self, batch: pa.RecordBatch) -> Columns:
         matches = [[] for _ in range(batch.num_rows)]
         rows, templates = self._possible_pairs(Words.normalized(batch["text"]))
         for first, size in zip(*runs_of(rows)):
             text = batch["text"][rows[first]].as_py()
-            matches[rows[first]] = _without_overlaps(self._passages(text, templates[first : first + size]), len(text))
+            matches[rows[first]] = self._matches(_Text(text), templates[first : first + size])
         return {"doc_id": batch["doc_id"], "matches": matches}
 
     def _possible_pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -82,51 +118,76 @@ class TemplateIndex:
         enough = overlaps >= self._smallest[templates]
         return rows[enough], templates[enough]
 
-    def _passages(self, text: str, templates: np.ndarray) -> Iterator[tuple[int, Match]]:
-        """Each run of sentences that is close enough to a template, after its shared less unshared bigrams."""
-        spans = [found.span() for found in _SENTENCE.finditer(text)]
-        words = Words.normalized(pa.array([text[start:end] for start, end in spans]))
-        sentences = np.flatnonzero(words.counts)
-        firsts, lasts = words.offsets[sentences], words.offsets[sentences + 1] - 1
-        hits, codes = index_in(self._bigrams, words.gram_hashes(2)[:-1])
-        smallest, largest = self._smallest[templates], self._largest[templates]
-        within_reach = np.searchsorted(hits, firsts + largest.max()) - np.searchsorted(hits, firsts)
-
-        for opening in np.flatnonzero(within_reach >= smallest.min()):
-            first = firsts[opening]
-            sizes = lasts[opening : np.searchsorted(lasts, first + int(largest.max()), "right"), None] - first
-            fitting = templates[((sizes >= smallest) & (sizes <= largest)).any(axis=0)]
-            if not len(fitting):
+    def _matches(self, text: _Text, templates: np.ndarray) -> list[Match]:
+        """The best passages that do not overlap. Each opening waits under a bound and is scored when its turn comes."""
+        hits = dict(self._hits(text, templates))
+        waiting = [bound for template, (places, _) in hits.items() for bound in self._bounds(template, places)]
+        heapq.heapify(waiting)
+        taken, chosen = np.zeros(len(text.ends), bool), []
+        while waiting:
+            passage = _, first, last, negated_dice, template = heapq.heappop(waiting)
+            if taken[first] or taken[first + self._smallest[template]]:
                 continue
-            low, highs = np.searchsorted(hits, first), np.searchsorted(hits, first + sizes[:, 0])
-            overlaps = self._running_overlaps(codes[low : highs[-1]], fitting)[highs - low]
-            totals = sizes + self._sizes[fitting]
-            dice = 2 * overlaps / totals
-            for more in np.flatnonzero(dice.max(axis=1) >= self._min_dice):
-                best = more, dice[more].argmax()
-                place = spans[sentences[opening]][0], spans[sentences[opening + more]][1]
-                yield 3 * overlaps[best] - totals[best], Match(self._licenses[fitting[best[1]]], dice[best], *place)
-
-    def _running_overlaps(self, codes: np.ndarray, templates: np.ndarray) -> np.ndarray:
-        """Each template's overlap with the first 0, 1, 2... bigrams. One counts as often as the template has it."""
-        order, earlier = np.argsort(codes, kind="stable"), np.empty_like(codes)
-        earlier[order] = ranges(0, runs_of(codes[order])[1])
-        sources, postings = self._postings(codes)
-        wanted, columns = index_in(templates, self._holders[postings])
-        sources, postings = sources[wanted], postings[wanted]
-        counted = np.zeros((len(codes) + 1, len(templates)), np.int32)
-        counted[sources + 1, columns] = earlier[sources] < self._counts[postings]
-        return counted.cumsum(axis=0)
+            ahead = taken[first : first + self._largest[template] + 1]
+            best = self._best_passage(text, template, *hits[template], first, first + (ahead.argmax() or len(ahead)))
+            if best == passage:
+                taken[first : last + 1] = True
+                place = int(text.starts[first]), int(text.ends[last])
+                chosen.append(Match(self._licenses[template], -negated_dice, *place))
+            elif best:
+                heapq.heappush(waiting, best)
+        return sorted(chosen, key=lambda match: match.start)
+
+    def _hits(self, text: _Text, templates: np.ndarray) -> Iterator[tuple[int, tuple[np.ndarray, np.ndarray]]]:
+        """For each template, the places of its bigrams, and the word after which a passage must open for each to count.
+
+        A bigram counts only as often as the template has it.
+        """
+        places, codes = index_in(self._bigrams, text.bigrams)
+        order = np.argsort(codes, kind="stable")
+        places, codes = places[order], codes[order]
+        firsts, repeats = runs_of(codes)
+        sources, postings = self._postings(codes[firsts])
+        holders = self._holders[postings]
+        for template in templates.tolist():
+            held = np.flatnonzero(holders == template)
+            times = repeats[sources[held]]
+            earlier, allowed = ranges(0, times), self._counts[postings[held]].repeat(times)
+            found = firsts[sources[held]].repeat(times) + earlier
+            count_after = np.where(earlier < allowed, -1, places.take(found - allowed, mode="clip"))
+            order = np.argsort(places[found])
+            yield template, (places[found[order]], count_after[order])
+
+    def _bounds(self, template: int, places: np.ndarray) -> Iterator[_Passage]:
+        """For each shared bigram with enough others in reach, a passage better than any that opens with it."""
+        size = self._sizes[template]
+        most = np.minimum(np.searchsorted(places, places + self._largest[template]) - np.arange(len(places)), size)
+        enough = most >= self._smallest[template]
+        for bound, first in zip((size - 2 * most[enough]).tolist(), places[enough].tolist()):
+            yield _Passage(bound, first, first, -1.0, template)
+
+    def _best_passage(
+        self, text: _Text, template: int, places: np.ndarray, count_after: np.ndarray, first: int, end: int
+    ) -> _Passage | None:
+        """The best passage that opens at word ``first``, stops before word ``end`` and is close enough, if any."""
+        lasts = np.arange(first + self._smallest[template], end)
+        inside = slice(*np.searchsorted(places, (first, end)))
+        overlaps = np.searchsorted(places[inside][count_after[inside] < first], lasts)
+        totals = lasts - first + self._sizes[template]
+        dice, costs = 2 * overlaps / totals, totals - 3 * overlaps
+        close = dice >= self._min_dice
+        if template in self._versions:
+            after_number = text.numbered[lasts] & ~text.numbered[lasts + 1]
+            close &= after_number | text.closing[lasts] | (text.bigrams[lasts - 1] == self._versions[template])
+        if not close.any():
+            return None
+        best = np.flatnonzero(close)[costs[close].argmin()]
+        return _Passage(int(costs[best]), first, int(lasts[best]), -float(dice[best]), template)
 
     def _postings(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """One entry per bigram and template that holds it: the bigram's position and the posting's index."""
         return owners_of(self._holder_count[codes]), ranges(self._first_holder[codes], self._holder_count[codes])
 
 
-def _without_overlaps(candidates: Iterable[tuple[int, Match]], length: int) -> list[Match]:
-    taken, chosen = np.zeros(length, bool), []
-    for _, match in sorted(candidates, key=lambda candidate: -candidate[0]):
-        if not taken[match.start : match.end].any():
-            taken[match.start : match.end] = True
-            chosen.append(match)
-    return sorted(chosen, key=lambda match: match.start)
+def _have_digits(words: Words) -> np.ndarray:
+    return pc.match_substring_regex(words.values, "[0-9]").to_numpy(zero_copy_only=False)

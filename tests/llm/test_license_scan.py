@@ -17,16 +17,16 @@ def scan(index, texts):
 
 
 def by_brute_force(text, templates, min_dice):
-    """Compare every run of lines with every template, without any pruning."""
-    lines, candidates, chosen = [found.span() for found in re.finditer(".+", text)], [], []
-    for start, end in ((a[0], b[1]) for at, a in enumerate(lines) for b in lines[at:]):
+    """Compare every run of words with every template, without any pruning."""
+    words, candidates, chosen = [found.span() for found in re.finditer(r"\S+", text)], [], []
+    bags = [(name, Counter(pairwise(template.split()))) for name, template in templates]
+    for start, end in ((a[0], b[1]) for at, a in enumerate(words) for b in words[at:]):
         passage = Counter(pairwise(text[start:end].split()))
-        bags = [(name, Counter(pairwise(template.split()))) for name, template in templates]
-        compared = [((passage & bag).total(), passage.total() + bag.total(), name) for name, bag in bags]
-        overlap, total, name = max(compared, key=lambda each: each[0] / each[1])
-        if 2 * overlap / total >= min_dice:
-            candidates.append((total - 3 * overlap, start, end, name, 2 * overlap / total))
-    for _, start, end, name, dice in sorted(candidates):
+        for order, (name, bag) in enumerate(bags):
+            overlap, total = (passage & bag).total(), passage.total() + bag.total()
+            if (dice := 2 * overlap / total) >= min_dice:
+                candidates.append((total - 3 * overlap, start, end, -dice, order, name, dice))
+    for _, start, end, _, _, name, dice in sorted(candidates):
         if all(end <= other[2] or start >= other[3] for other in chosen):
             chosen.append((name, dice, start, end))
     return sorted(chosen, key=lambda match: match[2])
@@ -81,3 +81,27 @@ def test_source_files_state_their_licence_by_a_tag_in_any_style_of_comment():
     }
     found = scan(TemplateIndex(TEMPLATES, 0.85), [f"{tag}\nint main() {{ return 0; }}" for tag in tags])
     assert [[match.license for match in matches] for matches in found] == list(tags.values())
+
+
+def test_notices_are_found_inside_longer_sentences():
+    # These notices and the names in them are made up for the test.
+    notices = [
+        ("", "This project is licensed under the MIT License", " - see the LICENSE.md file for details.", "MIT"),
+        ("This library is ", "released under the MIT License.", "", "MIT"),
+        ("Photo by Jo Doe, ", "licensed under CC BY-NC 4.0.", "", "CC-BY-NC-4.0"),
+        ("Copyright 2020 Acme Ltd, ", "all rights reserved.", "", "LicenseRef-All-Rights-Reserved"),
+        ("İzmir 😀 by night (", "licensed under CC BY 4.0", ", 2021) is on the cover.", "CC-BY-4.0"),
+    ]
+    found = scan(TemplateIndex(TEMPLATES, 0.85), ["".join(notice[:3]) for notice in notices])
+    assert sum(map(len, found)) == len(notices)
+    assert found == [[(name, 1, len(before), len(before + notice))] for before, notice, _, name in notices]
+
+
+def test_another_version_does_not_match_by_leaving_its_number_out():
+    # These notices are made up for the test.
+    texts = [
+        "This work is licensed under CC BY-NC 3.0 and may be shared.",
+        "This project is licensed under the Apache License, Version 1.1, as before.",
+        "# SPDX-License-Identifier: LGPL-2.0-only",
+    ]
+    assert scan(TemplateIndex(TEMPLATES, 0.85), texts) == [[], [], []]
