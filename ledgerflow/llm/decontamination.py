@@ -29,6 +29,8 @@ MIN_WORDS = 4
 MIN_SCORE = 0.5
 # Half of a short item is no more than a turn of phrase, so a partial copy must be worth this many words.
 MIN_PARTIAL_WORDS = 7
+# An alignment worth this many matched words is beyond chance, however long the item is.
+TELLING_WORDS = 13
 RARE_UP_TO = 64
 MATCH, MISMATCH, GAP = 2, -1, -1
 # Every task holds the index of about this much benchmark text. A larger benchmark takes several passes.
@@ -44,6 +46,7 @@ def find_leaks(
     min_words: int = MIN_WORDS,
     min_score: float = MIN_SCORE,
     rare_up_to: int = RARE_UP_TO,
+    telling_words: int = TELLING_WORDS,
 ) -> DataFrame:
     """The best alignment of each document with each ``benchmark`` item (``item_id``, ``text``) that it leaks.
 
@@ -52,13 +55,14 @@ def find_leaks(
     whole copy, and 0.5 for half of the item or for a copy with a third of its words replaced. Seeds that more than
     ``rare_up_to`` items hold may be taken as present instead of looked up, which changes the cost but not the result.
 
+    A leak scores at least ``min_score``, or is worth ``telling_words`` matched words, whatever share of the item.
     Of equal alignments the first counts. Repeated documents and items are reported once. Texts of fewer than
     ``min_words`` words, null ones included, are too short to be told from chance and match nothing.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = keyed_texts_of(docs)
     items = benchmark.select("item_id", whole_text().alias("text")).withColumn("item_key", F.xxhash64("text"))
-    indexes = (ItemIndex(part, min_words, min_score, rare_up_to) for part in _parts_of(items))
+    indexes = (ItemIndex(part, min_words, min_score, rare_up_to, telling_words) for part in _parts_of(items))
     aligned = reduce(DataFrame.union, (store(map_texts(texts, index.scan, _ALIGNED)) for index in indexes))
     best = aligned.groupBy(*ROW_KEY, "item_key").agg(
         F.expr("min_by(struct(score, first_word, end_word), struct(-score, first_word, end_word)) AS best")
@@ -67,12 +71,14 @@ def find_leaks(
     return named.select(*ROW_KEY, "item_id", "best.*")
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, telling_words: int = TELLING_WORDS
+) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated``, ``n_items`` leaked, and the best of its leaks.
 
     Of equally good leaks the smallest ``item_id`` is shown. A clean document has score 0 and no item.
     """
-    per_row = find_leaks(docs, benchmark, min_score=min_score).groupBy(*ROW_KEY)
+    per_row = find_leaks(docs, benchmark, min_score=min_score, telling_words=telling_words).groupBy(*ROW_KEY)
     best = "min_by(struct(item_id, score, first_word, end_word), struct(-score, item_id, first_word, end_word))"
     leaks = per_row.agg(F.count("*").alias("n_items"), F.expr(best).alias("best"))
     return join_per_key(keyed_texts_of(docs).drop("text"), leaks, ROW_KEY, nulls_match=True).selectExpr(
@@ -86,9 +92,12 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float =
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, min_score: float = MIN_SCORE, telling_words: int = TELLING_WORDS
+) -> DataFrame:
     """The rows, with all their columns, that leak no item. An empty benchmark drops nothing."""
-    return without_rows(docs, store(find_leaks(docs, benchmark, min_score=min_score).select(*ROW_KEY).distinct()))
+    leaks = find_leaks(docs, benchmark, min_score=min_score, telling_words=telling_words)
+    return without_rows(docs, store(leaks.select(*ROW_KEY).distinct()))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -114,13 +123,13 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
 class ItemIndex:
     """For each item, its seeds with their gains, and what they must add up to at a place that leaks it."""
 
-    def __init__(self, items: pa.Table, min_words: int, min_score: float, rare_up_to: int):
+    def __init__(self, items: pa.Table, min_words: int, min_score: float, rare_up_to: int, telling_words: int):
         words = Words.normalized(items["text"].combine_chunks().cast(pa.string()))
         long_enough = np.flatnonzero(words.counts >= min_words)
         words, self._keys = words.take(long_enough), items["item_key"].to_numpy()[long_enough]
         self._words, self._offsets, self._sizes = words.hashes, words.offsets, words.counts
         worth = np.maximum(self._sizes * min_score, np.minimum(self._sizes, MIN_PARTIAL_WORDS))
-        self._least = np.ceil(MATCH * worth - 1e-9).astype(np.int64)
+        self._least = np.ceil(MATCH * np.minimum(worth, telling_words) - 1e-9).astype(np.int64)
         # No alignment that scores enough spans more words of a document.
         self._reach = self._sizes + (MATCH * self._sizes - self._least) // -GAP
 

@@ -101,3 +101,13 @@ def test_thousands_of_edited_copies_of_one_item_do_not_hide_each_other(spark):
     found = dict(leaks.select("doc_id", "score").collect())
     assert len(found) == len(expected)
     assert found == expected
+
+
+def test_a_long_run_of_an_item_is_a_leak_however_small_its_share(spark):
+    rng = random.Random(16)
+    items = [prose(rng, 59), prose(rng, 300)]
+    runs = [(0, 29), (1, 140), (1, 13), (1, 12)]
+    rows = [(n, " ".join(["before", *items[item].split()[20 : 20 + n], "after"])) for item, n in runs]
+    flags = flag_contaminated(documents(spark, rows), benchmark_of(spark, list(enumerate(items))))
+    found = bag(flags.where("contaminated"), "doc_id", "item_id", "score", "first_word", "end_word")
+    assert found == Counter([(29, 0, 29 / 59, 1, 30), (140, 1, 140 / 300, 1, 141), (13, 1, 13 / 300, 1, 14)])
