@@ -2,9 +2,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgerflow.llm import decontamination
 from ledgerflow.llm.decontamination import align, drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.support import bag, documents, odd_rows, prose
 
@@ -111,3 +114,47 @@ def test_a_long_run_of_an_item_is_a_leak_however_small_its_share(spark):
     flags = flag_contaminated(documents(spark, rows), benchmark_of(spark, list(enumerate(items))))
     found = bag(flags.where("contaminated"), "doc_id", "item_id", "score", "first_word", "end_word")
     assert found == Counter([(29, 0, 29 / 59, 1, 30), (140, 1, 140 / 300, 1, 141), (13, 1, 13 / 300, 1, 14)])
+
+
+def test_insertions_at_any_spacing_do_not_hide_a_copy(spark):
+    # The item and its corrupted copies are made up for the test.
+    item = prose(random.Random(17), 36).split()
+    rows = [
+        (n, " ".join(word + " added" * (added if at % every == 0 else 0) for at, word in enumerate(item, 1)))
+        for n, (every, added) in enumerate([(3, 2), (3, 3), (2, 2), (1, 1)])
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, [(1, " ".join(item))]))
+    assert dict(leaks.select("doc_id", "score").collect()) == {0: 50 / 72, 1: 39 / 72, 2: 38 / 72, 3: 37 / 72}
+
+
+@pytest.mark.parametrize("rare_up_to", [0, 64])
+def test_seeds_lose_nothing_against_aligning_every_pair(monkeypatch, rare_up_to):
+    # The items and their corrupted copies are made up for the test.
+    monkeypatch.setattr(decontamination, "HITS_AT_ONCE", 500)
+    rng, vocabulary = random.Random(18), [f"w{n}" for n in range(25)]
+    items = [rng.choices(vocabulary, k=size) for size in (4, 6, 9, 16, 20, 36, 70)]
+    texts = []
+    for item in rng.choices(items, k=400):
+        edits = ([[word], [], rng.choices(vocabulary), [word, *rng.choices(vocabulary, k=2)]] for word in item)
+        weights = rng.randint(2, 12), 1, 1, 1
+        copy = [word for choices in edits for word in rng.choices(choices, weights)[0]]
+        texts.append(rng.choices(vocabulary, k=rng.choice([0, 60])) + copy + rng.choices(vocabulary, k=len(texts) % 9))
+    expected = {
+        (n, key): score / (2 * len(item))
+        for n, text in enumerate(texts)
+        for key, item in enumerate(items)
+        if (score := best_local_score(item, text)) >= min(max(len(item), 2 * min(len(item), 7)), 26)
+    }
+    table = pa.table({"item_key": range(len(items)), "text": [" ".join(item) for item in items]})
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": [" ".join(text) for text in texts]})
+    leaks = pa.table(decontamination.ItemIndex(table, 4, 0.5, rare_up_to, 13).scan(batch)).sort_by("score")
+    assert 100 < len(expected) < 300
+    assert {(leak["doc_id"], leak["item_key"]): leak["score"] for leak in leaks.to_pylist()} == expected
+
+
+def test_a_benchmark_too_large_for_one_index_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 300)
+    rng = random.Random(19)
+    rows = [(n, prose(rng, 20)) for n in range(6)]
+    leaks = find_leaks(documents(spark, rows), benchmark_of(spark, rows))
+    assert bag(leaks, "doc_id", "item_id", "score") == Counter((n, n, 1) for n in range(6))
