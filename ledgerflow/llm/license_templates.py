@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from ledgerflow.llm.license_texts import LONG_TEXTS
+
 # A one-line notice is one of these openings followed by one of a licence's names.
 NOTICE_OPENINGS = (
     "Licensed under",
@@ -82,6 +84,7 @@ GNU_TAG_ENDINGS = ("", "-only", "-or-later")
 
 TEMPLATES = (
     *LICENSE_TEXTS.items(),
+    *LONG_TEXTS.items(),
     *(
         (license_id, f"{opening} {name}")
         for license_id, names in LICENSE_NAMES.items()

@@ -9,6 +9,7 @@ import pytest
 
 from ledgerflow.llm.license_scan import TemplateIndex, find_licenses
 from ledgerflow.llm.license_templates import LICENSE_TEXTS, TEMPLATES
+from ledgerflow.llm.license_texts import LONG_TEXTS
 from tests.llm.support import documents, odd_rows, prose
 
 
@@ -105,3 +106,11 @@ def test_another_version_does_not_match_by_leaving_its_number_out():
         "# SPDX-License-Identifier: LGPL-2.0-only",
     ]
     assert scan(TemplateIndex(TEMPLATES, 0.85), texts) == [[], [], []]
+
+
+@pytest.mark.parametrize("name", LONG_TEXTS)
+def test_a_long_licence_is_found_without_the_appendix_that_quotes_its_header(name):
+    rng, terms = random.Random(12), " ".join(LONG_TEXTS[name].split()).split("END OF TERMS")[0]
+    [matches] = scan(TemplateIndex(TEMPLATES, 0.85), [f"{prose(rng, 30)}\n{terms}\n{prose(rng, 30)}"])
+    assert [match.license for match in matches] == [name]
+    assert matches[0].end - matches[0].start > 0.95 * len(terms)
