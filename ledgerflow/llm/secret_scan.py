@@ -72,7 +72,7 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = MAX_SAMPLED_DOCUME
     """Labelled samples for a corpus that comes without any, from at most ``max_documents`` of its texts.
 
     Ordinary identifiers are the corpus's own words, joined as programmers join them. Each has a random
-    counterpart: its digest, written in one of the alphabets that keys come in.
+    counterpart: its digest, written in one of the alphabets that keys come in, with or without digits.
     """
     three_words = F.regexp_extract_all("text", F.lit("(?<![A-Za-z])(?:[A-Za-z]{1,30} ){2}[A-Za-z]{1,30}"), 0)
     phrases = bounded_sample(texts_of(docs), max_documents).select(F.explode(three_words).alias("words"))
@@ -91,6 +91,8 @@ def samples_from_corpus(docs: DataFrame, max_documents: int = MAX_SAMPLED_DOCUME
     encoded = F.left(F.base64(F.unhex(digest)), F.lit(26))
     plain = F.translate(encoded, "+/", "")
     keys = [digest, F.upper(digest), encoded, F.translate(encoded, "+/", "-_"), plain, F.upper(plain), F.lower(plain)]
+    letters = F.translate(plain, string.digits, "")
+    keys += [letters, F.upper(letters), F.lower(letters)]
     both = F.create_map(F.lit(False), _one_of(identifiers, draw), F.lit(True), _one_of(keys, draw))
     return phrases.select(F.explode(both).alias("is_secret", "sample"))
 

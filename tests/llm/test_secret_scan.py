@@ -63,6 +63,13 @@ def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     assert right / len(samples) >= 0.98
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, string.ascii_uppercase], ids=["mixed case", "capitals"])
+def test_held_out_keys_without_digits_are_found(spark, model, alphabet):
+    rng = random.Random(6)
+    rows = [(n, "".join(rng.choices(alphabet, k=32))) for n in range(1000)]
+    assert find_secrets(documents(spark, rows), model).where("size(spans) > 0").count() / len(rows) >= 0.85
+
+
 def test_scanning_needs_neither_python_nor_a_shuffle(spark, model, small_tables):
     plan = final_plan(find_secrets(spark.read.parquet(f"{small_tables}/documents.parquet"), model))
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
