@@ -22,7 +22,7 @@ from ledgerflow.llm.corpus import ROW_KEY, keep_one_per_group, keyed_texts_of
 from ledgerflow.llm.tasks import Batches, Columns, columns_of, map_texts, store
 from ledgerflow.llm.words import Words, hash_strings
 from ledgerflow.operators.components import connected_components, lowest_reachable
-from ledgerflow.operators.lookup import join_skewed
+from ledgerflow.operators.lookup import join_shuffled, join_skewed
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -130,7 +130,7 @@ def _fix_segment(rows: DataFrame, width: int, max_distance: int) -> DataFrame:
 def _neighbours(entries: DataFrame, probes: DataFrame, max_distance: int) -> DataFrame:
     """Each probe's fingerprint with the ``near`` ones in its bucket, if there are any."""
     table = entries.groupBy(*_BUCKET).agg(F.collect_list("fingerprint").alias("filed"))
-    fetched = join_skewed(probes.drop("sought"), table, _BUCKET, "inner")
+    fetched = join_shuffled(probes.drop("sought"), table, _BUCKET, "inner")
     near = f"filter(filed, other -> bit_count(other ^ fingerprint) BETWEEN 1 AND {max_distance}) AS near"
     return fetched.selectExpr("fingerprint", near).where("size(near) > 0")
 

@@ -38,8 +38,8 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], *lookups: DataFrame) -> HotKeys | None:
-        """Sample the rows for hot keys, unless all of the ``lookups`` will be broadcast anyway."""
-        if all(map(_will_be_broadcast, lookups)):
+        """Sample the rows for hot keys, unless ``lookups`` are given and all will be broadcast anyway."""
+        if lookups and all(map(_will_be_broadcast, lookups)):
             return None
         sampled = rows.sample(SAMPLE_SHARE, seed=0).groupBy(F.xxhash64(*columns).alias("key")).count()
         heaviest = sampled.where(F.col("count") >= HOT_SAMPLE_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
@@ -100,6 +100,14 @@ def join_skewed(
     return join_per_key(rows, per_key, keys, how, nulls_match=nulls_match, hot=HotKeys.find(rows, keys, per_key))
 
 
+def join_shuffled(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """``join_skewed`` that broadcasts neither side, for frames far larger than Spark takes them to be.
+
+    Spark goes by the size of the files behind a frame, however well they compress or often their rows are exploded.
+    """
+    return join_per_key(rows, per_key.hint("merge"), keys, how, hot=HotKeys.find(rows, keys))
+
+
 def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two stored tables in which a key may be repeated on both sides.
 

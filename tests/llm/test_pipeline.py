@@ -4,9 +4,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from ledgerflow.llm import simhash
 from ledgerflow.llm.tasks import store
 from tests.llm.support import documents, odd_rows, prose
 from tests.llm.test_quality import bad_line, good_line, training_rows
+from tests.support import final_plan
 
 COPY, NEAR_COPY, LEAK, JUNK = 1001, 1002, 1003, 1004
 
@@ -50,3 +52,11 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, folder, name, stage):
         assert result.drop("tags").exceptAll(docs.drop("tags")).isEmpty()
         assert result.where("doc_id < 300 AND doc_id % 3 > 0").count() == 200
     assert stage(spark, documents(spark, []), folder).collect() == []
+
+
+def test_the_search_for_near_copies_broadcasts_neither_probes_nor_buckets(spark, monkeypatch):
+    plans, connect = [], simhash.connected_components
+    monkeypatch.setattr(simhash, "connected_components", lambda rows: plans.append(final_plan(rows)) or connect(rows))
+    docs = documents(spark, [(1, "a b c"), (2, "d e f"), (3, "A b c")])
+    assert sorted(row.doc_id for row in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 2]
+    assert "SortMergeJoin" in plans[0] and "BroadcastExchange" not in plans[0]
