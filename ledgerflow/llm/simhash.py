@@ -103,7 +103,7 @@ def _with_groups(docs: DataFrame, shingle_words: int, max_distance: int, bucket_
     groups = distinct.join(named, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(component, fingerprint) AS group", "coalesce(component_id, first_id) AS component_id"
     )
-    return join_skewed(rows, groups, ["fingerprint"])
+    return join_shuffled(rows, groups, ["fingerprint"])
 
 
 def _fingerprint(shingle_words: int, batch: pa.RecordBatch) -> Columns:

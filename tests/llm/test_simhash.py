@@ -7,6 +7,7 @@ import xxhash
 
 from ledgerflow.llm.simhash import drop_near_copies, find_near_copies, link_fingerprints
 from tests.llm.support import bag, documents, lower_ascii, odd_rows, prose, words_of
+from tests.support import final_plan
 
 MASK = 2**64 - 1
 
@@ -76,3 +77,7 @@ def test_exactly_one_whole_row_of_each_component_stays(spark, corpus):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_copies(documents(spark, [])).count() == 0
+
+
+def test_the_table_of_all_fingerprints_is_never_broadcast(spark):
+    assert "BroadcastExchange" not in final_plan(find_near_copies(documents(spark, [(1, "a b c"), (2, "d e f")])))
