@@ -6,6 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Column types for long lists of numbers without nulls. Spark copies such a *vector* in one piece, whereas it
+# converts an array value by value on every way between Parquet, a shuffle and Python.
+INTS, LONGS, FLOATS = (f"struct<{kind}: binary>" for kind in ("int32", "int64", "float32"))
+_VECTORS = {pa.struct({kind: pa.binary()}): np.dtype(kind) for kind in ("int32", "int64", "float32")}
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each run starts, followed by where the last one ends."""
@@ -52,13 +57,44 @@ def one_list(values: np.ndarray | pa.Array) -> pa.ListArray:
     return as_lists(values, [len(values)])
 
 
+def as_declared(column: object, kind: pa.DataType) -> object:
+    """Lists as vectors if that is the ``kind`` wanted, and any other column as it is."""
+    if kind not in _VECTORS or column.type == kind:
+        return column
+    element = _VECTORS[kind]
+    values = pc.list_flatten(column).cast(pa.from_numpy_dtype(element)).to_numpy()
+    offsets = pa.array(offsets_of(sizes(column)) * element.itemsize, pa.int32())
+    data = pa.Array.from_buffers(pa.binary(), len(column), [None, offsets.buffers()[1], pa.py_buffer(values)])
+    return pa.StructArray.from_arrays([data], fields=list(kind))
+
+
+def index_pairs(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of indexes below ``size``, in order, and which of them each place holds."""
+    keys, place_bits = left.astype(np.int64) * size + right, len(left).bit_length()
+    if size * size << place_bits >= 2**63:
+        distinct, index = np.unique(keys, return_inverse=True)
+        return *np.divmod(distinct, size), index
+    # Sorting keys that carry their place is several times faster than an indirect sort.
+    keys <<= place_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    starts, lengths = runs_of(keys >> place_bits)
+    index = np.empty(len(keys), np.int32)
+    index[keys & (1 << place_bits) - 1] = owners_of(lengths)
+    return *np.divmod(keys[starts] >> place_bits, size), index
+
+
 def contents(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The values of a column of lists, end to end."""
+    """The values of a column of lists or vectors, end to end."""
+    if lists.type in _VECTORS:
+        return np.frombuffer(b"".join(pc.struct_field(lists, 0).drop_null().to_pylist()), _VECTORS[lists.type])
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False)
 
 
 def sizes(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The length of each list, 0 for a null one."""
+    """The length of each list or vector, 0 for a null one."""
+    if lists.type in _VECTORS:
+        return pc.binary_length(pc.struct_field(lists, 0)).fill_null(0).to_numpy() // _VECTORS[lists.type].itemsize
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 

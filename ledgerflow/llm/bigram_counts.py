@@ -1,7 +1,7 @@
 """Counts of all words and word pairs of a corpus, sharded so that no task holds a whole vocabulary or context.
 
 Documents are packed into *blocks*. A block sends each of its distinct words, and later each distinct pair, to the
-*shard* that the value's hash names. Whatever goes from one block to one shard travels as a single row of arrays,
+*shard* that the value's hash names. Whatever goes from one block to one shard travels as a single row of vectors,
 a *parcel*, and answers come back in the same order without their keys. That moves a few bytes per token, where a
 row per token would move ten times as much. Pairs are sharded by both words, so a frequent context is spread out.
 """
@@ -19,13 +19,14 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_lists, contents, one_list, runs_of, scramble, sizes
+from ledgerflow.llm.arrays import INTS, LONGS, as_lists, contents, index_pairs, one_list, runs_of, scramble, sizes
 from ledgerflow.llm.tasks import (
     Batches,
     Columns,
     Shelf,
     arrow_schema,
     columns_of,
+    declared,
     map_batches,
     map_groups,
     map_rows,
@@ -35,13 +36,11 @@ from ledgerflow.llm.words import Words, hash_strings
 
 BLOCK_TOKENS = 2_000_000
 _DOCUMENTS = "doc_ids array<bigint>, learned array<boolean>, lengths array<bigint>, tokens binary"
-_PACKED = f"{_DOCUMENTS}, hashes array<bigint>, counts array<int>, n_tokens bigint, n_words bigint"
-_WORDS = (
-    "word_shard int, block bigint, codes array<int>, counts array<bigint>, n_words bigint, n_known bigint, total bigint"
-)
+_PACKED = f"{_DOCUMENTS}, hashes {LONGS}, counts {INTS}, n_tokens bigint, n_words bigint"
+_WORDS = f"word_shard int, block bigint, codes {INTS}, counts {LONGS}, n_words bigint, n_known bigint, total bigint"
 _PAIRS = (
     "pair_shard int, blocks array<bigint>, sizes array<int>, slots binary, "
-    "members array<bigint>, contexts binary, words binary, counts array<bigint>"
+    f"members {LONGS}, contexts binary, words binary, counts {LONGS}"
 )
 
 
@@ -74,19 +73,19 @@ def count_bigrams(texts: DataFrame, shelf: Shelf, block_tokens: int = BLOCK_TOKE
     sent = packed.agg(F.sum("n_words"), F.sum("n_tokens")).first()
     word_shards, pair_shards = (math.ceil((entries or 1) / block_tokens) for entries in sent)
 
-    schema = "word_shard int, block bigint, hashes array<bigint>, counts array<int>"
+    schema = f"word_shard int, block bigint, hashes {LONGS}, counts {INTS}"
     parcels = map_rows(packed.select("block", "hashes", "counts"), partial(_send_words, word_shards), schema)
     words = shelf.put(map_groups("word_shard", _count_words, _WORDS, parcels))
     largest, vocabulary, total = (n or 0 for n in words.agg(F.max("n_words"), F.sum("n_known"), F.sum("total")).first())
     codes = words.where("block IS NOT NULL").select("block", "word_shard", "codes")
 
-    ids = "array<int>" if largest * word_shards < 2**31 else "array<bigint>"
+    ids = INTS if largest * word_shards < 2**31 else LONGS
     documents = packed.select("block", "doc_ids", "learned", "lengths", "tokens")
     schema = f"block bigint, {_DOCUMENTS}, ids {ids}"
     blocks = shelf.put(map_groups("block", partial(_with_ids, word_shards), schema, documents, codes))
     shelf.discard(packed)
 
-    schema = f"pair_shard int, block bigint, contexts {ids}, words {ids}, counts array<int>"
+    schema = f"pair_shard int, block bigint, contexts {ids}, words {ids}, counts {INTS}"
     parcels = map_rows(blocks, partial(_send_pairs, pair_shards), schema)
     pairs = shelf.put(map_groups("pair_shard", partial(_count_pairs, word_shards), _PAIRS, parcels))
     totals = words.where("block IS NULL").select("word_shard", "counts")
@@ -98,9 +97,9 @@ class BlockPairs:
 
     def __init__(self, block: pa.Table, pair_shards: int):
         self.tokens, ids = unpack(block["tokens"]), contents(block["ids"])
-        distinct, pair_of_token = np.unique(np.roll(self.tokens, 1) << 32 | self.tokens, return_inverse=True)
-        contexts, words = ids[distinct >> 32], ids[distinct & 0xFFFFFFFF]
-        placed = np.sort(scramble(scramble(contexts) ^ words) % pair_shards << 32 | np.arange(len(distinct)))
+        firsts, seconds, pair_of_token = index_pairs(np.roll(self.tokens, 1), self.tokens, len(ids))
+        contexts, words = ids[firsts], ids[seconds]
+        placed = np.sort(scramble(scramble(ids)[firsts] ^ words) % pair_shards << 32 | np.arange(len(words)))
         order = placed & 0xFFFFFFFF
         self.shards, self.contexts, self.words = placed >> 32, contexts[order], words[order]
         self.pair_of_token = _inverse(order)[pair_of_token]
@@ -120,7 +119,7 @@ def pack(values: np.ndarray) -> list[bytes]:
 
 def unpack(packed: pa.ChunkedArray) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed[0].as_py()), np.uint8).reshape(4, -1)
-    return planes.T.copy().view("<i4").ravel().astype(np.int64)
+    return np.stack(list(planes), axis=1).view("<i4").ravel().astype(np.int64)
 
 
 def _pack_blocks(block_tokens: int, schema: pa.Schema, batches: Batches) -> Batches:
@@ -134,10 +133,10 @@ def _pack_blocks(block_tokens: int, schema: pa.Schema, batches: Batches) -> Batc
             held.append(rows.append_column("tokens", as_lists(tokens, words.counts + 1)))
             size += len(tokens)
             if size >= block_tokens:
-                yield pa.RecordBatch.from_pydict(_block(pa.Table.from_batches(held)), schema)
+                yield pa.RecordBatch.from_pydict(declared(_block(pa.Table.from_batches(held)), schema), schema)
                 held, size = [], 0
     if held:
-        yield pa.RecordBatch.from_pydict(_block(pa.Table.from_batches(held)), schema)
+        yield pa.RecordBatch.from_pydict(declared(_block(pa.Table.from_batches(held)), schema), schema)
 
 
 def _block(docs: pa.Table) -> Columns:
@@ -189,11 +188,10 @@ def _send_pairs(pair_shards: int, block: pa.Table) -> Columns:
 
 def _count_pairs(word_shards: int, shard: int, parcels: pa.Table) -> Columns:
     ids, ends = _encode(np.append(contents(parcels["contexts"]), contents(parcels["words"])))
-    contexts, words = np.split(ends, 2)
-    distinct, pair_of_entry = np.unique(contexts.astype(np.int64) << 32 | words, return_inverse=True)
+    contexts, words, pair_of_entry = index_pairs(*np.split(ends, 2), len(ids))
     counts = np.bincount(pair_of_entry, contents(parcels["counts"])).astype(np.int64)
     repeated = counts > 1
-    members, ends = _encode(ids[np.append(distinct[repeated] >> 32, distinct[repeated] & 0xFFFFFFFF)])
+    members, ends = _encode(ids[np.append(contexts[repeated], words[repeated])])
     order = np.argsort(members % word_shards, kind="stable")
     contexts, words = np.split(_inverse(order)[ends], 2)
     return {

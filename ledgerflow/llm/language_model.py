@@ -21,18 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.arrays import as_lists, contents, offsets_of, one_list, sizes
+from ledgerflow.llm.arrays import FLOATS, INTS, LONGS, as_lists, contents, offsets_of, one_list, sizes
 from ledgerflow.llm.bigram_counts import BLOCK_TOKENS, BigramCounts, BlockPairs, count_bigrams, parcels_for, unpack
 from ledgerflow.llm.corpus import whole_text
 from ledgerflow.llm.seating import draw_tables
-from ledgerflow.llm.tasks import Columns, Shelf, map_groups, store
+from ledgerflow.llm.tasks import HUGE_ROWS, Columns, Shelf, map_groups, store
 
-_SEATED = "word_shard int, pair_shard int, codes array<int>, as_context array<bigint>, as_word array<bigint>"
+_SEATED = f"word_shard int, pair_shard int, codes {INTS}, as_context {LONGS}, as_word {LONGS}"
 _SWEEP = (
-    "word_shard int, pair_shard int, opening array<float>, parent_weight array<float>, "
-    "context_tables array<float>, customers bigint, tables bigint"
+    f"word_shard int, pair_shard int, opening {FLOATS}, parent_weight {FLOATS}, "
+    f"context_tables {FLOATS}, customers bigint, tables bigint"
 )
-_WORD_ANSWERS = "block bigint, word_shard int, counts array<bigint>, backoff array<float>, parent array<float>"
+_WORD_ANSWERS = f"block bigint, word_shard int, counts {LONGS}, backoff {FLOATS}, parent {FLOATS}"
 _SCORES = (
     "doc_id bigint, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
@@ -74,7 +74,7 @@ def score_documents(
     """
     learned = F.lit(True) if learn_from is None else F.coalesce(learn_from, F.lit(False))
     texts = docs.select(F.col("doc_id").cast("bigint"), learned.alias("learned"), whole_text().alias("text"))
-    with Shelf() as shelf:
+    with Shelf(HUGE_ROWS) as shelf:
         counts = count_bigrams(texts, shelf, block_tokens)
         sampler = Sampler(prior, counts.word_shards, counts.pair_shards, counts.vocabulary, counts.training_tokens)
         sweeps = [docs.sparkSession.createDataFrame([], _SWEEP).limit(0).withColumn("sweep", F.lit(-1))]
@@ -99,7 +99,7 @@ def _answers(counts: BigramCounts, sampler: Sampler, sweeps: DataFrame) -> DataF
     offers = sweeps.where(F.col("pair_shard").isNotNull() & (F.col("sweep") < sampler.kept[-1]))
     states = sweeps.where(F.col("pair_shard").isNull() & (F.col("sweep") >= sampler.kept[0]))
     states = states.unionByName(counts.words, allowMissingColumns=True)
-    schema = "block bigint, pair_shard int, weights array<float>"
+    schema = f"block bigint, pair_shard int, weights {FLOATS}"
     by_pair = map_groups("pair_shard", sampler.answer_pairs, schema, counts.pairs, offers)
     by_word = map_groups("word_shard", sampler.answer_words, _WORD_ANSWERS, counts.codes, states)
     return by_word.unionByName(by_pair, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerflow.llm.arrays import runs_of
+from ledgerflow.llm.arrays import as_declared, runs_of
 from ledgerflow.sources.filesystem import TemporaryFolder
 from ledgerflow.sources.scratch import materialize, shared_root
 
@@ -25,6 +25,14 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 1 << 20
 # Rows of a few numbers each; this many make a broadcast of some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# For rows of megabytes. By default Parquet buffers a hundred rows before it first looks at their size, and a
+# reader then unpacks the whole row group at once.
+HUGE_ROWS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 4,
+    "parquet.enable.dictionary": False,
+}
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -33,6 +41,11 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def declared(columns: Columns, schema: pa.Schema) -> Columns:
+    """The columns, with lists turned into vectors where the schema says so."""
+    return {name: as_declared(column, schema.field(name).type) for name, column in columns.items()}
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Offsets and lengths that cut the rows into slices of about ``SLICE_BYTES``. No text is cut."""
     return zip(*runs_of(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SLICE_BYTES))
@@ -63,7 +76,8 @@ def map_rows(rows: DataFrame, function: Callable[[pa.Table], Columns], schema: s
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield pa.RecordBatch.from_pydict(function(pa.table(batch.slice(row, 1))), result_schema)
+                columns = function(pa.table(batch.slice(row, 1)))
+                yield pa.RecordBatch.from_pydict(declared(columns, result_schema), result_schema)
 
     return map_batches(rows, run, schema)
 
@@ -80,7 +94,7 @@ def map_groups(
     def run(group: tuple[pa.Scalar, ...], *tables: pa.Table) -> pa.Table:
         result = function(group[0].as_py(), *tables)
         parts = [
-            pa.table(columns, pa.schema(map(result_schema.field, columns)))
+            pa.table(declared(columns, result_schema), pa.schema(map(result_schema.field, columns)))
             for columns in (result if isinstance(result, list) else [result])
         ]
         return pa.concat_tables([result_schema.empty_table(), *parts], promote_options="default")
@@ -116,7 +130,8 @@ def store(frame: DataFrame) -> DataFrame:
 class Shelf(AbstractContextManager):
     """Large working tables that last only until they are discarded or the ``with`` block ends."""
 
-    def __init__(self) -> None:
+    def __init__(self, write_options: Mapping[str, Any] | None = None) -> None:
+        self._write_options = write_options or {}
         self._folders: dict[DataFrame, TemporaryFolder] = {}
 
     def put(self, frame: DataFrame) -> DataFrame:
@@ -124,7 +139,7 @@ class Shelf(AbstractContextManager):
         spark = frame.sparkSession
         folder = TemporaryFolder(spark, shared_root(spark))
         with _freeing_shuffle_files(frame):
-            frame.write.parquet(folder.path, compression="zstd")
+            frame.write.options(**self._write_options).parquet(folder.path, compression="zstd")
         stored = spark.read.schema(frame.schema).parquet(folder.path)
         self._folders[stored] = folder
         return stored

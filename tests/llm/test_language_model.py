@@ -3,11 +3,15 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.arrays import contents, index_pairs
+from ledgerflow.llm.bigram_counts import count_bigrams
 from ledgerflow.llm.language_model import PitmanYor, score_documents
 from ledgerflow.llm.seating import draw_tables, log_stirling_numbers
+from ledgerflow.llm.tasks import HUGE_ROWS, Shelf
 from tests.llm.support import documents, lower_ascii, odd_rows, words_of
 
 END = ""
@@ -118,3 +122,27 @@ def test_counts_and_base_scores_equal_brute_force(spark):
 def test_with_nothing_to_learn_from_every_text_is_certain(spark, rows):
     scores = score_documents(documents(spark, rows), F.lit(False), PitmanYor(burn_in=0, samples=2))
     assert [(row.n_tokens, row.n_known, row.score) for row in scores.collect()] == [(3, 0, 0)] * len(rows)
+
+
+@pytest.mark.parametrize("size", [30, 2**31])
+def test_pairs_are_indexed_in_order_whether_or_not_their_places_fit_in_the_keys(size):
+    pairs = size - 1 - np.random.default_rng(0).integers(30, size=(2, 1000))
+    distinct, expected = np.unique(pairs, axis=1, return_inverse=True)
+    left, right, index = index_pairs(*pairs, size)
+    assert np.array_equal([left, right], distinct) and np.array_equal(index, expected.ravel())
+
+
+def test_counts_pass_through_spark_in_one_piece(spark):
+    texts = spark.createDataFrame([(1, True, "a b a b a")], "doc_id bigint, learned boolean, text string")
+    with Shelf() as shelf:
+        counts = count_bigrams(texts, shelf)
+        assert dict(counts.pairs.dtypes)["counts"] == "struct<int64:binary>"
+        assert sorted(contents(counts.words.toArrow()["counts"])) == [1, 2, 3]
+        assert list(contents(counts.pairs.toArrow()["counts"])) == [2, 2]
+
+
+def test_huge_rows_are_stored_a_few_to_a_row_group(spark):
+    noise = F.udf(lambda seed: random.Random(seed).randbytes(2 << 20), "binary")
+    with Shelf(HUGE_ROWS) as shelf:
+        (file,) = shelf.put(spark.range(20, numPartitions=1).select(noise("id").alias("noise"))).inputFiles()
+        assert pq.read_metadata(file).num_row_groups >= 4
