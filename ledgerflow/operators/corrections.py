@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.accounts import SEGMENTS
 from ledgerflow.functions.text import all_present
+from ledgerflow.operators import sieve
 from ledgerflow.operators.accounting import compose_revenue_account, item_cost_segments, revalidate_trx_type
 from ledgerflow.operators.lookup import HotKeys, absent_from, join_per_key, join_skewed, lookup_exactly_one, sole_rows
 from ledgerflow.sources.schemas import CONTEXT, LINE_KEY
+from ledgerflow.sources.scratch import materialize
 
 ENTRY_KEY = (*LINE_KEY, "account_class")
 
@@ -59,6 +61,16 @@ class Repricing:
     prices: DataFrame
     exempt: DataFrame | None
     context: str
+    outdated: sieve.Sieve | None = None
+
+    def for_lines(self, lines: DataFrame) -> Repricing:
+        """This repricing, ready to let those of the context's ``lines`` that are up to date pass without a shuffle."""
+        if self.prices.count() <= sieve.FEW_KEYS:
+            return self
+        billed = lines.select("inventory_item_id", "unit_selling_price").distinct()
+        priced = join_per_key(billed, self.prices, ["inventory_item_id"], "inner")
+        keys = materialize(priced.where("unit_selling_price IS DISTINCT FROM new_price").select(billed.columns))
+        return replace(self, outdated=sieve.Sieve.of(keys, keys.count()))
 
     def stale(self, lines: DataFrame) -> DataFrame:
         """The lines whose price is not the current one, with that ``new_price``."""
@@ -82,6 +94,12 @@ class Repricing:
         return self._with_new_price(lines).withColumns(changed).drop("new_price")
 
     def _with_new_price(self, lines: DataFrame) -> DataFrame:
+        if not self.outdated:
+            return self._look_up(lines)
+        candidates, others = self.outdated.part(lines)
+        return self._look_up(candidates).unionByName(others, allowMissingColumns=True)
+
+    def _look_up(self, lines: DataFrame) -> DataFrame:
         hot_items = HotKeys.find(lines, ["inventory_item_id"], self.prices)
         is_stale = (F.col(CONTEXT) == self.context) & F.expr("unit_selling_price IS DISTINCT FROM new_price")
         if self.exempt is not None:
@@ -99,5 +117,5 @@ def changed_entries(changes: DataFrame, lines: DataFrame, account_class: str) ->
 
 def reprice_distributions(distributions: DataFrame, amounts: DataFrame) -> DataFrame:
     """All distributions, those among ``changed_entries`` with their new amount."""
-    found = join_skewed(distributions, amounts.withColumn("_changed", F.lit(True)), ENTRY_KEY)
+    found = sieve.join_sparse(distributions, amounts.withColumn("_changed", F.lit(True)), ENTRY_KEY)
     return found.withColumn("amount", F.expr("if(_changed, new_amount, amount)")).drop("new_amount", "_changed")

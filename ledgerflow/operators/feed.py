@@ -12,6 +12,7 @@ from ledgerflow.functions.dates import month_of, wall_clock
 from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.functions.text import all_present, trimmed
 from ledgerflow.operators.lookup import join_skewed
+from ledgerflow.operators.sieve import join_sparse
 
 # Feed rows that agree in these form one invoice or credit memo.
 DOCUMENT = ("customer", "invoice_cm_number", "invoice_cm_type_description")
@@ -107,4 +108,4 @@ def settled_documents(feed: DataFrame, cutoff: datetime) -> DataFrame:
 
 def with_archive_month(feed: DataFrame, settled: DataFrame) -> DataFrame:
     """Add the ``archive_month`` of rows whose document is among ``settled_documents``."""
-    return join_skewed(with_customer(feed), settled, DOCUMENT).drop("customer")
+    return join_sparse(with_customer(feed), settled, DOCUMENT).drop("customer")

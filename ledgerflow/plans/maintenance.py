@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import PENDING, Settings
 from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.operators import accounting, corrections, feed, outputs, splitting
-from ledgerflow.operators.lookup import join_skewed
+from ledgerflow.operators.sieve import join_sparse
 from ledgerflow.plans import rules
 from ledgerflow.plans.posting import OFF_LIST, OUTCOMES, keyed_lines, next_number, record_splits, renumber_earlier_lines
 from ledgerflow.session import run_together
@@ -80,13 +80,15 @@ def reprice_lines(books: Books, settings: Settings) -> Books:
     with scratch_scope(books.spark):
         prices = corrections.current_prices(scan_catalog(books, settings), scan_general_prices(books, settings))
         repricing = corrections.Repricing(materialize(prices), _off_list_keys(books, settings), fixed.context)
+        repricing = repricing.for_lines(posted)
 
         def update_distributions() -> None:
             changes = draft.replace(PRICE_CHANGES, repricing.changes(posted))
             amounts = materialize(corrections.changed_entries(changes, posted, fixed.account_class))
+            marked = amounts.withColumn("_changed", F.lit(True))
             draft.rewrite(
                 DISTRIBUTIONS,
-                lambda rows: join_skewed(rows, amounts, corrections.ENTRY_KEY, "semi"),
+                lambda rows: join_sparse(rows, marked, corrections.ENTRY_KEY).where("_changed"),
                 lambda rows: corrections.reprice_distributions(rows, amounts),
             )
 
