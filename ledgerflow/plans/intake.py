@@ -7,13 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import sieve
 from ledgerflow.operators.lookup import join_per_key, join_skewed, within_span
 from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.columns import CARRIED
 from ledgerflow.sources.feed_files import parse_records
 from ledgerflow.sources.schemas import ARCHIVE, FEED, SCHEMAS
-from ledgerflow.sources.scratch import materialize, scratch_scope
+from ledgerflow.sources.scratch import COMPACT, materialize, scratch_scope
 
 FEED_QUARANTINE = "sales_feed_quarantine"
 
@@ -22,6 +23,8 @@ _RECORD = [*SCHEMAS[FEED].names, "fault", "raw"]
 _STATUS = ("process_flag", "error_msg")
 _SENT = [name for name in SCHEMAS[FEED].names if name not in _STATUS]
 _FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _SENT)})"
+# Sequence numbers that differ only in so many last bits are sorted out together.
+_BLOCK_BITS = 6
 
 
 def merge_delivery(books: Books, records: DataFrame) -> Books:
@@ -54,15 +57,47 @@ def admit(draft: Draft, records: DataFrame, known: list[DataFrame]) -> DataFrame
     belongs to the known row that has it, or else to the record loaded first. Any other sale under that number
     is a fault, and so are all of them if none was first.
     """
-    parsed = materialize(parse_records(records))
-    checked = materialize(_check_identity(parsed, known).dropDuplicates(_RECORD))
+    parsed = materialize(parse_records(records), COMPACT)
+    fresh, doubtful, rivals = _sort_out(parsed, [within_span(rows, parsed, "sequence_no") for rows in known])
+    checked = materialize(_check_identity(doubtful, rivals).dropDuplicates(_RECORD), COMPACT)
     carried = [CARRIED] if CARRIED in checked.columns else []
     faulty = checked.where("fault IS NOT NULL").select(*_RECORD, *carried)
     if draft.base.has(FEED_QUARANTINE):
         quarantined = draft.base.read(FEED_QUARANTINE).select(_RECORD)
         faulty = join_per_key(faulty, quarantined, _RECORD, "anti", nulls_match=True)
     draft.append(FEED_QUARANTINE, faulty)
-    return checked.where("fault IS NULL").select(*SCHEMAS[FEED].names, *carried)
+    return checked.where("fault IS NULL").unionByName(fresh).select(*SCHEMAS[FEED].names, *carried)
+
+
+def _sort_out(parsed: DataFrame, known: list[DataFrame]) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The records that are certainly new, those that need checking, and the known rows to check them against.
+
+    Only numbers and fingerprints are shuffled here. A block of numbers is new if none of them is claimed twice,
+    and is left out if all its records are known already.
+    """
+    if parsed.count() <= sieve.FEW_KEYS:
+        return parsed.limit(0), parsed, known
+    block = F.shiftright("sequence_no", _BLOCK_BITS)
+    sound = parsed.where("fault IS NULL").withColumn("_block", block)
+    known = [rows.select(SCHEMAS[FEED].names).withColumn("_block", block) for rows in known]
+    claims = sound.selectExpr("sequence_no", f"{_FINGERPRINT if known else '0L'} AS sent", "bigint(NULL) AS staged")
+    for rows in known:
+        claims = claims.union(rows.selectExpr("sequence_no", "NULL", _FINGERPRINT))
+    numbers = claims.groupBy("sequence_no").agg(
+        F.expr("max(sent) IS NOT NULL AS is_sent"),
+        F.expr("count(*) > 1 AS repeats"),
+        F.expr("NOT (min(sent) <=> max(staged) AND max(sent) <=> max(staged)) AS differs"),
+    )
+    traits, by_block = ("repeats", "differs"), numbers.where("is_sent").groupBy(block.alias("_block"))
+    blocks = materialize(by_block.agg(*(F.bool_or(name).alias(name) for name in traits)))
+    counts = blocks.agg(*map(F.count_if, traits)).first()
+    repeats, differs = (sieve.Sieve.of(blocks.where(name).select("_block"), n) for name, n in zip(traits, counts))
+
+    def in_doubt(rows: DataFrame) -> DataFrame:
+        return differs.part(repeats.part(rows)[0])[0].drop("_block")
+
+    doubtful = in_doubt(sound).unionByName(parsed.where("fault IS NOT NULL"))
+    return repeats.part(sound)[1].drop("_block"), doubtful, [in_doubt(rows) for rows in known]
 
 
 def _check_identity(parsed: DataFrame, known: list[DataFrame]) -> DataFrame:
@@ -70,7 +105,7 @@ def _check_identity(parsed: DataFrame, known: list[DataFrame]) -> DataFrame:
     versions = parsed.where("fault IS NULL").selectExpr("sequence_no", "loaded_at", *_STATUS, _FINGERPRINT).distinct()
     claims = versions.selectExpr("sequence_no", "loaded_at", "bigint(NULL) AS staged")
     for rows in known:
-        claims = claims.union(within_span(rows, parsed, "sequence_no").selectExpr("sequence_no", "NULL", _FINGERPRINT))
+        claims = claims.union(rows.selectExpr("sequence_no", "NULL", _FINGERPRINT))
     staged, first = F.max("staged").alias("staged"), F.expr("min(struct(loaded_at, claims)) AS first")
     by_time = claims.groupBy("sequence_no", "loaded_at").agg(F.count("*").alias("claims"), staged)
     contests = by_time.groupBy("sequence_no").agg(F.sum("claims").alias("claims"), staged, first)

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.session import run_together
 from ledgerflow.sources.filesystem import TemporaryFolder
 
+# The codec for tables that grow with the feed. Lookups keep the session's, as their size decides on broadcasts.
+COMPACT = "zstd"
+
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -38,7 +41,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ledgerflow-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once and return a reader of the stored rows.
 
     The rows last until the enclosing ``scratch_scope`` ends or, outside one, the application does.
@@ -46,16 +49,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark, scope = frame.sparkSession, _scope.get()
     folder = scope or TemporaryFolder(spark, shared_root(spark))
     path = f"{folder.path}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     if not scope:
         folder.remove_at_exit()
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
+def materialize_all(compression: str | None = None, /, **frames: DataFrame) -> dict[str, DataFrame]:
     """``materialize`` several frames at the same time."""
     spark = next(iter(frames.values())).sparkSession
-    return dict(zip(frames, run_together(spark, *(partial(materialize, frame) for frame in frames.values()))))
+    writes = (partial(materialize, frame, compression) for frame in frames.values())
+    return dict(zip(frames, run_together(spark, *writes)))
 
 
 @contextmanager

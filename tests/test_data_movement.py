@@ -63,3 +63,15 @@ def test_repricing_leaves_lines_at_the_current_price_unshuffled(spark, as_if_lar
     repriced = corrections.Repricing(prices, None, "ours").for_lines(lines).apply(lines)
     assert tuples(repriced, "unit_selling_price", "amount") == [(5, 2)] * 998 + [(5, 10)] * 2
     assert unshuffled(repriced) == 998
+
+
+def test_only_doubtful_records_of_a_delivery_are_checked_in_full(spark, shop_books, as_if_large, monkeypatch):
+    checked, check = [], intake._check_identity
+    monkeypatch.setattr(intake, "_check_identity", lambda *given: checked.append(given[0].count()) or check(*given))
+    books = shop_books(sales_feed=[feed_row(n, process_flag="Y") for n in range(640)])
+    extras = [feed_row(5, quantity=9), feed_row(700), feed_row(701, "B"), feed_row(None), feed_row(None)]
+    books = intake.merge_delivery(books, frame(spark, FEED, [*map(feed_row, range(1280)), *extras]))
+    staged = [(n, "Y" if n < 640 else "I") for n in range(1280) if n != 701]
+    assert tuples(books.read(FEED), "sequence_no", "process_flag") == staged
+    assert tuples(books.read(intake.FEED_QUARANTINE), "sequence_no") == [(None,), (5,), (701,), (701,)]
+    assert checked[0] < 300
