@@ -11,7 +11,7 @@ from ledgerflow.config import DONE, PENDING, Settings
 from ledgerflow.functions.dates import month_of, wall_clock
 from ledgerflow.functions.status import has_status, is_billable
 from ledgerflow.functions.text import all_present, trimmed
-from ledgerflow.operators.lookup import join_skewed
+from ledgerflow.operators.lookup import join_by_number, join_skewed
 from ledgerflow.operators.sieve import join_sparse
 
 # Feed rows that agree in these form one invoice or credit memo.
@@ -88,7 +88,7 @@ def requeue(rows: DataFrame, selection: DataFrame | None) -> DataFrame:
 def merge_statuses(feed: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Give each row that has an outcome its flag and message. Success clears an old message."""
     statuses = outcomes.selectExpr("sequence_no", "process_flag AS _flag", "error_msg AS _message")
-    merged = feed.join(statuses, "sequence_no", "left").withColumns(
+    merged = join_by_number(feed, statuses, "sequence_no").withColumns(
         {
             "process_flag": F.coalesce("_flag", "process_flag"),
             "error_msg": F.expr("CASE WHEN _flag IS NULL THEN error_msg ELSE _message END"),

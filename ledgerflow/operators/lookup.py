@@ -1,6 +1,6 @@
 """Lookups that never drop or multiply a row, and that cope with one key holding most of the rows.
 
-No broadcast is ever forced. A lookup under the session's size threshold is broadcast by Spark, and
+No whole lookup is forced into a broadcast. One under the session's size threshold is broadcast by Spark, and
 then skew does not matter. A larger one is joined by shuffle, with two defences against hot keys:
 the heaviest are salted, and the join is shaped so that adaptive execution can split the rest.
 """
@@ -27,6 +27,8 @@ MIN_SALTS = 32
 MAX_SALTS = 16_384
 # In a join with repeated keys on both sides, about so many rows of each side meet in one task.
 ROWS_PER_CELL = 2_000
+# Serial numbers that differ only in so many last bits are shuffled together.
+RUN_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -108,6 +110,20 @@ def join_shuffled(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return join_per_key(rows, per_key.hint("merge"), keys, how, hot=HotKeys.find(rows, keys))
 
 
+def join_by_number(rows: DataFrame, others: DataFrame, number: str, how: str = "left") -> DataFrame:
+    """An inner or left join of two large tables on a serial ``number``, which keeps neighbours together.
+
+    Rows with nearby numbers tend to be alike. Dealt out in runs rather than one by one, they compress better,
+    in the shuffle and in the files written from it.
+    """
+    own, other = F.col(number), F.col("_number")
+    same_run = F.shiftright(own, RUN_BITS) == F.shiftright(other, RUN_BITS)
+    # An equality would become part of the shuffle's key.
+    same_number = own.between(other, other)
+    renamed = others.withColumnRenamed(number, "_number").hint("merge")
+    return rows.join(renamed, same_run & same_number, how).drop("_number")
+
+
 def join_repeated(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two stored tables in which a key may be repeated on both sides.
 

@@ -75,3 +75,15 @@ def test_only_doubtful_records_of_a_delivery_are_checked_in_full(spark, shop_boo
     assert tuples(books.read(FEED), "sequence_no", "process_flag") == staged
     assert tuples(books.read(intake.FEED_QUARANTINE), "sequence_no") == [(None,), (5,), (701,), (701,)]
     assert checked[0] < 300
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_join_by_number_equals_a_plain_one(spark, how):
+    rows = spark.range(-200, 200).selectExpr("nullif(id % 150, 3) AS number", "id")
+    others = spark.range(-300, 300, 3).selectExpr("id AS value", "nullif(id % 90, 3) AS number")
+    assert tuples(lookup.join_by_number(rows, others, "number", how)) == tuples(rows.join(others, "number", how))
+
+
+def test_merging_statuses_keeps_neighbouring_rows_together(spark, as_if_large):
+    rows, outcomes = (frame(spark, FEED, [feed_row(n, process_flag=flag) for n in range(32)]) for flag in "IY")
+    assert tasks_holding(feed.merge_statuses(rows, outcomes)) == 1
