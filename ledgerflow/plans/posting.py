@@ -27,7 +27,7 @@ from ledgerflow.session import run_together
 from ledgerflow.sources.books import Books, Draft
 from ledgerflow.sources.scans import scan_posted
 from ledgerflow.sources.schemas import DISTRIBUTIONS, FEED, GROUP_KEY, LINES, SCHEMAS
-from ledgerflow.sources.scratch import materialize, scratch_scope
+from ledgerflow.sources.scratch import COMPACT, materialize, scratch_scope
 
 # The audit trail, to which every run adds: each row's verdict, and each split number given.
 OUTCOMES = "posting_outcomes"
@@ -152,7 +152,7 @@ class PostingJob:
             rows = feed.select_documents(rows, self.selection)
 
         def store_and_cut() -> tuple[DataFrame, KeyRanges]:
-            stored = materialize(rows.drop("process_flag", "error_msg"))
+            stored = materialize(rows.drop("process_flag", "error_msg"), COMPACT)
             return stored, numbering.line_ranges(stored, document)
 
         def check_and_number() -> tuple[DataFrame, DataFrame, Numbered]:
@@ -287,6 +287,6 @@ def renumber_earlier_lines(draft: Draft, splits: DataFrame, settings: Settings)
 def posted_lines(books: Books, settings: Settings, *, all_runs: bool = False) -> DataFrame:
     """The rows that the latest run, or any run, accepted, with their ``group_key`` and final ``trx_number``."""
     read = books.read if all_runs else books.read_last_added
-    splits = splitting.latest_splits(read(SPLITS)) if all_runs else read(SPLITS)
+    splits = materialize(splitting.latest_splits(read(SPLITS))) if all_runs else read(SPLITS)
     final = splitting.apply_split_numbers(keyed_lines(read(OUTCOMES), settings), splits, settings.interface.context)
     return final.withColumnRenamed(GROUP_KEY, "group_key")

@@ -25,7 +25,7 @@ from ledgerflow.functions.text import blanks_to_null, is_among
 from ledgerflow.sources.columns import conform, pack_undeclared, schema_of_files, unpack_undeclared
 from ledgerflow.sources.filesystem import Folder
 from ledgerflow.sources.schemas import DISTRIBUTIONS, LINES, SCHEMAS, SETTLED_ROWS, UPDATED_TABLES
-from ledgerflow.sources.scratch import materialize, materialize_all, new_folder
+from ledgerflow.sources.scratch import COMPACT, materialize, materialize_all, new_folder
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -152,7 +152,7 @@ class Books:
         if ignored := sorted(frames.keys() & self.tables.keys()):
             raise ValueError(f"{', '.join(ignored)} has been published here. Add feed rows with merge_delivery.")
         declared = {name: conform(name, frame) for name, frame in frames.items()}
-        return replace(self, given={**self.given, **materialize_all(**declared)})
+        return replace(self, given={**self.given, **materialize_all(COMPACT, **declared)})
 
     def with_history(self) -> Books:
         """A read-only view for looking back, in which archived rows and released invoices are in their tables again."""
@@ -255,7 +255,7 @@ class Draft:
         marked = []
 
         def keep_others(rows: DataFrame) -> DataFrame:
-            marked.append(materialize(mark(rows)))
+            marked.append(materialize(mark(rows), COMPACT))
             return marked[0].where("leaving IS NOT TRUE").select(rows.columns)
 
         self.rewrite(name, lambda rows: mark(rows).where("leaving"), keep_others)
@@ -301,7 +301,8 @@ class Draft:
 
     def _write(self, name: str, rows: DataFrame, file_format: str, partition_by: Sequence[str]) -> StoredTable:
         folder, rows = f"{self._folder}/{name}", unpack_undeclared(rows)
-        rows.write.save(f"{self.base.location}/{folder}", file_format, partitionBy=list(partition_by))
+        options = {"compression": COMPACT} if file_format == "parquet" else {}
+        rows.write.save(f"{self.base.location}/{folder}", file_format, partitionBy=list(partition_by), **options)
         return StoredTable([folder], rows.schema.jsonValue(), file_format, list(partition_by))
 
 

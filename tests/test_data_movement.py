@@ -87,3 +87,8 @@ def test_a_join_by_number_equals_a_plain_one(spark, how):
 def test_merging_statuses_keeps_neighbouring_rows_together(spark, as_if_large):
     rows, outcomes = (frame(spark, FEED, [feed_row(n, process_flag=flag) for n in range(32)]) for flag in "IY")
     assert tasks_holding(feed.merge_statuses(rows, outcomes)) == 1
+
+
+def test_published_tables_and_given_inputs_are_stored_compactly(spark, shop_books):
+    books = shop_books().with_inputs(sales_feed=frame(spark, FEED, [feed_row(1)]))
+    assert codecs(books.read(FEED)) == codecs(books.draft().replace(FEED, books.read(FEED))) == {"ZSTD"}
