@@ -35,6 +35,20 @@ def price_lines(lines: DataFrame, prices: DataFrame, hot: HotKeys | None = None)
     return join_per_key(lines, prices, [name for name in prices.columns if name != "price"], hot=hot)
 
 
+def carry_prices(items: DataFrame, prices: DataFrame) -> DataFrame:
+    """Give each item its rows of ``list_prices`` as the array ``listed``. An item must have few of them."""
+    entry = F.struct(*(name for name in prices.columns if name != "item_code"))
+    per_item = prices.groupBy("item_code").agg(F.collect_list(entry).alias("listed"))
+    return join_per_key(items, per_item, ["item_code"])
+
+
+def pick_price(lines: DataFrame) -> DataFrame:
+    """``price_lines`` without a join, for lines whose item came from ``carry_prices``."""
+    keys = [name for name in lines.schema["listed"].dataType.elementType.names if name != "price"]
+    applies = " AND ".join(f"entry.{key} = {key}" for key in keys)
+    return lines.withColumn("price", F.expr(f"get(filter(listed, entry -> {applies}), 0).price")).drop("listed")
+
+
 def price_by_rule(lines: DataFrame, rule: PricingRule) -> DataFrame:
     """Add the ``price`` that a user's rule gives the line. ``lines`` is read twice.
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerflow.config import Settings
+from ledgerflow.functions.text import is_true
 from ledgerflow.operators import accounting, customers, headers, items, pricing, validation
 from ledgerflow.operators.lookup import HotKeys
 from ledgerflow.operators.pricing import PricingRule
@@ -45,7 +47,7 @@ class LineRules:
     pricing_rule: PricingRule | None
     items: DataFrame
     revenue_accounts: DataFrame
-    # Only where the account or order type varies by line. Otherwise ``items`` carries the list price.
+    # Only when posting for all customers. The prices of the billed and the partner's account are in ``items``.
     prices: DataFrame | None = None
     partner_bill_to: DataFrame | None = None
     hot_items: HotKeys | None = None
@@ -56,11 +58,13 @@ class LineRules:
         share = settings.revenue_share
         by_item = {"items": _items(books, settings)}
         if rule is None:
-            prices = _prices(books, settings)
+            prices = _prices(books, settings, account_number=_own_accounts(settings))
             if share or settings.all_customers or settings.price_by_order_type:
-                by_item["prices"] = items.normalize_catalog_items(prices)
+                by_item["items"] = pricing.carry_prices(by_item["items"], prices)
             else:
                 by_item["items"] = pricing.price_lines(by_item["items"], prices.drop("account_number"))
+            if settings.all_customers:
+                by_item["prices"] = items.normalize_catalog_items(_prices(books, settings).where(~_is_own(settings)))
         others = {"revenue_accounts": accounting.revenue_accounts(type_accounts(books))}
         if share:
             others["partner_bill_to"] = _bill_to(books, settings, account_number=share.account_number)
@@ -91,7 +95,11 @@ class LineRules:
         if self.pricing_rule:
             lines = pricing.price_by_rule(materialize(lines), self.pricing_rule)
         elif self.prices is not None:
-            lines = pricing.price_lines(lines, self.prices, self.hot_items)
+            is_own = _is_own(self.settings)
+            others = pricing.price_lines(lines.where(~is_own).drop("listed"), self.prices, self.hot_items)
+            lines = pricing.pick_price(lines.where(is_own)).unionByName(others)
+        elif "listed" in self.items.columns:
+            lines = pricing.pick_price(lines)
         return (
             lines.transform(validation.require_price, self.settings)
             .transform(validation.quarantine_unwritable, self.settings)
@@ -133,8 +141,15 @@ def _items(books: Books, settings: Settings) -> DataFrame:
     return known
 
 
-def _prices(books: Books, settings: Settings) -> DataFrame:
+def _own_accounts(settings: Settings) -> list[str]:
     share = settings.revenue_share
-    accounts = [settings.billed_account, *([share.account_number] if share else [])]
-    only = {} if settings.all_customers else {"account_number": accounts}
-    return pricing.list_prices(books.scan("price_list", **only), settings.price_by_order_type)
+    return [settings.billed_account, *([share.account_number] if share else [])]
+
+
+def _is_own(settings: Settings) -> Column:
+    return is_true(F.col("account_number").isin(_own_accounts(settings)))
+
+
+def _prices(books: Books, settings: Settings, **equal_to: list[str]) -> DataFrame:
+    listed = books.scan("price_list", **equal_to)
+    return pricing.list_prices(listed, settings.price_by_order_type)

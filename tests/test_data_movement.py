@@ -92,3 +92,10 @@ def test_merging_statuses_keeps_neighbouring_rows_together(spark, as_if_large):
 def test_published_tables_and_given_inputs_are_stored_compactly(spark, shop_books):
     books = shop_books().with_inputs(sales_feed=frame(spark, FEED, [feed_row(1)]))
     assert codecs(books.read(FEED)) == codecs(books.draft().replace(FEED, books.read(FEED))) == {"ZSTD"}
+
+
+def test_a_partners_price_comes_with_the_item(shop_books):
+    books = shop_books(sales_feed=[feed_row(1), feed_row(2, item_number="CD1"), feed_row(3, item_number="DV5")])
+    settings = replace(DEFAULTS, revenue_share=RevenueShareRule())
+    assert LineRules.load(books, settings).prices is None
+    assert tuples(Preview(books, settings).judged, "sequence_no", "price") == [(1, 25), (2, 10), (3, None)]
