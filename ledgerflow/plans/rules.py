@@ -152,4 +152,8 @@ def _is_own(settings: Settings) -> Column:
 
 def _prices(books: Books, settings: Settings, **equal_to: list[str]) -> DataFrame:
     listed = books.scan("price_list", **equal_to)
+    if settings.price_by_order_type:
+        # No line has an order type that the type map lacks, so an account has few usable prices for an item.
+        mapped = books.scan("type_map").selectExpr("datamart_order_type AS order_type")
+        listed = listed.join(mapped, "order_type", "semi")
     return pricing.list_prices(listed, settings.price_by_order_type)

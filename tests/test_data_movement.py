@@ -99,3 +99,9 @@ def test_a_partners_price_comes_with_the_item(shop_books):
     settings = replace(DEFAULTS, revenue_share=RevenueShareRule())
     assert LineRules.load(books, settings).prices is None
     assert tuples(Preview(books, settings).judged, "sequence_no", "price") == [(1, 25), (2, 10), (3, None)]
+
+
+def test_prices_by_order_type_come_with_the_item_unless_no_document_has_that_type(shop_books):
+    listed = [price("DV-3", value, order_type=kind) for value, kind in enumerate([None, "SALE", "RETURN", "LOAN"])]
+    rules = LineRules.load(shop_books(price_list=listed), replace(DEFAULTS, price_by_order_type=True))
+    assert tuples(rules.items.selectExpr("inline(listed)"), "order_type", "price") == [("RETURN", 2), ("SALE", 1)]
