@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import REJECTED, Messages
 from ledgerflow.functions.text import reasons
 from ledgerflow.operators.feed import DOCUMENT
-from ledgerflow.operators.lookup import join_per_key, join_skewed, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import join_hot_in_place, join_per_key, lookup_exactly_one, sole_rows
 
 DOCUMENT_TYPE = "invoice_cm_type_description"
 
@@ -47,7 +47,7 @@ def validate_headers(
     rows: DataFrame, document_types: DataFrame, billing: DataFrame, messages: Messages
 ) -> DataFrame:
     """Add the document's type and bill-to details, and a ``header_error`` naming every failed check."""
-    found = join_per_key(join_skewed(rows, billing, ["customer"]), document_types, [DOCUMENT_TYPE])
+    found = join_per_key(join_hot_in_place(rows, billing, ["customer"]), document_types, [DOCUMENT_TYPE])
     failures = reasons(
         (F.expr("mapping_count IS DISTINCT FROM 1"), messages.unmapped_type),
         (F.isnull("header_type_id"), messages.invalid_trx_type),

@@ -110,6 +110,16 @@ def join_shuffled(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how:
     return join_per_key(rows, per_key.hint("merge"), keys, how, hot=HotKeys.find(rows, keys))
 
 
+def join_hot_in_place(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_skewed`` that brings the few hot keys to their rows, and shuffles only the other rows."""
+    hot = HotKeys.find(rows, keys, per_key)
+    if not hot:
+        return join_per_key(rows, per_key, keys)
+    is_hot = F.expr(hot.is_hot)
+    in_place = join_per_key(rows.where(is_hot), F.broadcast(per_key.where(is_hot)), keys)
+    return in_place.unionByName(join_per_key(rows.where(~is_hot), per_key, keys))
+
+
 def join_by_number(rows: DataFrame, others: DataFrame, number: str, how: str = "left") -> DataFrame:
     """An inner or left join of two large tables on a serial ``number``, which keeps neighbours together.
 

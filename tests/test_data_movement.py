@@ -105,3 +105,12 @@ def test_prices_by_order_type_come_with_the_item_unless_no_document_has_that_typ
     listed = [price("DV-3", value, order_type=kind) for value, kind in enumerate([None, "SALE", "RETURN", "LOAN"])]
     rules = LineRules.load(shop_books(price_list=listed), replace(DEFAULTS, price_by_order_type=True))
     assert tuples(rules.items.selectExpr("inline(listed)"), "order_type", "price") == [("RETURN", 2), ("SALE", 1)]
+
+
+def test_rows_of_a_hot_key_are_joined_where_they_are(spark, as_if_large):
+    rows = in_one_file(spark.range(120_000).selectExpr("CASE WHEN id >= 1000 THEN 0 ELSE nullif(id, 0) END AS key"))
+    per_key = spark.range(500).selectExpr("id AS key", "id + 5 AS value")
+    joined = lookup.join_hot_in_place(rows, per_key, ["key"])
+    plain = rows.join(per_key, "key", "left")
+    assert tuples(joined.groupBy("key", "value").count()) == tuples(plain.groupBy("key", "value").count())
+    assert unshuffled(joined) == 119_000
