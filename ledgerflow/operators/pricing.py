@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import HotKeys, join_per_key, join_skewed, lookup_exactly_one, sole_rows
+from ledgerflow.operators.lookup import HotKeys, join_by_number, join_per_key, join_skewed, sole_rows
 from ledgerflow.sources.schemas import PRICE
 
 PricingRule = Callable[[DataFrame], DataFrame]
@@ -58,7 +58,7 @@ def price_by_rule(lines: DataFrame, rule: PricingRule) -> DataFrame:
     quoted = rule(lines.where("error_msg IS NULL"))
     names = ("price", "list_price") if "list_price" in quoted.columns else ("price",)
     prices = [F.col(name).try_cast(PRICE) for name in names]
-    return lookup_exactly_one(lines, quoted.select("sequence_no", *prices), ["sequence_no"])
+    return join_by_number(lines, sole_rows(quoted.select("sequence_no", *prices), ["sequence_no"]), "sequence_no")
 
 
 def last_billed_price(history: DataFrame, discounts: Mapping[int, Decimal]) -> PricingRule:

@@ -19,7 +19,7 @@ from ledgerflow.operators.lookup import HotKeys
 from ledgerflow.operators.pricing import PricingRule
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.scans import scan_catalog
-from ledgerflow.sources.scratch import materialize, materialize_all
+from ledgerflow.sources.scratch import COMPACT, materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -93,7 +93,7 @@ class LineRules:
         """Route and price the lines, and give each its final flag, message and amount."""
         lines = self.route(lines)
         if self.pricing_rule:
-            lines = pricing.price_by_rule(materialize(lines), self.pricing_rule)
+            lines = pricing.price_by_rule(materialize(lines, COMPACT), self.pricing_rule)
         elif self.prices is not None:
             is_own = _is_own(self.settings)
             others = pricing.price_lines(lines.where(~is_own).drop("listed"), self.prices, self.hot_items)

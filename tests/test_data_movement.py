@@ -114,3 +114,10 @@ def test_rows_of_a_hot_key_are_joined_where_they_are(spark, as_if_large):
     plain = rows.join(per_key, "key", "left")
     assert tuples(joined.groupBy("key", "value").count()) == tuples(plain.groupBy("key", "value").count())
     assert unshuffled(joined) == 119_000
+
+
+def test_pricing_by_rule_keeps_neighbouring_rows_together(spark, as_if_large):
+    lines = frame(spark, FEED, [feed_row(n) for n in range(32)])
+    priced = pricing.price_by_rule(lines, lambda rows: rows.withColumn("price", F.col("sequence_no")))
+    assert tuples(priced, "sequence_no", "price") == [(n, n) for n in range(32)]
+    assert tasks_holding(priced) == 1
