@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgerflow.config import PENDING, REJECTED, RevenueShareRule
 from ledgerflow.operators import feed, outputs
-from ledgerflow.operators.lookup import join_skewed
+from ledgerflow.operators.lookup import join_by_number, join_skewed
 from ledgerflow.operators.pricing import last_billed_price
 from ledgerflow.plans.backfill import BACKFILLED_THROUGH, backfill
 from ledgerflow.plans.control import published_totals
@@ -126,7 +126,8 @@ def post_active_items_only(
         spark, lambda: strict.post(before), lambda: Preview(before, lenient.settings).judged
     )
     lines = _line_outcomes(books, strict, _STATUS, ("inventory_item_id", "amount", "trx_number"))
-    compared = lines.join(usual.selectExpr("sequence_no", "error_msg AS usual_error"), "sequence_no")
+    usual_errors = usual.selectExpr("sequence_no", "error_msg AS usual_error")
+    compared = join_by_number(lines, usual_errors, "sequence_no", "inner")
     return compared.withColumn("changed", F.expr("error_msg IS DISTINCT FROM usual_error")).drop("usual_error")
 
 

@@ -121,3 +121,10 @@ def test_pricing_by_rule_keeps_neighbouring_rows_together(spark, as_if_large):
     priced = pricing.price_by_rule(lines, lambda rows: rows.withColumn("price", F.col("sequence_no")))
     assert tuples(priced, "sequence_no", "price") == [(n, n) for n in range(32)]
     assert tasks_holding(priced) == 1
+
+
+def test_comparing_with_the_usual_run_keeps_neighbouring_rows_together(spark, shop_books, configure):
+    books = shop_books(sales_feed=[feed_row(n, f"A{n}") for n in range(32)])
+    compared = posting_queries.post_active_items_only(spark, books.source)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    assert tasks_holding(compared) == 1
