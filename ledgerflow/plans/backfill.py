@@ -29,7 +29,7 @@ from ledgerflow.plans.intake import merge_grown_source
 from ledgerflow.plans.posting import OUTCOMES, PostingJob, StagedRun, Workload, groups_to_check, keyed_lines
 from ledgerflow.sources.books import Books
 from ledgerflow.sources.schemas import FEED
-from ledgerflow.sources.scratch import materialize, scratch_scope
+from ledgerflow.sources.scratch import COMPACT, materialize, scratch_scope
 
 # Published state: the last month that a backfill has finished.
 BACKFILLED_THROUGH = "backfilled_through"
@@ -72,7 +72,7 @@ def _stage_months(books: Books, job: PostingJob, months: Sequence[date]) -> Stag
     run_month = F.greatest(month_of("loaded_at"), F.lit(months[0]))
     rows = feed.open_rows(workload.taken).withColumn("run_month", run_month)
     judged = job.decide(draft, workload, rows, ("run_month", *feed.DOCUMENT))
-    back_to_back, is_later = materialize(judged.rows), F.col("run_month") > months[0]
+    back_to_back, is_later = materialize(judged.rows, COMPACT), F.col("run_month") > months[0]
     later_months = _demands(back_to_back.where(is_later))
 
     # The first month's numbers are final already. It also splits what earlier runs left mixed.

@@ -128,3 +128,16 @@ def test_comparing_with_the_usual_run_keeps_neighbouring_rows_together(spark, sh
     compared = posting_queries.post_active_items_only(spark, books.source)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     assert tasks_holding(compared) == 1
+
+
+def test_a_backfill_stores_its_working_copy_compactly(shop_books, monkeypatch):
+    found = set()
+
+    def watched(*arguments):
+        stored = materialize(*arguments)
+        found.update(codecs(stored))
+        return stored
+
+    monkeypatch.setattr(backfill, "materialize", watched)
+    backfill.backfill(shop_books(sales_feed=[feed_row(1)]), PostingJob())
+    assert found == {"ZSTD"}
