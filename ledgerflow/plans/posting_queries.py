@@ -188,11 +188,11 @@ def _variant(job: PostingJob, **changes: object) -> PostingJob:
 
 
 def _with_status(rows: DataFrame, books: Books) -> DataFrame:
-    return rows.join(books.scan(FEED).select(*_STATUS), "sequence_no")
+    return join_by_number(rows, books.scan(FEED).select(*_STATUS), "sequence_no", "inner")
 
 
 def _with_posted(rows: DataFrame, books: Books, job: PostingJob, *details: str) -> DataFrame:
-    return rows.join(posted_lines(books, job.settings).select("sequence_no", *details), "sequence_no", "left")
+    return join_by_number(rows, posted_lines(books, job.settings).select("sequence_no", *details), "sequence_no")
 
 
 def _line_outcomes(books: Books, job: PostingJob, always: tuple[str, ...], details: tuple[str, ...]) -> DataFrame:

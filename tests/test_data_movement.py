@@ -141,3 +141,8 @@ def test_a_backfill_stores_its_working_copy_compactly(shop_books, monkeypatch):
     monkeypatch.setattr(backfill, "materialize", watched)
     backfill.backfill(shop_books(sales_feed=[feed_row(1)]), PostingJob())
     assert found == {"ZSTD"}
+
+
+def test_posted_lines_are_never_broadcast_to_the_feed(spark, shop_books):
+    books = shop_books(sales_feed=[feed_row(1), feed_row(2)])
+    assert "SortMergeJoin" in final_plan(posting_queries.post_invoices(spark, books.source))
