@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lookup import join_per_key, join_skewed
+from ledgerflow.operators.lookup import join_per_key
 from ledgerflow.operators.numbering import Numbered
 from ledgerflow.operators.ordering import running_totals
+from ledgerflow.operators.sieve import join_sparse
 from ledgerflow.session import run_together
 from ledgerflow.sources.schemas import CONTEXT, GROUP_KEY
 from ledgerflow.sources.scratch import materialize
@@ -49,5 +50,5 @@ def apply_split_numbers(lines: DataFrame, splits: DataFrame, context: str) -> Da
     Numbers only rise, so a split made before a line's invoice existed leaves that line alone.
     """
     numbers = splits.select(F.lit(context).alias(CONTEXT), F.col("group_key").alias(GROUP_KEY), "split_number")
-    found = join_skewed(lines, numbers, [GROUP_KEY, CONTEXT])
+    found = join_sparse(lines, numbers, [GROUP_KEY, CONTEXT])
     return found.withColumn("trx_number", F.greatest("trx_number", "split_number")).drop("split_number")

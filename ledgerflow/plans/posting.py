@@ -20,7 +20,7 @@ from ledgerflow.operators import feed, headers, numbering, outputs, splitting
 from ledgerflow.operators.lookup import join_per_key, within_span
 from ledgerflow.operators.numbering import Numbered
 from ledgerflow.operators.ordering import KeyRanges
-from ledgerflow.operators.pricing import PricingRule
+from ledgerflow.operators.pricing import PricingRule, extend_amount
 from ledgerflow.plans.intake import merge_delivery, merge_grown_source
 from ledgerflow.plans.rules import DocumentRules, LineRules
 from ledgerflow.session import run_together
@@ -182,7 +182,8 @@ class PostingJob:
 
         def write_lines() -> None:
             numbers = record_splits(draft, allocate_splits(), self.settings)
-            final = splitting.apply_split_numbers(keyed, numbers, fixed.context)
+            # The amount is worked out again after the join, so that it need not be shuffled.
+            final = extend_amount(splitting.apply_split_numbers(keyed, numbers, fixed.context))
             run_together(
                 spark,
                 lambda: renumber_earlier_lines(draft, numbers, self.settings),

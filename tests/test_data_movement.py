@@ -146,3 +146,11 @@ def test_a_backfill_stores_its_working_copy_compactly(shop_books, monkeypatch):
 def test_posted_lines_are_never_broadcast_to_the_feed(spark, shop_books):
     books = shop_books(sales_feed=[feed_row(1), feed_row(2)])
     assert "SortMergeJoin" in final_plan(posting_queries.post_invoices(spark, books.source))
+
+
+def test_lines_of_unsplit_invoices_are_not_shuffled(spark, as_if_large):
+    columns = ("id AS trx_number", f"string(id) AS {GROUP_KEY}", f"'ours' AS {CONTEXT}")
+    splits = spark.range(50).selectExpr("string(id) AS group_key", "id + 1000 AS split_number")
+    lines = splitting.apply_split_numbers(in_one_file(spark.range(1000).selectExpr(*columns)), splits, "ours")
+    assert tuples(lines, "trx_number") == [(n,) for n in range(50, 1050)]
+    assert unshuffled(lines) > 850
