@@ -22,7 +22,8 @@ from pyspark.sql.types import DataType, DecimalType, StructType
 
 # A range is one task's work. Small inputs get fewer than there are cores, and large ones as many as they need.
 MIN_ROWS_PER_RANGE = 20_000
-MAX_ROWS_PER_RANGE = 2_000_000
+# A task holds its rows in up to two sorts and a window at once, and spills whatever does not fit in memory.
+MAX_ROWS_PER_RANGE = 400_000
 SAMPLES_PER_RANGE = 200
 # These bound all that is ever gathered in one place: the sample, and one row of totals per range.
 MAX_RANGES = 65_536

@@ -154,3 +154,9 @@ def test_lines_of_unsplit_invoices_are_not_shuffled(spark, as_if_large):
     lines = splitting.apply_split_numbers(in_one_file(spark.range(1000).selectExpr(*columns)), splits, "ours")
     assert tuples(lines, "trx_number") == [(n,) for n in range(50, 1050)]
     assert unshuffled(lines) > 850
+
+
+def test_numbering_a_large_feed_takes_more_tasks_rather_than_larger_ones(spark):
+    rows = 2_000_000 * spark.sparkContext.defaultParallelism
+    ranges = numbering.line_ranges(spark.range(rows).selectExpr("id AS sequence_no", "id AS owner"), ["owner"])
+    assert rows / (len(ranges.bounds) + 1) < 500_000
