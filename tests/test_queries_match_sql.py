@@ -8,7 +8,7 @@ import pytest
 from ledgerflow.audits import queries as audit_queries
 from ledgerflow.audits import sql as audit_sql
 from ledgerflow.cli import queries_in
-from ledgerflow.operators import lookup, ordering
+from ledgerflow.operators import lookup, ordering, sieve
 from ledgerflow.plans import (
     maintenance_queries,
     maintenance_sql,
@@ -45,6 +45,7 @@ def as_if_large(spark):
         patch.setattr(lookup, "SAMPLE_SHARE", 1.0)
         patch.setattr(lookup, "HOT_SAMPLE_ROWS", 3)
         patch.setattr(ordering, "MAX_ROWS_PER_RANGE", 60)
+        patch.setattr(sieve, "FEW_KEYS", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         yield
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
