@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import sieve
@@ -23,8 +25,11 @@ _RECORD = [*SCHEMAS[FEED].names, "fault", "raw"]
 _STATUS = ("process_flag", "error_msg")
 _SENT = [name for name in SCHEMAS[FEED].names if name not in _STATUS]
 _FINGERPRINT = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in _SENT)})"
-# Sequence numbers that differ only in so many last bits are sorted out together.
+# Sequence numbers that differ only in so many last bits are sorted out together. A long has a bit for each of them.
 _BLOCK_BITS = 6
+# Blocks with repeats are dealt to tasks of about so many rows, which fit in memory. A crowded block is never gathered.
+_ROWS_PER_TASK = 500_000
+_CROWDED_ROWS = 10_000
 
 
 def merge_delivery(books: Books, records: DataFrame) -> Books:
@@ -72,32 +77,70 @@ def admit(draft: Draft, records: DataFrame, known: list[DataFrame]) -> DataFrame
 def _sort_out(parsed: DataFrame, known: list[DataFrame]) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """The records that are certainly new, those that need checking, and the known rows to check them against.
 
-    Only numbers and fingerprints are shuffled here. A block of numbers is new if none of them is claimed twice,
-    and is left out if all its records are known already.
+    A block of numbers is new if none of them is claimed twice, and is left out if all its records are known
+    already. Neither kind has its records shuffled. Records that only repeat each other are shuffled once.
     """
     if parsed.count() <= sieve.FEW_KEYS:
         return parsed.limit(0), parsed, known
+    numbered = [rows.select(SCHEMAS[FEED].names).where("sequence_no IS NOT NULL") for rows in known]
     block = F.shiftright("sequence_no", _BLOCK_BITS)
-    sound = parsed.where("fault IS NULL").withColumn("_block", block)
-    known = [rows.select(SCHEMAS[FEED].names).withColumn("_block", block) for rows in known]
-    claims = sound.selectExpr("sequence_no", f"{_FINGERPRINT if known else '0L'} AS sent", "bigint(NULL) AS staged")
+    # Here and in each of its parts, the records come first and the known tables follow.
+    tables = [rows.withColumn("_block", block) for rows in (parsed.where("fault IS NULL"), *numbered)]
+    blocks = materialize(_blocks_with_repeats(*tables))
+    claims = blocks.agg(F.sum("claims")).first()[0] or 0
+    tasks = max(claims // _ROWS_PER_TASK + 1, parsed.sparkSession.sparkContext.defaultParallelism)
+
+    repeated, unique = _part(tables, blocks)
+    crowded, others = _part(repeated, blocks.where(F.col("claims") > _CROWDED_ROWS))
+    resent, copied = _part(others, blocks.where("is_resent"))
+    changed, _ = _part(resent, materialize(_blocks_with_news(*resent, tasks=tasks)))
+    versions = materialize(_versions(copied[0], tasks), COMPACT)
+
+    def together(*parts: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, (rows.select(parsed.columns) for rows in parts))
+
+    fresh = together(unique[0], versions.where("_versions = 1"))
+    doubtful = together(crowded[0], changed[0], versions.where("_versions > 1"), parsed.where("fault IS NOT NULL"))
+    return fresh, doubtful, [rows.drop("_block") for rows in (*crowded[1:], *changed[1:])]
+
+
+def _part(tables: Sequence[DataFrame], blocks: DataFrame) -> tuple[Sequence[DataFrame], Sequence[DataFrame]]:
+    """Each table's rows that may lie in one of the stored ``blocks``, and its other rows. No block is divided."""
+    count = blocks.count()
+    if not count:
+        return [rows.limit(0) for rows in tables], tables
+    inside, outside = zip(*map(sieve.Sieve.of(blocks.select("_block"), count).part, tables))
+    return inside, outside
+
+
+def _blocks_with_repeats(records: DataFrame, *known: DataFrame) -> DataFrame:
+    """The blocks with more ``claims`` than numbers. One ``is_resent`` if a record has a known row's number."""
+    bit = f"shiftleft(1L, int(sequence_no & {(1 << _BLOCK_BITS) - 1}))"
+    claims = records.selectExpr("_block", f"{bit} AS sent", "0L AS staged")
     for rows in known:
-        claims = claims.union(rows.selectExpr("sequence_no", "NULL", _FINGERPRINT))
-    numbers = claims.groupBy("sequence_no").agg(
-        F.expr("max(sent) IS NOT NULL AS is_sent"),
-        F.expr("count(*) > 1 AS repeats"),
-        F.expr("NOT (min(sent) <=> max(staged) AND max(sent) <=> max(staged)) AS differs"),
+        claims = claims.union(rows.selectExpr("_block", "0L", bit))
+    blocks = claims.groupBy("_block").agg(
+        F.expr("count(*) AS claims"),
+        F.expr("bit_count(bit_or(sent) | bit_or(staged)) AS numbers"),
+        F.expr("(bit_or(sent) & bit_or(staged)) != 0 AS is_resent"),
     )
-    traits, by_block = ("repeats", "differs"), numbers.where("is_sent").groupBy(block.alias("_block"))
-    blocks = materialize(by_block.agg(*(F.bool_or(name).alias(name) for name in traits)))
-    counts = blocks.agg(*map(F.count_if, traits)).first()
-    repeats, differs = (sieve.Sieve.of(blocks.where(name).select("_block"), n) for name, n in zip(traits, counts))
+    return blocks.where("claims > numbers").drop("numbers")
+
+
+def _blocks_with_news(records: DataFrame, *known: DataFrame, tasks: int) -> DataFrame:
+    """The blocks with a record that is not among the known rows. Only numbers and fingerprints are shuffled."""
+    claims = records.selectExpr("_block", "sequence_no", f"{_FINGERPRINT} AS sent", "bigint(NULL) AS staged")
+    for rows in known:
+        claims = claims.union(rows.selectExpr("_block", "sequence_no", "NULL", _FINGERPRINT))
+    differs = F.expr("count(sent) > 0 AND NOT (min(sent) <=> max(staged) AND max(sent) <=> max(staged)) AS differs")
+    numbers = claims.repartition(tasks, "_block").groupBy("_block", "sequence_no").agg(differs)
+    return numbers.where("differs").select("_block").distinct()
 
-    def in_doubt(rows: DataFrame) -> DataFrame:
-        return differs.part(repeats.part(rows)[0])[0].drop("_block")
 
-    doubtful = in_doubt(sound).unionByName(parsed.where("fault IS NOT NULL"))
-    return repeats.part(sound)[1].drop("_block"), doubtful, [in_doubt(rows) for rows in known]
+def _versions(records: DataFrame, tasks: int) -> DataFrame:
+    """The records without their exact copies, each with the number of ``_versions`` under its sequence number."""
+    distinct = records.repartition(tasks, "_block").dropDuplicates(["_block", *_RECORD])
+    return distinct.withColumn("_versions", F.count("*").over(Window.partitionBy("_block", "sequence_no")))
 
 
 def _check_identity(parsed: DataFrame, known: list[DataFrame]) -> DataFrame:

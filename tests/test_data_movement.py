@@ -1,7 +1,9 @@
 """Jobs shuffle and write no more than they must, and give the same rows on the paths that large tables take."""
 
+import random
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +15,7 @@ from ledgerflow.plans import backfill, intake, posting_queries
 from ledgerflow.plans.posting import PostingJob
 from ledgerflow.plans.preview import Preview
 from ledgerflow.plans.rules import LineRules
+from ledgerflow.sources.books import open_books
 from ledgerflow.sources.schemas import CONTEXT, FEED, GROUP_KEY
 from ledgerflow.sources.scratch import materialize
 from tests.shop import feed_row, price
@@ -77,6 +80,48 @@ def test_only_doubtful_records_of_a_delivery_are_checked_in_full(spark, shop_boo
     assert checked[0] < 300
 
 
+def test_a_delivery_sent_twice_is_merged_without_a_full_check(spark, as_if_large, monkeypatch):
+    checked, check = [], intake._check_identity
+    monkeypatch.setattr(intake, "_check_identity", lambda *given: checked.append(given[0].count()) or check(*given))
+    rows = [feed_row(n) for n in range(-320, 320)] * 2 + [feed_row(63, "B")]
+    books = intake.merge_delivery(open_books(spark, None), frame(spark, FEED, rows))
+    assert tuples(books.read(FEED), "sequence_no") == [(n,) for n in range(-320, 320) if n != 63]
+    assert tuples(books.read(intake.FEED_QUARANTINE), "sequence_no", "fault") == [(63, "contested_sequence_no")] * 2
+    assert checked == [2]
+
+
+def test_records_crowding_one_number_are_not_gathered_in_one_task(spark, as_if_large, monkeypatch):
+    gathered, gather = [], intake._versions
+    monkeypatch.setattr(intake, "_versions", lambda *given: gathered.append(given[0].count()) or gather(*given))
+    rows = [feed_row(1)] * (intake._CROWDED_ROWS + 1) + [feed_row(1000)] * 2
+    books = intake.merge_delivery(open_books(spark, None), frame(spark, FEED, rows))
+    assert tuples(books.read(FEED), "sequence_no") == [(1,), (1000,)]
+    assert gathered == [2]
+
+
+def test_sorting_out_a_delivery_admits_what_a_full_check_does(spark, monkeypatch):
+    rng = random.Random(3)
+
+    def variant(number):
+        day, flag = rng.choice([1, 2]), rng.choice("IY")
+        return feed_row(number, quantity=rng.choice([1, 2]), loaded_at=datetime(2023, 3, day), process_flag=flag)
+
+    known = [frame(spark, FEED, list(map(feed_row, numbers))) for numbers in (range(300), [None, 5, 400, 1100, 1100])]
+    plain = [-(2**63), 2**63 - 1, None, *range(-200, 100), *range(600, 800)] * 2 + [*range(100, 1100)]
+    rows = [*map(feed_row, plain), *map(variant, [-1, 70, 400, 640, 703] * 2 + [3, 900] * 200)]
+    records = in_one_file(frame(spark, FEED, rows).withColumn("note", F.col("sequence_no").cast("string")))
+
+    def admitted():
+        draft = open_books(spark, None).draft()
+        new = intake.admit(draft, records, known)
+        return Counter(new.collect()), Counter(draft.publish().read(intake.FEED_QUARANTINE).collect())
+
+    in_full = admitted()
+    monkeypatch.setattr(sieve, "FEW_KEYS", 0)
+    monkeypatch.setattr(intake, "_CROWDED_ROWS", 200)
+    assert admitted() == in_full
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_join_by_number_equals_a_plain_one(spark, how):
     rows = spark.range(-200, 200).selectExpr("nullif(id % 150, 3) AS number", "id")
